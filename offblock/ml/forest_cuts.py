@@ -1,0 +1,100 @@
+"""Scoring many forest settings with one fitted forest.
+
+Trees are independent of each other and grow from the root down. So the first 50 of 200 trees are
+a forest of 50, and a tree cut off at a smaller depth, or at nodes with too few rows, is a tree
+grown under that limit. One fit of the largest setting thus contains all the smaller ones.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from offblock.ml.classifiers import Forest
+from offblock.sources.workspace import scratch_folder
+
+Nodes = dict[str, np.ndarray]
+
+
+def covering_forests(settings: Sequence[Forest]) -> dict[Forest, list[Forest]]:
+    """The fewest forests to fit, each with the settings that can be cut from it."""
+    families: dict[Forest, list[Forest]] = {}
+    for setting in settings:
+        family = Forest(max_features=setting.max_features, seed=setting.seed)
+        families.setdefault(family, []).append(setting)
+    return {
+        replace(
+            family,
+            trees=max(member.trees for member in members),
+            max_depth=max(member.depth_limit for member in members),
+        ): members
+        for family, members in families.items()
+    }
+
+
+def cut_scores(
+    spark: SparkSession, forest: RandomForestClassificationModel, cuts: Sequence[Forest]
+) -> Column:
+    """For a row's ``features``, an array with the probability of label 1 under each setting."""
+    nodes = _read_nodes(spark, forest)
+    limits = {(cut.depth_limit, cut.min_split) for cut in cuts}
+    shared = spark.sparkContext.broadcast((nodes, {at: _answers(nodes, *at) for at in limits}))
+    wanted = [((cut.depth_limit, cut.min_split), cut.trees) for cut in cuts]
+    depth = forest.getMaxDepth()
+
+    @F.pandas_udf("array<double>")
+    def score(features: pd.Series) -> pd.Series:
+        tree, answers = shared.value
+        values = np.stack(features.to_numpy())
+        at = np.tile(tree["roots"], (len(values), 1))
+        for _ in range(depth):
+            tested = np.take_along_axis(values, tree["feature"][at], axis=1)
+            at = np.where(tested <= tree["threshold"][at], tree["left"][at], tree["right"][at])
+        votes = {limit: answer[at] for limit, answer in answers.items()}
+        means = [votes[limit][:, :trees].mean(axis=1) for limit, trees in wanted]
+        return pd.Series(list(np.column_stack(means)))
+
+    return score(vector_to_array(F.col("features")))
+
+
+def _read_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> Nodes:
+    """All nodes as flat arrays in which a leaf is its own child. They are as large as the model."""
+    path = scratch_folder(spark, "forest")
+    forest.write().session(spark).save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    weights = F.col("impurityStats")
+    table = saved.select(
+        "treeID",
+        "id",
+        F.col("rawCount").alias("rows"),
+        F.try_divide(weights[1], weights[0] + weights[1]).alias("share"),
+        F.greatest("leftChild", "id").alias("left"),
+        F.greatest("rightChild", "id").alias("right"),
+        F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+    )
+    ordered = table.fillna(0.0).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    nodes = {name: ordered[name].to_numpy() for name in ordered.column_names}
+    root = np.arange(len(ordered)) - nodes["id"]
+    return {
+        **nodes,
+        "roots": np.unique(root),
+        "left": root + nodes["left"],
+        "right": root + nodes["right"],
+    }
+
+
+def _answers(nodes: Nodes, max_depth: int, min_split: int) -> np.ndarray:
+    """For each node, the share of label 1 in the leaf that its rows reach under these limits."""
+    answers = nodes["share"].copy()
+    level, depth = nodes["roots"], 0
+    while len(level := level[nodes["left"][level] != level]):
+        unsplit = level[(depth >= max_depth) | (nodes["rows"][level] < min_split)]
+        answers[nodes["left"][unsplit]] = answers[nodes["right"][unsplit]] = answers[unsplit]
+        level, depth = np.concatenate([nodes["left"][level], nodes["right"][level]]), depth + 1
+    return answers
