@@ -1,4 +1,4 @@
-"""Measures of a binary classifier, as expressions over the columns ``tp``, ``fn``, ``fp``, ``tn``."""
+"""Measures of a binary classifier, computed from the columns ``tp``, ``fn``, ``fp`` and ``tn``."""
 
 from dataclasses import dataclass
 from decimal import Decimal

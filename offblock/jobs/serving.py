@@ -8,20 +8,20 @@ from offblock.concurrency import for_each
 from offblock.functions.metrics import CELLS
 from offblock.ml.classifiers import Forest
 from offblock.ml.training import Trainer
+from offblock.ml.validation import confusion_of
 from offblock.operators.checks import require_columns
-from offblock.operators.grouping import stack
 from offblock.plans.feeds import apply_reports, latest_reports
 from offblock.plans.forecasts import measures
 from offblock.plans.models import DEFAULT_FOREST, cheaper_model
 from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_flights
 from offblock.sources.model_store import ModelRegistry
 from offblock.sources.schemas import FLIGHT_REPORTS
-from offblock.sources.tables import save_table
+from offblock.sources.tables import save_table, small_table
 from offblock.sources.workspace import materialize
 
 
 def score_reports(model: PipelineModel, reports: DataFrame, output_folder: str) -> DataFrame:
-    """Score the latest report of each usable flight into ``predictions``, replacing earlier ones."""
+    """Score each usable flight's latest report into ``predictions``, replacing earlier ones."""
     require_columns(reports, FLIGHT_REPORTS)
     scored = model.transform(model_flights(latest_reports(reports)))
     predictions = scored.select("flight_id", "report_id", "label", "score", "prediction")
@@ -53,16 +53,20 @@ def retrain(
 
     learning_rows = {"current": history, "retrained": lambda: up_to_date.where(~is_latest)}
 
-    def contend(name: str) -> tuple[str, DataFrame]:
-        fitted = trainer.fit_all({name: forest}, learning_rows[name]())
-        version = registry.add(name, fitted[name])
+    def contend(name: str) -> tuple[str, tuple]:
+        training = trainer.training_set(learning_rows[name]())
+        model = training.model(forest)
+        version = registry.add(name, model)
         if name == "current" and registry.in_use() is None:
             registry.promote(name, version)
-        fit_rows = F.lit(fitted.fit_rows).cast("long")
-        return version, fitted.confusion(holdout).withColumn("fit_rows", fit_rows)
+        return version, (name, training.size, *confusion_of(model, holdout))
 
-    results = for_each(flights.sparkSession, learning_rows, contend)
-    totals = stack(confusion for _, confusion in results.values())
+    results = for_each(registry.spark, learning_rows, contend)
+    totals = small_table(
+        registry.spark,
+        [row for _, row in results.values()],
+        "model string, fit_rows long, tp long, fn long, fp long, tn long",
+    )
     chosen = cheaper_model(totals, incumbent="current")
     registry.promote(chosen, version=results[chosen][0])
     return totals.withColumns(measures()).select(

@@ -4,12 +4,14 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
+from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.numeric import exceeds
+from offblock.ml.squared_hinge import SquaredHingeSvm
 
 DEFAULT_SEED = 123
 DEFAULT_THRESHOLD = 0.5
@@ -49,18 +51,13 @@ class LogisticRegression:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Minimises the weighted sum of hinge losses plus half the squared coefficients."""
+    """Minimises the weighted sum of squared hinge losses plus half the squared coefficients."""
 
     gives_probability: ClassVar[bool] = False
-    max_iterations: int = 100
+    max_iterations: int = 50
 
     def estimator(self, rows: int, features: int) -> Estimator:
-        return classification.LinearSVC(
-            regParam=1 / rows,
-            standardization=False,
-            maxIter=self.max_iterations,
-            weightCol="weight",
-        )
+        return SquaredHingeSvm(features, self.max_iterations)
 
 
 @dataclass(frozen=True)
@@ -98,9 +95,9 @@ class Forest:
         return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
     def estimator(self, rows: int, features: int) -> Estimator:
-        # MLlib's own "sqrt" and "log2" round up; these round down.
+        # MLlib's own "sqrt" and "log2" take the ceiling, which makes both 6 for 36 features.
         candidates = max(1, int(_CANDIDATES_PER_SPLIT[self.max_features](features)))
-        return classification.RandomForestClassifier(
+        return _ForestEstimator(
             numTrees=self.trees,
             featureSubsetStrategy=str(candidates),
             maxDepth=self.depth_limit,
@@ -112,19 +109,33 @@ class Forest:
         )
 
 
-def probability_as_score(predicted: DataFrame) -> DataFrame:
-    """Replace MLlib's vectors by ``score``, the probability of label 1, and a 0/1 prediction."""
-    return _with_score(predicted, "probability", DEFAULT_THRESHOLD)
+class _ForestModel(classification.RandomForestClassificationModel):
+    """MLlib's forest, whose trees get their Python wrappers only on request.
 
+    In PySpark 4.1, listing a forest's parameters also builds those wrappers, at some 75 calls to
+    the JVM per tree. That takes longer than fitting a small forest.
+    """
+
+    @property
+    def trees(self) -> list[classification.DecisionTreeClassificationModel]:
+        return super().trees
 
-def margin_as_score(predicted: DataFrame) -> DataFrame:
-    """Replace MLlib's vectors by ``score``, the signed margin, and a 0/1 prediction."""
-    return _with_score(predicted, "rawPrediction", 0.0)
 
+class _ForestEstimator(classification.RandomForestClassifier):
+    def _create_model(self, java_model: JavaObject) -> _ForestModel:
+        return _ForestModel(java_model)
 
-def _with_score(predicted: DataFrame, vector: str, threshold: float) -> DataFrame:
+
+def probability_as_score(predicted: DataFrame) -> DataFrame:
+    """Replace MLlib's outputs by ``score``, the probability of label 1, and a 0/1 prediction."""
     return (
-        predicted.withColumn("score", vector_to_array(F.col(vector))[1])
+        predicted.withColumn("score", vector_to_array(F.col("probability"))[1])
         .drop("rawPrediction", "probability", "prediction")
-        .withColumn("prediction", exceeds(F.col("score"), threshold))
+        .withColumn("prediction", exceeds(F.col("score"), DEFAULT_THRESHOLD))
     )
+
+
+def margin_as_score(predicted: DataFrame) -> DataFrame:
+    """Turn the signed ``margin`` into ``score`` and a 0/1 prediction."""
+    margin = F.col("margin")
+    return predicted.withColumns({"score": margin, "prediction": exceeds(margin, 0)}).drop("margin")

@@ -1,15 +1,16 @@
 """Encodings of high-cardinality categories that are learned from training rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.conditions import first_that_applies
+from offblock.ml.persistence import Savable
 from offblock.ml.stages import LookupStage, LookupUse
 from offblock.operators import distribution
 from offblock.operators.grouping import rows_of, value_counts
@@ -44,12 +45,32 @@ def learn_means(rows: DataFrame, means: Sequence[KeyMean]) -> DataFrame:
 
 
 def _uses(means: Sequence[KeyMean]) -> list[LookupUse]:
-    if len({mean.key for mean in means}) < len(means):
-        raise ValueError("Each key can be encoded by one measure only")
     return [LookupUse(mean.output, mean.key, mean.key) for mean in means]
 
 
-class MeanEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+@dataclass(frozen=True)
+class MeansPerFit:
+    """Means that were learned for several fits at once: each ``value`` has one entry per fit."""
+
+    table: DataFrame
+    means: Sequence[KeyMean]
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add every mean as the array of all fits."""
+        return LookupStage(self.table, _uses(self.means)).transform(rows)
+
+    def pick(self, attached: DataFrame, fit: Column) -> DataFrame:
+        """Reduce those arrays to the mean of the numbered fit, or to 0 if it has none."""
+        outputs = (mean.output for mean in self.means)
+        return attached.withColumns({name: F.zeroifnull(F.get(name, fit)) for name in outputs})
+
+    def stage(self, fit: int) -> LookupStage:
+        """The fitted stage of one fit."""
+        own = self.table.withColumn("value", F.col("value")[fit]).dropna()
+        return LookupStage(own, _uses(self.means), default=0.0)
+
+
+class MeanEncoder(Estimator, Savable):
     """Learns a mean per key. The fitted stage gives 0 to a key that it has no mean for.
 
     Spark's ``TargetEncoder`` keeps all keys in one in-memory map; these means stay a table.
@@ -59,20 +80,26 @@ class MeanEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(self, means: Sequence[KeyMean] = ()) -> None:
         super().__init__()
+        if len({mean.key for mean in means}) < len(means):
+            raise ValueError("Each key can be encoded by one measure only")
         self._set(means=[list(mean) for mean in means])
 
-    def _fit(self, dataset: DataFrame) -> LookupStage:
+    def fit_each(self, rows: DataFrame, fits: Sequence[Column]) -> MeansPerFit:
+        """In one pass, learn the means over the rows that meet each of several conditions."""
         means = [KeyMean(*mean) for mean in self.getOrDefault(self.means)]
-        return LookupStage(checkpoint(learn_means(dataset, means)), _uses(means), default=0.0)
+        measures = keyed_measures(rows.withColumn("fits", F.array(*fits)), means, "fits")
+        averages = (F.avg(F.when(F.col("fits")[fit], F.col("value"))) for fit in range(len(fits)))
+        table = measures.groupBy("lookup", "lookup_key").agg(F.array(*averages).alias("value"))
+        return MeansPerFit(checkpoint(table), means)
 
+    def out_of_fold(self, rows: DataFrame, folds: int) -> DataFrame:
+        """Add each mean as learned from the rows outside the row's own ``fold``."""
+        own = F.col("fold")
+        learned = self.fit_each(rows, [own != fold for fold in range(folds)])
+        return learned.pick(learned.attach(rows), own)
 
-def with_out_of_fold_means(rows: DataFrame, means: Sequence[KeyMean], folds: int) -> DataFrame:
-    """Add each mean as learned from the rows outside the row's own ``fold``, or 0 without any."""
-    outside = (F.avg(F.when(F.col("fold") != fold, F.col("value"))) for fold in range(folds))
-    per_key = keyed_measures(rows, means, "fold").groupBy("lookup", "lookup_key")
-    table = checkpoint(per_key.agg(F.array(*outside).alias("value")))
-    own = {mean.output: F.coalesce(F.get(mean.output, "fold"), F.lit(0.0)) for mean in means}
-    return LookupStage(table, _uses(means)).transform(rows).withColumns(own)
+    def _fit(self, dataset: DataFrame) -> LookupStage:
+        return self.fit_each(dataset, [F.lit(True)]).stage(0)
 
 
 def frequency_tiers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,14 +1,17 @@
 """What a fitted model has learned about each feature."""
 
+from types import UnionType
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.ml.scaling import RangeScalerModel
+from offblock.ml.squared_hinge import SquaredHingeModel
 from offblock.sources.tables import small_table
 
 
-def _stage(model: PipelineModel, kind: type) -> Transformer:
+def _stage(model: PipelineModel, kind: type | UnionType) -> Transformer:
     return next(stage for stage in model.stages if isinstance(stage, kind))
 
 
@@ -28,7 +31,7 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The coefficient of each scaled feature in a linear model, followed by the intercept."""
-    linear = _stage(model, ClassificationModel)
+    linear = _stage(model, ClassificationModel | SquaredHingeModel)
     names = [*feature_names(model), "intercept"]
     values = [*linear.coefficients.toArray().tolist(), linear.intercept]
     rows = [(slot, *term) for slot, term in enumerate(zip(names, values, strict=True))]

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.numeric import NOISE_LEVEL
+from offblock.ml.persistence import Savable
 
 
-class RangeScalerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+class RangeScalerModel(Model, HasInputCols, Savable):
     """Adds the vector ``features``. Values outside the learned range are not clipped."""
 
     lows = Param(Params._dummy(), "lows", "the training minimum of each column")
@@ -40,7 +41,7 @@ class RangeScalerModel(Model, HasInputCols, DefaultParamsReadable, DefaultParams
         return dataset.select("*", vector.alias("features", metadata=described))
 
 
-class RangeScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+class RangeScaler(Estimator, HasInputCols, Savable):
     """Learns to map the training range of each column to the range from 0 to 1.
 
     A constant column is only shifted to 0, so a different value later still shows; Spark's
@@ -51,13 +52,19 @@ class RangeScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsW
         super().__init__()
         self._set(inputCols=list(columns))
 
-    def _fit(self, dataset: DataFrame) -> RangeScalerModel:
+    def fit_each(self, rows: DataFrame, fit: Column, fits: int) -> list[RangeScalerModel]:
+        """In one pass, learn one scaler for each value of ``fit`` from 0 to below ``fits``."""
         columns = self.getInputCols()
-        as_doubles = F.array(*columns).cast("array<double>")
-        cells = dataset.select(F.posexplode(as_doubles).alias("slot", "value")).dropna()
-        lows, spans = [0.0] * len(columns), [1.0] * len(columns)
-        for slot, low, high in cells.groupBy("slot").agg(F.min("value"), F.max("value")).collect():
-            lows[slot] = low
+        values = F.posexplode(F.array(*columns).cast("array<double>")).alias("slot", "value")
+        cells = rows.select(fit.alias("fit"), values).dropna()
+        bounds = cells.groupBy("fit", "slot").agg(F.min("value"), F.max("value"))
+
+        lows, spans = np.zeros((fits, len(columns))), np.ones((fits, len(columns)))
+        for number, slot, low, high in bounds.collect():
+            lows[number, slot] = low
             if high - low >= NOISE_LEVEL:
-                spans[slot] = high - low
-        return RangeScalerModel(columns, lows, spans)
+                spans[number, slot] = high - low
+        return [RangeScalerModel(columns, *each) for each in zip(lows.tolist(), spans.tolist())]
+
+    def _fit(self, dataset: DataFrame) -> RangeScalerModel:
+        return self.fit_each(dataset, F.lit(0), 1)[0]

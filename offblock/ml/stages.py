@@ -6,17 +6,11 @@ from typing import NamedTuple
 
 from pyspark.ml import Model, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsReader,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-    MLReadable,
-    MLWritable,
-)
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.ml.persistence import Savable, StageWriter
 from offblock.operators.joins import Lookup
 
 
@@ -28,7 +22,7 @@ class ColumnRule(NamedTuple):
     function: Callable[[Column], Column]
 
 
-class FunctionStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class FunctionStage(Transformer, Savable):
     """Applies column rules, then a table function. Both only build plans, so rows stay in the JVM.
 
     Functions are saved by their import path, not as code. They must be defined at the top level
@@ -71,7 +65,7 @@ class LookupUse(NamedTuple):
     lookup: str
 
 
-class LookupStage(Model, MLReadable, MLWritable):
+class LookupStage(Model, Savable):
     """Adds values from keyed tables, which are saved as Parquet together with the stage.
 
     ``table`` stacks the lookups: its columns are ``lookup``, ``lookup_key`` and ``value``, with
@@ -107,7 +101,7 @@ class LookupStage(Model, MLReadable, MLWritable):
         filled = (F.coalesce(output, default).alias(output) for output in outputs)
         return joined.select(*dataset.columns, *filled)
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _LookupStageWriter(self)
 
     @classmethod
@@ -115,7 +109,7 @@ class LookupStage(Model, MLReadable, MLWritable):
         return _LookupStageReader(cls)
 
 
-class _LookupStageWriter(DefaultParamsWriter):
+class _LookupStageWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         self.instance.table.write.parquet(f"{path}/table")

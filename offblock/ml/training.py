@@ -1,21 +1,26 @@
-"""Fitting features and class-weighted classifiers as one unit, on rows with a 0/1 ``label``."""
+"""Fitting features and class-weighted classifiers as one unit, on rows with a 0/1 ``label``.
+
+Validation and search need many *fits*, each with means, scaling bounds and class weights learned
+from its own rows only. A fit is described by a condition: true for the rows it learns from,
+false for those it holds out and null for those it ignores. All fits are learned in the same few
+passes over the rows, however many there are.
+"""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model, Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
-from offblock.functions.metrics import CELLS, cell_counts
 from offblock.ml.classifiers import Classifier, margin_as_score, probability_as_score
+from offblock.ml.encoders import MeanEncoder
+from offblock.ml.scaling import RangeScaler
 from offblock.ml.stages import FunctionStage
 from offblock.operators.checks import InputError
-from offblock.operators.grouping import rows_of
-from offblock.sources.tables import small_table
+from offblock.sources.workspace import checkpoint
 
 MAX_ROWS_PER_PARTITION = 500_000
 
@@ -23,10 +28,14 @@ MAX_ROWS_PER_PARTITION = 500_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def class_sizes(rows: DataFrame) -> dict[int, int]:
-    """The number of rows of each label that occurs."""
-    sizes = rows.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    return {label: size for label, size in enumerate(sizes) if size}
+def class_sizes(rows: DataFrame, fits: Sequence[Column]) -> list[dict[int, int]]:
+    """For each fit, how many rows it learns from of each label that occurs."""
+    counts = F.array(*(F.count_if(learns) for learns in fits))
+    per_label = dict(rows.where(F.col("label").isin(0, 1)).groupBy("label").agg(counts).collect())
+    return [
+        {label: sizes[fit] for label, sizes in per_label.items() if sizes[fit]}
+        for fit in range(len(fits))
+    ]
 
 
 def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
@@ -46,94 +55,96 @@ def training_partitions(spark: SparkSession, rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Fitted features and the cached, weighted vectors of the rows they were learned from."""
+    """One fit: its learned ``features``, and the stored vectors of its rows.
+
+    ``learning`` holds ``size`` rows with their ``weight``. ``held_out`` holds the rows that
+    nothing was learned from, ready to be scored.
+    """
 
     features: PipelineModel
-    vectors: DataFrame
+    learning: DataFrame
+    held_out: DataFrame
     size: int
 
     def fit(self, classifier: Classifier) -> Model:
-        """Fit one classifier to the vectors."""
-        width = self.vectors.schema["features"].metadata["ml_attr"]["num_attrs"]
-        return classifier.estimator(self.size, width).fit(self.vectors)
+        """The bare classifier, fitted to the vectors."""
+        width = self.learning.schema["features"].metadata["ml_attr"]["num_attrs"]
+        return classifier.estimator(self.size, width).fit(self.learning)
 
+    def scorer(self, classifier: Classifier) -> PipelineModel:
+        """A fitted model that reads vectors and adds ``score`` and ``prediction``."""
+        as_score = probability_as_score if classifier.gives_probability else margin_as_score
+        return PipelineModel([self.fit(classifier), FunctionStage(table_function=as_score)])
 
-@dataclass(frozen=True)
-class FittedModels:
-    """Classifiers, by name, that were fitted on the same ``fit_rows`` rows and share features."""
-
-    features: PipelineModel
-    scorers: Mapping[str, PipelineModel]
-    fit_rows: int
-
-    def __getitem__(self, name: str) -> PipelineModel:
-        """The whole model: raw rows in, ``score`` and ``prediction`` out."""
-        return PipelineModel([*self.features.stages, *self.scorers[name].stages])
-
-    def confusion(self, rows: DataFrame) -> DataFrame:
-        """``model``, ``tp``, ``fn``, ``fp`` and ``tn`` of all classifiers, from one pass."""
-        scored, verdicts = self.features.transform(rows).select("label", "features"), []
-        for number, (name, scorer) in enumerate(self.scorers.items()):
-            scored = scorer.transform(scored).withColumnRenamed("prediction", f"verdict_{number}")
-            verdicts.append({"model": name, "prediction": F.col(f"verdict_{number}")})
-        counted = scored.select("label", rows_of(*verdicts)).groupBy("model").agg(*cell_counts())
-        cells = {name: counts for name, *counts in counted.collect()}
-        return small_table(
-            rows.sparkSession,
-            [(name, *cells.get(name, [0] * len(CELLS))) for name in self.scorers],
-            "model string, tp long, fn long, fp long, tn long",
-        )
+    def model(self, classifier: Classifier) -> PipelineModel:
+        """A fitted model that reads raw rows and adds ``score`` and ``prediction``."""
+        return PipelineModel([*self.features.stages, *self.scorer(classifier).stages])
 
 
 @dataclass(frozen=True)
 class Trainer:
-    """Fits models whose ``features`` pipeline ends in a vector of that name.
+    """How rows become vectors: stages that learn nothing, then mean encoding, then scaling.
 
     ``row_id`` names a filled, unique column. It fixes the layout of the training rows, and
     with it every random draw.
     """
 
-    features: Pipeline
+    row_stages: Sequence[Transformer]
+    encoder: MeanEncoder
+    scaler: RangeScaler
     row_id: str
 
-    @contextmanager
-    def training_set(self, rows: DataFrame) -> Iterator[TrainingSet]:
-        """Learn the features and class weights from the rows, and cache their vectors meanwhile."""
-        spark = rows.sparkSession
-        features, sizes = together(spark, lambda: self.features.fit(rows), lambda: class_sizes(rows))
-        if not sizes:
+    @property
+    def features(self) -> Pipeline:
+        """The same steps as an ordinary Spark ML estimator."""
+        return Pipeline(stages=[*self.row_stages, self.encoder, self.scaler])
+
+    def fit(self, classifier: Classifier, rows: DataFrame) -> PipelineModel:
+        """Fit one whole model on all the rows."""
+        return self.training_set(rows).model(classifier)
+
+    def training_set(self, rows: DataFrame) -> TrainingSet:
+        """The one fit that learns from all the rows."""
+        return self.training_sets(rows, [F.lit(True)])[0]
+
+    def training_sets(self, rows: DataFrame, fits: Sequence[Column]) -> list[TrainingSet]:
+        """Learn the features and class weights of several fits together."""
+        spark, numbers = rows.sparkSession, range(len(fits))
+        means, sizes = together(
+            spark, lambda: self.encoder.fit_each(rows, fits), lambda: class_sizes(rows, fits)
+        )
+        if not all(sizes):
             raise InputError("There are no rows to learn from")
-        size, weights = sum(sizes.values()), balanced_weights(sizes)
-        weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
-        # Bootstrap draws follow the position of a row, so a partition that is rebuilt after the
-        # loss of an executor must come back in the same order.
-        vectors = (
-            features.transform(rows)
-            .select(self.row_id, "label", "features")
-            .repartition(training_partitions(spark, size), self.row_id)
-            .sortWithinPartitions(self.row_id)
-            .select("label", "features", weight.alias("weight"))
-            .withMetadata("label", _TWO_CLASSES)
-            .persist()
+
+        unscaled = means.attach(PipelineModel(list(self.row_stages)).transform(rows)).select(
+            self.row_id, "label", *self.scaler.getInputCols(), F.array(*fits).alias("fits")
         )
-        try:
-            yield TrainingSet(features, vectors, size)
-        finally:
-            vectors.unpersist()
-
-    def fit_all(self, classifiers: Mapping[str, Classifier], rows: DataFrame) -> FittedModels:
-        """Fit the features once and every classifier on them."""
-        with self.training_set(rows) as training:
-            scorers = for_each(
-                rows.sparkSession, classifiers, lambda name: _scorer(training, classifiers[name])
+        per_fit = means.pick(
+            checkpoint(unscaled).select("*", F.posexplode("fits").alias("fit", "learns")),
+            F.col("fit"),
+        )
+        scalers = self.scaler.fit_each(per_fit.where("learns"), F.col("fit"), len(fits))
+
+        def assemble(fit: int) -> TrainingSet:
+            own = per_fit.where((F.col("fit") == fit) & F.isnotnull("learns"))
+            vectors = self._stored_vectors(scalers[fit].transform(own), sizes[fit])
+            return TrainingSet(
+                PipelineModel([*self.row_stages, means.stage(fit), scalers[fit]]),
+                vectors.where("learns"),
+                vectors.where(~F.col("learns")),
+                sum(sizes[fit].values()),
             )
-        return FittedModels(training.features, scorers, training.size)
-
-    def fit(self, classifier: Classifier, rows: DataFrame) -> PipelineModel:
-        """Fit one whole model: raw rows in, ``score`` and ``prediction`` out."""
-        return self.fit_all({"model": classifier}, rows)["model"]
 
+        return list(for_each(spark, numbers, assemble).values())
 
-def _scorer(training: TrainingSet, classifier: Classifier) -> PipelineModel:
-    as_score = probability_as_score if classifier.gives_probability else margin_as_score
-    return PipelineModel([training.fit(classifier), FunctionStage(table_function=as_score)])
+    def _stored_vectors(self, scaled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        weights = balanced_weights(sizes)
+        weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+        partitions = training_partitions(scaled.sparkSession, sum(sizes.values()))
+        # Bootstrap draws follow the position of a row, so that must not depend on the input's.
+        return checkpoint(
+            scaled.select(self.row_id, "label", "learns", "features", weight.alias("weight"))
+            .withMetadata("label", _TWO_CLASSES)
+            .repartition(partitions, self.row_id)
+            .sortWithinPartitions(self.row_id)
+        )

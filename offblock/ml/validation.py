@@ -1,23 +1,24 @@
 """Stratified cross-validation in which everything learned is learned inside the fold."""
 
-from collections.abc import Callable, Mapping
-from typing import TypeVar
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import Transformer
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each
 from offblock.functions import metrics
 from offblock.ml.classifiers import DEFAULT_SEED, Classifier
-from offblock.ml.training import Trainer
+from offblock.ml.training import Trainer, TrainingSet
 from offblock.operators.grouping import stack_named
 from offblock.operators.sampling import StratifiedShuffle, fold_number
+from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
 FOLDS = 3
 
-Result = TypeVar("Result")
-
 
 def with_folds(rows: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a shuffled ``fold``. Each label's rows are dealt out as evenly as possible."""
@@ -25,39 +26,45 @@ def with_folds(rows: DataFrame, row_id: str, seed: int = DEFAULT_SEED) -> DataFr
     return rows.withColumn("fold", fold_number(shuffle, FOLDS))
 
 
-def for_each_fold(
-    rows: DataFrame, row_id: str, validate: Callable[[DataFrame, DataFrame], Result]
-) -> dict[int, Result]:
-    """Call ``validate(rows to learn from, held-out rows)`` for all folds side by side."""
-    dealt, own = with_folds(rows, row_id), F.col("fold")
-    return for_each(
-        rows.sparkSession,
-        range(FOLDS),
-        lambda fold: validate(dealt.where(own != fold), dealt.where(own == fold)),
-    )
+def confusion_of(model: Transformer, rows: DataFrame) -> Row:
+    """``tp``, ``fn``, ``fp`` and ``tn`` of a model's predictions for labelled rows."""
+    return model.transform(rows).agg(*metrics.cell_counts()).first()
+
+
+@dataclass(frozen=True)
+class CrossValidation:
+    """One training set without each fold, and the ``whole`` one to fit final models on."""
+
+    folds: Sequence[TrainingSet]
+    whole: TrainingSet
 
+    @classmethod
+    def prepare(cls, trainer: Trainer, rows: DataFrame) -> "CrossValidation":
+        """Deal the folds and learn their features, once for all classifiers."""
+        fits = [F.lit(True), *(F.col("fold") != fold for fold in range(FOLDS))]
+        whole, *folds = trainer.training_sets(with_folds(rows, trainer.row_id), fits)
+        return cls(folds, whole)
 
-def cross_validate(
-    trainer: Trainer, classifiers: Mapping[str, Classifier], rows: DataFrame
-) -> DataFrame:
-    """The confusion counts and ``f1`` of every ``model`` and ``fold``, and the model's ``mean_f1``.
+    def f1_per_fold(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
+        """Confusion counts and ``f1`` of every ``model`` and ``fold``, and the ``mean_f1``."""
+        spark = self.whole.learning.sparkSession
 
-    All classifiers see the same folds, and each fold's features are fitted only once.
-    """
-    per_fold = for_each_fold(
-        rows,
-        trainer.row_id,
-        lambda known, held_out: trainer.fit_all(classifiers, known).confusion(held_out),
-    )
-    with_f1 = stack_named(per_fold, "fold").withColumn("f1", metrics.f1())
-    return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
+        def validate(trial: tuple[str, int]) -> tuple:
+            name, fold = trial
+            training = self.folds[fold]
+            return (*trial, *confusion_of(training.scorer(classifiers[name]), training.held_out))
 
+        trials = for_each(spark, product(classifiers, range(FOLDS)), validate)
+        schema = "model string, fold int, tp long, fn long, fp long, tn long"
+        with_f1 = small_table(spark, trials.values(), schema).withColumn("f1", metrics.f1())
+        return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
 
-def out_of_fold_scores(trainer: Trainer, classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """``fold``, id, ``label`` and ``score`` of every row, by a model that never saw its fold."""
+    def held_out_scores(self, classifier: Classifier) -> DataFrame:
+        """Every row with its ``fold`` and the ``score`` of a model that never saw that fold."""
 
-    def score(known: DataFrame, held_out: DataFrame) -> DataFrame:
-        scored = trainer.fit(classifier, known).transform(held_out)
-        return checkpoint(scored.select(trainer.row_id, "label", "score"))
+        def score(fold: int) -> DataFrame:
+            training = self.folds[fold]
+            scored = training.scorer(classifier).transform(training.held_out)
+            return checkpoint(scored.drop("features", "learns", "weight"))
 
-    return stack_named(for_each_fold(rows, trainer.row_id, score), "fold")
+        return stack_named(for_each(self.whole.learning.sparkSession, range(FOLDS), score), "fold")

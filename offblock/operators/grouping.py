@@ -76,7 +76,7 @@ def stack_named(tables: Mapping[str | int, DataFrame], name: str) -> DataFrame:
 
 
 def rows_of(*records: Mapping[str, object]) -> Column:
-    """For use in ``select``: turns each input row into one row per record of columns or literals."""
+    """In a ``select``, turns each input row into one row per record of columns or literals."""
     structs = (
         F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
         for record in records

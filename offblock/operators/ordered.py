@@ -92,7 +92,7 @@ def _carry_across_cuts(
 
 
 def with_place(rows: DataFrame, by: Sequence[str], order: SortKeys) -> DataFrame:
-    """Add ``place``, counting from 1 in ascending ``order``, and the group's number of ``places``."""
+    """Add ``place``, from 1 in ascending ``order``, and the group's number of ``places``."""
     scanned = scan_in_order(rows.withColumn("_row", F.lit(1)), by, order, running=["_row"])
     names = {"running__row": "place", "total__row": "places"}
     return scanned.withColumnsRenamed(names).drop("_row")

@@ -42,21 +42,29 @@ class StratifiedShuffle:
         self._top_buckets = _bucket_sizes(self._digests, _DIGITS_PER_PASS, MAX_STRATA)
         self.sizes = {key: sum(buckets.values()) for key, buckets in self._top_buckets.items()}
 
-    def part(self, ends: Mapping[Hashable, Sequence[int]]) -> Column:
-        """Which part a row is in, from 0, if each stratum's parts end after so many of its rows."""
-        passed = (
-            (self._stratum.eqNullSafe(cut.stratum) & (self._digest >= cut.prefix)).cast("int")
-            for cut in self._locate(ends)
-        )
-        return sum(passed, F.lit(0))
-
-    def _locate(self, ends: Mapping[Hashable, Sequence[int]]) -> list[_Cut]:
-        """Narrow every cut down until it falls between two buckets; each pass gains 12 bits."""
-        cuts = [
-            _narrowed(_Cut(stratum, "", end), buckets)
-            for stratum, buckets in self._top_buckets.items()
-            for end in ends[stratum]
+    def parts(self, *divisions: Mapping[Hashable, Sequence[int]]) -> list[Column]:
+        """For each division, the number from 0 of the part that a row is in.
+
+        A division tells, per stratum, after how many of its rows each part ends.
+        """
+        positions = list({(key, end) for ends in divisions for key in ends for end in ends[key]})
+        bounds = dict(zip(positions, self._locate(positions), strict=True))
+
+        def passed(stratum: Hashable, end: int) -> Column:
+            beyond = self._stratum.eqNullSafe(stratum) & (self._digest >= bounds[stratum, end])
+            return beyond.cast("int")
+
+        return [
+            sum((passed(stratum, end) for stratum in ends for end in ends[stratum]), F.lit(0))
+            for ends in divisions
         ]
+
+    def _locate(self, positions: Sequence[tuple[Hashable, int]]) -> list[str]:
+        """For each stratum and number, a text that just so many of the stratum's digests precede.
+
+        Every pass narrows the cuts down by 12 bits, until each falls between two buckets.
+        """
+        cuts = [_narrowed(_Cut(key, "", end), self._top_buckets[key]) for key, end in positions]
         while unsettled := [cut for cut in cuts if cut.offset]:
             digits = len(unsettled[0].prefix)
             if digits == _DIGEST_LENGTH:
@@ -66,7 +74,7 @@ class StratifiedShuffle:
             finer = min(digits + _DIGITS_PER_PASS, _DIGEST_LENGTH)
             buckets = _bucket_sizes(nearby, finer, len(prefixes) * len(self.sizes))
             cuts = [_narrowed(cut, buckets[cut.stratum]) if cut.offset else cut for cut in cuts]
-        return cuts
+        return [cut.prefix for cut in cuts]
 
 
 def _bucket_sizes(digests: DataFrame, digits: int, parents: int) -> dict[Hashable, dict[str, int]]:
@@ -105,23 +113,27 @@ def fold_sizes(rows: int, folds: int) -> list[int]:
 def in_holdout(shuffle: StratifiedShuffle, share: Fraction) -> Column:
     """True for exactly that share of each stratum, rounded half up."""
     ends = {stratum: [round_half_up(share * size)] for stratum, size in shuffle.sizes.items()}
-    return shuffle.part(ends) == 0
+    return shuffle.parts(ends)[0] == 0
 
 
 def fold_number(shuffle: StratifiedShuffle, folds: int) -> Column:
     """A fold from 0 for every row, such that all folds keep the proportions of the strata."""
-    ends = {
-        stratum: list(accumulate(fold_sizes(size, folds)))
-        for stratum, size in shuffle.sizes.items()
-    }
-    return shuffle.part(ends)
+    return sample_folds(shuffle, [sum(shuffle.sizes.values())], folds)[0]
+
 
+def sample_folds(shuffle: StratifiedShuffle, samples: Sequence[int], folds: int) -> list[Column]:
+    """For stratified samples of the given sizes, the row's fold in each, or null outside it.
 
-def first_sample(shuffle: StratifiedShuffle, sample_sizes: Sequence[int]) -> Column:
-    """The first of several nested, growing stratified samples that holds the row, or null."""
+    A larger sample contains every smaller one.
+    """
     total = sum(shuffle.sizes.values())
-    ends = {
-        stratum: [round_half_up(Fraction(sample * size, total)) for sample in sample_sizes]
-        for stratum, size in shuffle.sizes.items()
-    }
-    return F.nullif(shuffle.part(ends), F.lit(len(sample_sizes)))
+
+    def fold_ends(sample: int, stratum_size: int) -> list[int]:
+        drawn = round_half_up(Fraction(sample * stratum_size, total))
+        return list(accumulate(fold_sizes(drawn, folds)))
+
+    divisions = (
+        {stratum: fold_ends(sample, size) for stratum, size in shuffle.sizes.items()}
+        for sample in samples
+    )
+    return [F.get(F.lit(list(range(folds))), part) for part in shuffle.parts(*divisions)]

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.categories import indicators, tier_of
 from offblock.ml.encoders import KeyMean, MeanEncoder
+from offblock.ml.persistence import Savable
 from offblock.ml.scaling import RangeScaler
 from offblock.ml.stages import LookupStage, LookupUse
 from offblock.ml.training import Trainer
@@ -90,7 +90,7 @@ def popularity_and_measures(flights: DataFrame) -> DataFrame:
     return measured.select("flight_id", "carrier_popularity", "log_distance", *rules.OUTCOME_INPUTS)
 
 
-class RowFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class RowFeatures(Transformer, Savable):
     """Adds the features that follow from a flight's own row and its two airport types."""
 
     calendar = Param(Params._dummy(), "calendar", "legacy or true")
@@ -108,18 +108,18 @@ class RowFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return with_plain_measures(dataset).withColumns(self._columns[calendar])
 
 
-def feature_stages(airport_types: DataFrame, calendar: str = "legacy") -> Pipeline:
-    """The stages that add the unscaled features. Fitting them learns the three mean delays."""
-    stages = [airport_type_stage(airport_types), RowFeatures(calendar), MeanEncoder(MEAN_DELAYS)]
-    return Pipeline(stages=stages)
-
-
 def flight_trainer(
     airport_types: DataFrame, features: Sequence[str] = ALL_FEATURES, calendar: str = "legacy"
 ) -> Trainer:
     """A trainer of delay models that read raw flights and use the given features, scaled."""
-    stages = [*feature_stages(airport_types, calendar).getStages(), RangeScaler(features)]
-    return Trainer(Pipeline(stages=stages), row_id="flight_id")
+    row_stages = [airport_type_stage(airport_types), RowFeatures(calendar)]
+    return Trainer(row_stages, MeanEncoder(MEAN_DELAYS), RangeScaler(features), "flight_id")
+
+
+def feature_stages(airport_types: DataFrame, calendar: str = "legacy") -> Pipeline:
+    """The stages that add the unscaled features. Fitting them learns the three mean delays."""
+    trainer = flight_trainer(airport_types, calendar=calendar)
+    return Pipeline(stages=[*trainer.row_stages, trainer.encoder])
 
 
 def as_doubles(features: Sequence[str]) -> list[Column]:

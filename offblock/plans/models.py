@@ -11,7 +11,7 @@ from offblock.functions.metrics import CELLS
 from offblock.functions.numeric import exceeds
 from offblock.ml.classifiers import DecisionTree, Forest, LinearSvm, LogisticRegression
 from offblock.ml.training import Trainer
-from offblock.ml.validation import out_of_fold_scores
+from offblock.ml.validation import CrossValidation
 from offblock.operators.classification import confusion_totals
 from offblock.operators.curves import ThresholdSweep
 from offblock.operators.grouping import stack_named
@@ -76,10 +76,11 @@ def cost_tuned_scores(trainer: Trainer, split: Split, forest: Forest = DEFAULT_F
 
     A missed delay costs far more than a false alarm, so that threshold lies well below one half.
     """
+    validation = CrossValidation.prepare(trainer, split.train)
     held_out, model = together(
         split.train.sparkSession,
-        lambda: out_of_fold_scores(trainer, forest, split.train),
-        lambda: trainer.fit(forest, split.train),
+        lambda: validation.held_out_scores(forest),
+        lambda: validation.whole.model(forest),
     )
     threshold = ThresholdSweep(held_out).cheapest(FORECAST_COSTS).first().threshold
     return score_flights(model, split.test).select(

@@ -74,10 +74,8 @@ def class_weights(flights: DataFrame) -> DataFrame:
 
     Splits and folds have exact sizes, so counting the labels once is enough.
     """
-    train = {
-        label: size - round_half_up(rules.TEST_SHARE * size)
-        for label, size in class_sizes(model_flights(flights)).items()
-    }
+    [usable] = class_sizes(model_flights(flights), [F.lit(True)])
+    train = {label: size - round_half_up(rules.TEST_SHARE * size) for label, size in usable.items()}
     fits = {"all": train}
     for fold in range(FOLDS):
         rest = {label: size - fold_sizes(size, FOLDS)[fold] for label, size in train.items()}

@@ -1,4 +1,4 @@
-"""Queries that judge and price the models in the forecast log."""
+"""Queries that evaluate and price the models in the forecast log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs import preparation
 from offblock.ml import encoders
-from offblock.ml.halving import draw_samples, samples_needed
+from offblock.ml.halving import with_first_sample
 from offblock.ml.stages import ColumnRule, FunctionStage
 from offblock.ml.validation import FOLDS, with_folds
 from offblock.plans import features, rules, splits
@@ -38,7 +38,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def halving_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every training row, the first of the search's four growing samples that holds it."""
     train = _training_flights(spark, data_dir)
-    drawn, _ = draw_samples(train, "flight_id", samples_needed(len(FOREST_GRID)))
+    drawn = with_first_sample(train, "flight_id", len(FOREST_GRID))
     return drawn.select("flight_id", "label", "first_round")
 
 
@@ -90,7 +90,7 @@ def mean_delay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three mean delays of every training row, learned without the row's own fold."""
     dealt = with_folds(_training_flights(spark, data_dir), "flight_id")
-    encoded = encoders.with_out_of_fold_means(dealt, features.MEAN_DELAYS, FOLDS)
+    encoded = encoders.MeanEncoder(features.MEAN_DELAYS).out_of_fold(dealt, FOLDS)
     return encoded.select("flight_id", "fold", *(mean.output for mean in features.MEAN_DELAYS))
 
 

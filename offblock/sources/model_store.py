@@ -1,13 +1,11 @@
 """Saving fitted models, and recording which one is in use."""
 
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
 
-from offblock.concurrency import for_each
 from offblock.sources.tables import last_saved_number, save_table, small_table
 
 
@@ -16,11 +14,6 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str
     model.write().session(spark).overwrite().save(f"{folder}/models/{name}")
 
 
-def save_models(spark: SparkSession, models: Mapping[str, PipelineModel], folder: str) -> None:
-    """Save several models side by side, each under its name."""
-    for_each(spark, models, lambda name: save_model(spark, models[name], folder, name))
-
-
 def load_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     """Load a model that ``save_model`` wrote. It needs nothing but those files."""
     return PipelineModel.read().session(spark).load(f"{folder}/models/{name}")

@@ -48,7 +48,7 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an interval such as ``1 minute`` the job runs until it is stopped."""
+        """Start or resume. Given an interval such as ``1 minute``, run until stopped."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(feed)
