@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offblock.functions.conditions import first_that_applies
 from offblock.functions.numeric import zero_if_tiny
 
 
@@ -35,6 +36,21 @@ def month_length(year: Column, month: Column) -> Column:
     return F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
 
 
+def us_holiday(date: Column) -> Column:
+    """The name of the major United States travel holiday on that date, or null."""
+    month, day = F.month(date), F.dayofmonth(date)
+    is_monday, is_thursday = F.weekday(date) == 0, F.weekday(date) == 3
+    holidays = {
+        "new_year": (month == 1) & (day == 1),
+        "memorial_day": (month == 5) & is_monday & (day >= 25),
+        "independence_day": (month == 7) & (day == 4),
+        "labor_day": (month == 9) & is_monday & (day <= 7),
+        "thanksgiving": (month == 11) & is_thursday & day.between(22, 28),
+        "christmas": (month == 12) & (day == 25),
+    }
+    return first_that_applies(holidays)
+
+
 def on_circle(name: str, value: Column, period: int | Column) -> dict[str, Column]:
     """``<name>_sin`` and ``<name>_cos``, which put the end of a cycle next to its start."""
     angle = value * math.tau / period

@@ -13,6 +13,7 @@ from offblock.operators.checks import require_columns
 from offblock.plans.feeds import apply_reports, latest_reports
 from offblock.plans.forecasts import measures
 from offblock.plans.models import DEFAULT_FOREST, cheaper_model
+from offblock.plans.rules import month_start
 from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_flights
 from offblock.sources.model_store import ModelRegistry
 from offblock.sources.schemas import FLIGHT_REPORTS
@@ -43,8 +44,7 @@ def retrain(
     """
     up_to_date = model_flights(apply_reports(flights, reports)).select(*MODELLING_COLUMNS)
     up_to_date = materialize(up_to_date, "reported")
-    month = F.col("flight_year").cast("long") * 12 + F.col("flight_month")
-    is_latest = month == up_to_date.agg(F.max(month)).first()[0]
+    is_latest = month_start() == up_to_date.agg(F.max(month_start())).first()[0]
     holdout = up_to_date.where(is_latest)
 
     def history() -> DataFrame:

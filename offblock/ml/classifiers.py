@@ -70,7 +70,11 @@ class DecisionTree:
 
     def estimator(self, rows: int, features: int) -> Estimator:
         return classification.DecisionTreeClassifier(
-            maxDepth=self.max_depth, impurity="gini", seed=self.seed, weightCol="weight"
+            maxDepth=self.max_depth,
+            impurity="gini",
+            seed=self.seed,
+            labelCol="class",
+            weightCol="weight",
         )
 
 
@@ -105,6 +109,7 @@ class Forest:
             impurity="gini",
             cacheNodeIds=True,
             seed=self.seed,
+            labelCol="class",
             weightCol="weight",
         )
 

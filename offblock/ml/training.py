@@ -24,7 +24,8 @@ from offblock.sources.workspace import checkpoint
 
 MAX_ROWS_PER_PARTITION = 500_000
 
-# Telling MLlib that there are two classes spares a pass and keeps one-class samples scorable.
+# Trees read the label as ``class``, declared to have two values. That spares them a pass, and
+# keeps a tree scorable that has seen only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -69,7 +70,8 @@ class TrainingSet:
     def fit(self, classifier: Classifier) -> Model:
         """The bare classifier, fitted to the vectors."""
         width = self.learning.schema["features"].metadata["ml_attr"]["num_attrs"]
-        return classifier.estimator(self.size, width).fit(self.learning)
+        rows = self.learning.select("*", F.col("label").alias("class", metadata=_TWO_CLASSES))
+        return classifier.estimator(self.size, width).fit(rows)
 
     def scorer(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads vectors and adds ``score`` and ``prediction``."""
@@ -144,7 +146,6 @@ class Trainer:
         # Bootstrap draws follow the position of a row, so that must not depend on the input's.
         return checkpoint(
             scaled.select(self.row_id, "label", "learns", "features", weight.alias("weight"))
-            .withMetadata("label", _TWO_CLASSES)
             .repartition(partitions, self.row_id)
             .sortWithinPartitions(self.row_id)
         )

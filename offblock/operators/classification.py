@@ -103,3 +103,25 @@ def error_shift(scored: DataFrame, item: str, model: str, costs: ErrorCosts) ->
         (F.sum(items * F.col("a.cost")) / F.sum(items)).alias("cost_a"),
         (F.sum(items * F.col("b.cost")) / F.sum(items)).alias("cost_b"),
     )
+
+
+def calibration(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
+    """The mean ``score`` against the observed share of label 1, in equal bins from 0 to 1.
+
+    Scores that are no probabilities fall in bin -1, if negative, or in bin ``bins``, if above 1.
+    """
+    score = F.col("score")
+    number = (
+        F.when(score < 0, -1)
+        .when(score > 1, bins)
+        .otherwise(F.least(F.floor(score * bins), F.lit(bins - 1)))
+    )
+    return (
+        scored.dropna(subset=["label", "score"])
+        .groupBy(*by, number.cast("int").alias("bin"))
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg(score).alias("mean_score"),
+            F.avg("label").alias("observed_rate"),
+        )
+    )

@@ -8,6 +8,7 @@ from offblock.operators import profiling
 from offblock.plans import rules
 from offblock.plans.features import AIRPORT_ROLES
 from offblock.plans.feeds import newly_reported
+from offblock.plans.splits import with_split
 from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
@@ -80,6 +81,27 @@ def delay_cause_audit(flights: DataFrame) -> DataFrame:
     )
 
 
+def repeated_flights(flights: DataFrame) -> DataFrame:
+    """Per carrier, the departures that are recorded under several ids, and the leak they cause.
+
+    A test row whose departure is also among the training rows flatters every model.
+    """
+    departure = ["unique_carrier", "flight_num", "origin", *rules.DATE_PARTS, "crs_dep_time"]
+    records, tested = F.col("records"), F.col("tested")
+    return (
+        with_split(flights)
+        .groupBy(*departure)
+        .agg(F.count("*").alias("records"), F.count_if(F.col("split") == "test").alias("tested"))
+        .groupBy("unique_carrier")
+        .agg(
+            F.sum(records).alias("flights"),
+            F.count("*").alias("departures"),
+            F.count_if(records > 1).alias("repeated_departures"),
+            F.sum(F.when(tested < records, tested).otherwise(0)).alias("leaked_test_rows"),
+        )
+    )
+
+
 def input_drift(flights: DataFrame, reports: DataFrame) -> DataFrame:
     """The model inputs of newly reported flights against those of the history."""
     new = checkpoint(newly_reported(flights, reports).select(*rules.MODEL_INPUTS))

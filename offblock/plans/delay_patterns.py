@@ -1,8 +1,9 @@
-"""Hypotheses about where delays come from: routes, carriers, airports, traffic, earlier legs."""
+"""Hypotheses about where delays come from: routes, carriers, times, airports, earlier legs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.calendar import clock_hour, us_holiday
 from offblock.functions.numeric import power_of_two_floor
 from offblock.operators.grouping import ExactQuantile, aggregate_groups
 from offblock.operators.ordered import scan_in_order
@@ -29,14 +30,45 @@ def route_figures(flights: DataFrame) -> DataFrame:
 
 def carrier_weekday_rates(flights: DataFrame) -> DataFrame:
     """Each carrier's share of delayed flights, in one column per weekday."""
-    cells = flights.groupBy("unique_carrier", "day_of_week").agg(
-        F.count("*").alias("flights"), F.avg(rules.delayed()).alias("rate")
+    wide = (
+        flights.withColumn("weekday", F.get(F.lit(list(WEEKDAYS)), F.col("day_of_week") - 1))
+        .groupBy("unique_carrier")
+        .pivot("weekday", list(WEEKDAYS))
+        .agg(F.count("weekday").alias("flights"), F.avg(rules.delayed()).alias("rate"))
     )
-    rates = (
-        F.max(F.when(F.col("day_of_week") == number, F.col("rate"))).alias(name)
-        for number, name in enumerate(WEEKDAYS, 1)
+    return wide.select(
+        "unique_carrier",
+        sum(F.zeroifnull(f"{day}_flights") for day in WEEKDAYS).alias("flights"),
+        *(F.col(f"{day}_rate").alias(day) for day in WEEKDAYS),
+    )
+
+
+def hourly_rates(flights: DataFrame) -> DataFrame:
+    """Delays by the hour of the scheduled departure; 2400 counts as hour 0."""
+    hour = clock_hour(F.col("crs_dep_time")) % 24
+    return flights.groupBy(hour.alias("dep_hour")).agg(
+        F.count("*").alias("flights"),
+        F.avg(rules.delayed()).alias("delayed_rate"),
+        F.avg("dep_delay").alias("mean_dep_delay"),
+        F.avg(F.zeroifnull("late_aircraft_delay")).alias("mean_late_aircraft_delay"),
+    )
+
+
+def holiday_rates(flights: DataFrame, reach: int = 3) -> DataFrame:
+    """Traffic and delays on each major holiday and on the ``reach`` days before and after it."""
+    days = flights.groupBy(*rules.DATE_PARTS).agg(
+        F.count("*").alias("flights"), F.sum(rules.delayed()).alias("delayed")
+    )
+    return (
+        days.withColumn("days_after", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("holiday", us_holiday(F.date_sub(rules.flight_date(), "days_after")))
+        .dropna(subset="holiday")
+        .groupBy("holiday", "days_after")
+        .agg(
+            F.sum("flights").alias("flights"),
+            (F.sum("delayed") / F.sum("flights")).alias("delayed_rate"),
+        )
     )
-    return cells.groupBy("unique_carrier").agg(F.sum("flights").alias("flights"), *rates)
 
 
 def airport_type_rates(flights: DataFrame, airport_types: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The delay classifiers, and experiments with them that write nothing."""
 
+from datetime import date
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 from offblock.concurrency import for_each, together
 from offblock.functions.metrics import CELLS
 from offblock.functions.numeric import exceeds
-from offblock.ml.classifiers import DecisionTree, Forest, LinearSvm, LogisticRegression
+from offblock.ml.classifiers import Classifier, DecisionTree, Forest, LinearSvm, LogisticRegression
 from offblock.ml.training import Trainer
-from offblock.ml.validation import CrossValidation
+from offblock.ml.validation import CrossValidation, confusion_of
+from offblock.operators.checks import InputError
 from offblock.operators.classification import confusion_totals
 from offblock.operators.curves import ThresholdSweep
 from offblock.operators.grouping import stack_named
 from offblock.plans.features import FEATURE_SETS, flight_trainer
 from offblock.plans.forecasts import measures
-from offblock.plans.rules import FORECAST_COSTS
-from offblock.plans.splits import Split
+from offblock.plans.rules import FORECAST_COSTS, month_start
+from offblock.plans.splits import Split, model_flights
+from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
 DEFAULT_FOREST = Forest()
@@ -90,3 +93,31 @@ def cost_tuned_scores(trainer: Trainer, split: Split, forest: Forest = DEFAULT_F
         F.lit(threshold).alias("threshold"),
         exceeds(F.col("score"), threshold).alias("prediction"),
     )
+
+
+def backtest(
+    trainer: Trainer, flights: DataFrame, classifier: Classifier, months: int = 3
+) -> DataFrame:
+    """Forecast each of the last months with a model that has only seen the months before it.
+
+    A shuffled split lets a model learn from the very days it is tested on; this does not.
+    """
+    spark = flights.sparkSession
+    usable = model_flights(flights).withColumn("month_start", month_start())
+    month = F.col("month_start")
+    latest = usable.select(month).distinct().orderBy(month.desc()).take(months + 1)
+    starts = [row.month_start for row in latest[:-1]]
+    if not starts:
+        raise InputError("A backtest needs flights of at least two months")
+
+    fits = [F.when(month <= start, month < start) for start in starts]
+    training = dict(zip(starts, trainer.training_sets(usable, fits), strict=True))
+
+    def forecast(start: date) -> tuple:
+        past = training[start]
+        return (start, past.size, *confusion_of(past.scorer(classifier), past.held_out))
+
+    schema = "month_start date, fit_rows long, tp long, fn long, fp long, tn long"
+    totals = small_table(spark, for_each(spark, starts, forecast).values(), schema)
+    figures = ["f1", "balanced_accuracy", "expected_cost"]
+    return totals.withColumns(measures()).select(*totals.columns, *figures)

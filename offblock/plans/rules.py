@@ -74,6 +74,11 @@ def flight_date() -> Column:
     return F.make_date(*DATE_PARTS)
 
 
+def month_start() -> Column:
+    """The first day of the month of the scheduled departure."""
+    return F.make_date("flight_year", "flight_month", F.lit(1))
+
+
 def left_late() -> Column:
     """1 if the flight left more than 15 minutes late, otherwise 0, also if that is unknown."""
     return exceeds(F.col("dep_delay"), LATE_MINUTES)

@@ -57,7 +57,7 @@ def parts(assigned: DataFrame) -> Split:
 
 def training_flights(flights: DataFrame) -> DataFrame:
     """The training rows, with all their columns."""
-    return parts(with_split(flights)).train
+    return parts(with_split(flights)).train.drop("split")
 
 
 def modelling_split(flights: DataFrame) -> Split:
@@ -69,13 +69,33 @@ def modelling_split(flights: DataFrame) -> Split:
     return parts(materialize(spread.sortWithinPartitions("split"), "split"))
 
 
-def class_weights(flights: DataFrame) -> DataFrame:
-    """The balanced weight of each label in the full fit and in the fit without each fold.
-
-    Splits and folds have exact sizes, so counting the labels once is enough.
-    """
+def _class_sizes(flights: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """Training rows and test rows per label. The split is exact, so counting labels is enough."""
     [usable] = class_sizes(model_flights(flights), [F.lit(True)])
-    train = {label: size - round_half_up(rules.TEST_SHARE * size) for label, size in usable.items()}
+    test = {label: round_half_up(rules.TEST_SHARE * size) for label, size in usable.items()}
+    return {label: usable[label] - test[label] for label in usable}, test
+
+
+def shapes(flights: DataFrame) -> DataFrame:
+    """Rows, delayed rows and columns of the flight table and of the model's two input tables."""
+    [everything] = class_sizes(flights.withColumn("label", rules.delayed()), [F.lit(True)])
+    train, test = _class_sizes(flights)
+    tables = {
+        "flights": (everything, flights.drop("flight_id").columns),
+        "train": (train, rules.MODEL_INPUTS),
+        "test": (test, rules.MODEL_INPUTS),
+    }
+    rows = (
+        (name, sum(sizes.values()), sizes.get(1, 0), len(columns))
+        for name, (sizes, columns) in tables.items()
+    )
+    schema = "table_name string, row_count long, delayed_rows long, column_count int"
+    return small_table(flights.sparkSession, rows, schema)
+
+
+def class_weights(flights: DataFrame) -> DataFrame:
+    """The balanced weight of each label in the full fit and in the fit without each fold."""
+    train, _ = _class_sizes(flights)
     fits = {"all": train}
     for fold in range(FOLDS):
         rest = {label: size - fold_sizes(size, FOLDS)[fold] for label, size in train.items()}

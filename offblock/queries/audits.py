@@ -27,6 +27,11 @@ def delay_cause_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delay_cause_audit(load_table(spark, data_dir, "flights"))
 
 
+def repeated_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures that were recorded twice, and how many test rows have a twin in training."""
+    return audits.repeated_flights(load_table(spark, data_dir, "flights"))
+
+
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far newly reported flights have moved from what lookups and scaling were learned on."""
     flights = load_table(spark, data_dir, "flights")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.metrics import CELLS
-from offblock.operators.classification import class_report, confusion_cells, confusion_totals
+from offblock.operators import classification
 from offblock.operators.curves import ThresholdSweep
 from offblock.plans import forecasts
 from offblock.plans.rules import FORECAST_COSTS
@@ -14,7 +14,7 @@ _BY_MODEL = ["model"]
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return confusion_totals(load_table(spark, data_dir, "flight_scores"), _BY_MODEL)
+    return classification.confusion_totals(load_table(spark, data_dir, "flight_scores"), _BY_MODEL)
 
 
 def _sweep(spark: SparkSession, data_dir: str) -> ThresholdSweep:
@@ -23,7 +23,7 @@ def _sweep(spark: SparkSession, data_dir: str) -> ThresholdSweep:
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion matrix, as counts and as shares."""
-    return confusion_cells(_totals(spark, data_dir), _BY_MODEL)
+    return classification.confusion_cells(_totals(spark, data_dir), _BY_MODEL)
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision, recall and F1 per class, with accuracy and both averages."""
-    return class_report(_totals(spark, data_dir), _BY_MODEL)
+    return classification.class_report(_totals(spark, data_dir), _BY_MODEL)
 
 
 def expected_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,11 @@ def cheapest_threshold_by_scenario(spark: SparkSession, data_dir: str) -> DataFr
     return cheapest.select("model", "scenario", "threshold", flagged, "expected_cost")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities: forecast against observed rate."""
+    return classification.calibration(load_table(spark, data_dir, "flight_scores"), _BY_MODEL)
+
+
 def model_quality_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's quality at each origin, to find the airports where it fails."""
     scores = load_table(spark, data_dir, "flight_scores")

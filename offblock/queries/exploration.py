@@ -6,7 +6,7 @@ from offblock.jobs.report import write_exploration_report
 from offblock.operators.histograms import kernel_density
 from offblock.operators.ordered import first_rows
 from offblock.operators.sketches import approx_profile
-from offblock.plans import exploration, rules
+from offblock.plans import exploration, rules, splits
 from offblock.sources.tables import load_table
 from offblock.sources.workspace import scratch_folder
 
@@ -16,6 +16,11 @@ def flights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(load_table(spark, data_dir, "flights"), ["flight_id"], 5)
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the class balance of the flight table, the training rows and the test rows."""
+    return splits.shapes(load_table(spark, data_dir, "flights"))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, size, nulls, moments and exact quartiles of every flight column."""
     return exploration.column_profile(load_table(spark, data_dir, "flights"))
@@ -113,6 +118,12 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.category_frequencies(load_table(spark, data_dir, "flights"))
 
 
+def training_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts over the training rows: how much evidence each learned mean rests on."""
+    train = splits.training_flights(load_table(spark, data_dir, "flights"))
+    return exploration.category_frequencies(train)
+
+
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the twelve tables of the exploration report and returns their control totals."""
     flights = load_table(spark, data_dir, "flights")

@@ -14,10 +14,6 @@ from offblock.sources.tables import load_table
 from offblock.sources.workspace import scratch_folder
 
 
-def _training_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.training_flights(load_table(spark, data_dir, "flights"))
-
-
 def _flights_with_airport_types(spark: SparkSession, data_dir: str) -> DataFrame:
     stage = features.airport_type_stage(load_table(spark, data_dir, "airport_types"))
     return stage.transform(load_table(spark, data_dir, "flights"))
@@ -29,15 +25,20 @@ def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.write_split(flights, scratch_folder(spark, "split"))
 
 
+def training_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows with all flight columns and the label, for exploring without peeking."""
+    return splits.training_flights(load_table(spark, data_dir, "flights"))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every training row."""
-    dealt = with_folds(_training_flights(spark, data_dir), "flight_id")
+    dealt = with_folds(training_flights(spark, data_dir), "flight_id")
     return dealt.select("flight_id", "label", "fold")
 
 
 def halving_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every training row, the first of the search's four growing samples that holds it."""
-    train = _training_flights(spark, data_dir)
+    train = training_flights(spark, data_dir)
     drawn = with_first_sample(train, "flight_id", len(FOREST_GRID))
     return drawn.select("flight_id", "label", "first_round")
 
@@ -76,20 +77,20 @@ def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity tiers of carriers and airports, learned from their training traffic."""
-    train = _training_flights(spark, data_dir)
+    train = training_flights(spark, data_dir)
     tiers = encoders.frequency_tiers(train, ["unique_carrier", *features.AIRPORT_ROLES])
     return tiers.withColumnsRenamed({"value": "category", "frequency": "flights"})
 
 
 def mean_delay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training delays per origin, destination and aircraft, as read back from CSV files."""
-    train = _training_flights(spark, data_dir)
+    train = training_flights(spark, data_dir)
     return preparation.write_mean_lookups(train, scratch_folder(spark, "lookups"))
 
 
 def out_of_fold_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three mean delays of every training row, learned without the row's own fold."""
-    dealt = with_folds(_training_flights(spark, data_dir), "flight_id")
+    dealt = with_folds(training_flights(spark, data_dir), "flight_id")
     encoded = encoders.MeanEncoder(features.MEAN_DELAYS).out_of_fold(dealt, FOLDS)
     return encoded.select("flight_id", "fold", *(mean.output for mean in features.MEAN_DELAYS))
 
@@ -116,7 +117,7 @@ def pre_departure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features that are known before departure, for every valid forecast request."""
     stages = features.feature_stages(load_table(spark, data_dir, "airport_types"))
     return preparation.build_request_features(
-        stages.fit(_training_flights(spark, data_dir)),
+        stages.fit(training_flights(spark, data_dir)),
         load_table(spark, data_dir, "flight_requests"),
         scratch_folder(spark, "requests"),
     )

@@ -9,7 +9,7 @@ from offblock.ml import inspection
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation
 from offblock.plans import models
-from offblock.plans.features import flight_trainer
+from offblock.plans.features import PRE_DEPARTURE_FEATURES, flight_trainer
 from offblock.plans.forecasts import measures
 from offblock.plans.splits import Split, modelling_split
 from offblock.sources.model_store import ModelRegistry, load_model, save_model
@@ -92,6 +92,13 @@ def outcome_leak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.outcome_leak_comparison(_split(spark, data_dir), airport_types)
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a logistic regression on the schedule alone would have done in the last three months."""
+    trainer = flight_trainer(load_table(spark, data_dir, "airport_types"), PRE_DEPARTURE_FEATURES)
+    flights = load_table(spark, data_dir, "flights")
+    return models.backtest(trainer, flights, models.CLASSIFIERS["log_reg"])
+
+
 def cost_tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights, flagged at the threshold that costs least on held-out training rows."""
     return models.cost_tuned_scores(_trainer(spark, data_dir), _split(spark, data_dir))

@@ -16,6 +16,16 @@ def carrier_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_patterns.carrier_weekday_rates(load_table(spark, data_dir, "flights"))
 
 
+def departure_hour_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How delays, and the part of them handed on by late aircraft, build up over the day."""
+    return delay_patterns.hourly_rates(load_table(spark, data_dir, "flights"))
+
+
+def holiday_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and delays in the week around each major holiday."""
+    return delay_patterns.holiday_rates(load_table(spark, data_dir, "flights"))
+
+
 def airport_type_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays by the size of the airport at either end of the flight."""
     flights = load_table(spark, data_dir, "flights")

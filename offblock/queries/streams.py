@@ -8,34 +8,23 @@ from offblock.plans.splits import modelling_split
 from offblock.sources.model_store import load_model, save_model
 from offblock.sources.tables import load_table
 from offblock.sources.workspace import scratch_folder
-from offblock.streaming.forecasts import (
-    ForecastOutcomes,
-    ModelMonitor,
-    RequestScorer,
-    forecasts_and_outcomes,
-)
-from offblock.streaming.job import read_feed
+from offblock.streaming.forecasts import ForecastOutcomes, ModelMonitor, RequestScorer
 from offblock.streaming.reports import CurrentFlights, CurrentMeanDelays, DailyDelayRates
 
 
 def stream_upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight table after all new and corrected flight reports."""
-    job = CurrentFlights(spark, scratch_folder(spark, "flights"))
-    job.seed(load_table(spark, data_dir, "flights"))
-    return job.catch_up(read_feed(spark, data_dir, "flight_reports"))
+    return CurrentFlights(spark, scratch_folder(spark, "flights")).catch_up(data_dir)
 
 
 def stream_destination_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rates of late departures per destination, after all reports and corrections."""
-    job = DailyDelayRates(spark, scratch_folder(spark, "rates"))
-    return job.catch_up(read_feed(spark, data_dir, "flight_reports"))
+    return DailyDelayRates(spark, scratch_folder(spark, "rates")).catch_up(data_dir)
 
 
 def stream_mean_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three mean-delay lookups after all reports and corrections."""
-    job = CurrentMeanDelays(spark, scratch_folder(spark, "means"))
-    job.seed(load_table(spark, data_dir, "flights"))
-    return job.catch_up(read_feed(spark, data_dir, "flight_reports"))
+    return CurrentMeanDelays(spark, scratch_folder(spark, "means")).catch_up(data_dir)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +33,15 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     trainer = flight_trainer(load_table(spark, data_dir, "airport_types"), PRE_DEPARTURE_FEATURES)
     train = modelling_split(load_table(spark, data_dir, "flights")).train
     save_model(spark, trainer.fit(DEFAULT_FOREST, train), folder, "pre_departure")
-    job = RequestScorer(spark, folder, load_model(spark, folder, "pre_departure"))
-    return job.catch_up(read_feed(spark, data_dir, "flight_requests"))
+    scorer = RequestScorer(spark, folder, load_model(spark, folder, "pre_departure"))
+    return scorer.catch_up(data_dir)
 
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live forecast with the true outcome, as far as its flight has been reported."""
-    scores = read_feed(spark, data_dir, "flight_scores")
-    reports = read_feed(spark, data_dir, "flight_reports")
-    job = ForecastOutcomes(spark, scratch_folder(spark, "outcomes"))
-    return job.catch_up(forecasts_and_outcomes(scores, reports))
+    return ForecastOutcomes(spark, scratch_folder(spark, "outcomes")).catch_up(data_dir)
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's volume, failures, F1 and cost on every day of the forecast log."""
-    job = ModelMonitor(spark, scratch_folder(spark, "monitor"))
-    return job.catch_up(read_feed(spark, data_dir, "flight_scores"))
+    return ModelMonitor(spark, scratch_folder(spark, "monitor")).catch_up(data_dir)

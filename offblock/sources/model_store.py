@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import Row, SparkSession
 
+from offblock.operators.checks import InputError
 from offblock.sources.tables import last_saved_number, save_table, small_table
 
 
@@ -51,7 +52,7 @@ class ModelRegistry:
         """The model in use."""
         entry = self.in_use()
         if entry is None:
-            raise LookupError(f"No model has been put to use in {self.folder}")
+            raise InputError(f"No model has been put to use in {self.folder}")
         return load_model(self.spark, self.folder, entry.version)
 
     @property

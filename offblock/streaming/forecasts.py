@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import together
 from offblock.functions import metrics
+from offblock.ml.inspection import feature_names
+from offblock.operators.checks import InputError
 from offblock.operators.grouping import stack
 from offblock.operators.joins import Lookup
 from offblock.plans import rules
@@ -23,8 +25,12 @@ class RequestScorer(StreamJob):
     the same values, so no list of seen requests has to be kept.
     """
 
+    feeds = ("flight_requests",)
+
     def __init__(self, spark: SparkSession, folder: str, model: PipelineModel) -> None:
         super().__init__(spark, folder)
+        if unknown := set(feature_names(model)) & set(rules.OUTCOME_INPUTS):
+            raise InputError(f"The model needs inputs that no request has: {sorted(unknown)}")
         self._model = model
         self._answers = self._table(
             "answers",
@@ -32,6 +38,9 @@ class RequestScorer(StreamJob):
             ["request_id"],
         )
 
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        return requests.drop("requested_at")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = checkpoint(judged_requests(batch))
         scored = self._model.transform(requests.where(F.isnull("fault")))
@@ -43,13 +52,6 @@ class RequestScorer(StreamJob):
         return self._answers.read()
 
 
-def forecasts_and_outcomes(scores: DataFrame, reports: DataFrame) -> DataFrame:
-    """One feed for ``ForecastOutcomes``: forecasts that await a label, and reported outcomes."""
-    forecasts = scores.where(F.isnull("label")).select(*_FORECAST_COLUMNS)
-    outcomes = reports.select("flight_id", *REPORT_ORDER, rules.delayed().alias("label"))
-    return stack([forecasts, outcomes])
-
-
 class ForecastOutcomes(StreamJob):
     """Live forecasts with the true label from their flight's latest report.
 
@@ -57,6 +59,8 @@ class ForecastOutcomes(StreamJob):
     stream-stream join cannot do.
     """
 
+    feeds = ("flight_scores", "flight_reports")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._outcomes = self._table(
@@ -71,6 +75,11 @@ class ForecastOutcomes(StreamJob):
             ["score_id"],
         )
 
+    def prepare(self, scores: DataFrame, reports: DataFrame) -> DataFrame:
+        forecasts = scores.where(F.isnull("label")).select(*_FORECAST_COLUMNS)
+        outcomes = reports.select("flight_id", *REPORT_ORDER, rules.delayed().alias("label"))
+        return stack([forecasts, outcomes])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         touched = batch.select("flight_id").distinct()
@@ -97,6 +106,7 @@ class ForecastOutcomes(StreamJob):
 class ModelMonitor(StreamJob):
     """Each model's daily volume, failures, F1 and cost. Its state is one row per model and day."""
 
+    feeds = ("flight_scores",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -108,8 +118,8 @@ class ModelMonitor(StreamJob):
             ["model", "score_date"],
         )
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        days = feed.groupBy("model", F.to_date("scored_at").alias("score_date")).agg(
+    def prepare(self, scores: DataFrame) -> DataFrame:
+        days = scores.groupBy("model", F.to_date("scored_at").alias("score_date")).agg(
             F.count("*").alias("scored_rows"),
             F.count_if(F.isnull("score") | F.isnull("prediction")).alias("failed_rows"),
             *metrics.cell_counts(),

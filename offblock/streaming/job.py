@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,33 +12,26 @@ from offblock.sources import schemas
 from offblock.streaming.keyed_table import KeyedTable
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet`` as a stream of its files, in its declared schema."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 class StreamJob(ABC):
-    """Keeps tables under ``folder`` current from a feed; its checkpoint lies beside them.
+    """Keeps tables under ``folder`` current from feeds of files; its checkpoint lies beside them.
 
     No job sets a watermark. Reports arrive days late and must still count, so results depend on
     neither the order, the batching nor the lateness of their input.
     """
 
-    output_mode = "append"
+    feeds: ClassVar[Sequence[str]]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """The stream whose micro-batches ``process`` receives."""
-        return feed
+    def seed(self, data_dir: str) -> None:
+        """Store what the job starts from, if anything. Must do nothing on a restart."""
+
+    @abstractmethod
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        """From the streams named in ``feeds``, the one whose micro-batches ``process`` receives."""
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,11 +41,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, data_dir: str, interval: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
         """Start or resume. Given an interval such as ``1 minute``, run until stopped."""
+        self.seed(data_dir)
+        feeds = (read_feed(self.spark, data_dir, name, files_per_batch) for name in self.feeds)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(feed)
+            self.prepare(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.process)
@@ -59,11 +57,22 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Process all that the feed holds now, then return the result."""
-        self.start(feed).awaitTermination()
+    def catch_up(self, data_dir: str) -> DataFrame:
+        """Process all that the feeds hold now, then return the result."""
+        self.start(data_dir).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return KeyedTable(self.spark, f"{self.folder}/{name}", fields, keys)
+
+
+def read_feed(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet`` as a stream of its files, in its declared schema."""
+    reader = spark.readStream.schema(schemas.BY_TABLE[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a glob, the path may name a single file as well as a folder.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

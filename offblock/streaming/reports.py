@@ -17,6 +17,7 @@ from offblock.plans import rules
 from offblock.plans.features import MEAN_DELAYS
 from offblock.plans.feeds import REPORT_ORDER, latest_reports
 from offblock.sources.schemas import FLIGHT_REPORTS, FLIGHTS
+from offblock.sources.tables import load_table
 from offblock.sources.workspace import checkpoint
 from offblock.streaming.job import StreamJob
 
@@ -27,13 +28,15 @@ _MINUTES = "decimal(38, 15)"
 class _ReportJob(StreamJob):
     """Tracks the given columns of each flight's latest report."""
 
+    feeds = ("flight_reports",)
+
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         super().__init__(spark, folder)
         schema = StructType([FLIGHT_REPORTS[name] for name in (*columns, *REPORT_ORDER)])
         self._flights = self._table("flights", schema, ["flight_id"])
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*self._flights.schema.names)
+    def prepare(self, reports: DataFrame) -> DataFrame:
+        return reports.select(*self._flights.schema.names)
 
     def _seed_flights(self, flights: DataFrame) -> None:
         self._flights.seed(flights.withColumns(dict.fromkeys(REPORT_ORDER, F.lit(None))))
@@ -60,14 +63,13 @@ class _ReportJob(StreamJob):
 
 
 class CurrentFlights(_ReportJob):
-    """The flight table, in which each flight's latest report replaces or adds its whole row."""
+    """A copy of the flight history in which each flight's latest report replaces or adds a row."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, FLIGHTS.names)
 
-    def seed(self, flights: DataFrame) -> None:
-        """Start from a copy of the flight history. Does nothing on a restart."""
-        self._seed_flights(flights)
+    def seed(self, data_dir: str) -> None:
+        self._seed_flights(load_table(self.spark, data_dir, "flights"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._flights.upsert(self._revisions(batch, batch_id).select("new.*"), batch_id)
@@ -104,7 +106,7 @@ class DailyDelayRates(_ReportJob):
 
 
 class CurrentMeanDelays(_ReportJob):
-    """The mean delays per origin, destination and aircraft over all usable flights."""
+    """The mean delays per origin, destination and aircraft, over history and reports."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         averaged = sorted({column for mean in MEAN_DELAYS for column in mean})
@@ -115,8 +117,8 @@ class CurrentMeanDelays(_ReportJob):
             ["lookup", "lookup_key"],
         )
 
-    def seed(self, flights: DataFrame) -> None:
-        """Start from the flight history. Does nothing on a restart."""
+    def seed(self, data_dir: str) -> None:
+        flights = load_table(self.spark, data_dir, "flights")
         together(
             self.spark,
             lambda: self._seed_flights(flights),
