@@ -1,12 +1,17 @@
 """Helpers shared by the tests."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, Row
 
 from offblock.queries import sql_statements
 from offblock.sources.schemas import BY_TABLE
@@ -55,3 +60,39 @@ def _same_value(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)
     return left == right
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def read_frame(data_dir: str, table: str) -> pd.DataFrame:
+    """An input table in pandas."""
+    return pd.read_parquet(Path(data_dir) / f"{table}.parquet")
+
+
+def pair_counting_auc(labels: ArrayLike, scores: ArrayLike) -> float | None:
+    """The share of pairs of a 1 and a 0 in which the 1 scores higher, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    ones, zeros = scores[labels == 1], np.sort(scores[labels == 0])
+    if not len(ones) or not len(zeros):
+        return None
+    beaten = np.searchsorted(zeros, ones, "left") + np.searchsorted(zeros, ones, "right")
+    return beaten.sum() / (2 * len(ones) * len(zeros))
+
+
+def cost(row: Row) -> float:
+    """The expected cost of a row's confusion counts."""
+    return (16.6 * row.tp + 81.3 * row.fn + 0.5 * row.fp) / (row.tp + row.fn + row.fp + row.tn)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Replaces the step at which a test stops a job."""
+    raise Stopped("stopped by the test")
