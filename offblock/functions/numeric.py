@@ -1,11 +1,19 @@
 """Small numeric expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOISE_LEVEL = 1e-12
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A literal array of finite numbers, built with one call to the JVM instead of one each."""
+    listed = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"array({listed})")
+
+
 def exceeds(value: Column, threshold: float | Column) -> Column:
     """1 if the value is strictly above the threshold, otherwise 0, also when it is null."""
     return F.when(value > threshold, 1).otherwise(0)

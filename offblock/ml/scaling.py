@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.numeric import NOISE_LEVEL
+from offblock.functions.numeric import NOISE_LEVEL, double_array, zero_if_tiny
 from offblock.ml.persistence import Savable
 
 
@@ -26,18 +26,16 @@ class RangeScalerModel(Model, HasInputCols, Savable):
         super().__init__()
         self._set(inputCols=list(columns), lows=list(lows), spans=list(spans))
 
-    def scaled_columns(self) -> dict[str, Column]:
-        """The scaled value of each input column, in the order of the vector."""
-        bounds = zip(self.getOrDefault(self.lows), self.getOrDefault(self.spans), strict=True)
-        return {
-            name: F.expr(f"(`{name}` - {low!r}D) / {span!r}D")
-            for name, (low, span) in zip(self.getInputCols(), bounds, strict=True)
-        }
+    def scaled_values(self) -> Column:
+        """The scaled input columns as one array."""
+        lows, spans = (double_array(self.getOrDefault(each)) for each in (self.lows, self.spans))
+        values = F.array(*self.getInputCols()).cast("array<double>")
+        return F.transform(values, lambda value, at: zero_if_tiny((value - lows[at]) / spans[at]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.getInputCols())]
         described = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
-        vector = array_to_vector(F.array(*self.scaled_columns().values()))
+        vector = array_to_vector(self.scaled_values())
         return dataset.select("*", vector.alias("features", metadata=described))
 
 

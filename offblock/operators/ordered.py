@@ -44,23 +44,26 @@ def scan_in_order(
     in_range = Window.partitionBy(*by, _RANGE).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
     added = {}
     for name in running:
-        carried = F.coalesce(F.col(f"_before_{name}"), F.lit(0))
-        added[f"running_{name}"] = carried + F.sum(name).over(so_far)
-        added[f"total_{name}"] = F.coalesce(F.col(f"_total_{name}"), F.sum(name).over(whole_range))
+        added[f"running_{name}"] = F.sum(name).over(so_far)
+        added[f"total_{name}"] = F.sum(name).over(whole_range)
     for name in previous:
-        opens_range = F.row_number().over(in_range) == 1
-        carried = F.when(opens_range, F.col("_last_before")[name])
-        added[f"previous_{name}"] = carried.otherwise(F.lag(name).over(in_range))
-
-    carry = _carry_across_cuts(ranged, by, order, running, previous)
-    return (
-        ranged.join(F.broadcast(carry), F.struct(*by, _RANGE) == F.col("_piece"), "left")
-        .withColumns(added)
-        .select(*rows.columns, *added)
-    )
+        added[f"previous_{name}"] = F.lag(name).over(in_range)
+
+    # Adaptive execution merges ranges by their size; if it left just one, no group was cut.
+    ranges = ranged.rdd.getNumPartitions()
+    if ranges > 1:
+        carry = F.broadcast(_carry_across_cuts(ranged, by, order, running, previous))
+        one_task_each = ranged.repartitionById(ranges, _RANGE)
+        ranged = one_task_each.join(carry, F.struct(*by, _RANGE) == F.col("_piece"), "left")
+        for name in running:
+            added[f"running_{name}"] += F.zeroifnull(f"_before_{name}")
+            added[f"total_{name}"] = F.coalesce(f"_total_{name}", added[f"total_{name}"])
+        for name in previous:
+            carried = F.when(F.row_number().over(in_range) == 1, F.col("_last_before")[name])
+            added[f"previous_{name}"] = carried.otherwise(added[f"previous_{name}"])
+    return ranged.withColumns(added).select(*rows.columns, *added)
 
 
 def _carry_across_cuts(
@@ -103,6 +106,15 @@ def first_rows(rows: DataFrame, order: SortKeys, count: int) -> DataFrame:
     return _numbered(rows.orderBy(*order).limit(count), order)
 
 
+def lowest_ids(rows: DataFrame, row_id: str, count: int) -> DataFrame:
+    """Like ``first_rows`` by a unique id, for wide tables.
+
+    Only the id column is read in full. The rest is fetched with a filter that reaches the scan.
+    """
+    ids = [row[0] for row in rows.select(row_id).orderBy(row_id).take(count)]
+    return first_rows(rows.where(F.col(row_id).isin(ids)), [row_id], count)
+
+
 def last_rows(rows: DataFrame, order: SortKeys, count: int) -> DataFrame:
     """The last ``count`` rows in ascending ``order``, numbered from 1 in that same order."""
     return _numbered(rows.orderBy(*order, ascending=False).limit(count), order)

@@ -50,14 +50,17 @@ class StratifiedShuffle:
         positions = list({(key, end) for ends in divisions for key in ends for end in ends[key]})
         bounds = dict(zip(positions, self._locate(positions), strict=True))
 
-        def passed(stratum: Hashable, end: int) -> Column:
-            beyond = self._stratum.eqNullSafe(stratum) & (self._digest >= bounds[stratum, end])
-            return beyond.cast("int")
-
-        return [
-            sum((passed(stratum, end) for stratum in ends for end in ends[stratum]), F.lit(0))
-            for ends in divisions
-        ]
+        def part(ends: Mapping[Hashable, Sequence[int]]) -> Column:
+            passed = F.lit(0)
+            for same_part in zip(*ends.values(), strict=True):
+                own = (
+                    F.when(self._stratum.eqNullSafe(key), bounds[key, end])
+                    for key, end in zip(ends, same_part, strict=True)
+                )
+                passed += (self._digest >= F.coalesce(*own)).cast("int")
+            return passed
+
+        return [part(ends) for ends in divisions]
 
     def _locate(self, positions: Sequence[tuple[Hashable, int]]) -> list[str]:
         """For each stratum and number, a text that just so many of the stratum's digests precede.
@@ -80,11 +83,12 @@ class StratifiedShuffle:
 def _bucket_sizes(digests: DataFrame, digits: int, parents: int) -> dict[Hashable, dict[str, int]]:
     """Rows per stratum and digest prefix, below so many parent buckets."""
     most = parents * _BUCKETS_PER_PASS
-    counts = digests.groupBy("stratum", F.substring("digest", 1, digits)).count().take(most + 1)
+    buckets = digests.groupBy("stratum", F.substring("digest", 1, digits)).count()
+    counts = buckets.limit(most + 1).toArrow()
     if len(counts) > most:
         raise InputError(f"Stratifying is meant for at most {MAX_STRATA} classes")
     sizes = defaultdict(dict)
-    for stratum, prefix, count in counts:
+    for stratum, prefix, count in zip(*counts.to_pydict().values(), strict=True):
         if prefix is None:
             raise InputError("Rows without an id cannot be placed")
         sizes[stratum][prefix] = count

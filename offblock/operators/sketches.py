@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.metrics import CELLS
+from offblock.functions.numeric import double_array
 from offblock.operators.curves import area_under_roc
 from offblock.operators.grouping import rows_of
 from offblock.operators.joins import Lookup
@@ -17,8 +18,8 @@ from offblock.sources.workspace import checkpoint
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in so many.
-_RANK_ACCURACY = 2000
+# A KLL sketch of this size gives ranks a standard error of about 0.015%.
+_KLL_SIZE = 8192
 # Each label's scores are stood in for by so many quantiles.
 _ROC_POINTS = 1000
 
@@ -31,9 +32,10 @@ def distinct_estimate(value: Column) -> Column:
 
 
 def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
-    """Aggregate: for each share, an observed value whose rank is within 0.05% of it."""
-    listed = F.expr(f"array({', '.join(f'{share!r}D' for share in shares)})")
-    return F.percentile_approx(value.cast("double"), listed, _RANK_ACCURACY)
+    """Aggregate: for each share, an observed value whose rank is within about 0.05% of it."""
+    sketch = F.kll_sketch_agg_double(value.cast("double"), _KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(sketch, double_array(shares))
+    return F.when(F.count(value) > 0, quantiles)
 
 
 def approx_profile(rows: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def approx_roc_area(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact ``positives`` and ``negatives`` per group, and its ``roc_auc`` to within 0.002.
 
     Each label's scores are replaced by 1,000 equally weighted quantiles. That moves the label's
-    distribution function by at most 0.001, whatever the range and the ties of the scores.
+    distribution function by about 0.001 at most, whatever the range and the ties of the scores.
     """
     shares = ((point + 0.5) / _ROC_POINTS for point in range(_ROC_POINTS))
     sketches = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs.report import write_exploration_report
 from offblock.operators.histograms import kernel_density
-from offblock.operators.ordered import first_rows
+from offblock.operators.ordered import lowest_ids
 from offblock.operators.sketches import approx_profile
 from offblock.plans import exploration, rules, splits
 from offblock.sources.tables import load_table
@@ -13,7 +13,7 @@ from offblock.sources.workspace import scratch_folder
 
 def flights_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five flights of the source file."""
-    return first_rows(load_table(spark, data_dir, "flights"), ["flight_id"], 5)
+    return lowest_ids(load_table(spark, data_dir, "flights"), "flight_id", 5)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
