@@ -9,22 +9,14 @@ from offblock.ml.training import Trainer
 from offblock.operators.joins import BROADCAST_SETTING
 from offblock.plans.features import flight_trainer
 from offblock.plans.splits import Split, modelling_split
-from offblock.session import session_builder
 from offblock.sources.tables import load_table
 from tests import odd_tables
-from tests.support import sample_dir
+from tests.support import local_session, sample_dir
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-    }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture

@@ -11,12 +11,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from offblock.queries import sql_statements
+from offblock.session import session_builder
 from offblock.sources.schemas import BY_TABLE
 
 
+def local_session() -> SparkSession:
+    """A quiet session on this machine."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+    }
+    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.001``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
