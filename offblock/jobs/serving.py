@@ -10,6 +10,7 @@ from offblock.ml.classifiers import Forest
 from offblock.ml.training import Trainer
 from offblock.ml.validation import confusion_of
 from offblock.operators.checks import require_columns
+from offblock.operators.joins import Lookup
 from offblock.plans.feeds import apply_reports, latest_reports
 from offblock.plans.forecasts import measures
 from offblock.plans.models import DEFAULT_FOREST, cheaper_model
@@ -18,7 +19,7 @@ from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_fli
 from offblock.sources.model_store import ModelRegistry
 from offblock.sources.schemas import FLIGHT_REPORTS
 from offblock.sources.tables import save_table, small_table
-from offblock.sources.workspace import materialize
+from offblock.sources.workspace import materialize, use_all_cores
 
 
 def score_reports(model: PipelineModel, reports: DataFrame, output_folder: str) -> DataFrame:
@@ -42,14 +43,14 @@ def retrain(
     history, ``retrained`` from all usable flights before that month as the reports left them.
     Until the verdict is in, the registry serves the model it had, or else ``current``.
     """
-    up_to_date = model_flights(apply_reports(flights, reports)).select(*MODELLING_COLUMNS)
-    up_to_date = materialize(up_to_date, "reported")
+    flights = use_all_cores(flights.select(*MODELLING_COLUMNS))
+    up_to_date = materialize(model_flights(apply_reports(flights, reports)), "reported")
     is_latest = month_start() == up_to_date.agg(F.max(month_start())).first()[0]
     holdout = up_to_date.where(is_latest)
 
     def history() -> DataFrame:
-        unseen = training_flights(flights).join(holdout, "flight_id", "left_anti")
-        return materialize(unseen.select(*MODELLING_COLUMNS), "history")
+        held_out_ids = Lookup.of(holdout.select("flight_id"), "flight_id")
+        return materialize(held_out_ids.attach(training_flights(flights), "left_anti"), "history")
 
     learning_rows = {"current": history, "retrained": lambda: up_to_date.where(~is_latest)}
 

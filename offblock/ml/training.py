@@ -112,13 +112,16 @@ class Trainer:
     def training_sets(self, rows: DataFrame, fits: Sequence[Column]) -> list[TrainingSet]:
         """Learn the features and class weights of several fits together."""
         spark, numbers = rows.sparkSession, range(len(fits))
-        means, sizes = together(
-            spark, lambda: self.encoder.fit_each(rows, fits), lambda: class_sizes(rows, fits)
+        derived, means, sizes = together(
+            spark,
+            lambda: PipelineModel(list(self.row_stages)).transform(rows),
+            lambda: self.encoder.fit_each(rows, fits),
+            lambda: class_sizes(rows, fits),
         )
         if not all(sizes):
             raise InputError("There are no rows to learn from")
 
-        unscaled = means.attach(PipelineModel(list(self.row_stages)).transform(rows)).select(
+        unscaled = means.attach(derived).select(
             self.row_id, "label", *self.scaler.getInputCols(), F.array(*fits).alias("fits")
         )
         per_fit = means.pick(

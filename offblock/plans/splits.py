@@ -5,22 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.ml.training import balanced_weights, class_sizes, training_partitions
+from offblock.ml.training import balanced_weights, class_sizes
 from offblock.ml.validation import FOLDS
 from offblock.operators.sampling import StratifiedShuffle, fold_sizes, in_holdout, round_half_up
 from offblock.plans import rules
 from offblock.sources.tables import small_table
-from offblock.sources.workspace import materialize
+from offblock.sources.workspace import use_all_cores
 
 # Beside the inputs, the true calendar needs the year and the mean delays need the two delays.
-MODELLING_COLUMNS = (
-    "flight_id",
-    "label",
-    *rules.MODEL_INPUTS,
-    "flight_year",
-    "dep_delay",
-    "arr_delay",
-)
+MODELLING_COLUMNS = ("flight_id", *rules.MODEL_INPUTS, "flight_year", "dep_delay", "arr_delay")
 
 
 class Split(NamedTuple):
@@ -35,19 +28,15 @@ def model_flights(flights: DataFrame) -> DataFrame:
     return flights.where(rules.is_usable()).withColumn("label", rules.delayed())
 
 
-def _assign(flights: DataFrame) -> tuple[DataFrame, int]:
-    usable = model_flights(flights)
-    shuffle = StratifiedShuffle(usable, "label", "flight_id", str(rules.SPLIT_SEED))
-    split = F.when(in_holdout(shuffle, rules.TEST_SHARE), "test").otherwise("train")
-    return usable.withColumn("split", split), sum(shuffle.sizes.values())
-
-
 def with_split(flights: DataFrame) -> DataFrame:
     """The model flights with ``split``: ``test`` for 30% of each label, ``train`` for the rest.
 
     The choice follows from the flight ids alone, so every job recovers the same rows.
     """
-    return _assign(flights)[0]
+    usable = model_flights(flights)
+    shuffle = StratifiedShuffle(usable, "label", "flight_id", str(rules.SPLIT_SEED))
+    is_test = in_holdout(shuffle, rules.TEST_SHARE)
+    return usable.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def parts(assigned: DataFrame) -> Split:
@@ -61,12 +50,8 @@ def training_flights(flights: DataFrame) -> DataFrame:
 
 
 def modelling_split(flights: DataFrame) -> Split:
-    """The split for jobs that pass over it many times: stored once, narrow and evenly spread."""
-    assigned, size = _assign(flights)
-    spread = assigned.select("split", *MODELLING_COLUMNS).repartition(
-        training_partitions(flights.sparkSession, size), "flight_id"
-    )
-    return parts(materialize(spread.sortWithinPartitions("split"), "split"))
+    """The training and test rows with just the columns that fitting and scoring read."""
+    return parts(with_split(use_all_cores(flights.select(*MODELLING_COLUMNS))))
 
 
 def _class_sizes(flights: DataFrame) -> tuple[dict[int, int], dict[int, int]]:

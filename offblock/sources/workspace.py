@@ -50,6 +50,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that is too small to be read by every core. Others are left as they are."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(scan.repartition(cores)) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the path exists, on any file system that Spark can read."""
     file_system, location = _resolve(spark, path)
