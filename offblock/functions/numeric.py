@@ -1,5 +1,6 @@
 """Small numeric expressions."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 NOISE_LEVEL = 1e-12
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A literal array of finite numbers, built with one call to the JVM instead of one each."""
-    listed = ", ".join(f"{float(value)!r}D" for value in values)
-    return F.expr(f"array({listed})")
+def literal_array(values: Iterable[float | str], element_type: str) -> Column:
+    """A constant array, built with a few calls to the JVM instead of several per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def exceeds(value: Column, threshold: float | Column) -> Column:

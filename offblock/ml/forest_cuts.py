@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.ml.classifiers import Forest
-from offblock.sources.workspace import scratch_folder
+from offblock.sources.workspace import transient_folder
 
 Nodes = dict[str, np.ndarray]
 
@@ -64,7 +64,7 @@ def cut_scores(
 
 def _read_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> Nodes:
     """All nodes as flat arrays in which a leaf is its own child. They are as large as the model."""
-    path = scratch_folder(spark, "forest")
+    path = transient_folder(spark, "forest") + "/model"
     forest.write().session(spark).save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     weights = F.col("impurityStats")

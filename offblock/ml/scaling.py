@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.numeric import NOISE_LEVEL, double_array, zero_if_tiny
+from offblock.functions.numeric import NOISE_LEVEL, literal_array, zero_if_tiny
 from offblock.ml.persistence import Savable
 
 
@@ -28,7 +28,8 @@ class RangeScalerModel(Model, HasInputCols, Savable):
 
     def scaled_values(self) -> Column:
         """The scaled input columns as one array."""
-        lows, spans = (double_array(self.getOrDefault(each)) for each in (self.lows, self.spans))
+        lows = literal_array(self.getOrDefault(self.lows), "double")
+        spans = literal_array(self.getOrDefault(self.spans), "double")
         values = F.array(*self.getInputCols()).cast("array<double>")
         return F.transform(values, lambda value, at: zero_if_tiny((value - lows[at]) / spans[at]))
 

@@ -5,31 +5,15 @@ passes find the digest at which each part ends, and the assignment becomes a com
 later scan can repeat. It depends on neither the order nor the partitioning of the input.
 """
 
-from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 from math import floor
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.checks import InputError
-
-_DIGEST_LENGTH = 32
-_DIGITS_PER_PASS = 3
-_BUCKETS_PER_PASS = 16**_DIGITS_PER_PASS
-_AFTER_EVERY_DIGIT = "g"
-MAX_STRATA = 64
-
-
-class _Cut(NamedTuple):
-    """A position in a stratum: ``offset`` rows into the digests that start with ``prefix``."""
-
-    stratum: Hashable
-    prefix: str
-    offset: int
+from offblock.operators.selection import KeyOrder
 
 
 class StratifiedShuffle:
@@ -38,9 +22,8 @@ class StratifiedShuffle:
     def __init__(self, rows: DataFrame, stratum: str, row_id: str, salt: str) -> None:
         self._stratum = F.col(stratum)
         self._digest = F.md5(F.concat(F.lit(f"{salt}:"), F.col(row_id).cast("string")))
-        self._digests = rows.select(self._stratum.alias("stratum"), self._digest.alias("digest"))
-        self._top_buckets = _bucket_sizes(self._digests, _DIGITS_PER_PASS, MAX_STRATA)
-        self.sizes = {key: sum(buckets.values()) for key, buckets in self._top_buckets.items()}
+        self._order = KeyOrder(rows, self._stratum, self._digest)
+        self.sizes = self._order.sizes
 
     def parts(self, *divisions: Mapping[Hashable, Sequence[int]]) -> list[Column]:
         """For each division, the number from 0 of the part that a row is in.
@@ -48,7 +31,7 @@ class StratifiedShuffle:
         A division tells, per stratum, after how many of its rows each part ends.
         """
         positions = list({(key, end) for ends in divisions for key in ends for end in ends[key]})
-        bounds = dict(zip(positions, self._locate(positions), strict=True))
+        bounds = dict(zip(positions, self._order.bounds(positions), strict=True))
 
         def part(ends: Mapping[Hashable, Sequence[int]]) -> Column:
             passed = F.lit(0)
@@ -62,47 +45,6 @@ class StratifiedShuffle:
 
         return [part(ends) for ends in divisions]
 
-    def _locate(self, positions: Sequence[tuple[Hashable, int]]) -> list[str]:
-        """For each stratum and number, a text that just so many of the stratum's digests precede.
-
-        Every pass narrows the cuts down by 12 bits, until each falls between two buckets.
-        """
-        cuts = [_narrowed(_Cut(key, "", end), self._top_buckets[key]) for key, end in positions]
-        while unsettled := [cut for cut in cuts if cut.offset]:
-            digits = len(unsettled[0].prefix)
-            if digits == _DIGEST_LENGTH:
-                raise InputError("Rows that share an id cannot be parted")
-            prefixes = [cut.prefix for cut in unsettled]
-            nearby = self._digests.where(F.substring("digest", 1, digits).isin(prefixes))
-            finer = min(digits + _DIGITS_PER_PASS, _DIGEST_LENGTH)
-            buckets = _bucket_sizes(nearby, finer, len(prefixes) * len(self.sizes))
-            cuts = [_narrowed(cut, buckets[cut.stratum]) if cut.offset else cut for cut in cuts]
-        return [cut.prefix for cut in cuts]
-
-
-def _bucket_sizes(digests: DataFrame, digits: int, parents: int) -> dict[Hashable, dict[str, int]]:
-    """Rows per stratum and digest prefix, below so many parent buckets."""
-    most = parents * _BUCKETS_PER_PASS
-    buckets = digests.groupBy("stratum", F.substring("digest", 1, digits)).count()
-    counts = buckets.limit(most + 1).toArrow()
-    if len(counts) > most:
-        raise InputError(f"Stratifying is meant for at most {MAX_STRATA} classes")
-    sizes = defaultdict(dict)
-    for stratum, prefix, count in zip(*counts.to_pydict().values(), strict=True):
-        if prefix is None:
-            raise InputError("Rows without an id cannot be placed")
-        sizes[stratum][prefix] = count
-    return dict(sizes)
-
-
-def _narrowed(cut: _Cut, buckets: Mapping[str, int]) -> _Cut:
-    offset = cut.offset
-    for prefix in sorted(name for name in buckets if name.startswith(cut.prefix)):
-        if offset < buckets[prefix]:
-            return _Cut(cut.stratum, prefix, offset)
-        offset -= buckets[prefix]
-    return _Cut(cut.stratum, cut.prefix + _AFTER_EVERY_DIGIT, 0)
-
 
 def round_half_up(value: Fraction) -> int:
     """The nearest whole number; a half goes up."""

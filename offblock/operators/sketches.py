@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.metrics import CELLS
-from offblock.functions.numeric import double_array
+from offblock.functions.numeric import literal_array
 from offblock.operators.curves import area_under_roc
 from offblock.operators.grouping import rows_of
 from offblock.operators.joins import Lookup
 from offblock.operators.profiling import QUARTILES, numeric_columns
+from offblock.operators.selection import with_bucket
 from offblock.sources.workspace import checkpoint
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -34,7 +35,7 @@ def distinct_estimate(value: Column) -> Column:
 def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
     """Aggregate: for each share, an observed value whose rank is within about 0.05% of it."""
     sketch = F.kll_sketch_agg_double(value.cast("double"), _KLL_SIZE)
-    quantiles = F.kll_sketch_get_quantile_double(sketch, double_array(shares))
+    quantiles = F.kll_sketch_get_quantile_double(sketch, literal_array(shares, "double"))
     return F.when(F.count(value) > 0, quantiles)
 
 
@@ -108,7 +109,9 @@ def decisions_at_quantiles(scored: DataFrame, group: str, steps: int = 100) -> D
     thresholds = F.concat(F.array(F.min("score") - 1), inner, F.array(F.max("score")))
     grids = checkpoint(judged.groupBy(group).agg(thresholds.alias("thresholds")))
 
-    placed = _with_last_flagging_step(Lookup.of(grids, group).attach(judged), steps)
+    # Step 0 flags every row, so the later thresholds below a score give the last step that does.
+    later = Lookup.of(grids.withColumn("thresholds", F.slice("thresholds", 2, steps)), group)
+    placed = with_bucket(later.attach(judged), "step", F.col("score"), F.col("thresholds"), steps)
     every_step = grids.select(group, F.posexplode("thresholds").alias("step", "threshold"))
     per_step = (
         placed.select(group, "step", "label")
@@ -132,13 +135,3 @@ def decisions_at_quantiles(scored: DataFrame, group: str, steps: int = 100) -> D
         F.sum("negatives").over(flagged).alias("fp"),
         F.sum("negatives").over(passed).alias("tn"),
     ).fillna(0, list(CELLS))
-
-
-def _with_last_flagging_step(rows: DataFrame, steps: int) -> DataFrame:
-    """Binary search for the last of a row's ``thresholds`` that lies below its score."""
-    rows = rows.withColumn("step", F.lit(0))
-    for bit in reversed(range(steps.bit_length())):
-        probe = F.col("step") + (1 << bit)
-        is_below = F.get("thresholds", probe) < F.col("score")
-        rows = rows.withColumn("step", F.when(is_below, probe).otherwise(F.col("step")))
-    return rows

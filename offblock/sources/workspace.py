@@ -4,9 +4,11 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they
 executor. Only a single-machine session without that setting falls back to a temporary folder.
 """
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +21,14 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on the shared storage."""
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
-    return context.getCheckpointDir()
+        current = context.getCheckpointDir()
+        if configured and posixpath.normpath(urlparse(configured).path) not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            context.setCheckpointDir(_single_machine_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def _single_machine_folder(master: str) -> str:
@@ -37,6 +42,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def transient_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on the shared storage that is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, with their partitioning, on the shared storage."""
     shared_folder(rows.sparkSession)
@@ -45,15 +59,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide rows of which each pass reads few columns."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    path = f"{transient_folder(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table that is too small to be read by every core. Others are left as they are."""
+    """Spread a table that is so small that most cores would sit idle. Others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return checkpoint(scan.repartition(cores)) if scan.rdd.getNumPartitions() < cores else scan
+    return checkpoint(scan.repartition(cores)) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

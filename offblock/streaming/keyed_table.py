@@ -1,7 +1,7 @@
 """Exactly-once upserts into plain Parquet folders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +55,27 @@ class KeyedTable:
         sums = (F.sum(name).alias(name) for name in amounts)
         self.upsert(summands.groupBy(*self.keys).agg(*sums), batch_id)
 
-    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+    def before(self, batch_id: int, wanted: DataFrame, with_seed: bool = True) -> DataFrame:
         """The rows, as they stood before a batch, that match one of the distinct ``wanted`` rows.
 
-        ``wanted`` has key columns, or others that never change for a key.
+        ``wanted`` has key columns, or others that never change for a key. The range of its first
+        column reaches the scan, so a batch about recent flights skips the files of older ones.
         """
-        layers = self._layers([_SEED] * self.is_seeded() + _versions_covering(batch_id))
+        seed = [_SEED] if with_seed and self.is_seeded() else []
+        layers = self._layers([*seed, *_versions_covering(batch_id)])
         if not layers:
             return self._empty()
+        leading = F.col(wanted.columns[0])
+        in_range = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
         matching = Lookup.of(wanted, *wanted.columns)
-        return self._merged({at: matching.attach(rows, "left_semi") for at, rows in layers.items()})
+        return self._merged(
+            {at: matching.attach(rows.where(in_range), "left_semi") for at, rows in layers.items()}
+        )
+
+    def narrowed(self, *columns: str) -> "KeyedTable":
+        """A view for reading that fetches only the keys and these columns."""
+        fields = [self.schema[name] for name in (*self.keys, *columns)]
+        return replace(self, schema=StructType(fields))
 
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""

@@ -41,22 +41,11 @@ class _ReportJob(StreamJob):
     def _seed_flights(self, flights: DataFrame) -> None:
         self._flights.seed(flights.withColumns(dict.fromkeys(REPORT_ORDER, F.lit(None))))
 
-    def _revisions(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The flights that the batch changes: their ``new`` row and the ``old`` one, if any."""
-        latest = checkpoint(latest_reports(batch))
-        stored = self._flights.before(batch_id, latest.select("flight_id"))
-        paired = latest.select("flight_id", F.struct("*").alias("new")).join(
-            stored.select("flight_id", F.struct("*").alias("old")), "flight_id", "left"
-        )
-        new, old = (
-            F.struct(*(F.col(side)[name].alias(name) for name in REPORT_ORDER))
-            for side in ("new", "old")
-        )
-        return paired.where(F.isnull("old.report_id") | (new > old))
-
     def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch. Returns the new rows with ``sign`` 1 and those they replace with -1."""
-        revisions = checkpoint(self._revisions(batch, batch_id))
+        latest = checkpoint(latest_reports(batch))
+        stored = self._flights.before(batch_id, latest.select("flight_id"))
+        revisions = checkpoint(_revisions(latest, stored))
         self._flights.upsert(revisions.select("new.*"), batch_id)
         signed = rows_of({"sign": 1, "row": F.col("new")}, {"sign": -1, "row": F.col("old")})
         return revisions.select(signed).where(F.isnotnull("row")).select("sign", "row.*")
@@ -72,7 +61,11 @@ class CurrentFlights(_ReportJob):
         self._seed_flights(load_table(self.spark, data_dir, "flights"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._flights.upsert(self._revisions(batch, batch_id).select("new.*"), batch_id)
+        latest = checkpoint(latest_reports(batch))
+        # Any report beats a row of the history, so a batch never has to read that.
+        reported = self._flights.narrowed(*REPORT_ORDER)
+        stored = reported.before(batch_id, latest.select("flight_id"), with_seed=False)
+        self._flights.upsert(_revisions(latest, stored).select("new.*"), batch_id)
 
     def result(self) -> DataFrame:
         return self._flights.read().select(*FLIGHTS.names, "report_id")
@@ -134,6 +127,18 @@ class CurrentMeanDelays(_ReportJob):
         return in_use.select("lookup", "lookup_key", "delay_count", mean.alias("mean_delay"))
 
 
+def _revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The flights whose latest report is news: their ``new`` row and the ``old`` one, if any."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        order = F.struct(*REPORT_ORDER).alias(f"{name}_order")
+        return rows.select("flight_id", F.struct("*").alias(name), order)
+
+    paired = side(latest, "new").join(side(stored, "old"), "flight_id", "left")
+    is_news = F.isnull("old.report_id") | (F.col("new_order") > F.col("old_order"))
+    return paired.where(is_news).select("new", "old")
+
+
 def _delay_sums(signed_flights: DataFrame) -> DataFrame:
     sign = F.col("sign")
     delays = keyed_measures(signed_flights.where(rules.is_usable()), MEAN_DELAYS, "sign")

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from offblock.ml.training import Trainer
-from offblock.operators.joins import BROADCAST_SETTING
 from offblock.plans.features import flight_trainer
 from offblock.plans.splits import Split, modelling_split
 from offblock.sources.tables import load_table
 from tests import odd_tables
-from tests.support import local_session, sample_dir
+from tests.support import AS_IF_LARGE, local_session, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +37,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Sends small tables down the paths of large ones: many sort ranges, and salted joins."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure(BROADCAST_SETTING, "-1")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

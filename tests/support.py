@@ -13,10 +13,18 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from offblock.operators.joins import BROADCAST_SETTING
 from offblock.queries import sql_statements
 from offblock.session import session_builder
 from offblock.sources.schemas import BY_TABLE
 
+# These send small tables down the paths of large ones: many sort ranges, and salted joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
+}
+
 
 def local_session() -> SparkSession:
     """A quiet session on this machine."""

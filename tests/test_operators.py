@@ -18,6 +18,7 @@ from offblock.operators.histograms import density_histogram, histogram, kernel_d
 from offblock.operators.joins import BROADCAST_SETTING, Lookup
 from offblock.operators.ordered import scan_in_order, with_place
 from offblock.operators.sampling import StratifiedShuffle, in_holdout, sample_folds
+from offblock.operators.selection import with_equal_bands
 from offblock.sources.schemas import AIRPORT_TYPES
 from offblock.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan
@@ -178,6 +179,16 @@ class TestSampling:
             in_holdout(StratifiedShuffle(rows, "label", "id", "s"), Fraction(1, 2))
 
 
+@pytest.mark.parametrize(
+    "ids",
+    [[], [5], [1, 2, 3], [-(2**63), -1, 0, 2**40, 2**63 - 1], range(2**62, 2**62 + 90_000, 3)],
+)
+def test_bands_follow_the_position_of_an_id_and_not_its_value(spark, ids):
+    banded = with_equal_bands(small_table(spark, [(each,) for each in ids], "id long"), "id", 100)
+    assert "Exchange" not in physical_plan(banded)
+    assert dict(banded.collect()) == {each: 100 * at // len(ids) for at, each in enumerate(ids)}
+
+
 def test_schema_check_names_every_problem(spark):
     with pytest.raises(InputError, match="iata_code is int.*airport_type is missing"):
         require_columns(small_table(spark, [], "iata_code int"), AIRPORT_TYPES)

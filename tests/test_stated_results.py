@@ -1,33 +1,43 @@
 """Every query that has a SQL statement returns what that statement does in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from offblock.queries import catalog, sql_statements
-from tests.support import assert_same_rows, physical_plan, stated_result
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, stated_result
 
-STATED = list(sql_statements())
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
-
-def test_every_statement_belongs_to_a_query():
-    assert set(STATED) <= set(catalog())
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    result = catalog()[name](spark, small_dir)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_same_rows(result, stated_result(small_dir, name))
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, name):
-    assert_same_rows(catalog()[name](spark, odd_dir), stated_result(odd_dir, name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(catalog()[name](spark, empty_dir), stated_result(empty_dir, name))
+CASES = {
+    "sample tables": ("small_dir", {}),
+    "odd rows as if large": ("odd_dir", AS_IF_LARGE),
+    "empty tables": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=list(CASES))
+def runs(request, spark):
+    """The case's folder and, per selected query, its plan and rows. They are run side by side."""
+    folder_fixture, settings = CASES[request.param]
+    data_dir, session = request.getfixturevalue(folder_fixture), spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+
+    def run(name):
+        result = catalog()[name](session, data_dir)
+        return physical_plan(result), result.toArrow()
+
+    selected = (item for item in request.session.items if "runs" in item.fixturenames)
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", list(sql_statements()))
+def test_result_is_as_stated(runs, name):
+    data_dir, results = runs
+    plan, rows = results[name].result()
+    assert not UNSCALABLE.search(plan)
+    assert_same_rows(rows, stated_result(data_dir, name))
