@@ -20,6 +20,7 @@ from offblock.session import session_builder
 from offblock.sources.lookup_files import read_airport_types
 from offblock.sources.model_store import ModelRegistry
 from offblock.sources.tables import load_table, save_table
+from offblock.sources.workspace import child_names
 from offblock.streaming import forecasts, reports
 from offblock.streaming.job import StreamJob
 
@@ -53,6 +54,13 @@ def _split(spark: SparkSession, args: Namespace) -> Split:
     return modelling_split(load_table(spark, args.data, "flights"))
 
 
+def _csv_folder(spark: SparkSession, args: Namespace) -> str:
+    # A delivery that failed to arrive must not replace the flight table by an empty one.
+    if not child_names(spark, args.csv):
+        raise InputError(f"There are no files in {args.csv}")
+    return args.csv
+
+
 def _follow(job: StreamJob, args: Namespace) -> DataFrame:
     job.start(args.data, args.every).awaitTermination()
     return job.result()
@@ -67,12 +75,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole study, from raw CSV files to the choice of a model."""
     study = Study(spark, args.output, calendar=args.calendar)
-    return study.run(args.csv, read_airport_types(spark, args.airports))
+    return study.run(_csv_folder(spark, args), read_airport_types(spark, args.airports))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw CSV files into a flight table and set bad lines aside."""
-    return ingest.ingest_files(spark, args.csv, args.output)
+    return ingest.ingest_files(spark, _csv_folder(spark, args), args.output)
 
 
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:

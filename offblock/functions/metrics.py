@@ -64,6 +64,10 @@ class ErrorCosts:
         """The cost of all rows as an exact decimal, so that equal costs compare equal."""
         return sum(F.col(cell) * F.lit(getattr(self, cell)) for cell in CELLS)
 
+    def of_flags(self) -> Column:
+        """What the flags add to the cost of flagging none. Ranks thresholds as ``total`` does."""
+        return F.col("tp") * F.lit(self.tp - self.fn) + F.col("fp") * F.lit(self.fp - self.tn)
+
     def per_row(self) -> Column:
         """The expected cost of one forecast; null without rows."""
         return F.try_divide(self.total().cast("double"), judged_rows())

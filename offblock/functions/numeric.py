@@ -1,4 +1,4 @@
-"""Small numeric expressions."""
+"""Small expressions on numbers, and constant arrays."""
 
 import json
 from collections.abc import Iterable

@@ -8,7 +8,7 @@ from offblock.concurrency import for_each
 from offblock.functions.metrics import CELLS
 from offblock.ml.classifiers import Forest
 from offblock.ml.training import Trainer
-from offblock.ml.validation import confusion_of
+from offblock.ml.validation import confusion_of, confusion_table
 from offblock.operators.checks import require_columns
 from offblock.operators.joins import Lookup
 from offblock.plans.feeds import apply_reports, latest_reports
@@ -18,7 +18,7 @@ from offblock.plans.rules import month_start
 from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_flights
 from offblock.sources.model_store import ModelRegistry
 from offblock.sources.schemas import FLIGHT_REPORTS
-from offblock.sources.tables import save_table, small_table
+from offblock.sources.tables import save_table
 from offblock.sources.workspace import materialize, use_all_cores
 
 
@@ -63,13 +63,11 @@ def retrain(
         return version, (name, training.size, *confusion_of(model, holdout))
 
     results = for_each(registry.spark, learning_rows, contend)
-    totals = small_table(
-        registry.spark,
-        [row for _, row in results.values()],
-        "model string, fit_rows long, tp long, fn long, fp long, tn long",
-    )
+    rows = [row for _, row in results.values()]
+    totals = confusion_table(registry.spark, rows, "model string, fit_rows long")
     chosen = cheaper_model(totals, incumbent="current")
-    registry.promote(chosen, version=results[chosen][0])
+    chosen_version, _ = results[chosen]
+    registry.promote(chosen, chosen_version)
     return totals.withColumns(measures()).select(
         "model",
         "fit_rows",

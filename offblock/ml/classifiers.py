@@ -1,4 +1,4 @@
-"""Settings of the four class-weighted classifiers and how MLlib fits each of them."""
+"""Settings of the four class-weighted classifiers and the estimator that fits each of them."""
 
 import math
 from dataclasses import dataclass
@@ -29,7 +29,10 @@ class Classifier(Protocol):
     gives_probability: ClassVar[bool]
 
     def estimator(self, rows: int, features: int) -> Estimator:
-        """The estimator for so many rows and features, reading row weights from ``weight``."""
+        """The estimator for so many rows and features.
+
+        It reads ``features``, ``weight`` and either ``label`` or its two-valued copy ``class``.
+        """
 
 
 @dataclass(frozen=True)

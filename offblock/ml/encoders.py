@@ -109,6 +109,7 @@ def frequency_tiers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``average`` in between. Both quartiles are observed counts.
     """
     counts = checkpoint(value_counts(rows, columns))
+    # One row per named column, which makes it safe to broadcast.
     quartiles = (
         distribution.tabulate(counts, ["column_name"], "frequency")
         .groupBy("column_name")

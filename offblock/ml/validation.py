@@ -1,11 +1,11 @@
 """Stratified cross-validation in which everything learned is learned inside the fold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each
@@ -31,6 +31,12 @@ def confusion_of(model: Transformer, rows: DataFrame) -> Row:
     return model.transform(rows).agg(*metrics.cell_counts()).first()
 
 
+def confusion_table(spark: SparkSession, rows: Iterable[Sequence], described_by: str) -> DataFrame:
+    """A table of rows that hold the ``described_by`` fields and then the four cell counts."""
+    cells = ", ".join(f"{cell} long" for cell in metrics.CELLS)
+    return small_table(spark, rows, f"{described_by}, {cells}")
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """One training set without each fold, and the ``whole`` one to fit final models on."""
@@ -55,8 +61,8 @@ class CrossValidation:
             return (*trial, *confusion_of(training.scorer(classifiers[name]), training.held_out))
 
         trials = for_each(spark, product(classifiers, range(FOLDS)), validate)
-        schema = "model string, fold int, tp long, fn long, fp long, tn long"
-        with_f1 = small_table(spark, trials.values(), schema).withColumn("f1", metrics.f1())
+        totals = confusion_table(spark, trials.values(), "model string, fold int")
+        with_f1 = totals.withColumn("f1", metrics.f1())
         return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
 
     def held_out_scores(self, classifier: Classifier) -> DataFrame:

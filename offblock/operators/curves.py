@@ -144,7 +144,7 @@ class ThresholdSweep:
 
 def _cheapest_decision(costs: ErrorCosts, *extras: Column) -> Column:
     flagged = F.col("tp") + F.col("fp")
-    return F.min_by(F.struct("threshold", *CELLS, *extras), F.struct(costs.total(), flagged))
+    return F.min_by(F.struct("threshold", *CELLS, *extras), F.struct(costs.of_flags(), flagged))
 
 
 def _with_extra_row(scores: DataFrame, doubled: Column) -> DataFrame:

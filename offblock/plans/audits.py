@@ -26,6 +26,7 @@ def cleaning_report(flights: DataFrame) -> DataFrame:
     )
     names = [(outcome,) for outcome in (*reasons, "kept")]
     outcomes = small_table(flights.sparkSession, names, "outcome string")
+    # Both sides have at most these four rows.
     return outcomes.join(F.broadcast(counted), "outcome", "left").fillna(0)
 
 

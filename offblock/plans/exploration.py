@@ -32,6 +32,7 @@ def label_balance(flights: DataFrame) -> DataFrame:
     """Flights and their share per value of each candidate label and disruption flag."""
     flags = rules.lateness_flags()
     counts = value_counts(flights.withColumns(flags), [*flags, "cancelled", "diverted"])
+    # Five rows, one per flag.
     per_flag = counts.groupBy("column_name").agg(F.sum("frequency").alias("total"))
     return counts.join(F.broadcast(per_flag), "column_name").select(
         F.col("column_name").alias("flag"),

@@ -12,7 +12,7 @@ from offblock.functions.metrics import CELLS
 from offblock.functions.numeric import exceeds
 from offblock.ml.classifiers import Classifier, DecisionTree, Forest, LinearSvm, LogisticRegression
 from offblock.ml.training import Trainer
-from offblock.ml.validation import CrossValidation, confusion_of
+from offblock.ml.validation import CrossValidation, confusion_of, confusion_table
 from offblock.operators.checks import InputError
 from offblock.operators.classification import confusion_totals
 from offblock.operators.curves import ThresholdSweep
@@ -21,7 +21,6 @@ from offblock.plans.features import FEATURE_SETS, flight_trainer
 from offblock.plans.forecasts import measures
 from offblock.plans.rules import FORECAST_COSTS, month_start
 from offblock.plans.splits import Split, model_flights
-from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
 DEFAULT_FOREST = Forest()
@@ -117,7 +116,7 @@ def backtest(
         past = training[start]
         return (start, past.size, *confusion_of(past.scorer(classifier), past.held_out))
 
-    schema = "month_start date, fit_rows long, tp long, fn long, fp long, tn long"
-    totals = small_table(spark, for_each(spark, starts, forecast).values(), schema)
+    results = for_each(spark, starts, forecast)
+    totals = confusion_table(spark, results.values(), "month_start date, fit_rows long")
     figures = ["f1", "balanced_accuracy", "expected_cost"]
     return totals.withColumns(measures()).select(*totals.columns, *figures)

@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offblock.operators.checks import require_columns
+from offblock.operators.checks import InputError, require_columns
 from offblock.sources import schemas
 from offblock.sources.workspace import child_names, path_exists
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder of an input table, which must exist."""
+    path = f"{data_dir}/{name}.parquet"
+    if not path_exists(spark, path):
+        raise InputError(f"There is no table at {path}")
+    return path
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, checked against its declared schema."""
     schema = schemas.BY_TABLE[name]
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(table_path(spark, data_dir, name))
     require_columns(table, schema)
     return table.select(*schema.names)
 

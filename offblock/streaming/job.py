@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from offblock.sources import schemas
+from offblock.sources.tables import table_path
 from offblock.streaming.keyed_table import KeyedTable
 
 
@@ -75,4 +76,5 @@ def read_feed(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, _, table = table_path(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{parent}/{{{table}}}")
