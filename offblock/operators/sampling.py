@@ -5,9 +5,9 @@ passes find the digest at which each part ends, and the assignment becomes a com
 later scan can repeat. It depends on neither the order nor the partitioning of the input.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import floor
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,10 @@ from offblock.operators.selection import KeyOrder
 
 
 class StratifiedShuffle:
-    """A reproducible random order of the rows of each class. Ids must be filled and unique."""
+    """A reproducible random order of the rows of each stratum, such as a class label.
+
+    Strata are a few whole numbers. They and the ids must be filled, and the ids unique.
+    """
 
     def __init__(self, rows: DataFrame, stratum: str, row_id: str, salt: str) -> None:
         self._stratum = F.col(stratum)
@@ -25,7 +28,7 @@ class StratifiedShuffle:
         self._order = KeyOrder(rows, self._stratum, self._digest)
         self.sizes = self._order.sizes
 
-    def parts(self, *divisions: Mapping[Hashable, Sequence[int]]) -> list[Column]:
+    def parts(self, *divisions: Mapping[int, Sequence[int]]) -> list[Column]:
         """For each division, the number from 0 of the part that a row is in.
 
         A division tells, per stratum, after how many of its rows each part ends.
@@ -33,11 +36,11 @@ class StratifiedShuffle:
         positions = list({(key, end) for ends in divisions for key in ends for end in ends[key]})
         bounds = dict(zip(positions, self._order.bounds(positions), strict=True))
 
-        def part(ends: Mapping[Hashable, Sequence[int]]) -> Column:
+        def part(ends: Mapping[int, Sequence[int]]) -> Column:
             passed = F.lit(0)
             for same_part in zip(*ends.values(), strict=True):
                 own = (
-                    F.when(self._stratum.eqNullSafe(key), bounds[key, end])
+                    F.when(self._stratum == key, bounds[key, end])
                     for key, end in zip(ends, same_part, strict=True)
                 )
                 passed += (self._digest >= F.coalesce(*own)).cast("int")
@@ -67,19 +70,27 @@ def fold_number(shuffle: StratifiedShuffle, folds: int) -> Column:
     return sample_folds(shuffle, [sum(shuffle.sizes.values())], folds)[0]
 
 
-def sample_folds(shuffle: StratifiedShuffle, samples: Sequence[int], folds: int) -> list[Column]:
-    """For stratified samples of the given sizes, the row's fold in each, or null outside it.
+def apportion(sample: int, sizes: Mapping[int, int]) -> dict[int, int]:
+    """Divide a sample among the strata in proportion to their sizes, with no row left over.
 
-    A larger sample contains every smaller one.
+    A half row goes to the higher stratum.
     """
-    total = sum(shuffle.sizes.values())
+    total, strata = sum(sizes.values()), sorted(sizes, reverse=True)
+    covered = accumulate((sizes[stratum] for stratum in strata), initial=0)
+    edges = (round_half_up(Fraction(sample * rows, total)) for rows in covered)
+    return {stratum: end - start for stratum, (start, end) in zip(strata, pairwise(edges))}
 
-    def fold_ends(sample: int, stratum_size: int) -> list[int]:
-        drawn = round_half_up(Fraction(sample * stratum_size, total))
-        return list(accumulate(fold_sizes(drawn, folds)))
 
+def sample_folds(shuffle: StratifiedShuffle, samples: Sequence[int], folds: int) -> list[Column]:
+    """For stratified samples of the given sizes, the row's fold in each, or null outside it.
+
+    Every sample is the start of each stratum's order, so growing samples are nested.
+    """
     divisions = (
-        {stratum: fold_ends(sample, size) for stratum, size in shuffle.sizes.items()}
+        {
+            stratum: list(accumulate(fold_sizes(drawn, folds)))
+            for stratum, drawn in apportion(sample, shuffle.sizes).items()
+        }
         for sample in samples
     )
     return [F.get(F.lit(list(range(folds))), part) for part in shuffle.parts(*divisions)]

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from offblock.operators.grouping import ExactQuantile, aggregate_groups, group_s
 from offblock.operators.histograms import density_histogram, histogram, kernel_density
 from offblock.operators.joins import BROADCAST_SETTING, Lookup
 from offblock.operators.ordered import scan_in_order, with_place
-from offblock.operators.sampling import StratifiedShuffle, in_holdout, sample_folds
+from offblock.operators.sampling import StratifiedShuffle, apportion, in_holdout, sample_folds
 from offblock.operators.selection import with_equal_bands
 from offblock.sources.schemas import AIRPORT_TYPES
 from offblock.sources.tables import small_table
@@ -172,6 +172,12 @@ class TestSampling:
         small = Counter((row.label, row.small) for row in rows if row.small is not None)
         assert small == {(0, 0): 17, (0, 1): 17, (0, 2): 16, (1, 0): 7, (1, 1): 7, (1, 2): 6}
 
+    @example(sample=1, zeros=14, ones=14)
+    @given(sample=st.integers(0, 20), zeros=st.integers(10, 40), ones=st.integers(10, 40))
+    def test_a_sample_has_its_exact_size_and_halves_go_to_label_1(self, sample, zeros, ones):
+        delayed = (2 * sample * ones + zeros + ones) // (2 * (zeros + ones))
+        assert apportion(sample, {0: zeros, 1: ones}) == {0: sample - delayed, 1: delayed}
+
     @pytest.mark.parametrize("row_id", [5, None])
     def test_repeated_or_missing_ids_are_refused(self, spark, row_id):
         rows = small_table(spark, [(row_id, 1)] * 10, "id long, label int")
