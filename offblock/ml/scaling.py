@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.numeric import NOISE_LEVEL, literal_array, zero_if_tiny
+from offblock.functions.numeric import NOISE_LEVEL, literal_array
 from offblock.ml.persistence import Savable
 
 
@@ -31,7 +31,7 @@ class RangeScalerModel(Model, HasInputCols, Savable):
         lows = literal_array(self.getOrDefault(self.lows), "double")
         spans = literal_array(self.getOrDefault(self.spans), "double")
         values = F.array(*self.getInputCols()).cast("array<double>")
-        return F.transform(values, lambda value, at: zero_if_tiny((value - lows[at]) / spans[at]))
+        return F.transform(values, lambda value, at: (value - lows[at]) / spans[at])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.getInputCols())]

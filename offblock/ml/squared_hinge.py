@@ -73,6 +73,7 @@ class SquaredHingeSvm(Estimator, HasMaxIter, HasTol):
             residual = np.append(terms, -1.0)
             objective = residual @ moments @ residual + terms @ penalty @ terms / 2
             if objective > lowest:
+                # The step overshot, because it changed which rows have a loss.
                 terms = (terms + best) / 2
                 continue
             best, lowest = terms, objective

@@ -111,7 +111,7 @@ class Trainer:
 
     def training_sets(self, rows: DataFrame, fits: Sequence[Column]) -> list[TrainingSet]:
         """Learn the features and class weights of several fits together."""
-        spark, numbers = rows.sparkSession, range(len(fits))
+        spark = rows.sparkSession
         derived, means, sizes = together(
             spark,
             lambda: PipelineModel(list(self.row_stages)).transform(rows),
@@ -140,7 +140,7 @@ class Trainer:
                 sum(sizes[fit].values()),
             )
 
-        return list(for_each(spark, numbers, assemble).values())
+        return list(for_each(spark, range(len(fits)), assemble).values())
 
     def _stored_vectors(self, scaled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
         weights = balanced_weights(sizes)

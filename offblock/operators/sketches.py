@@ -1,6 +1,6 @@
 """Approximate profiles and curves from mergeable sketches.
 
-Nothing here sorts or shuffles the input rows: tasks send one fixed-size sketch per group.
+Nothing here shuffles the input rows: tasks send one fixed-size sketch per group.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from offblock.functions.metrics import CELLS
 from offblock.functions.numeric import literal_array
 from offblock.operators.curves import area_under_roc
-from offblock.operators.grouping import rows_of
 from offblock.operators.joins import Lookup
 from offblock.operators.profiling import QUARTILES, numeric_columns
 from offblock.operators.selection import with_bucket
@@ -42,19 +41,19 @@ def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
 def approx_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its exact number of values, estimated distinct count and quartiles."""
     numeric = numeric_columns(rows)
-    aggregates, records = [], []
-    for number, name in enumerate(rows.columns):
-        quartiles = F.lit(None).cast("array<double>")
-        if name in numeric:
-            quartiles = quantile_estimates(F.col(name), QUARTILES.values())
-        measured = {
-            "value_count": F.count(name),
-            "distinct_values": distinct_estimate(F.col(name)),
-            "quartiles": quartiles,
-        }
-        aggregates += [value.alias(f"{key}_{number}") for key, value in measured.items()]
-        records.append({"column_name": name, **{key: F.col(f"{key}_{number}") for key in measured}})
-    per_column = rows.agg(*aggregates).select(rows_of(*records))
+
+    def summary(name: str) -> Column:
+        value = F.col(name)
+        quartiles = quantile_estimates(value, QUARTILES.values()) if name in numeric else None
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("value_count"),
+            distinct_estimate(value).alias("distinct_values"),
+            F.lit(quartiles).cast("array<double>").alias("quartiles"),
+        )
+
+    summaries = rows.agg(F.array(*map(summary, rows.columns)).alias("summaries"))
+    per_column = summaries.select(F.inline("summaries"))
     spread_out = {name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)}
     return per_column.withColumns(spread_out).drop("quartiles")
 

@@ -1,6 +1,6 @@
 """The first look at a flight table: its columns, its delays, and where and when it flies."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,7 +154,7 @@ def category_frequencies(flights: DataFrame) -> DataFrame:
 def carrier_tier_counts(flights: DataFrame) -> DataFrame:
     """Flights and carriers per tier: all flights for exploring, training rows for the model."""
 
-    def per_tier(rows: DataFrame, tiers: dict) -> DataFrame:
+    def per_tier(rows: DataFrame, tiers: Mapping[str, Sequence[str]]) -> DataFrame:
         return (
             _traffic(rows, "unique_carrier")
             .groupBy(tier_of(F.col("unique_carrier"), tiers).alias("tier"))
