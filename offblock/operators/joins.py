@@ -96,6 +96,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # Equal keys of different types would have different fingerprints.
-    alike = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    types = dict(rows.dtypes)
+    alike = table.withColumns({key: F.col(key).cast(types[key]) for key in keys})
     repeated = alike.withColumn(_SALT, F.explode(every_salt))
     return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)

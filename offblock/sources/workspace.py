@@ -2,12 +2,17 @@
 
 Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they outlive any
 executor. Only a single-machine session without that setting falls back to a temporary folder.
+Scratch tables and that temporary folder are removed when the application ends, at the latest.
 """
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -15,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PROBE_FILES = 32
+
 _setup_lock = threading.Lock()
+_prepared_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on the shared storage."""
+    """This application's own folder, which Spark makes inside the one that the setting names."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
@@ -28,29 +36,69 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         elif current is None:
             context.setCheckpointDir(_single_machine_folder(context.master))
-        return context.getCheckpointDir()
+        folder = context.getCheckpointDir()
+        if folder not in _prepared_folders:
+            if urlparse(folder).scheme == "file" and not context.master.startswith("local"):
+                require_shared_mount(spark, folder)
+            _prepared_folders.add(folder)
+        return folder
 
 
 def _single_machine_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return tempfile.mkdtemp(prefix="offblock-")
+    folder = tempfile.mkdtemp(prefix="offblock-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def require_shared_mount(spark: SparkSession, folder: str) -> None:
+    """Refuse a ``file:`` folder unless the executors can read what this machine writes there."""
+    with _removed_afterwards(spark, folder, "probe") as probe:
+        for number in range(_PROBE_FILES):
+            file_system, location = _resolve(spark, f"{probe}/{number}")
+            stream = file_system.create(location)
+            stream.writeBytes("shared\n")
+            stream.close()
+        if spark.read.option("ignoreMissingFiles", True).text(probe).count() < _PROBE_FILES:
+            raise RuntimeError(f"{CHECKPOINT_SETTING} is local to this machine: {folder}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on the shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{transient_folder(spark, purpose)}/{purpose}"
 
 
 def transient_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on the shared storage that is removed when the application ends."""
-    folder = scratch_folder(spark, purpose)
+    folder = _new_folder(spark, shared_folder(spark), purpose)
     file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty folder on the shared storage that is removed when the ``with`` block ends."""
+    return _removed_afterwards(spark, shared_folder(spark), purpose)
+
+
+@contextmanager
+def _removed_afterwards(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    folder = _new_folder(spark, parent, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, with their partitioning, on the shared storage."""
     shared_folder(rows.sparkSession)
@@ -59,7 +107,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for wide rows of which each pass reads few columns."""
-    path = f"{transient_folder(rows.sparkSession, purpose)}/rows"
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
