@@ -6,32 +6,30 @@ from typing import ClassVar, Protocol
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml import Estimator, classification
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offblock.functions.numeric import exceeds
 from offblock.ml.squared_hinge import SquaredHingeSvm
 
 DEFAULT_SEED = 123
-DEFAULT_THRESHOLD = 0.5
 
 # Stands in for "no limit". A tree grown to purity is as large as its training data; at this
 # depth the model has a fixed size bound and needs a fixed number of passes.
 DEEPEST_TREE = 12
+# A feature is cut into so many ranges, and a tree splits only between them.
+DEFAULT_BINS = 32
 
 _CANDIDATES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 
 
 class Classifier(Protocol):
-    """A hashable description of a binary classifier."""
+    """The settings of a binary classifier, as a frozen dataclass of plain values."""
 
     gives_probability: ClassVar[bool]
 
     def estimator(self, rows: int, features: int) -> Estimator:
         """The estimator for so many rows and features.
 
-        It reads ``features``, ``weight`` and either ``label`` or its two-valued copy ``class``.
+        It reads ``features`` with ``label`` and ``weight``, or with their stand-ins for trees,
+        ``class`` and ``tree_weight``.
         """
 
 
@@ -69,15 +67,17 @@ class DecisionTree:
 
     gives_probability: ClassVar[bool] = True
     max_depth: int = DEEPEST_TREE
+    max_bins: int = DEFAULT_BINS
     seed: int = DEFAULT_SEED
 
     def estimator(self, rows: int, features: int) -> Estimator:
         return classification.DecisionTreeClassifier(
             maxDepth=self.max_depth,
+            maxBins=self.max_bins,
             impurity="gini",
             seed=self.seed,
             labelCol="class",
-            weightCol="weight",
+            weightCol="tree_weight",
         )
 
 
@@ -86,7 +86,8 @@ class Forest:
     """Bootstrapped Gini trees that choose each split among ``sqrt`` or ``log2`` of the features.
 
     ``min_split`` is the number of rows that a node needs to be split. MLlib only has a minimum
-    per child, so the estimator asks half as many of each.
+    per child, so the estimator asks half as many of each. Without a ``max_depth``, trees stop at
+    ``DEEPEST_TREE``; MLlib allows up to 30.
     """
 
     gives_probability: ClassVar[bool] = True
@@ -94,26 +95,23 @@ class Forest:
     max_features: str = "sqrt"
     max_depth: int | None = None
     min_split: int = 2
+    max_bins: int = DEFAULT_BINS
     seed: int = DEFAULT_SEED
 
-    @property
-    def depth_limit(self) -> int:
-        """The depth at which trees stop."""
-        return DEEPEST_TREE if self.max_depth is None else self.max_depth
-
     def estimator(self, rows: int, features: int) -> Estimator:
         # MLlib's own "sqrt" and "log2" take the ceiling, which makes both 6 for 36 features.
         candidates = max(1, int(_CANDIDATES_PER_SPLIT[self.max_features](features)))
         return _ForestEstimator(
             numTrees=self.trees,
             featureSubsetStrategy=str(candidates),
-            maxDepth=self.depth_limit,
+            maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
+            maxBins=self.max_bins,
             minInstancesPerNode=math.ceil(self.min_split / 2),
             impurity="gini",
             cacheNodeIds=True,
             seed=self.seed,
             labelCol="class",
-            weightCol="weight",
+            weightCol="tree_weight",
         )
 
 
@@ -132,18 +130,3 @@ class _ForestModel(classification.RandomForestClassificationModel):
 class _ForestEstimator(classification.RandomForestClassifier):
     def _create_model(self, java_model: JavaObject) -> _ForestModel:
         return _ForestModel(java_model)
-
-
-def probability_as_score(predicted: DataFrame) -> DataFrame:
-    """Replace MLlib's outputs by ``score``, the probability of label 1, and a 0/1 prediction."""
-    return (
-        predicted.withColumn("score", vector_to_array(F.col("probability"))[1])
-        .drop("rawPrediction", "probability", "prediction")
-        .withColumn("prediction", exceeds(F.col("score"), DEFAULT_THRESHOLD))
-    )
-
-
-def margin_as_score(predicted: DataFrame) -> DataFrame:
-    """Turn the signed ``margin`` into ``score`` and a 0/1 prediction."""
-    margin = F.col("margin")
-    return predicted.withColumns({"score": margin, "prediction": exceeds(margin, 0)}).drop("margin")

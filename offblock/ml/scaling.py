@@ -1,8 +1,7 @@
 """Min-max scaling of feature columns into the vector that classifiers read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -10,7 +9,7 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions.numeric import NOISE_LEVEL, literal_array
+from offblock.functions.numeric import NOISE_LEVEL
 from offblock.ml.persistence import Savable
 
 
@@ -28,10 +27,11 @@ class RangeScalerModel(Model, HasInputCols, Savable):
 
     def scaled_values(self) -> Column:
         """The scaled input columns as one array."""
-        lows = literal_array(self.getOrDefault(self.lows), "double")
-        spans = literal_array(self.getOrDefault(self.spans), "double")
-        values = F.array(*self.getInputCols()).cast("array<double>")
-        return F.transform(values, lambda value, at: (value - lows[at]) / spans[at])
+        bounds = zip(self.getOrDefault(self.lows), self.getOrDefault(self.spans), strict=True)
+        return _array_of(
+            f"({value} - {low!r}D) / {span!r}D"
+            for value, (low, span) in zip(_doubles(self.getInputCols()), bounds, strict=True)
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.getInputCols())]
@@ -51,19 +51,20 @@ class RangeScaler(Estimator, HasInputCols, Savable):
         super().__init__()
         self._set(inputCols=list(columns))
 
-    def fit_each(self, rows: DataFrame, fit: Column, fits: int) -> list[RangeScalerModel]:
-        """In one pass, learn one scaler for each value of ``fit`` from 0 to below ``fits``."""
-        columns = self.getInputCols()
-        values = F.posexplode(F.array(*columns).cast("array<double>")).alias("slot", "value")
-        cells = rows.select(fit.alias("fit"), values).dropna()
-        bounds = cells.groupBy("fit", "slot").agg(F.min("value"), F.max("value"))
+    def _fit(self, dataset: DataFrame) -> RangeScalerModel:
+        values = _doubles(self.getInputCols())
+        lows, spans = dataset.agg(
+            _array_of(f"zeroifnull(min({value}))" for value in values),
+            _array_of(f"zeroifnull(max({value}) - min({value}))" for value in values),
+        ).first()
+        spans = [span if span >= NOISE_LEVEL else 1.0 for span in spans]
+        return RangeScalerModel(self.getInputCols(), lows, spans)
 
-        lows, spans = np.zeros((fits, len(columns))), np.ones((fits, len(columns)))
-        for number, slot, low, high in bounds.collect():
-            lows[number, slot] = low
-            if high - low >= NOISE_LEVEL:
-                spans[number, slot] = high - low
-        return [RangeScalerModel(columns, *each) for each in zip(lows.tolist(), spans.tolist())]
 
-    def _fit(self, dataset: DataFrame) -> RangeScalerModel:
-        return self.fit_each(dataset, F.lit(0), 1)[0]
+def _doubles(columns: Sequence[str]) -> list[str]:
+    return [f"double(`{name}`)" for name in columns]
+
+
+def _array_of(expressions: Iterable[str]) -> Column:
+    """As SQL text, a wide expression takes one call to the JVM instead of hundreds."""
+    return F.expr(f"array({', '.join(expressions)})")

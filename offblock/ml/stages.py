@@ -39,8 +39,8 @@ class FunctionStage(Transformer, Savable):
     ) -> None:
         super().__init__()
         self._set(
-            columnRules=[[out, source, _import_path(rule)] for out, source, rule in column_rules],
-            tableFunction=_import_path(table_function) if table_function else "",
+            columnRules=[[out, source, import_path(rule)] for out, source, rule in column_rules],
+            tableFunction=import_path(table_function) if table_function else "",
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ class FunctionStage(Transformer, Savable):
         return resolve_name(table_function)(dataset) if table_function else dataset
 
 
-def _import_path(function: Callable) -> str:
+def import_path(function: Callable) -> str:
+    """The name under which a function or class is saved."""
     name = getattr(function, "__qualname__", "<unnamed>")
     if "<" in name:
         raise ValueError(f"{function!r} cannot be saved; define it at the top level of a module")

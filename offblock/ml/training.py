@@ -2,8 +2,8 @@
 
 Validation and search need many *fits*, each with means, scaling bounds and class weights learned
 from its own rows only. A fit is described by a condition: true for the rows it learns from,
-false for those it holds out and null for those it ignores. All fits are learned in the same few
-passes over the rows, however many there are.
+false for those it holds out and null for those it ignores. Fits over the same rows share one
+stored copy of them; each is a filter and a projection of it.
 """
 
 import math
@@ -11,14 +11,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
-from offblock.ml.classifiers import Classifier, margin_as_score, probability_as_score
+from offblock.ml.classifiers import Classifier
+from offblock.ml.decisions import Decision
 from offblock.ml.encoders import MeanEncoder
 from offblock.ml.scaling import RangeScaler
-from offblock.ml.stages import FunctionStage
 from offblock.operators.checks import InputError
 from offblock.sources.workspace import checkpoint
 
@@ -27,6 +27,9 @@ MAX_ROWS_PER_PARTITION = 500_000
 # Trees read the label as ``class``, declared to have two values. That spares them a pass, and
 # keeps a tree scorable that has seen only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Multiples of a power of two add up exactly. So the order in which the tasks' histograms arrive
+# cannot tip the choice between two equally good splits.
+_TREE_WEIGHT_STEP = 2.0**-14
 
 
 def class_sizes(rows: DataFrame, fits: Sequence[Column]) -> list[dict[int, int]]:
@@ -44,19 +47,20 @@ def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
     return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
+def training_partitions(rows: int) -> int:
     """How many partitions to fit on.
 
-    Every partition sends its own histograms in every pass of a tree fit, so small sets use fewer
-    partitions than there are cores, while large ones are bounded by rows per partition.
+    Bootstrap samples are drawn partition by partition, so the number follows from the rows alone,
+    never from the cluster. Each partition sends its own histograms in every pass of a tree fit:
+    small sets get few, a power of two, and large ones are bounded by rows per partition.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(math.sqrt(rows) / 32))
-    return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+    worthwhile = max(1, math.ceil(math.sqrt(rows) / 32))
+    return max(2 ** (worthwhile.bit_length() - 1), math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One fit: its learned ``features``, and the stored vectors of its rows.
+    """One fit: its learned ``features``, and the vectors of its rows.
 
     ``learning`` holds ``size`` rows with their ``weight``. ``held_out`` holds the rows that
     nothing was learned from, ready to be scored.
@@ -70,13 +74,16 @@ class TrainingSet:
     def fit(self, classifier: Classifier) -> Model:
         """The bare classifier, fitted to the vectors."""
         width = self.learning.schema["features"].metadata["ml_attr"]["num_attrs"]
-        rows = self.learning.select("*", F.col("label").alias("class", metadata=_TWO_CLASSES))
+        rows = self.learning.select(
+            "*",
+            F.col("label").alias("class", metadata=_TWO_CLASSES),
+            (F.rint(F.col("weight") / _TREE_WEIGHT_STEP) * _TREE_WEIGHT_STEP).alias("tree_weight"),
+        )
         return classifier.estimator(self.size, width).fit(rows)
 
     def scorer(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads vectors and adds ``score`` and ``prediction``."""
-        as_score = probability_as_score if classifier.gives_probability else margin_as_score
-        return PipelineModel([self.fit(classifier), FunctionStage(table_function=as_score)])
+        return PipelineModel([self.fit(classifier), Decision.after(classifier, self.size)])
 
     def model(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads raw rows and adds ``score`` and ``prediction``."""
@@ -124,31 +131,25 @@ class Trainer:
         unscaled = means.attach(derived).select(
             self.row_id, "label", *self.scaler.getInputCols(), F.array(*fits).alias("fits")
         )
-        per_fit = means.pick(
-            checkpoint(unscaled).select("*", F.posexplode("fits").alias("fit", "learns")),
-            F.col("fit"),
+        partitions = training_partitions(max(sum(each.values()) for each in sizes))
+        # Bootstrap draws follow the position of a row, so that must not depend on the input's.
+        stored = checkpoint(
+            unscaled.repartition(partitions, self.row_id).sortWithinPartitions(self.row_id)
         )
-        scalers = self.scaler.fit_each(per_fit.where("learns"), F.col("fit"), len(fits))
 
         def assemble(fit: int) -> TrainingSet:
-            own = per_fit.where((F.col("fit") == fit) & F.isnotnull("learns"))
-            vectors = self._stored_vectors(scalers[fit].transform(own), sizes[fit])
+            own = means.pick(stored, F.lit(fit)).withColumn("learns", F.col("fits")[fit])
+            scaler = self.scaler.fit(own.where("learns"))
+            weights = balanced_weights(sizes[fit])
+            weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
+            vectors = scaler.transform(own).select(
+                self.row_id, "label", "learns", "features", weight.alias("weight")
+            )
             return TrainingSet(
-                PipelineModel([*self.row_stages, means.stage(fit), scalers[fit]]),
+                PipelineModel([*self.row_stages, means.stage(fit), scaler]),
                 vectors.where("learns"),
                 vectors.where(~F.col("learns")),
                 sum(sizes[fit].values()),
             )
 
         return list(for_each(spark, range(len(fits)), assemble).values())
-
-    def _stored_vectors(self, scaled: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-        weights = balanced_weights(sizes)
-        weight = F.when(F.col("label") == 1, weights.get(1)).otherwise(weights.get(0))
-        partitions = training_partitions(scaled.sparkSession, sum(sizes.values()))
-        # Bootstrap draws follow the position of a row, so that must not depend on the input's.
-        return checkpoint(
-            scaled.select(self.row_id, "label", "learns", "features", weight.alias("weight"))
-            .repartition(partitions, self.row_id)
-            .sortWithinPartitions(self.row_id)
-        )

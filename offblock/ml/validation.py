@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each
@@ -37,6 +37,25 @@ def confusion_table(spark: SparkSession, rows: Iterable[Sequence], described_by:
     return small_table(spark, rows, f"{described_by}, {cells}")
 
 
+def without_each_fold() -> list[Column]:
+    """The fits of a cross-validation over rows that have their ``fold``."""
+    return [F.col("fold") != fold for fold in range(FOLDS)]
+
+
+def f1_per_fold(folds: Sequence[TrainingSet], classifiers: Mapping[str, Classifier]) -> DataFrame:
+    """Confusion counts and ``f1`` of every ``model`` and ``fold``, and the ``mean_f1``."""
+    spark = folds[0].learning.sparkSession
+
+    def validate(trial: tuple[str, int]) -> tuple:
+        name, fold = trial
+        return (*trial, *confusion_of(folds[fold].scorer(classifiers[name]), folds[fold].held_out))
+
+    trials = for_each(spark, product(classifiers, range(len(folds))), validate)
+    totals = confusion_table(spark, trials.values(), "model string, fold int")
+    with_f1 = totals.withColumn("f1", metrics.f1())
+    return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """One training set without each fold, and the ``whole`` one to fit final models on."""
@@ -47,24 +66,10 @@ class CrossValidation:
     @classmethod
     def prepare(cls, trainer: Trainer, rows: DataFrame) -> "CrossValidation":
         """Deal the folds and learn their features, once for all classifiers."""
-        fits = [F.lit(True), *(F.col("fold") != fold for fold in range(FOLDS))]
+        fits = [F.lit(True), *without_each_fold()]
         whole, *folds = trainer.training_sets(with_folds(rows, trainer.row_id), fits)
         return cls(folds, whole)
 
-    def f1_per_fold(self, classifiers: Mapping[str, Classifier]) -> DataFrame:
-        """Confusion counts and ``f1`` of every ``model`` and ``fold``, and the ``mean_f1``."""
-        spark = self.whole.learning.sparkSession
-
-        def validate(trial: tuple[str, int]) -> tuple:
-            name, fold = trial
-            training = self.folds[fold]
-            return (*trial, *confusion_of(training.scorer(classifiers[name]), training.held_out))
-
-        trials = for_each(spark, product(classifiers, range(FOLDS)), validate)
-        totals = confusion_table(spark, trials.values(), "model string, fold int")
-        with_f1 = totals.withColumn("f1", metrics.f1())
-        return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
-
     def held_out_scores(self, classifier: Classifier) -> DataFrame:
         """Every row with its ``fold`` and the ``score`` of a model that never saw that fold."""
 

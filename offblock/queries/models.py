@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from offblock.jobs import modelling, serving
 from offblock.ml import inspection
 from offblock.ml.training import Trainer
-from offblock.ml.validation import CrossValidation
+from offblock.ml.validation import CrossValidation, f1_per_fold
 from offblock.plans import models
 from offblock.plans.features import PRE_DEPARTURE_FEATURES, flight_trainer
 from offblock.plans.forecasts import measures
@@ -66,7 +66,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F1 of the four classifiers on each of three held-out folds of the training rows."""
     validation = CrossValidation.prepare(_trainer(spark, data_dir), _split(spark, data_dir).train)
-    folds = validation.f1_per_fold(models.CLASSIFIERS)
+    folds = f1_per_fold(validation.folds, models.CLASSIFIERS)
     fold_rows = F.col("scored_rows").alias("fold_rows")
     return folds.withColumns(measures()).select(
         "model", "fold", fold_rows, "delayed_rows", "tp", "fn", "fp", "f1", "mean_f1"

@@ -1,29 +1,38 @@
 """Folds, learned features and the classifiers, against brute force and held-out accuracy."""
 
 from collections import Counter
-from dataclasses import replace
+from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from offblock.ml import inspection
 from offblock.ml.classifiers import DecisionTree, Forest, LinearSvm, LogisticRegression
-from offblock.ml.forest_cuts import covering_forests, cut_scores
-from offblock.ml.halving import sample_sizes
+from offblock.ml.decisions import Decision, with_threshold
+from offblock.ml.halving import draw_samples, halving_search, sample_sizes
 from offblock.ml.stages import FunctionStage
-from offblock.ml.validation import CrossValidation
+from offblock.ml.training import MAX_ROWS_PER_PARTITION, training_partitions
+from offblock.ml.validation import CrossValidation, confusion_of
 from offblock.operators.checks import InputError
 from offblock.plans.features import ALL_FEATURES, flight_trainer
 from offblock.plans.models import FOREST_GRID, score_flights
 from offblock.plans.rules import DELAY_CAUSES
 from offblock.plans.splits import modelling_split
 from offblock.queries import features
-from offblock.sources.model_store import save_model
+from offblock.sources.model_store import load_model, save_model
 from offblock.sources.tables import load_table
-from tests.support import assert_same_rows, pair_counting_auc, sample_dir, stated_result
+from offblock.sources.workspace import checkpoint
+from tests.support import (
+    assert_same_rows,
+    pair_counting_auc,
+    physical_plan,
+    sample_dir,
+    stated_result,
+)
 
 
 @pytest.fixture(scope="module")
@@ -147,6 +156,56 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(trainer, training,
     assert_same_rows(score_flights(rearranged, split.test), expected)
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, trainer, monkeypatch):
+    def scores_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        train, test = modelling_split(load_table(spark, sample_dir("sf0.01"), "flights"))
+        training = trainer.training_set(train)
+        assert training.learning.rdd.getNumPartitions() == 4
+        return score_flights(training.model(Forest(trees=5, max_depth=6)), test).toArrow()
+
+    assert scores_with(2).sort_by("flight_id") == scores_with(5).sort_by("flight_id")
+
+
+def test_large_training_sets_are_spread_over_many_partitions():
+    assert [training_partitions(rows) for rows in (1, 2000, 111_000)] == [1, 2, 8]
+    assert training_partitions(10**11) == 10**11 / MAX_ROWS_PER_PARTITION
+
+
+def test_depth_and_bins_reach_the_trees(training):
+    tree = training.fit(DecisionTree(max_depth=2, max_bins=4))
+    assert (tree.depth, tree.getMaxBins()) == (2, 4)
+    forest = training.fit(Forest(trees=2, max_depth=20, max_bins=64))
+    assert forest.getMaxBins() == 64
+    assert max(each.depth for each in forest.trees) > 12
+
+
+def test_all_fits_share_one_stored_copy_of_their_rows(trainer, split, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr("offblock.ml.training.checkpoint", recording)
+    validation = CrossValidation.prepare(trainer, split.train)
+    assert len(stored) == 1
+    for training in (validation.whole, *validation.folds):
+        plan = physical_plan(training.learning)
+        assert "Generate" not in plan and "Exchange" not in plan
+
+
+def test_a_model_is_saved_with_its_threshold_and_settings(spark, training, split, tmp_path):
+    tree = DecisionTree(max_depth=3, max_bins=8)
+    save_model(spark, with_threshold(training.model(tree), 0.1), str(tmp_path), "tree")
+    loaded = load_model(spark, str(tmp_path), "tree")
+    saved = Decision.of(loaded)
+    assert (saved.classifier, saved.fit_rows, saved.threshold) == (tree, training.size, 0.1)
+    scored = score_flights(loaded, split.test).toPandas()
+    assert scored.score.between(0.1, 0.5).any()
+    assert (scored.prediction == (scored.score > 0.1)).all()
+
+
 def test_rows_of_one_class_still_give_usable_models(trainer, split):
     training = trainer.training_set(split.train.where("label = 0"))
     for classifier in (LogisticRegression(), LinearSvm(), DecisionTree(), Forest(trees=2)):
@@ -164,34 +223,21 @@ def test_a_function_without_an_import_path_is_refused():
         FunctionStage(table_function=lambda rows: rows)
 
 
-def test_the_whole_grid_needs_two_forests_and_four_samples():
-    covers = covering_forests(FOREST_GRID)
-    assert set(covers) == {Forest(200, "sqrt", 8), Forest(200, "log2", 8)}
-    assert sum(map(len, covers.values())) == len(FOREST_GRID) == 54
-    assert sample_sizes(1000, 54) == [37, 111, 333, 999]
-
-
-def test_cut_forests_score_like_walking_each_tree_to_its_limit(spark, training, tmp_path):
-    whole = Forest(trees=6, max_depth=6)
-    cuts = [whole, replace(whole, trees=2), Forest(6, max_depth=2), replace(whole, min_split=80)]
-    forest = training.fit(whole)
-    forest.save(str(tmp_path / "forest"))
-    saved = spark.read.parquet(str(tmp_path / "forest" / "data")).collect()
-    nodes = {(tree, node.id): node for tree, node in saved}
-
-    def walk(tree, values, cut):
-        node = nodes[tree, 0]
-        for _ in range(cut.max_depth):
-            if node.leftChild >= 0 and node.rawCount >= cut.min_split:
-                left = values[node.split.featureIndex] <= node.split.leftCategoriesOrThreshold[0]
-                node = nodes[tree, node.leftChild if left else node.rightChild]
-        return node.impurityStats[1] / sum(node.impurityStats)
-
-    scored = forest.transform(training.learning).withColumn("cuts", cut_scores(spark, forest, cuts))
-    rows = scored.take(200)
-    assert len({tuple(scores) for scores in zip(*(row.cuts for row in rows))}) == len(cuts)
-    for row in rows:
-        assert row.cuts[0] == pytest.approx(row.probability[1])
-        assert row.cuts == pytest.approx(
-            [np.mean([walk(tree, row.features, cut) for tree in range(cut.trees)]) for cut in cuts]
-        )
+def test_the_whole_grid_needs_four_samples():
+    assert sample_sizes(1000, len(FOREST_GRID)) == [37, 111, 333, 999]
+
+
+def test_the_search_reports_what_separate_fits_score_and_refits_the_better(trainer, split):
+    grid = [Forest(4, "log2", depth, min_split) for depth in (1, 4) for min_split in (2, 60)]
+    search, model = halving_search(trainer, grid, split.train)
+    *_, sample = draw_samples(split.train, "flight_id", len(grid)).values()
+
+    def held_out_f1(setting, fold):
+        fitted = trainer.fit(setting, sample.where(F.col("fold") != fold))
+        tp, fn, fp, _ = confusion_of(fitted, sample.where(F.col("fold") == fold))
+        return 2 * tp / (2 * tp + fn + fp)
+
+    (loser, lower_f1), (winner, higher_f1) = sorted(search.scores[-1].items(), key=lambda s: s[1])
+    assert lower_f1 < higher_f1
+    assert lower_f1 == pytest.approx(fmean(held_out_f1(loser, fold) for fold in range(3)))
+    assert search.winner == winner == Decision.of(model).classifier
