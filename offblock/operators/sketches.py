@@ -14,21 +14,27 @@ from offblock.operators.curves import area_under_roc
 from offblock.operators.joins import Lookup
 from offblock.operators.profiling import QUARTILES, numeric_columns
 from offblock.operators.selection import with_bucket
+from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A KLL sketch of this size gives ranks a standard error of about 0.015%.
 _KLL_SIZE = 8192
+# The sketches of so many tasks are merged first, and only those results column by column.
+TASKS_PER_MERGE = 256
 # Each label's scores are stood in for by so many quantiles.
 _ROC_POINTS = 1000
 
 
 def distinct_estimate(value: Column) -> Column:
     """Aggregate: about how many different values there are, nulls aside."""
+    return F.hll_sketch_estimate(_distinct_sketch(value))
+
+
+def _distinct_sketch(value: Column) -> Column:
     # Hashing first lets the sketch take any type, and the empty text, which it would skip.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS))
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
 
 
 def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
@@ -38,24 +44,47 @@ def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
     return F.when(F.count(value) > 0, quantiles)
 
 
-def approx_profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its exact number of values, estimated distinct count and quartiles."""
+def approx_profile(
+    rows: DataFrame, sketch_size: int = _KLL_SIZE, tasks_per_merge: int = TASKS_PER_MERGE
+) -> DataFrame:
+    """One row per column: its exact number of values, estimated distinct count and quartiles.
+
+    The sketches are merged in two levels, so that no task receives those of all others. Where the
+    rank of a quartile may be off by half a percent, a ``sketch_size`` of 1024 sends far less.
+    """
     numeric = numeric_columns(rows)
 
-    def summary(name: str) -> Column:
+    def sketches(name: str) -> Column:
         value = F.col(name)
-        quartiles = quantile_estimates(value, QUARTILES.values()) if name in numeric else None
+        ranks = F.kll_sketch_agg_double(value.cast("double"), sketch_size)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("value_count"),
-            distinct_estimate(value).alias("distinct_values"),
-            F.lit(quartiles).cast("array<double>").alias("quartiles"),
+            _distinct_sketch(value).alias("registers"),
+            (ranks if name in numeric else F.lit(None).cast("binary")).alias("ranks"),
         )
 
-    summaries = rows.agg(F.array(*map(summary, rows.columns)).alias("summaries"))
-    per_column = summaries.select(F.inline("summaries"))
-    spread_out = {name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)}
-    return per_column.withColumns(spread_out).drop("quartiles")
+    bundled = rows.withColumn("_bundle", F.floor(F.spark_partition_id() / tasks_per_merge))
+    all_columns = F.array(*map(sketches, rows.columns)).alias("sketches")
+    bundles = bundled.groupBy("_bundle").agg(all_columns)
+    ranks = F.when(F.col("value_count") > 0, F.col("ranks"))
+    merged = F.kll_merge_agg_double(ranks, sketch_size)
+    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values())))
+    per_column = (
+        bundles.select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("registers")).alias("distinct_values"),
+            F.when(F.count(ranks) > 0, quartiles).alias("quartiles"),
+        )
+    )
+    names = small_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return names.join(F.broadcast(per_column), "column_name", "left").select(
+        "column_name",
+        *(F.zeroifnull(name).alias(name) for name in ("value_count", "distinct_values")),
+        *(F.col("quartiles")[at].alias(name) for at, name in enumerate(QUARTILES)),
+    )
 
 
 def _judged(scored: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from offblock.plans.forecasts import measures
 from offblock.plans.rules import FORECAST_COSTS
 from offblock.queries import evaluation, exploration, patterns
 from offblock.sources.tables import small_table
-from tests.support import pair_counting_auc, read_frame, sample_dir
+from tests.support import pair_counting_auc, physical_plan, read_frame, sample_dir
 
 TEN_LABELS = [1, 1, 0, 1, 1, 0, 0, 0, 0, 0]
 TEN_SCORES = [0.9, 0.8, 0.8, 0.6, 0.5, 0.5, 0.3, 0.2, 0.1, 0.0]
@@ -130,6 +130,26 @@ def test_approximate_profile(spark, data_dir):
                 assert_is_quantile(estimate, values, share)
 
 
+def test_the_profile_merges_in_two_levels_and_keeps_its_bounds(spark):
+    size = 600_000
+    rows = spark.range(size, numPartitions=40).selectExpr(
+        "id", "pow(id % 1000, 3) AS skewed", "string(id % 50000) AS code", "double(NULL) AS unknown"
+    )
+    profile = sketches.approx_profile(rows, sketch_size=1024, tasks_per_merge=6)
+    plan = physical_plan(profile)
+    assert "SinglePartition" not in plan
+    assert "hashpartitioning(_bundle" in plan and "hashpartitioning(column_name" in plan
+
+    found = {row.column_name: row for row in profile.collect()}
+    assert found["unknown"][1:] == (0, 0, None, None, None)
+    for name, distinct in {"id": size, "skewed": 1000, "code": 50_000}.items():
+        assert found[name].value_count == size
+        assert found[name].distinct_values == pytest.approx(distinct, rel=0.03)
+    shares = pytest.approx([0.25, 0.5, 0.75], abs=0.005)
+    assert [value / size for value in found["id"][3:]] == shares
+    assert [value ** (1 / 3) / 1000 for value in found["skewed"][3:]] == shares
+
+
 def test_approximate_delay_quantiles_per_origin(spark, data_dir):
     origins = read_frame(data_dir, "flights").groupby("origin")
     found = patterns.approx_origin_delay_quantiles(spark, data_dir).collect()
