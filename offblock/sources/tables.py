@@ -12,14 +12,18 @@ from offblock.sources import schemas
 from offblock.sources.workspace import child_names, path_exists
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The file or folder of an input table, which must exist."""
-    path = f"{data_dir}/{name}.parquet"
+def existing_table(spark: SparkSession, path: str) -> str:
+    """The path of a table's file or folder, which must exist."""
     if not path_exists(spark, path):
         raise InputError(f"There is no table at {path}")
     return path
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder of an input table, which must exist."""
+    return existing_table(spark, f"{data_dir}/{name}.parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, checked against its declared schema."""
     schema = schemas.BY_TABLE[name]
@@ -28,11 +32,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.select(*schema.names)
 
 
-def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def save_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write the rows as the table ``name`` of the folder, replacing it, and read them back."""
     path = f"{folder}/{name}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -88,8 +88,31 @@ def _removed_afterwards(spark: SparkSession, parent: str, purpose: str) -> Itera
     try:
         yield folder
     finally:
+        _remove(spark, folder)
+
+
+class OwnFolders:
+    """The folders that one writer has made in this run, which are the only ones it may remove."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    def claim(self, spark: SparkSession, folder: str) -> None:
+        """Make the folder. One that exists already does not become the writer's own."""
         file_system, location = _resolve(spark, folder)
-        file_system.delete(location, True)
+        if not file_system.exists(location) and file_system.mkdirs(location):
+            self._made.add(folder)
+
+    def remove_all_but(self, spark: SparkSession, needed: set[str]) -> None:
+        """Remove the writer's own folders that are no longer needed."""
+        for folder in self._made - needed:
+            _remove(spark, folder)
+        self._made &= needed
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:

@@ -12,6 +12,9 @@ from offblock.sources import schemas
 from offblock.sources.tables import table_path
 from offblock.streaming.keyed_table import KeyedTable
 
+# A longer backlog is worked off in several micro-batches.
+FILES_PER_BATCH = 1000
+
 
 class StreamJob(ABC):
     """Keeps tables under ``folder`` current from feeds of files; its checkpoint lies beside them.
@@ -43,7 +46,7 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(
-        self, data_dir: str, interval: str | None = None, files_per_batch: int | None = None
+        self, data_dir: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
     ) -> StreamingQuery:
         """Start or resume. Given an interval such as ``1 minute``, run until stopped."""
         self.seed(data_dir)
@@ -58,9 +61,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, data_dir: str) -> DataFrame:
+    def catch_up(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process all that the feeds hold now, then return the result."""
-        self.start(data_dir).awaitTermination()
+        self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
@@ -68,13 +71,10 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", fields, keys)
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` as a stream of its files, in its declared schema."""
     reader = spark.readStream.schema(schemas.BY_TABLE[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder.
     parent, _, table = table_path(spark, data_dir, name).rpartition("/")
     return reader.parquet(f"{parent}/{{{table}}}")

@@ -1,15 +1,19 @@
 """Exactly-once upserts into plain Parquet folders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from offblock.operators.grouping import latest_per_key, stack, stack_named
 from offblock.operators.joins import Lookup
 from offblock.sources.tables import is_saved, last_saved_number, save_table, small_table
+from offblock.sources.workspace import OwnFolders, child_names
+
+ROWS_PER_RANGE = 2_000_000
+KEPT_BATCHES = 16
 
 _SEED = 0
 
@@ -24,12 +28,17 @@ class KeyedTable:
     A batch never rewrites the seed. To keep reads short, every second version also takes in the
     one before it, every fourth the three before it, and so on. After ``n`` batches a read opens
     about ``log2(n)`` versions, and a changed row has been rewritten as often.
+
+    A version that was taken in stays for ``kept_batches``, for a replay and for readers that are
+    under way. Then it is removed by the run that wrote it; those of earlier runs are left alone.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
+    kept_batches: int = KEPT_BATCHES
+    _own_versions: OwnFolders = field(default_factory=OwnFolders, compare=False, repr=False)
 
     def is_seeded(self) -> bool:
         """Whether the table has its starting rows."""
@@ -40,13 +49,32 @@ class KeyedTable:
         if not self.is_seeded():
             self._write(rows, _SEED)
 
+    def seed_in_ranges(self, rows: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> None:
+        """Like ``seed``, for a seed that batches look rows up in by its first, integer key.
+
+        It is partitioned into ranges of that key, and a batch reads only those that it touches.
+        """
+        if self.is_seeded():
+            return
+        key = self.keys[0]
+        low, high, count = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+        width = min((high - low) * rows_per_range // count + 1, 2**62) if count else 1
+        ranges = {"range_width": F.lit(width), "key_range": _key_range(key, width)}
+        ranged = self._conformed(rows).withColumns(ranges).hint("rebalance", "key_range")
+        in_order = ranged.sortWithinPartitions(*ranges, key)
+        save_table(in_order, self.folder, str(_SEED), partition_by=list(ranges))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace or add rows, at most one per key. Must be called for every batch."""
         version = batch_id + 1
         if not is_saved(self.spark, self.folder, str(version)):
             absorbed = set(_versions_covering(batch_id)) - set(_versions_covering(version))
             layers = {**self._layers(sorted(absorbed)), version: self._conformed(changes)}
+            self._own_versions.claim(self.spark, self._path(version))
             self._write(self._merged(layers), version)
+        recent = range(max(batch_id - self.kept_batches, 0), version + 1)
+        needed = {self._path(each) for batches in recent for each in _versions_covering(batches)}
+        self._own_versions.remove_all_but(self.spark, needed)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Like ``upsert``, but add each column that is no key to its stored value."""
@@ -61,8 +89,9 @@ class KeyedTable:
         ``wanted`` has key columns, or others that never change for a key. The range of its first
         column reaches the scan, so a batch about recent flights skips the files of older ones.
         """
-        seed = [_SEED] if with_seed and self.is_seeded() else []
-        layers = self._layers([*seed, *_versions_covering(batch_id)])
+        layers = self._layers(_versions_covering(batch_id))
+        if with_seed and self.is_seeded() and (paths := self._seed_paths(wanted)):
+            layers[_SEED] = self._read(*paths)
         if not layers:
             return self._empty()
         leading = F.col(wanted.columns[0])
@@ -86,9 +115,26 @@ class KeyedTable:
         replaced = Lookup.of(changed.select(*self.keys), *self.keys)
         return changed.unionByName(replaced.attach(self._layers([_SEED])[_SEED], "left_anti"))
 
+    def _seed_paths(self, wanted: DataFrame) -> list[str]:
+        """The ranges of the seed that may hold a wanted row, or else all of it."""
+        seed, key = self._path(_SEED), self.keys[0]
+        widths = [name for name in child_names(self.spark, seed) if name.startswith("range_width=")]
+        if not widths or key not in wanted.columns:
+            return [seed]
+        folder, width = f"{seed}/{widths[0]}", int(widths[0].removeprefix("range_width="))
+        stored = [int(name.removeprefix("key_range=")) for name in child_names(self.spark, folder)]
+        touched = wanted.select(_key_range(key, width).alias("key_range")).distinct()
+        numbers = touched.where(F.col("key_range").between(min(stored), max(stored))).collect()
+        return [f"{folder}/key_range={each}" for each in {row[0] for row in numbers} & set(stored)]
+
     def _layers(self, versions: Sequence[int]) -> dict[int, DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        return {version: reader.parquet(f"{self.folder}/{version}") for version in versions}
+        return {version: self._read(self._path(version)) for version in versions}
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version}"
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _merged(self, layers: dict[int, DataFrame]) -> DataFrame:
         rows = stack_named(layers, "_version")
@@ -97,7 +143,7 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
 
     def _write(self, rows: DataFrame, version: int) -> None:
         save_table(self._conformed(rows), self.folder, str(version))
@@ -106,6 +152,10 @@ class KeyedTable:
         return small_table(self.spark, [], self.schema.toNullable().toDDL())
 
 
+def _key_range(key: str, width: int) -> Column:
+    return F.call_function("div", F.col(key), F.lit(width))
+
+
 def _versions_covering(batches: int) -> list[int]:
     """The versions that together hold so many batches: 13 gives 13, 12 and 8."""
     return [batches, *_versions_covering(batches & (batches - 1))] if batches else []

@@ -38,9 +38,6 @@ class _ReportJob(StreamJob):
     def prepare(self, reports: DataFrame) -> DataFrame:
         return reports.select(*self._flights.schema.names)
 
-    def _seed_flights(self, flights: DataFrame) -> None:
-        self._flights.seed(flights.withColumns(dict.fromkeys(REPORT_ORDER, F.lit(None))))
-
     def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch. Returns the new rows with ``sign`` 1 and those they replace with -1."""
         latest = checkpoint(latest_reports(batch))
@@ -58,7 +55,7 @@ class CurrentFlights(_ReportJob):
         super().__init__(spark, folder, FLIGHTS.names)
 
     def seed(self, data_dir: str) -> None:
-        self._seed_flights(load_table(self.spark, data_dir, "flights"))
+        self._flights.seed(_unreported(load_table(self.spark, data_dir, "flights")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         latest = checkpoint(latest_reports(batch))
@@ -114,7 +111,7 @@ class CurrentMeanDelays(_ReportJob):
         flights = load_table(self.spark, data_dir, "flights")
         together(
             self.spark,
-            lambda: self._seed_flights(flights),
+            lambda: self._flights.seed_in_ranges(_unreported(flights)),
             lambda: self._sums.seed(_delay_sums(flights.withColumn("sign", F.lit(1)))),
         )
 
@@ -127,6 +124,10 @@ class CurrentMeanDelays(_ReportJob):
         return in_use.select("lookup", "lookup_key", "delay_count", mean.alias("mean_delay"))
 
 
+def _unreported(flights: DataFrame) -> DataFrame:
+    return flights.withColumns(dict.fromkeys(REPORT_ORDER, F.lit(None)))
+
+
 def _revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The flights whose latest report is news: their ``new`` row and the ``old`` one, if any."""
 

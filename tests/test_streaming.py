@@ -108,3 +108,40 @@ def test_keyed_table_follows_a_dict_and_reads_few_versions(spark, tmp_path):
     (tmp_path / "10" / "half-written.parquet").write_bytes(b"")
     assert dict(table.read().collect()) == expected
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0", "8", "9"}
+
+
+def test_an_old_and_a_new_id_read_only_their_own_ranges_of_the_seed(spark, tmp_path):
+    rows = spark.range(-500, 9500).selectExpr("id AS key", "id * 2 AS value")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"])
+    table.seed_in_ranges(rows, rows_per_range=1000)
+    assert_same_rows(table.read(), rows)
+    assert len(table.read().inputFiles()) == 10
+
+    found = table.before(0, small_table(spark, [(-7,), (9400,), (10**12,)], "key long"))
+    assert sorted(found.collect()) == [(-7, -14), (9400, 18800)]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"key_range=0", "key_range=9"}
+    assert table.before(0, small_table(spark, [(10**12,)], "key long")).inputFiles() == []
+
+
+def test_superseded_versions_of_this_run_go_without_breaking_a_replay(spark, tmp_path):
+    schema = "key int, amount long"
+
+    def run(batch_ids):
+        table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], 0)
+        for batch_id in batch_ids:
+            table.add(small_table(spark, [(batch_id % 2, 1)], schema), batch_id)
+        return dict(table.read().collect()), sorted(int(path.name) for path in tmp_path.iterdir())
+
+    assert run(range(4)) == ({0: 2, 1: 2}, [2, 3, 4])
+    # The second run replays the last batch, and leaves the first run's versions alone.
+    assert run(range(3, 9)) == ({0: 5, 1: 4}, [2, 3, 4, 8, 9])
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, odd_dir, tmp_path):
+    scores = odd_tables.all_tables()["flight_scores"]
+    for part in range(5):
+        path = tmp_path / "flight_scores.parquet" / f"{part}.parquet"
+        odd_tables.write_rows(path, "flight_scores", scores[part::5])
+    result = ModelMonitor(spark, str(tmp_path / "out")).catch_up(str(tmp_path), files_per_batch=2)
+    assert len(list((tmp_path / "out" / "progress" / "commits").glob("[0-9]*"))) == 3
+    assert_same_rows(result, stated_result(odd_dir, "stream_model_monitor"))
