@@ -8,7 +8,7 @@ from offblock.operators import profiling
 from offblock.plans import rules
 from offblock.plans.features import AIRPORT_ROLES
 from offblock.plans.feeds import newly_reported
-from offblock.plans.splits import with_split
+from offblock.plans.splits import is_test_row
 from offblock.sources.tables import small_table
 from offblock.sources.workspace import checkpoint
 
@@ -85,20 +85,27 @@ def delay_cause_audit(flights: DataFrame) -> DataFrame:
 def repeated_flights(flights: DataFrame) -> DataFrame:
     """Per carrier, the departures that are recorded under several ids, and the leak they cause.
 
-    A test row whose departure is also among the training rows flatters every model.
+    All flights count, also those that cleaning removes. A test row whose departure is also among
+    the training rows flatters every model.
     """
     departure = ["unique_carrier", "flight_num", "origin", *rules.DATE_PARTS, "crs_dep_time"]
-    records, tested = F.col("records"), F.col("tested")
+    is_test, records = F.when(rules.is_usable(), is_test_row(flights)), F.col("records")
+    leaked = F.when(F.col("trained_on"), F.col("tested")).otherwise(0)
     return (
-        with_split(flights)
+        flights.withColumn("label", rules.delayed())
+        .select(*departure, is_test.alias("is_test"))
         .groupBy(*departure)
-        .agg(F.count("*").alias("records"), F.count_if(F.col("split") == "test").alias("tested"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if("is_test").alias("tested"),
+            F.bool_or(~F.col("is_test")).alias("trained_on"),
+        )
         .groupBy("unique_carrier")
         .agg(
             F.sum(records).alias("flights"),
             F.count("*").alias("departures"),
             F.count_if(records > 1).alias("repeated_departures"),
-            F.sum(F.when(tested < records, tested).otherwise(0)).alias("leaked_test_rows"),
+            F.sum(leaked).alias("leaked_test_rows"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.ml.training import balanced_weights, class_sizes
@@ -28,15 +28,19 @@ def model_flights(flights: DataFrame) -> DataFrame:
     return flights.where(rules.is_usable()).withColumn("label", rules.delayed())
 
 
-def with_split(flights: DataFrame) -> DataFrame:
-    """The model flights with ``split``: ``test`` for 30% of each label, ``train`` for the rest.
+def is_test_row(flights: DataFrame) -> Column:
+    """For a model flight with its ``label``, whether it is among the 30% of that label to test on.
 
     The choice follows from the flight ids alone, so every job recovers the same rows.
     """
-    usable = model_flights(flights)
-    shuffle = StratifiedShuffle(usable, "label", "flight_id", str(rules.SPLIT_SEED))
-    is_test = in_holdout(shuffle, rules.TEST_SHARE)
-    return usable.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    shuffle = StratifiedShuffle(model_flights(flights), "label", "flight_id", str(rules.SPLIT_SEED))
+    return in_holdout(shuffle, rules.TEST_SHARE)
+
+
+def with_split(flights: DataFrame) -> DataFrame:
+    """The model flights with their ``split``, ``train`` or ``test``."""
+    split = F.when(is_test_row(flights), "test").otherwise("train")
+    return model_flights(flights).withColumn("split", split)
 
 
 def parts(assigned: DataFrame) -> Split:

@@ -7,7 +7,7 @@ FROM (
     SELECT unique_carrier, split,
         row_number() OVER departure AS record,
         bool_or(split = 'train') OVER departure AS trained_on
-    FROM $model_flights
+    FROM flights LEFT JOIN (SELECT flight_id, split FROM $model_flights) USING (flight_id)
     WINDOW departure AS (
         PARTITION BY unique_carrier, flight_num, origin,
             flight_year, flight_month, day_of_month, crs_dep_time
