@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -40,6 +41,9 @@ def local_session() -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.001``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -105,6 +109,23 @@ def pair_counting_auc(labels: ArrayLike, scores: ArrayLike) -> float | None:
     return beaten.sum() / (2 * len(ones) * len(zeros))
 
 
+def excess_log_loss(
+    terms: np.ndarray, matrix: np.ndarray, sign: np.ndarray, weight: np.ndarray
+) -> float:
+    """By what share the penalised log loss of the terms exceeds the minimum that Newton finds."""
+    penalty = np.diag([1.0] * (len(terms) - 1) + [0.0])
+    exact = np.zeros(len(terms))
+    for _ in range(25):
+        wrong = 1 / (1 + np.exp(sign * (matrix @ exact)))
+        curvature = (matrix.T * weight * wrong * (1 - wrong)) @ matrix + penalty
+        exact -= np.linalg.solve(curvature, penalty @ exact - matrix.T @ (weight * sign * wrong))
+
+    def objective(at: np.ndarray) -> float:
+        return weight @ np.logaddexp(0, -sign * (matrix @ at)) + at @ penalty @ at / 2
+
+    return objective(terms) / objective(exact) - 1
+
+
 def cost(row: Row) -> float:
     """The expected cost of a row's confusion counts."""
     return (16.6 * row.tp + 81.3 * row.fn + 0.5 * row.fp) / (row.tp + row.fn + row.fp + row.tn)

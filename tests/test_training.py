@@ -28,6 +28,7 @@ from offblock.sources.tables import load_table
 from offblock.sources.workspace import checkpoint
 from tests.support import (
     assert_same_rows,
+    excess_log_loss,
     pair_counting_auc,
     physical_plan,
     sample_dir,
@@ -103,20 +104,9 @@ def test_fits_learned_together_equal_fits_learned_alone(spark, odd_dir):
 
 
 def test_logistic_regression_reaches_the_minimum_that_newton_finds(spark, training):
-    matrix, sign, weight = design(training)
-    penalty = np.diag([1.0] * len(ALL_FEATURES) + [0.0])
-    exact = np.zeros(len(penalty))
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(sign * (matrix @ exact)))
-        curvature = (matrix.T * weight * wrong * (1 - wrong)) @ matrix + penalty
-        exact -= np.linalg.solve(curvature, penalty @ exact - matrix.T @ (weight * sign * wrong))
-
-    def objective(terms):
-        return weight @ np.logaddexp(0, -sign * (matrix @ terms)) + terms @ penalty @ terms / 2
-
     table = inspection.coefficients(spark, training.model(LogisticRegression())).toPandas()
     assert table.feature.tolist() == [*ALL_FEATURES, "intercept"]
-    assert objective(table.coefficient.to_numpy()) <= objective(exact) * (1 + 1e-5)
+    assert excess_log_loss(table.coefficient.to_numpy(), *design(training)) <= 1e-5
 
 
 def test_svm_ends_where_its_gradient_vanishes(spark, training, split):
