@@ -7,7 +7,7 @@ from offblock.ml import encoders
 from offblock.ml.halving import with_first_sample
 from offblock.ml.stages import ColumnRule, FunctionStage
 from offblock.ml.validation import FOLDS, with_folds
-from offblock.plans import features, rules, splits
+from offblock.plans import congestion, features, rules, splits
 from offblock.plans.calendars import LEGACY_CALENDAR, TRUE_CALENDAR
 from offblock.plans.models import FOREST_GRID
 from offblock.sources.tables import load_table
@@ -62,6 +62,11 @@ def corrected_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.withColumns(derived).select("report_id", *derived)
 
 
+def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy and how backed up each flight's origin is, an hour before the flight is due."""
+    return congestion.congestion_features(load_table(spark, data_dir, "flights"))
+
+
 def airport_type_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the sizes of its two airports."""
     typed = _flights_with_airport_types(spark, data_dir)
