@@ -53,12 +53,12 @@ def balanced_accuracy() -> Column:
 
 @dataclass(frozen=True)
 class ErrorCosts:
-    """What one forecast costs in each cell. A negative cost is a benefit."""
+    """What one forecast costs in each cell, fixed or by row. A negative cost is a benefit."""
 
-    tp: Decimal = Decimal(0)
-    fn: Decimal = Decimal(0)
-    fp: Decimal = Decimal(0)
-    tn: Decimal = Decimal(0)
+    tp: Decimal | Column = Decimal(0)
+    fn: Decimal | Column = Decimal(0)
+    fp: Decimal | Column = Decimal(0)
+    tn: Decimal | Column = Decimal(0)
 
     def total(self) -> Column:
         """The cost of all rows as an exact decimal, so that equal costs compare equal."""

@@ -1,7 +1,6 @@
 """Judging and pricing a log of forecasts, model by model."""
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from offblock.functions.metrics import CELLS, ErrorCosts
 from offblock.operators import sketches
 from offblock.operators.classification import confusion_totals, error_shift
 from offblock.operators.curves import ThresholdSweep
+from offblock.operators.distances import distance_from_baseline
 from offblock.operators.grouping import latest_per_key
 from offblock.operators.joins import Lookup
 from offblock.plans.rules import FORECAST_COSTS
@@ -19,25 +19,33 @@ from offblock.sources.workspace import checkpoint
 LABEL_COUNT_NAMES = {"positives": "delayed_rows", "negatives": "punctual_rows"}
 
 
-def measures() -> dict[str, Column]:
+def measures(costs: ErrorCosts = FORECAST_COSTS) -> dict[str, Column]:
     """Every figure that follows from a confusion matrix of flights, by its name in reports."""
     return {
         "scored_rows": metrics.judged_rows(),
         "delayed_rows": metrics.positives(),
         "f1": metrics.f1(),
         "balanced_accuracy": metrics.balanced_accuracy(),
-        "expected_cost": FORECAST_COSTS.per_row(),
-        "flag_none_cost": FORECAST_COSTS.flagging_none().per_row(),
-        "flag_all_cost": FORECAST_COSTS.flagging_all().per_row(),
+        "expected_cost": costs.per_row(),
+        "flag_none_cost": costs.flagging_none().per_row(),
+        "flag_all_cost": costs.flagging_all().per_row(),
     }
 
 
-def cost_scenarios(error_costs: DataFrame) -> Iterator[tuple[str, ErrorCosts]]:
-    """The scenarios of the price list, in exact hundredths. A missing cell costs nothing."""
+def scenario_prices(error_costs: DataFrame) -> DataFrame:
+    """Each ``scenario`` with the ``prices`` of the four cells, in exact hundredths.
+
+    A missing cell costs nothing.
+    """
     price = F.col("cost").cast("decimal(38, 2)")
-    cells = (F.max(F.when(metrics.in_cell(cell), price)).alias(cell) for cell in CELLS)
-    for scenario, *prices in error_costs.groupBy("scenario").agg(*cells).toLocalIterator():
-        yield scenario, ErrorCosts(*(each or Decimal(0) for each in prices))
+    cells = (F.zeroifnull(F.max(F.when(metrics.in_cell(c), price))).alias(c) for c in CELLS)
+    return error_costs.groupBy("scenario").agg(F.struct(*cells).alias("prices"))
+
+
+def cost_scenarios(error_costs: DataFrame) -> Iterator[tuple[str, ErrorCosts]]:
+    """The scenarios of the price list by name."""
+    for scenario, prices in scenario_prices(error_costs).toLocalIterator():
+        yield scenario, ErrorCosts(*prices)
 
 
 def quality_by_origin(scores: DataFrame, flights: DataFrame) -> DataFrame:
@@ -61,13 +69,28 @@ def model_error_shift(scores: DataFrame) -> DataFrame:
     return shift.withColumnRenamed("shared_items", "shared_flights")
 
 
+def _with_month(scores: DataFrame) -> DataFrame:
+    return scores.withColumn("month_start", F.trunc(F.to_date("scored_at"), "month"))
+
+
 def monthly_roc_estimates(scores: DataFrame) -> DataFrame:
     """An estimate of each model's ROC area in every month in which it scored."""
-    monthly = scores.withColumn("month_start", F.trunc(F.to_date("scored_at"), "month"))
-    areas = sketches.approx_roc_area(monthly, ["model", "month_start"])
+    areas = sketches.approx_roc_area(_with_month(scores), ["model", "month_start"])
     return areas.withColumnsRenamed(LABEL_COUNT_NAMES)
 
 
+def score_drift(scores: DataFrame) -> DataFrame:
+    """How far each month's unlabelled scores of a model lie from all its labelled ones.
+
+    It needs no outcomes, so it can warn long before the model's quality can be measured.
+    """
+    live_month = F.when(F.isnull("label"), F.col("month_start"))
+    sides = _with_month(scores).withColumn("month_start", live_month)
+    compared = distance_from_baseline(sides, "model", "month_start", "score")
+    names = {"sample_rows": "live_rows", "sample_mean": "live_mean", "distance": "drift"}
+    return compared.withColumnsRenamed(names)
+
+
 def short_cost_curve(scores: DataFrame) -> DataFrame:
     """Each model's exact cost at 101 thresholds, one for every percent of its scores."""
     decisions = sketches.decisions_at_quantiles(scores, "model", steps=100)

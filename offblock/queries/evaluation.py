@@ -72,6 +72,11 @@ def cheapest_threshold_by_scenario(spark: SparkSession, data_dir: str) -> DataFr
     return cheapest.select("model", "scenario", "threshold", flagged, "expected_cost")
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's live scores of a month still look like those it was evaluated on."""
+    return forecasts.score_drift(load_table(spark, data_dir, "flight_scores"))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's scores can be read as probabilities: forecast against observed rate."""
     return classification.calibration(load_table(spark, data_dir, "flight_scores"), _BY_MODEL)
