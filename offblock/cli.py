@@ -3,38 +3,65 @@
 import argparse
 import inspect
 import logging
+import posixpath
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
+from decimal import Decimal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock.jobs import ingest, modelling, report, serving
+from offblock.functions.metrics import CELLS, ErrorCosts
+from offblock.jobs import appraisal, ingest, modelling, preparation, report, serving
 from offblock.jobs.study import Study
+from offblock.ml.classifiers import DEEPEST_TREE, DEFAULT_BINS, Classifier, Forest
+from offblock.ml.decisions import Decision
 from offblock.ml.training import Trainer
 from offblock.operators.checks import InputError
 from offblock.plans.calendars import CALENDARS
 from offblock.plans.features import FEATURE_SETS, flight_trainer
+from offblock.plans.models import CLASSIFIERS, FOREST_GRID, cost_tuned_model, with_tree_limits
+from offblock.plans.rules import FORECAST_COSTS
 from offblock.plans.splits import Split, modelling_split
 from offblock.queries import catalog
 from offblock.session import session_builder
 from offblock.sources.lookup_files import read_airport_types
-from offblock.sources.model_store import ModelRegistry
-from offblock.sources.tables import load_table, save_table
+from offblock.sources.model_store import ModelRegistry, open_model, save_model
+from offblock.sources.tables import existing_table, load_table, save_table
 from offblock.sources.workspace import child_names
 from offblock.streaming import forecasts, reports
-from offblock.streaming.job import StreamJob
+from offblock.streaming.job import FILES_PER_BATCH, StreamJob
 
 _OPTIONS = {
     "data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "csv": {"required": True, "help": "folder of raw flight CSV files"},
     "airports": {"required": True, "help": "airport directory, as Parquet or as a .csv file"},
+    "flights": {"required": True, "help": "a Parquet table of flights"},
     "output": {"required": True, "help": "folder under which results are written"},
     "registry": {"required": True, "help": "folder of saved models that records the one in use"},
+    "model": {"required": True, "help": "a saved model, or a registry for its model in use"},
+    "models": {"required": True, "nargs": "+", "help": "saved models or registries"},
+    "like": {"nargs": "+", "default": [], "help": "saved models whose settings also compete"},
+    "split": {"metavar": "FOLDER", "help": "read the split that the split command wrote here"},
+    "classifier": {"choices": list(CLASSIFIERS), "default": modelling.DEFAULT_NAME},
     "features": {"choices": list(FEATURE_SETS), "default": "full"},
     "calendar": {"choices": list(CALENDARS), "default": "legacy"},
+    "max-depth": {"type": int, "help": f"depth of untuned trees, {DEEPEST_TREE} by default"},
+    "max-bins": {"type": int, "default": DEFAULT_BINS, "help": "ranges per feature in a tree"},
+    "prices": {
+        "type": float,
+        "nargs": len(CELLS),
+        "metavar": tuple(cell.upper() for cell in CELLS),
+        "help": "cost of a foreseen delay, a missed one, a false alarm and a quiet flight",
+    },
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
+    "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "size of a micro-batch"},
     "save-to": {"metavar": "FOLDER", "help": "also write the result as a table in this folder"},
 }
+_FITTING = ["calendar", "max-depth", "max-bins"]
+_TRAINING = ["data", "split", "features", *_FITTING]
+_STREAMING = ["data", "output", "every", "files-per-batch"]
 
 _FEED_JOBS = {
     "flights": reports.CurrentFlights,
@@ -51,9 +78,40 @@ def _trainer(spark: SparkSession, args: Namespace) -> Trainer:
 
 
 def _split(spark: SparkSession, args: Namespace) -> Split:
+    if args.split:
+        return preparation.read_split(spark, args.split)
     return modelling_split(load_table(spark, args.data, "flights"))
 
 
+def _classifiers(args: Namespace) -> dict[str, Classifier]:
+    return with_tree_limits(args.max_depth, args.max_bins)
+
+
+def _forest(args: Namespace) -> Forest:
+    return _classifiers(args)[modelling.DEFAULT_NAME]
+
+
+def _grid(args: Namespace) -> list[Forest]:
+    return [replace(setting, max_bins=args.max_bins) for setting in FOREST_GRID]
+
+
+def _costs(args: Namespace) -> ErrorCosts:
+    if args.prices is None:
+        return FORECAST_COSTS
+    return ErrorCosts(*(Decimal(str(price)) for price in args.prices))
+
+
+def _last_name(path: str) -> str:
+    return posixpath.basename(path.rstrip("/"))
+
+
+def _open_models(spark: SparkSession, paths: Sequence[str]) -> dict[str, PipelineModel]:
+    """Saved models by the last name of their path, or by all of it if two would be alike."""
+    names = [_last_name(path) for path in paths]
+    names = names if len(set(names)) == len(names) else paths
+    return {name: open_model(spark, path) for name, path in zip(names, paths, strict=True)}
+
+
 def _csv_folder(spark: SparkSession, args: Namespace) -> str:
     # A delivery that failed to arrive must not replace the flight table by an empty one.
     if not child_names(spark, args.csv):
@@ -62,7 +120,7 @@ def _csv_folder(spark: SparkSession, args: Namespace) -> str:
 
 
 def _follow(job: StreamJob, args: Namespace) -> DataFrame:
-    job.start(args.data, args.every).awaitTermination()
+    job.start(args.data, args.every, args.files_per_batch).awaitTermination()
     return job.result()
 
 
@@ -74,7 +132,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the whole study, from raw CSV files to the choice of a model."""
-    study = Study(spark, args.output, calendar=args.calendar)
+    study = Study(spark, args.output, _classifiers(args), _grid(args), args.calendar, _costs(args))
     return study.run(_csv_folder(spark, args), read_airport_types(spark, args.airports))
 
 
@@ -88,26 +146,74 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.write_exploration_report(load_table(spark, args.data, "flights"), args.output)
 
 
+def _write_split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the training and test rows, for the --split option of later commands."""
+    return preparation.write_split(load_table(spark, args.data, "flights"), args.output)
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save one classifier with its cheapest threshold, and evaluate it on the test rows."""
+    (train, test), name, costs = _split(spark, args), args.classifier, _costs(args)
+    model = cost_tuned_model(_trainer(spark, args), train, _classifiers(args)[name], costs)
+    save_model(spark, model, args.output, name)
+    return appraisal.evaluate_models({name: model}, {"test": test}, args.output, costs)
+
+
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cross-validate, test, price and save the four classifiers."""
-    return modelling.compare_classifiers(_trainer(spark, args), _split(spark, args), args.output)
+    return modelling.compare_classifiers(
+        _trainer(spark, args), _split(spark, args), args.output, _classifiers(args), _costs(args)
+    )
+
+
+def _choose(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the cheapest classifier and threshold for each scenario of the table error_costs."""
+    further = {
+        f"like_{number}": Decision.of(open_model(spark, path)).classifier
+        for number, path in enumerate(args.like, 1)
+    }
+    return appraisal.choose_by_prices(
+        _trainer(spark, args),
+        _split(spark, args),
+        load_table(spark, args.data, "error_costs"),
+        args.output,
+        _classifiers(args) | further,
+    )
 
 
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune the forest, and put it or the default one to use, whichever costs less."""
-    return modelling.tune_and_choose(_trainer(spark, args), _split(spark, args), args.registry)
+    trainer, split = _trainer(spark, args), _split(spark, args)
+    return modelling.tune_and_choose(
+        trainer, split, args.registry, _forest(args), _grid(args), _costs(args)
+    )
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Retrain the forest on reported flights, and put it to use if it costs less."""
+    """Retrain the model in use on reported flights, and replace it if that costs less."""
     return serving.retrain(
         _trainer(spark, args),
         load_table(spark, args.data, "flights"),
         load_table(spark, args.data, "flight_reports"),
         ModelRegistry(spark, args.registry),
+        _forest(args),
+        _costs(args),
     )
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Evaluate saved models on a flight table with outcomes, without fitting anything."""
+    datasets = {_last_name(args.flights): spark.read.parquet(existing_table(spark, args.flights))}
+    models = _open_models(spark, args.models)
+    return appraisal.evaluate_models(models, datasets, args.output, _costs(args))
+
+
+def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score a plain flight table with a saved model, at the threshold that was saved with it."""
+    flights = spark.read.parquet(existing_table(spark, args.flights))
+    return serving.score_flight_table(open_model(spark, args.model), flights, args.output)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the reported flights with the model in use."""
     model = ModelRegistry(spark, args.registry).load()
@@ -127,15 +233,20 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _COMMANDS = {
     "query": (_query, ["data", "save-to"]),
-    "study": (_study, ["csv", "airports", "output", "calendar"]),
+    "study": (_study, ["csv", "airports", "output", *_FITTING, "prices"]),
     "ingest": (_ingest, ["csv", "output"]),
     "explore": (_explore, ["data", "output"]),
-    "compare": (_compare, ["data", "output", "features", "calendar"]),
-    "tune": (_tune, ["data", "registry", "features", "calendar"]),
-    "retrain": (_retrain, ["data", "registry", "features", "calendar"]),
+    "split": (_write_split, ["data", "output"]),
+    "train": (_train, [*_TRAINING, "output", "classifier", "prices"]),
+    "compare": (_compare, [*_TRAINING, "output", "prices"]),
+    "choose": (_choose, [*_TRAINING, "output", "like"]),
+    "tune": (_tune, [*_TRAINING, "registry", "prices"]),
+    "retrain": (_retrain, ["data", "registry", "features", *_FITTING, "prices"]),
+    "evaluate": (_evaluate, ["models", "flights", "output", "prices"]),
+    "predict": (_predict, ["model", "flights", "output"]),
     "score": (_score, ["data", "registry", "output"]),
-    "answer": (_answer, ["data", "registry", "output", "every"]),
-    "stream": (_stream, ["data", "output", "every"]),
+    "answer": (_answer, [*_STREAMING, "registry"]),
+    "stream": (_stream, _STREAMING),
 }
 
 

@@ -1,23 +1,26 @@
-"""Running a model in production: scoring reported flights, and retraining as they accumulate."""
+"""Running a model in production: scoring flights, and retraining as reports accumulate."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.concurrency import for_each
-from offblock.functions.metrics import CELLS
-from offblock.ml.classifiers import Forest
+from offblock.concurrency import for_each, together
+from offblock.functions.metrics import CELLS, ErrorCosts
+from offblock.ml.classifiers import Classifier
+from offblock.ml.decisions import Decision, with_threshold
 from offblock.ml.training import Trainer
 from offblock.ml.validation import confusion_of, confusion_table
 from offblock.operators.checks import require_columns
+from offblock.operators.grouping import stack
 from offblock.operators.joins import Lookup
+from offblock.plans.features import model_inputs, trainer_like
 from offblock.plans.feeds import apply_reports, latest_reports
 from offblock.plans.forecasts import measures
 from offblock.plans.models import DEFAULT_FOREST, cheaper_model
-from offblock.plans.rules import month_start
+from offblock.plans.rules import FORECAST_COSTS, is_usable, month_start
 from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_flights
 from offblock.sources.model_store import ModelRegistry
-from offblock.sources.schemas import FLIGHT_REPORTS
+from offblock.sources.schemas import FLIGHT_REPORTS, FLIGHTS
 from offblock.sources.tables import save_table
 from offblock.sources.workspace import materialize, use_all_cores
 
@@ -30,45 +33,78 @@ def score_reports(model: PipelineModel, reports: DataFrame, output_folder: str)
     return save_table(predictions, output_folder, "predictions")
 
 
+def score_flight_table(model: PipelineModel, flights: DataFrame, output_folder: str) -> DataFrame:
+    """Score a table of flight ids and inputs into ``predictions``, replacing earlier ones.
+
+    Every flight gets a row with the ``threshold`` that was saved with the model. Its ``status``
+    is ``scored``, or ``skipped``, with a null score, if a cleaning rule removes the flight.
+    """
+    needed = ["flight_id", *model_inputs(model)]
+    require_columns(flights, (FLIGHTS[name] for name in needed))
+    inputs = flights.select(*needed)
+    answers = stack([model.transform(inputs.where(is_usable())), inputs.where(~is_usable())])
+    predictions = answers.select(
+        "flight_id",
+        F.when(is_usable(), "scored").otherwise("skipped").alias("status"),
+        "score",
+        F.lit(Decision.of(model).threshold).alias("threshold"),
+        "prediction",
+    )
+    return save_table(predictions, output_folder, "predictions")
+
+
 def retrain(
     trainer: Trainer,
     flights: DataFrame,
     reports: DataFrame,
     registry: ModelRegistry,
-    forest: Forest = DEFAULT_FOREST,
+    classifier: Classifier = DEFAULT_FOREST,
+    costs: ErrorCosts = FORECAST_COSTS,
 ) -> DataFrame:
-    """Set a forest that has seen the reports against one that has not, and promote the cheaper.
+    """Set a model that has seen the reports against the ``current`` one, and keep the cheaper.
 
-    The latest month is held out from both. ``current`` learns from the training rows of the
-    history, ``retrained`` from all usable flights before that month as the reports left them.
-    Until the verdict is in, the registry serves the model it had, or else ``current``.
+    Both are priced on the latest month. ``retrained`` learns from all usable flights before it,
+    as the reports left them, and is put to use only if it costs less.
+
+    ``current`` is the registry's model in use. Its features, calendar, classifier and threshold
+    then take the place of the given ones, so whatever it serves can go on with its successor.
+    With an empty registry it is first fitted to the history's training rows outside that month.
     """
     flights = use_all_cores(flights.select(*MODELLING_COLUMNS))
     up_to_date = materialize(model_flights(apply_reports(flights, reports)), "reported")
     is_latest = month_start() == up_to_date.agg(F.max(month_start())).first()[0]
     holdout = up_to_date.where(is_latest)
+    in_use = registry.load() if registry.in_use() else None
 
-    def history() -> DataFrame:
+    def current() -> PipelineModel:
+        if in_use:
+            return in_use
         held_out_ids = Lookup.of(holdout.select("flight_id"), "flight_id")
-        return materialize(held_out_ids.attach(training_flights(flights), "left_anti"), "history")
+        history = held_out_ids.attach(training_flights(flights), "left_anti")
+        model = trainer.fit(classifier, materialize(history, "history"))
+        registry.promote("current", registry.add("current", model))
+        return model
+
+    def retrained() -> PipelineModel:
+        earlier = up_to_date.where(~is_latest)
+        if not in_use:
+            return trainer.fit(classifier, earlier)
+        decision = Decision.of(in_use)
+        successor = trainer_like(in_use, trainer).fit(decision.classifier, earlier)
+        return with_threshold(successor, decision.threshold)
 
-    learning_rows = {"current": history, "retrained": lambda: up_to_date.where(~is_latest)}
+    models = dict(zip(("current", "retrained"), together(registry.spark, current, retrained)))
+    version = registry.add("retrained", models["retrained"])
 
-    def contend(name: str) -> tuple[str, tuple]:
-        training = trainer.training_set(learning_rows[name]())
-        model = training.model(forest)
-        version = registry.add(name, model)
-        if name == "current" and registry.in_use() is None:
-            registry.promote(name, version)
-        return version, (name, training.size, *confusion_of(model, holdout))
+    def test_row(name: str) -> tuple:
+        return (name, Decision.of(models[name]).fit_rows, *confusion_of(models[name], holdout))
 
-    results = for_each(registry.spark, learning_rows, contend)
-    rows = [row for _, row in results.values()]
+    rows = for_each(registry.spark, models, test_row).values()
     totals = confusion_table(registry.spark, rows, "model string, fit_rows long")
-    chosen = cheaper_model(totals, incumbent="current")
-    chosen_version, _ = results[chosen]
-    registry.promote(chosen, chosen_version)
-    return totals.withColumns(measures()).select(
+    chosen = cheaper_model(totals, "current", costs)
+    if chosen == "retrained":
+        registry.promote(chosen, version)
+    return totals.withColumns(measures(costs)).select(
         "model",
         "fit_rows",
         F.col("scored_rows").alias("holdout_rows"),

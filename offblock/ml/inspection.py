@@ -11,18 +11,19 @@ from offblock.ml.squared_hinge import SquaredHingeModel
 from offblock.sources.tables import small_table
 
 
-def _stage(model: PipelineModel, kind: type | UnionType) -> Transformer:
+def stage_of(model: PipelineModel, kind: type | UnionType) -> Transformer:
+    """The model's first stage of that kind."""
     return next(stage for stage in model.stages if isinstance(stage, kind))
 
 
 def feature_names(model: PipelineModel) -> list[str]:
     """The model's features, in the order of its vector."""
-    return _stage(model, RangeScalerModel).getInputCols()
+    return stage_of(model, RangeScalerModel).getInputCols()
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's mean decrease in impurity in a tree model, and its ``place`` by that."""
-    values = _stage(model, ClassificationModel).featureImportances.toArray().tolist()
+    values = stage_of(model, ClassificationModel).featureImportances.toArray().tolist()
     names = feature_names(model)
     ranked = sorted(range(len(names)), key=lambda slot: (-values[slot], slot))
     rows = [(slot, names[slot], values[slot], place) for place, slot in enumerate(ranked, 1)]
@@ -31,7 +32,7 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The coefficient of each scaled feature in a linear model, followed by the intercept."""
-    linear = _stage(model, ClassificationModel | SquaredHingeModel)
+    linear = stage_of(model, ClassificationModel | SquaredHingeModel)
     names = [*feature_names(model), "intercept"]
     values = [*linear.coefficients.toArray().tolist(), linear.intercept]
     rows = [(slot, *term) for slot, term in enumerate(zip(names, values, strict=True))]

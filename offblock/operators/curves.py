@@ -125,6 +125,14 @@ class ThresholdSweep:
             .drop("_winner")
         )
 
+    def curves(self, costs: ErrorCosts) -> dict[str, DataFrame]:
+        """All three curves, by the names of their tables."""
+        return {
+            "pr_curve": self.precision_recall_curve(),
+            "roc_curve": self.roc_curve(),
+            "cost_curve": self.cost_curve(costs),
+        }
+
     def cheapest_by_scenario(self, scenarios: Iterable[tuple[str, ErrorCosts]]) -> DataFrame:
         """Like ``cheapest``, for each named scenario. One pass prices many scenarios at once."""
         nothing = self.cheapest(ErrorCosts()).withColumn("scenario", F.lit("")).limit(0)

@@ -1,14 +1,16 @@
 """From a flight's 18 raw inputs to the model's 36 features."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.categories import indicators, tier_of
 from offblock.ml.encoders import KeyMean, MeanEncoder
+from offblock.ml.inspection import feature_names, stage_of
 from offblock.ml.persistence import Savable
 from offblock.ml.scaling import RangeScaler
 from offblock.ml.stages import LookupStage, LookupUse
@@ -116,6 +118,20 @@ def flight_trainer(
     return Trainer(row_stages, MeanEncoder(MEAN_DELAYS), RangeScaler(features), "flight_id")
 
 
+def trainer_like(model: PipelineModel, trainer: Trainer) -> Trainer:
+    """The flight trainer, changed to the features and the calendar of a fitted model."""
+    airport_sizes, _ = trainer.row_stages
+    row_stages = [airport_sizes, stage_of(model, RowFeatures)]
+    return replace(trainer, row_stages=row_stages, scaler=RangeScaler(feature_names(model)))
+
+
+def model_inputs(model: PipelineModel) -> list[str]:
+    """The flight columns that a fitted model reads."""
+    outcomes = [name for name in rules.OUTCOME_INPUTS if name in feature_names(model)]
+    has_fixed_year = stage_of(model, RowFeatures).getOrDefault("calendar") == "legacy"
+    return [*rules.SCHEDULE_INPUTS, *outcomes, *([] if has_fixed_year else ["flight_year"])]
+
+
 def feature_stages(airport_types: DataFrame, calendar: str = "legacy") -> Pipeline:
     """The stages that add the unscaled features. Fitting them learns the three mean delays."""
     trainer = flight_trainer(airport_types, calendar=calendar)

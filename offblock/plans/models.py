@@ -1,5 +1,6 @@
 """The delay classifiers, and experiments with them that write nothing."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import product
 
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
-from offblock.functions.metrics import CELLS
-from offblock.functions.numeric import exceeds
+from offblock.functions.metrics import CELLS, ErrorCosts
 from offblock.ml.classifiers import Classifier, DecisionTree, Forest, LinearSvm, LogisticRegression
+from offblock.ml.decisions import with_threshold
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation, confusion_of, confusion_table
 from offblock.operators.checks import InputError
@@ -43,9 +44,18 @@ def score_flights(model: PipelineModel, flights: DataFrame) -> DataFrame:
     return model.transform(flights).select("flight_id", "label", "score", "prediction")
 
 
-def cheaper_model(totals: DataFrame, incumbent: str) -> str:
+def with_tree_limits(
+    max_depth: int | None = None, max_bins: int | None = None
+) -> dict[str, Classifier]:
+    """The four classifiers, with another depth or number of bins for the tree and the forest."""
+    limits = {"max_depth": max_depth, "max_bins": max_bins}
+    given = {name: limit for name, limit in limits.items() if limit is not None}
+    return CLASSIFIERS | {name: replace(CLASSIFIERS[name], **given) for name in ("dtc", "rfc")}
+
+
+def cheaper_model(totals: DataFrame, incumbent: str, costs: ErrorCosts = FORECAST_COSTS) -> str:
     """The ``model`` whose errors on the same rows cost least; a tie keeps the incumbent."""
-    return totals.orderBy(FORECAST_COSTS.total(), F.col("model") != incumbent).first().model
+    return totals.orderBy(costs.total(), F.col("model") != incumbent).first().model
 
 
 def outcome_leak_comparison(
@@ -73,25 +83,23 @@ def outcome_leak_comparison(
     )
 
 
-def cost_tuned_scores(trainer: Trainer, split: Split, forest: Forest = DEFAULT_FOREST) -> DataFrame:
-    """Test rows flagged at the threshold that was cheapest on held-out folds of the training rows.
+def cost_tuned_model(
+    trainer: Trainer,
+    train: DataFrame,
+    classifier: Classifier = DEFAULT_FOREST,
+    costs: ErrorCosts = FORECAST_COSTS,
+) -> PipelineModel:
+    """A model that flags at the threshold that was cheapest on held-out folds of its rows.
 
-    A missed delay costs far more than a false alarm, so that threshold lies well below one half.
+    Where a missed delay costs far more than a false alarm, that lies well below one half.
     """
-    validation = CrossValidation.prepare(trainer, split.train)
+    validation = CrossValidation.prepare(trainer, train)
     held_out, model = together(
-        split.train.sparkSession,
-        lambda: validation.held_out_scores(forest),
-        lambda: validation.whole.model(forest),
-    )
-    threshold = ThresholdSweep(held_out).cheapest(FORECAST_COSTS).first().threshold
-    return score_flights(model, split.test).select(
-        "flight_id",
-        "label",
-        "score",
-        F.lit(threshold).alias("threshold"),
-        exceeds(F.col("score"), threshold).alias("prediction"),
+        train.sparkSession,
+        lambda: validation.held_out_scores(classifier),
+        lambda: validation.whole.model(classifier),
     )
+    return with_threshold(model, ThresholdSweep(held_out).cheapest(costs).first().threshold)
 
 
 def backtest(

@@ -4,17 +4,22 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.jobs import modelling, serving
+from offblock.concurrency import for_each, together
+from offblock.jobs import appraisal, modelling, preparation, serving
 from offblock.ml import inspection
+from offblock.ml.decisions import Decision
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation, f1_per_fold
 from offblock.plans import models
 from offblock.plans.features import PRE_DEPARTURE_FEATURES, flight_trainer
+from offblock.plans.feeds import newly_reported
 from offblock.plans.forecasts import measures
-from offblock.plans.splits import Split, modelling_split
+from offblock.plans.intake import accepted_flights
+from offblock.plans.rules import MODEL_INPUTS
+from offblock.plans.splits import MODELLING_COLUMNS, Split, modelling_split
 from offblock.sources.model_store import ModelRegistry, load_model, save_model
 from offblock.sources.tables import load_table
-from offblock.sources.workspace import scratch_folder
+from offblock.sources.workspace import materialize, scratch_folder
 
 
 def _trainer(spark: SparkSession, data_dir: str) -> Trainer:
@@ -101,7 +106,20 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights, flagged at the threshold that costs least on held-out training rows."""
-    return models.cost_tuned_scores(_trainer(spark, data_dir), _split(spark, data_dir))
+    train, test = _split(spark, data_dir)
+    model = models.cost_tuned_model(_trainer(spark, data_dir), train)
+    threshold = F.lit(Decision.of(model).threshold).alias("threshold")
+    return model.transform(test).select("flight_id", "label", "score", threshold, "prediction")
+
+
+def choose_model_by_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under each price list, every classifier at its cheapest threshold, and the one to use."""
+    return appraisal.choose_by_prices(
+        _trainer(spark, data_dir),
+        _split(spark, data_dir),
+        load_table(spark, data_dir, "error_costs"),
+        scratch_folder(spark, "prices"),
+    )
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +146,37 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.score_reports(load_model(spark, folder, "rfc"), reports, folder)
 
 
+def score_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights of the raw files, flagged by a saved forest at its saved, cheapest threshold."""
+    folder = scratch_folder(spark, "scoring")
+
+    def train() -> None:
+        preparation.write_split(load_table(spark, data_dir, "flights"), folder)
+        rows = preparation.read_split(spark, folder).train
+        save_model(spark, models.cost_tuned_model(_trainer(spark, data_dir), rows), folder, "rfc")
+
+    lines = load_table(spark, data_dir, "flight_lines")
+    _, flights = together(spark, train, lambda: accepted_flights(lines, MODEL_INPUTS))
+    return serving.score_flight_table(load_model(spark, folder, "rfc"), flights, folder)
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four classifiers, saved and loaded again, on the test rows and on newer flights."""
+    folder = scratch_folder(spark, "appraisal")
+    train, test = _split(spark, data_dir)
+    training = _trainer(spark, data_dir).training_set(train)
+
+    def saved(name: str) -> PipelineModel:
+        save_model(spark, training.model(models.CLASSIFIERS[name]), folder, name)
+        return load_model(spark, folder, name)
+
+    flights, reports = (load_table(spark, data_dir, name) for name in ("flights", "flight_reports"))
+    reported = materialize(newly_reported(flights, reports).select(*MODELLING_COLUMNS), "reported")
+    return appraisal.evaluate_models(
+        for_each(spark, models.CLASSIFIERS, saved), {"test": test, "reported": reported}, folder
+    )
+
+
 def retrain_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a forest that has seen the reported flights costs less on the latest month."""
     return serving.retrain(

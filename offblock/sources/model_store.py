@@ -8,16 +8,29 @@ from pyspark.sql import Row, SparkSession
 
 from offblock.operators.checks import InputError
 from offblock.sources.tables import last_saved_number, save_table, small_table
+from offblock.sources.workspace import path_exists
+
+
+def model_path(folder: str, name: str) -> str:
+    """Where the model of that name lies in a job's output folder."""
+    return f"{folder}/models/{name}"
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> None:
-    """Save a model, with its lookups and scaling bounds, replacing the earlier one of that name."""
-    model.write().session(spark).overwrite().save(f"{folder}/models/{name}")
+    """Save a model with its lookups, scaling bounds and threshold, replacing one of that name."""
+    model.write().session(spark).overwrite().save(model_path(folder, name))
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> PipelineModel:
     """Load a model that ``save_model`` wrote. It needs nothing but those files."""
-    return PipelineModel.read().session(spark).load(f"{folder}/models/{name}")
+    return PipelineModel.read().session(spark).load(model_path(folder, name))
+
+
+def open_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was saved at the path or, if that is a registry, its model in use."""
+    if path_exists(spark, f"{path}/metadata"):
+        return PipelineModel.read().session(spark).load(path)
+    return ModelRegistry(spark, path).load()
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,47 @@
 """The model queries at their real settings, held to their accuracy on unseen flights."""
 
+from functools import cache
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from offblock.ml.training import TrainingSet
+from offblock.plans.features import ALL_FEATURES
+from offblock.plans.rules import DELAY_CAUSES
 from offblock.queries import models, streams
-from tests.support import cost, pair_counting_auc, sample_dir, stated_result
+from tests.plain_intake import sample_files, verdicts
+from tests.support import (
+    cost,
+    excess_log_loss,
+    pair_counting_auc,
+    read_frame,
+    sample_dir,
+    stated_result,
+)
+
+FOREST_SCORES = models.random_forest_scores
+
+
+@pytest.fixture(scope="module", autouse=True)
+def shared_fits():
+    """Many queries fit the same classifier to the same vectors. Here that is done only once."""
+    fitted, fit = {}, TrainingSet.fit
+
+    def fit_once(training, classifier):
+        if not hasattr(training.learning, "digest"):
+            rows = training.learning.select(F.xxhash64("*", F.spark_partition_id()).alias("row"))
+            training.learning.digest = rows.agg(F.bit_xor("row")).first()[0]
+        key = training.learning.digest, classifier
+        if key not in fitted:
+            fitted[key] = fit(training, classifier)
+        return fitted[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TrainingSet, "fit", fit_once)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -12,8 +50,40 @@ def data_dir():
 
 
 @pytest.fixture(scope="module")
-def held_out(data_dir):
-    return stated_result(data_dir, "training_split").to_pandas().query("split == 'test'")
+def model_flights(data_dir):
+    return stated_result(data_dir, "training_split").to_pandas()
+
+
+@pytest.fixture(scope="module")
+def held_out(model_flights):
+    return model_flights.query("split == 'test'")
+
+
+@pytest.fixture(scope="module")
+def training_rows(model_flights):
+    return model_flights.query("split == 'train'")
+
+
+@pytest.fixture(scope="module")
+def up_to_date(data_dir):
+    """The usable flights after all reports, with their label."""
+    final = stated_result(data_dir, "stream_upsert_flights").to_pandas()
+    usable = final.dropna(subset=["tail_num", "crs_elapsed_time"]).query("tail_num != 'Unknow'")
+    return usable.assign(label=(usable.dep_delay > 30).astype(int))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Runs a query the first time that a test asks for it."""
+    return cache(lambda query: query(spark, data_dir).toPandas())
+
+
+def cost_of_flagging(flagged, labels):
+    return np.where(labels, np.where(flagged, 16.6, 81.3), np.where(flagged, 0.5, 0)).mean()
+
+
+def f1_of_counts(row):
+    return 2 * row.tp / (2 * row.tp + row.fp + row.fn)
 
 
 def f1(scored):
@@ -30,17 +100,17 @@ def f1(scored):
     ],
 )
 def test_classifiers_score_every_test_flight(
-    spark, data_dir, held_out, query, threshold, least_area, least_f1
+    result_of, held_out, query, threshold, least_area, least_f1
 ):
-    scored = query(spark, data_dir).toPandas()
+    scored = result_of(query)
     assert len(scored.merge(held_out, on=["flight_id", "label"])) == len(scored) == len(held_out)
     assert (scored.prediction == (scored.score > threshold)).all()
     assert least_area <= pair_counting_auc(scored.label, scored.score) < 0.995
     assert f1(scored) >= least_f1
 
 
-def test_the_forest_wins_the_comparison(spark, data_dir, held_out):
-    rows = {row.model: row for row in models.compare_classifiers(spark, data_dir).collect()}
+def test_the_forest_wins_the_comparison(result_of, held_out):
+    rows = {row.model: row for row in result_of(models.compare_classifiers).itertuples()}
     assert set(rows) == {"log_reg", "svm", "dtc", "rfc"}
     for row in rows.values():
         assert (row.test_rows, row.delayed_rows) == (len(held_out), held_out.label.sum())
@@ -56,3 +126,162 @@ def test_answers_to_requests_foresee_the_reported_outcomes(spark, data_dir):
     reported = stated_result(data_dir, "stream_upsert_flights").to_pandas()
     forecasts = answers.dropna().groupby("flight_id", as_index=False).score.mean().merge(reported)
     assert pair_counting_auc(forecasts.dep_delay > 30, forecasts.score) >= 0.57
+
+
+def test_all_classifiers_are_validated_on_the_same_exact_folds(result_of, training_rows):
+    folds = result_of(models.cross_validated_f1)
+    sizes = training_rows.label.value_counts()
+    assert len(folds) == 12
+    for row in folds.itertuples():
+        held = (sizes + 2 - row.fold) // 3
+        assert (row.fold_rows, row.delayed_rows) == (held.sum(), held[1])
+        assert row.f1 == pytest.approx(f1_of_counts(row))
+        assert row.mean_f1 == pytest.approx(folds.f1[folds.model == row.model].mean())
+        assert row.mean_f1 >= (0.86 if row.model == "rfc" else 0.68)
+
+
+def test_the_coefficients_minimise_the_penalised_loss(result_of, data_dir):
+    rows = stated_result(data_dir, "scaled_features").to_pandas().query("split == 'train'")
+    matrix = rows.assign(intercept=1.0)[[*ALL_FEATURES, "intercept"]].to_numpy()
+    weight = len(rows) / 2 / rows.groupby("label").label.transform("size").to_numpy()
+    table = result_of(models.logistic_regression_coefficients).sort_values("slot")
+    assert table.feature.tolist() == [*ALL_FEATURES, "intercept"]
+    sign, terms = 2 * rows.label.to_numpy() - 1, table.coefficient.to_numpy()
+    assert excess_log_loss(terms, matrix, sign, weight) <= 1e-3
+
+
+def test_two_causes_of_delay_lead_the_importances(result_of):
+    ranking = result_of(models.forest_feature_importance)
+    assert ranking.sort_values("slot").feature.tolist() == list(ALL_FEATURES)
+    assert ranking.importance.min() >= 0 and ranking.importance.sum() == pytest.approx(1)
+    assert ranking.sort_values("place").importance.is_monotonic_decreasing
+    assert set(ranking.query("place <= 3").feature) > {"carrier_delay", "late_aircraft_delay"}
+
+
+def test_the_evaluation_is_that_of_the_default_forests_scores(result_of):
+    [row], scored = result_of(models.evaluate_forest).itertuples(), result_of(FOREST_SCORES)
+    assert (row.test_rows, row.delayed_rows) == (len(scored), scored.label.sum())
+    assert 0.94 <= row.roc_auc == pytest.approx(pair_counting_auc(scored.label, scored.score))
+    costs = {row.best_threshold: row.best_cost, 0.5: row.default_cost}
+    for threshold, found in (costs | {1: row.flag_none_cost, -1: row.flag_all_cost}).items():
+        assert row.best_cost <= found
+        assert found == pytest.approx(cost_of_flagging(scored.score > threshold, scored.label))
+    assert row.top_feature in DELAY_CAUSES
+
+
+def test_most_of_the_forests_quality_comes_from_outcomes(result_of):
+    sets = result_of(models.outcome_leak_comparison).set_index("feature_set")
+    assert sets.features.to_dict() == {"full": 36, "pre_departure": 30}
+    assert sets.f1["full"] == pytest.approx(f1(result_of(FOREST_SCORES)))
+    assert sets.roc_auc["full"] >= 0.94 and 0.62 <= sets.roc_auc["pre_departure"] <= 0.85
+
+
+def test_the_backtest_learns_from_the_past_and_beats_chance(result_of, model_flights):
+    rows, months = result_of(models.monthly_backtest), model_flights.flight_month
+    assert sorted(start.month for start in rows.month_start) == [10, 11, 12]
+    for row in rows.itertuples():
+        assert row.fit_rows == (months < row.month_start.month).sum()
+        assert row.tp + row.fn + row.fp + row.tn == (months == row.month_start.month).sum()
+        assert row.balanced_accuracy > 0.58
+
+
+def test_the_tuned_threshold_costs_less_than_one_half(result_of):
+    scored = result_of(models.cost_tuned_forest)
+    same = scored.merge(result_of(FOREST_SCORES), on=["flight_id", "label", "score"])
+    assert len(same) == len(scored) == len(result_of(FOREST_SCORES))
+    assert scored.threshold.nunique() == 1 and scored.threshold[0] < 0.5
+    assert (scored.prediction == (scored.score > scored.threshold)).all()
+    at_half = cost_of_flagging(scored.score > 0.5, scored.label)
+    assert cost_of_flagging(scored.prediction, scored.label) < at_half
+
+
+def test_a_plain_table_is_flagged_at_the_saved_threshold(result_of, data_dir):
+    accepted = [line.flight for line in verdicts(sample_files(data_dir)) if line.flight]
+    rows = result_of(models.score_flight_table).merge(pd.DataFrame(accepted), "outer")
+    assert len(rows) == len(accepted)
+    assert set(rows.threshold) == set(result_of(models.cost_tuned_forest).threshold)
+    unusable = rows.tail_num.isna() | (rows.tail_num == "Unknow") | rows.crs_elapsed_time.isna()
+    assert (rows.status == np.where(unusable, "skipped", "scored")).all()
+    assert (rows.score.isna() == unusable).all() and (rows.prediction.isna() == unusable).all()
+
+    scored = rows[~unusable]
+    labels = scored.dep_delay > 30
+    assert (scored.prediction == (scored.score > scored.threshold)).all()
+    assert pair_counting_auc(labels, scored.score) >= 0.94
+    at_half = cost_of_flagging(scored.score > 0.5, labels)
+    assert cost_of_flagging(scored.prediction, labels) < at_half
+
+
+def test_every_price_list_gets_a_model_and_tuning_pays(result_of, data_dir, held_out):
+    rows = result_of(models.choose_model_by_prices)
+    scenarios = read_frame(data_dir, "error_costs").groupby("scenario")
+    defaults = result_of(models.compare_classifiers).set_index("model")
+    assert len(rows) == 4 * scenarios.ngroups
+
+    def priced(counts, scenario):
+        cells = {(1, 1): counts.tp, (1, 0): counts.fn, (0, 1): counts.fp, (0, 0): counts.tn}
+        prices = scenarios.get_group(scenario).itertuples()
+        return sum(p.cost * cells[p.label, p.prediction] for p in prices) / len(held_out)
+
+    for row in rows.itertuples():
+        assert (row.test_rows, row.delayed_rows) == (len(held_out), held_out.label.sum())
+        assert row.expected_cost == pytest.approx(priced(row, row.scenario))
+        assert row.default_cost == pytest.approx(priced(defaults.loc[row.model], row.scenario))
+    cheapest = rows.sort_values(["expected_cost", "model"]).groupby("scenario").head(1)
+    assert set(cheapest.index) == set(rows.query("is_chosen").index)
+    totals = rows.groupby("model")[["expected_cost", "default_cost"]].sum()
+    assert (totals.expected_cost < totals.default_cost).all()
+
+
+def test_saved_models_do_as_well_as_before_and_hold_on_newer_flights(
+    result_of, data_dir, up_to_date
+):
+    rows = result_of(models.evaluate_saved_models)
+    counts = ["model", "tp", "fn", "fp", "tn", "f1", "expected_cost"]
+    as_before = rows.query("dataset == 'test'").merge(result_of(models.compare_classifiers)[counts])
+    assert (len(rows), len(as_before)) == (8, 4)
+    new = up_to_date[~up_to_date.flight_id.isin(read_frame(data_dir, "flights").flight_id)]
+    for row in rows.query("dataset == 'reported'").itertuples():
+        assert (row.scored_rows, row.delayed_rows) == (len(new), new.label.sum())
+    assert (rows.best_cost <= rows.expected_cost).all()
+    assert (rows.roc_auc >= np.where(rows.model == "rfc", 0.93, 0.76)).all()
+
+
+def test_the_search_narrows_54_settings_down_to_one(result_of, training_rows):
+    history = result_of(models.tune_forest)
+    assert set(history.first_sample_rows) == {len(training_rows) // 27}
+    scores = [history[f"f1_round_{number}"] for number in range(4)]
+    assert [each.count() for each in scores] == [54, 18, 6, 2]
+    for earlier, later in pairwise(scores):
+        assert earlier[later.notna()].min() >= earlier[later.isna()].max()
+    assert scores[-1][history.is_winner].tolist() == [scores[-1].max()]
+    assert scores[-1].max() >= 0.84
+
+
+def test_the_final_choice_is_the_cheaper_of_default_and_winner(result_of):
+    default, tuned = result_of(models.choose_final_model).sort_values("model").itertuples()
+    [winner] = result_of(models.tune_forest).query("is_winner").itertuples()
+    for name in ("trees", "max_features", "max_depth", "min_split"):
+        assert getattr(tuned, name) == getattr(winner, name)
+    assert tuned.cv_f1 == pytest.approx(winner.f1_round_3)
+    compared = result_of(models.compare_classifiers).set_index("model").loc["rfc"]
+    assert (default.cv_f1, default.f1) == pytest.approx((compared.cv_f1, compared.f1))
+    assert min(default.f1, tuned.f1) >= 0.84
+    assert tuned.is_chosen == (cost(tuned) < cost(default)) != default.is_chosen
+
+
+def test_a_saved_forest_scores_every_reported_flight(result_of, up_to_date):
+    scored = result_of(models.score_with_saved_model)
+    reported = up_to_date.dropna(subset="report_id")[["flight_id", "report_id", "label"]]
+    assert len(scored.merge(reported)) == len(scored) == len(reported)
+    assert (scored.prediction == (scored.score > 0.5)).all()
+    assert pair_counting_auc(scored.label, scored.score) >= 0.93
+
+
+def test_both_the_current_and_the_retrained_forest_hold_up(result_of, training_rows, up_to_date):
+    current, retrained = result_of(models.retrain_on_reports).sort_values("model").itertuples()
+    month = up_to_date.flight_year * 12 + up_to_date.flight_month
+    assert (current.fit_rows, retrained.fit_rows) == (len(training_rows), sum(month < month.max()))
+    assert current.holdout_rows == retrained.holdout_rows == sum(month == month.max())
+    assert min(f1_of_counts(current), f1_of_counts(retrained)) >= 0.82
+    assert retrained.is_chosen == (cost(retrained) < cost(current)) != current.is_chosen
