@@ -53,11 +53,10 @@ def assign_shards(
     owners = F.split(F.lit(",".join(map(str, lookup_table(shards, table_size)))), ",")
     slots = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners))
     table = slots.select(F.col("pos").alias("slot"), F.col("col").cast("int").alias("shard"))
-    others = [rows[place] for place, name in enumerate(rows.columns) if name.lower() != "shard"]
-    hashed = rows.select(
-        F.struct(*others).alias("row"), F.pmod(F.xxhash64(key), F.lit(table_size)).alias("slot")
-    )
-    return hashed.join(F.broadcast(table), "slot").select("row.*", "shard")
+    slot = F.pmod(F.xxhash64(key), F.lit(table_size)).alias("slot")
+    placed = rows.select(F.struct("*").alias("row"), slot).join(F.broadcast(table), "slot")
+    sharded = F.col("row").withField("shard", F.col("shard"))
+    return placed.select(sharded.alias("row")).select("row.*")
 
 
 def arrange_shards(
