@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import list_array, list_sums, mix, rows_as_lists
+from offblock.functions.conditions import any_of
+from offblock.llm.arrays import distinct_rows, list_array, list_sums, rows_as_lists, spread
 from offblock.llm.tables import document_key, drop_documents, sample_ids, store
 from offblock.llm.url_filter import url_host, url_path
 from offblock.llm.words import ALPHANUMERIC, Words, shingle_sets, text_bytes, text_columns
 from offblock.operators.joins import Lookup
 from offblock.sources.workspace import temporary_folder
 
+Cues = Sequence[np.ndarray]
+
 SAMPLE_SIZE = 20_000
 MAX_CUES = 50_000
 
-# A cue multiplies the odds of a defect at least so much, and is this unlikely to do so by chance.
-_CUE_ODDS = 50
+# Texts with a defect hold a cue so many times as often, or so many times as densely, as others.
+# The first finds words that give a defect away; the second those that are harmless now and then.
+_CUE_RATIOS = {"texts": 50, "density": 10}
+# A cue occurs with its defect in so many texts that this is the chance of a coincidence.
 _CUE_FLUKE = 1e-6
+# Densities are taken as if a text had so many more words, lest the shortest texts decide.
+_DILUTION = 100
 _STEM_BYTES = 5
 _RIDGE = 1.0
 _NEWTON_STEPS = 30
@@ -59,10 +67,10 @@ class Site:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """For each defect its cue terms, the weights of its regression, and its rate in training."""
+    """For each defect its lists of cues, its regression weights, and its rate in training."""
 
     defects: Sequence[str]
-    cues: Sequence[np.ndarray]
+    cues: Sequence[Cues]
     weights: Sequence[np.ndarray]
     base_rates: Sequence[float]
 
@@ -99,8 +107,8 @@ def fit_quality_classifier(
         def describe(texts: pa.Array) -> pa.RecordBatch:
             return pa.record_batch({"features": rows_as_lists(np.hstack(_features(texts, cues)))})
 
-        described = sample.select("doc_id", "marks", text_columns(describe, "features array<double>"))
-        table = described.toArrow().sort_by("doc_id")
+        described = text_columns(describe, "features array<double>")
+        table = sample.select("doc_id", "marks", described).toArrow().sort_by("doc_id")
     width = _features(pa.array([""]), cues)[0].shape[1]
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(defects), width)
     outcomes = pc.list_flatten(table["marks"]).fill_null(-1).to_numpy().reshape(-1, len(defects))
@@ -222,25 +230,35 @@ def _hyperparameters(hosts: DataFrame, place: int) -> tuple[float, float, float]
     return rate, strength(within + of_paths, of_hosts), strength(within, of_paths)
 
 
-def _learn_cues(sample: DataFrame, rates: Sequence[float], scratch: str) -> list[np.ndarray]:
-    """For each defect, at most ``MAX_CUES`` words and stems that hardly occur without it."""
-    listed = sample.select("marks", text_columns(_distinct_terms, "terms array<long>"))
-    marks = [F.col("marks")[place] for place in range(len(rates))]
-    counts = listed.select("marks", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.array(*(F.count_if(mark == 1) for mark in marks)).alias("with"),
-        F.array(*(F.count_if(mark == 0) for mark in marks)).alias("without"),
+def _learn_cues(sample: DataFrame, rates: Sequence[float], scratch: str) -> list[Cues]:
+    """For each defect and each of ``_CUE_RATIOS``, at most ``MAX_CUES`` words and stems."""
+    listed = text_columns(_distinct_terms, "terms array<struct<term: long, density: double>>")
+    terms = sample.select("marks", listed).select("marks", F.inline("terms"))
+
+    def totals(place: int, mark: int) -> Column:
+        density = F.when(F.col("marks")[place] == mark, F.col("density"))
+        amounts = F.count(density).alias("texts"), F.zeroifnull(F.sum(density)).alias("density")
+        return F.struct(*amounts)
+
+    counts = terms.groupBy("term").agg(
+        F.array(*(totals(place, 1) for place in range(len(rates)))).alias("with"),
+        F.array(*(totals(place, 0) for place in range(len(rates)))).alias("without"),
     )
-    counts = store(counts.where(F.array_max("with") > 1), scratch)
-    cues = []
-    for place, rate in enumerate(rates):
-        with_defect, without = F.col("with")[place], F.col("without")[place]
-        telling = counts.where(
-            (with_defect >= math.log(_CUE_FLUKE) / math.log(rate))
-            & (with_defect * (1 - rate) >= without * rate * _CUE_ODDS)
-        )
-        best = telling.orderBy(with_defect.desc(), "term").limit(MAX_CUES)
-        cues.append(np.array([row.term for row in best.collect()], np.int64))
-    return cues
+
+    def is_cue(place: int, kind: str) -> Column:
+        rate, with_defect, without = rates[place], F.col("with")[place], F.col("without")[place]
+        no_fluke = with_defect["texts"] >= math.log(_CUE_FLUKE) / math.log(rate)
+        ratio = _CUE_RATIOS[kind] * rate / (1 - rate)
+        return no_fluke & (with_defect[kind] >= without[kind] * ratio)
+
+    def best(place: int, kind: str) -> np.ndarray:
+        commonest = F.col("with")[place]["texts"].desc()
+        rows = telling.where(is_cue(place, kind)).orderBy(commonest, "term").take(MAX_CUES)
+        return np.array([row.term for row in rows], np.int64)
+
+    lists = product(range(len(rates)), _CUE_RATIOS)
+    telling = store(counts.where(any_of(is_cue(*each) for each in lists)), scratch)
+    return [[best(place, kind) for kind in _CUE_RATIOS] for place in range(len(rates))]
 
 
 def _term_prints(words: Words) -> np.ndarray:
@@ -249,9 +267,14 @@ def _term_prints(words: Words) -> np.ndarray:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.RecordBatch:
+    """The terms of each text, with the share of its words that each makes up."""
     words = Words.of(texts, ALPHANUMERIC)
-    terms, offsets = shingle_sets(_term_prints(words).ravel(), 2 * words.per_text, 1)
-    return pa.record_batch({"terms": list_array(terms.view(np.int64), np.diff(offsets))})
+    terms, owners = _term_prints(words).ravel().view(np.int64), spread(2 * words.per_text)[0]
+    examples, places = distinct_rows([owners, np.unique(terms, return_inverse=True)[1]])
+    densities = np.bincount(places) / (words.per_text[owners[examples]] + _DILUTION)
+    entries = pa.StructArray.from_arrays([terms[examples], densities], ["term", "density"])
+    per_text = np.bincount(owners[examples], minlength=len(texts))
+    return pa.record_batch({"terms": list_array(entries, per_text)})
 
 
 def _families(texts: pa.Array) -> pa.RecordBatch:
@@ -262,7 +285,7 @@ def _families(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"family": pa.array(lowest, mask=words.per_text == 0)})
 
 
-def _features(texts: pa.Array, cues: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _features(texts: pa.Array, cues: Sequence[Cues]) -> list[np.ndarray]:
     """For each defect a matrix with one row per text, whose first column is 1."""
     words = Words.of(texts, ALPHANUMERIC)
     terms, count = _term_prints(words), np.maximum(words.per_text, 1)
@@ -283,12 +306,13 @@ def _features(texts: pa.Array, cues: Sequence[np.ndarray]) -> list[np.ndarray]:
         np.maximum(count - 2 - phrases, 0) / word_count,
         1 / np.sqrt(word_count),
     ]
-    terms, matrices = pa.array(mix(terms.ravel()).view(np.int64)), []
-    for own in cues:
-        is_cue = np.asarray(pc.is_in(terms, pa.array(own)))
+
+    def cue_features(listed: np.ndarray) -> np.ndarray:
+        is_cue = np.asarray(pc.is_in(terms.ravel().view(np.int64), pa.array(listed)))
         found = list_sums(is_cue[::2] | is_cue[1::2], words.offsets)
-        matrices.append(np.column_stack([*surface, found > 0, found > 1, np.sqrt(found / count)]))
-    return matrices
+        return np.column_stack([found > 0, found > 1, np.sqrt(found / count)])
+
+    return [np.column_stack([*surface, *map(cue_features, own)]) for own in cues]
 
 
 def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
@@ -299,11 +323,11 @@ def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         return weights
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
     centre[0], scale[0] = 0, 1
-    standard = (features - centre) / scale
+    standard, penalty = (features - centre) / scale, _RIDGE * np.eye(len(weights))
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(standard @ weights)
-        curvature = standard.T * (chances * (1 - chances)) @ standard + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, standard.T @ (outcomes - chances) - _RIDGE * weights)
+        curvature = standard.T * (chances * (1 - chances)) @ standard + penalty
+        weights += np.linalg.solve(curvature, standard.T @ (outcomes - chances) - penalty @ weights)
     weights /= scale
     weights[0] -= weights @ centre
     return weights

@@ -80,15 +80,18 @@ def drop_documents(documents: DataFrame, key: Column, unwanted: DataFrame) -> Da
 def sample_ids(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``size`` values of ``doc_id`` with the lowest hashes in each group, or all it has.
 
-    Each task passes on at most ``size`` of its own, and most far fewer: a count of the group
-    tells which hashes are too high to have a chance.
+    A count of each group tells which hashes are too high to have a chance, so only about twice
+    that many are shuffled. Rows with a null id or group are never drawn.
     """
-    ids = rows.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", *by, F.xxhash64(F.lit(0), *by).alias("group")
-    )
-    counts = store(ids.groupBy("group").agg(F.approx_count_distinct("doc_id").alias("ids")))
+    ids = rows.where(F.col("doc_id").isNotNull()).select("doc_id", *by)
+    counts = ids.groupBy(*by).agg(F.approx_count_distinct("doc_id").alias("ids"))
+    if by:
+        counted = Lookup.of(store(counts), *by).attach(ids)
+    else:
+        counted = ids.withColumn("ids", F.lit(counts.first().ids))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    hopeful = Lookup.of(counts, "group").attach(ids).where(draw * F.col("ids") < 2 * size + 100)
-    place = F.row_number().over(Window.partitionBy("group").orderBy(draw, "doc_id"))
-    placed = hopeful.distinct().withColumn("place", place)
-    return placed.where(F.col("place") <= size).select("doc_id", *by)
+    hopeful = counted.where(draw * F.col("ids") < 2 * size + 100).drop("ids").distinct()
+    if not by:
+        return hopeful.orderBy(draw, "doc_id").limit(size)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(draw, "doc_id"))
+    return hopeful.withColumn("place", place).where(F.col("place") <= size).select("doc_id", *by)
