@@ -58,8 +58,8 @@ class BitSlicedIndex:
 
         Nothing is broadcast: each task meets about ``group_size`` queries with a few blocks.
         """
-        asked = _quantised(queries, self.scale).groupBy("vec_id").agg(F.min("values").alias("values"))
-        asked = store(asked)
+        by_id = _quantised(queries, self.scale).groupBy("vec_id")
+        asked = store(by_id.agg(F.min("values").alias("values")))
         groups = max(1, math.ceil(asked.count() / group_size))
         blocks, size = self.blocks.agg(F.count("*"), F.sum(F.octet_length("slices"))).first()
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -78,7 +78,8 @@ class BitSlicedIndex:
         left = left.withColumn("group", _each_of(groups)).groupBy("lane", "group")
         right = right.withColumn("lane", _each_of(lanes)).groupBy("lane", "group")
         best = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first)
         ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -94,7 +95,7 @@ def _each_of(parts: int) -> Column:
 def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     usable = F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf)
-    reach = F.aggregate(components, F.lit(0.0), lambda total, x: total + (F.abs(x) * scale + 1) ** 2)
+    reach = F.aggregate(components, F.lit(0.0), lambda rest, x: rest + (F.abs(x) * scale + 1) ** 2)
     values = F.when(reach < 2.0**63, F.transform(components, lambda x: F.floor(x * scale)))
     too_long = F.raise_error(F.lit("A vector is too long for 64-bit scores; lower the scale"))
     return vectors.where(usable).select(

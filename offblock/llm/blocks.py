@@ -141,7 +141,8 @@ class Blocks:
                 answers = [column[wanted] for column in columns]
             return finish(block["labels"][0].values, body, answers)
 
-        replies = store(way_back.relay(self.gather(parts, signed, reply, PARCELS, at_once)), scratch)
+        answered = self.gather(parts, signed, reply, PARCELS, at_once)
+        replies = store(way_back.relay(answered), scratch)
         together = self.rows.groupBy("block").cogroup(replies.groupBy("address"))
         return together.applyInArrow(match_up, schema)
 

@@ -129,7 +129,7 @@ def _climb(nodes: DataFrame, scratch: str) -> tuple[DataFrame, list[DataFrame]]:
 
     Table k of the second result leads from a message to the one 2 ** k ``above`` it.
     """
-    present = nodes.select("tree", F.col("message_id").alias("parent_id"), F.lit(True).alias("found"))
+    present = nodes.selectExpr("tree", "message_id AS parent_id", "true AS found")
     paths = nodes.join(present, ["tree", "parent_id"], "left").select(
         *_MESSAGE,
         F.when(F.col("found"), F.col("parent_id")).alias("above"),
@@ -224,7 +224,7 @@ def audit_formatted(conversations: DataFrame, template: ChatTemplate = ChatTempl
         F.length(formatted).cast("long").alias("formatted_chars"),
     )
     newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
     return restored.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, scratch: str) -> DataFrame:
         known = edges.join(parents.toDF("node", "parent"), "node", "left").join(
             parents.toDF("root", "above"), "root", "left"
         )
-        lower_end = F.when(F.col("parent") != F.col("root"), F.col("parent")).otherwise(F.col("node"))
+        lower_end = F.coalesce(F.nullif("parent", "root"), "node")
         edges = store(_downhill(known, lower_end, F.coalesce("above", "root")), scratch)
     return edges
 

@@ -133,8 +133,8 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= _EXHAUSTIVE_UP_TO:
         splits = np.arange(1, 2 ** (languages - 1))
         return 2 * (splits >> np.arange(languages)[:, None] & 1) - 1
-    random = np.random.default_rng(0)
-    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, math.ceil(10 * math.log2(languages)))
+    random, bits = np.random.default_rng(0), math.ceil(10 * math.log2(languages))
+    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, bits)
     codes = [random.permuted(halves, axis=0) for _ in range(100)]
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
@@ -204,7 +204,8 @@ def _bit_accuracy(
 
     measured = sample.select("lang", text_columns(measure, "margins array<double>"))
     bits = measured.select("lang", F.posexplode("margins").alias("bit", "margin"))
-    ones = bits.groupBy("lang", "bit").agg((F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2))
+    smoothed = (F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2)
+    ones = bits.groupBy("lang", "bit").agg(smoothed)
     share_of_ones = np.full(code.shape, 0.5)
     for language, bit, share in ones.collect():
         share_of_ones[languages.index(language), bit] = share

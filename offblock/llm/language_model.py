@@ -6,7 +6,7 @@ an n-gram. Spark takes the questions to the task that has mapped the right file.
 
 Each order is interpolated with the next lower one, down to add-one word frequencies::
 
-    P(word | context) = (count(context, word) + s * P(word | shorter context)) / (count(context) + s)
+    P(word | context) = (n(context, word) + s * P(word | shorter context)) / (n(context) + s)
 
 Here ``s`` is the context's ``prior_strength``. The tokens of a text are its words, split at ASCII
 white space and lower-cased from A to Z, and one end mark. The first word follows an end mark.
@@ -130,8 +130,8 @@ def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Siz
         with temporary_folder(spark, "scored-words") as passing:
             blocks = Blocks.of(documents, F.col("doc_id"), sizing, passing)
             blocks = _numbered(blocks, model, passing, scratch)
-        scores = blocks.consult(model.shards, ask, look_up, finish, schema, scratch, ENTRIES_AT_ONCE)
-        return store(scores.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens"))))
+        rows = blocks.consult(model.shards, ask, look_up, finish, schema, scratch, ENTRIES_AT_ONCE)
+        return store(rows.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens"))))
 
 
 def _delayed(codes: np.ndarray, distance: int, filler: int) -> np.ndarray:

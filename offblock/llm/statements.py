@@ -46,7 +46,9 @@ FROM parsed
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
+),
 windows AS (
     SELECT item_id, n, unnest([words[i + 1 : i + n] FOR i IN range(len(words) - n + 1)]) AS passage
     FROM items WHERE n > 0

@@ -36,7 +36,9 @@ def _after_scheme(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, f"://{pattern}", 1), F.lit(""))
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     A rule (``host``, ``path``, ``verdict`` allow or block) fits its host and all subdomains, if
