@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared storage as Parquet."""
+    """Apply the stages to ``documents``. Each result goes to the shared storage as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
