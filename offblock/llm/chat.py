@@ -15,6 +15,7 @@ from offblock.llm.tables import store
 from offblock.sources.workspace import temporary_folder
 
 _MESSAGE = ["tree", "message_id"]
+_TURNS_PER_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,17 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
     Rows follow each other by ``turn``, null last, then by role and text. Repeated rows all stay.
+    They are numbered within stretches of turns, so a very long conversation takes many tasks.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(in_order)
-    return turns.select(
-        "conv_id",
+    stretch = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number"))
+    stretched = turns.select(stretch.alias("stretch"), "turn", "role", "text")
+    sizes = stretched.groupBy("stretch").agg(F.count("*").alias("size"))
+    so_far = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
+    starts = sizes.select("stretch", (F.sum("size").over(so_far) - F.col("size")).alias("before"))
+    in_order = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    place = F.col("before") + F.row_number().over(in_order)
+    return stretched.join(starts, "stretch").select(
+        "stretch.conv_id",
         place.alias("message_id"),
         F.nullif(place - 1, F.lit(0)).alias("parent_id"),
         "role",

@@ -104,7 +104,7 @@ def test_plain_turns_keep_their_order_and_are_formatted_natively(spark, monkeypa
 
 
 def test_a_long_conversation_goes_on_in_further_rows(spark):
-    turns = small_table(spark, [(1, n, "user", str(n)) for n in range(25)], TURNS)
+    turns = small_table(spark, [(1, 1000 * n - 9000, "user", str(n)) for n in range(25)], TURNS)
     pieces = read_back(format_reply_trees(chain_turns(turns), max_turns=10))
     assert [row.n_turns for row in pieces] == [10, 10, 5]
     assert [int(turn.text) for row in pieces for turn in row.turns] == list(range(25))
