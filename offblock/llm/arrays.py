@@ -68,17 +68,18 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
 
     The columns hold non-negative integers. They are folded into as few sort keys as fit.
     """
-    keys = columns[0]
+    keys = columns[0].astype(np.int64)
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * radix + column
+        keys *= radix
+        keys += column
     order = np.argsort(keys)
     fresh = run_starts(keys[order])
     places = np.empty(len(keys), np.int64)
     places[order] = np.cumsum(fresh) - 1
-    return order[fresh], places
+    return order[np.flatnonzero(fresh)], places
 
 
 def unaligned(data: np.ndarray, dtype: str) -> np.ndarray:

@@ -196,17 +196,22 @@ def _numbered(blocks: Blocks, model: LanguageModel, passing: str, scratch: str)
 
 
 def _ngrams(body: Columns, model: LanguageModel) -> Entries:
-    """For each token, the n-gram in which it comes second, cut at an unknown word or the end."""
-    _, ids, _, tokens = body
+    """For each token, the n-gram in which it comes second, cut at an unknown word or the end.
+
+    The entries ascend by shard, so each parcel is cut from one stretch of memory.
+    """
+    ids, tokens = body[1], body[3].astype(np.int32)
     end = tokens[-1]
     columns = [np.roll(tokens, 1)]
     goes_on = columns[0] != NO_WORD
     for ahead in range(model.order - 1):
         columns.append(np.roll(tokens, -ahead) * goes_on)
         goes_on = (columns[-1] != NO_WORD) & (columns[-1] != end)
-    examples, places = distinct_rows(columns)
-    words = [ids[column[examples]] for column in columns]
-    return Entries(deal(mix(words[0]).view(np.int64) + words[1], model.shards), words, places)
+    as_first, as_second = mix(ids).view(np.uint32).reshape(-1, 2).T
+    shards = (as_first.take(columns[0]) + as_second.take(columns[1])) % model.shards
+    examples, places = distinct_rows([shards, *columns])
+    words = [ids.take(column.take(examples)) for column in columns]
+    return Entries(shards.take(examples).astype(np.int64), words, places)
 
 
 def _write_tries(blocks: Blocks, model: LanguageModel) -> None:

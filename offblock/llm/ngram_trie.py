@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from offblock.llm.arrays import list_sums, offsets_of, run_starts, unaligned
+from offblock.llm.arrays import distinct_rows, offsets_of, run_starts, unaligned
 
 Arrays = dict[str, np.ndarray]
 
@@ -79,15 +79,12 @@ class EliasFano:
         zeros = np.flatnonzero(~self._bits)
         bucket_starts = np.concatenate([[0], zeros - np.arange(len(zeros)), [len(self._ones)]])
         buckets = np.minimum(values >> self._width, len(zeros))
-        first, end = bucket_starts[buckets], bucket_starts[buckets + 1]
-        lows, searching = values & (1 << self._width) - 1, np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            below = self._low(middle) < lows[searching]
-            first[searching[below]] = middle[below] + 1
-            end[searching[~below]] = middle[~below]
-            searching = searching[first[searching] < end[searching]]
-        return first
+        # The high bits lead to a bucket. Only such buckets have their low bits read, once each.
+        is_asked = np.zeros(len(zeros) + 1, bool)
+        is_asked[buckets] = True
+        read = np.flatnonzero(np.repeat(is_asked, np.diff(bucket_starts)))
+        places = np.append(read, len(self._ones))[np.searchsorted(self[read], values)]
+        return np.minimum(places, bucket_starts[buckets + 1])
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width
@@ -103,20 +100,21 @@ def build_trie(words: Sequence[np.ndarray], counts: np.ndarray, first_counts: np
     arrays, contexts = {}, 1
     rows, parents = np.arange(len(counts)), np.zeros(len(counts), np.int64)
     for level, column in enumerate(words):
-        goes_on = column[rows] != NO_WORD
+        goes_on = np.flatnonzero(column[rows] != NO_WORD)
         rows, parents = rows[goes_on], parents[goes_on]
         fresh = run_starts(parents) | run_starts(column[rows])
-        node_words, node_parents = column[rows[fresh]], parents[fresh]
-        node_counts = list_sums(counts[rows], np.append(np.flatnonzero(fresh), len(rows)))
+        firsts = np.flatnonzero(fresh)
+        node_words, node_parents = column[rows[firsts]], parents[firsts]
+        node_counts = np.diff(offsets_of(counts[rows])[np.append(firsts, len(rows))])
         pointers = offsets_of(np.bincount(node_parents, minlength=contexts))
         gaps = np.where(run_starts(node_parents), node_words, np.diff(node_words, prepend=0))
         arrays |= EliasFano.encode(offsets_of(gaps), f"{level}.words")
         arrays |= EliasFano.encode(pointers, f"{level}.pointers")
         if level == 0:
-            seen = first_counts[rows[fresh]]
+            seen = first_counts[rows[firsts]]
         else:
             if level > 1:
-                seen = list_sums(node_counts, pointers)
+                seen = np.diff(offsets_of(node_counts)[pointers])
                 arrays[f"{level}.backoff"] = _quantised(backoff_weight(seen))
             mass = (seen + prior_strength(seen))[node_parents]
             arrays[f"{level}.probability"] = _quantised(node_counts / mass)
@@ -128,29 +126,43 @@ def walk_trie(arrays: Arrays, words: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The codes along the path of each n-gram.
 
     First comes the probability of its second word. Each later word adds the backoff weight of its
-    context and then its own probability.
+    context and then its own probability. The n-grams are walked in ascending order, so a level is
+    read from front to back, and a context that many of them share is looked up once.
     """
-    size = len(words[0])
+    examples, places = distinct_rows(words)
+    size = len(examples)
     codes, rows, nodes = [], np.arange(size), np.zeros(size, np.int64)
 
     def report(name: str, otherwise: int) -> None:
         if name in arrays:
-            codes.append(np.full(size, otherwise, np.uint8))
-            codes[-1][rows] = arrays[name][nodes]
+            distinct = np.full(size, otherwise, np.uint8)
+            distinct[rows] = arrays[name][nodes]
+            codes.append(distinct[places])
 
     for level, column in enumerate(words):
         report(f"{level}.backoff", CERTAIN)
-        pointers = EliasFano(arrays, f"{level}.pointers")
-        sequence = EliasFano(arrays, f"{level}.words")
-        before, last = pointers[nodes], pointers[nodes + 1]
-        wanted = sequence[before] + column[rows]
-        places = np.minimum(sequence.successor(wanted), last)
-        found = (places > before) & (sequence[places] == wanted)
-        rows, nodes = rows[found], places[found] - 1
+        wanted = column[examples[rows]]
+        fresh = run_starts(nodes) | run_starts(wanted)
+        steps = np.flatnonzero(fresh)
+        children = _children(arrays, level, nodes[steps], wanted[steps])[np.cumsum(fresh) - 1]
+        found = np.flatnonzero(children >= 0)
+        rows, nodes = rows[found], children[found]
         report(f"{level}.probability", IMPOSSIBLE)
     return codes
 
 
+def _children(arrays: Arrays, level: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The node of each word below its context, or -1 if the two never met."""
+    pointers = EliasFano(arrays, f"{level}.pointers")
+    sequence = EliasFano(arrays, f"{level}.words")
+    fresh = run_starts(contexts)
+    distinct, of_word = contexts[np.flatnonzero(fresh)], np.cumsum(fresh) - 1
+    before, last = pointers[distinct], pointers[distinct + 1]
+    wanted = sequence[before][of_word] + words
+    places = np.minimum(sequence.successor(wanted), last[of_word])
+    return places * ((words != NO_WORD) & (sequence[places] == wanted)) - 1
+
+
 def write_arrays(location: str, arrays: Arrays) -> None:
     """Write an uncompressed Arrow file. It appears whole, whichever attempt of a task writes it."""
     lists = [pa.LargeListArray.from_arrays([0, len(each)], each) for each in arrays.values()]
