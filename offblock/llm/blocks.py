@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import list_array
+from offblock.llm.arrays import list_array, reuse_memory
 from offblock.llm.parcels import (
     PARCELS,
     Columns,
@@ -69,6 +69,7 @@ class Blocks:
         labelled = documents.select(label.alias("label"), "text")
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for batch in batches:
                 for piece in even_slices(batch["text"], sizing.block_bytes):
                     yield _block_row(batch[piece])
@@ -94,11 +95,13 @@ class Blocks:
         route = Route(self.count, parts, self.sizing.fan_out)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             for batch in batches:
                 for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
                     yield route.send(block, *entries_of(block, unpack(body.as_py())))
 
         def deliver(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_memory()
             yield from receive(key[0].as_py(), open_parcels(batches, at_once))
 
         sent = self.rows.select("block", "body").mapInArrow(send, PARCELS)
@@ -133,6 +136,7 @@ class Blocks:
                 yield way_back.send(part, blocks, [tickets, *answer(part, questions)])
 
         def match_up(block: pa.Table, replies: pa.Table) -> pa.Table:
+            reuse_memory()
             body, answers = unpack(block["body"][0].as_py()), []
             for tickets, *columns in open_parcels(replies.to_batches()):
                 asked, arrival = ask(body), np.empty_like(tickets)
