@@ -5,8 +5,7 @@ must agree somewhere near the front of that order. A rare shingle there is a sig
 Frequent ones would match too much, so they only count in pairs or triples, and the prefix is
 extended to make up for it (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
 
-Candidate pairs are never listed. Equal sets are merged first. Sets that share signatures are then
-grouped into panels of bounded size, and one task verifies what two panels have in common.
+Equal sets are merged first. Those that share a signature are then verified in ``panels``.
 """
 
 import hashlib
@@ -19,17 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import list_array, list_sums, run_starts, spread
+from offblock.llm.arrays import list_array, list_sums, spread
 from offblock.llm.blocks import Blocks, Entries, Sizing
 from offblock.llm.components import connected_components
+from offblock.llm.panels import Verifier
 from offblock.llm.parcels import Columns
 from offblock.llm.tables import document_key, store, take_copies
 from offblock.llm.words import shingle_sets
 from offblock.sources.workspace import temporary_folder
 
-_SHINGLES_PER_SEAT = 1024
-_MATRIX_CELLS = 4_000_000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,7 +53,10 @@ class Similarity:
 
 
 def jaccard_join(
-    documents: DataFrame, similarity: Similarity = Similarity(), sizing: Sizing = Sizing()
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    sizing: Sizing = Sizing(),
+    count_links: bool = True,
 ) -> DataFrame:
     """One row for each row of ``documents`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -64,6 +64,9 @@ def jaccard_join(
     with, and ``component_id`` the smallest ``doc_id`` that links lead to, its own included.
     ``key`` and ``component_key`` are the ``document_key`` of the row and of that document.
 
+    Counting links compares every two different near copies of a text. Without ``count_links``,
+    that column is left out and the same components cost one pass over such a group.
+
     Words are split at ASCII white space and lower-cased from A to Z. A null or blank text has an
     empty set and links with nothing. Repeated rows link with each other. A row without an id links
     like any other, and a component in which no row has an id has a null ``component_id``.
@@ -71,22 +74,22 @@ def jaccard_join(
     with temporary_folder(documents.sparkSession, "jaccard") as scratch:
         profiles = _profiles(documents, similarity, sizing, scratch)
         sets = store(_distinct_sets(profiles), scratch)
-        verified = store(_verify(_tiles(sets, similarity, scratch), similarity), scratch)
+        verifier = Verifier(sets, similarity.ratio, similarity.panel_seats, scratch)
+        verified = verifier.all_links() if count_links else verifier.spanning_links()
         roots = connected_components(verified.select("first", "leader"), scratch)
-        links = verified.groupBy("first").agg(F.sum("links").alias("links"))
-        linked = sets.join(links, "first", "left").join(roots.toDF("first", "root"), "first", "left")
-        per_set = linked.select(
-            "digest",
-            F.coalesce("root", "first").alias("root"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-        )
-        component = F.coalesce("root", "key")
+        per_set = sets.join(roots.toDF("first", "root"), "first", "left")
+        counts = []
+        if count_links:
+            links = verified.groupBy("first").agg(F.sum("links").alias("links"))
+            per_set = per_set.join(links, "first", "left")
+            counts = [F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")]
+        component = F.coalesce("root", "first", "key")
         return store(
-            profiles.join(store(per_set, scratch), "digest", "left").select(
+            profiles.join(per_set.drop("n_shingles"), "digest", "left").select(
                 "key.doc_id",
                 "n_shingles",
                 component["doc_id"].alias("component_id"),
-                F.zeroifnull("links").alias("n_links"),
+                *counts,
                 "key",
                 component.alias("component_key"),
             )
@@ -98,13 +101,15 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Null and blank texts link with nothing, so they all stay, though a repeated row only once.
     """
-    joined = jaccard_join(documents, similarity)
-    counted = joined.groupBy("key", "component_key").agg(F.count("*").alias("rows"))
-    decisions = counted.withColumn("copies", F.col("key") == F.col("component_key"))
+    joined = jaccard_join(documents, similarity, count_links=False)
+    stays = F.bool_or(F.col("key") == F.col("component_key"))
+    decisions = joined.groupBy("key").agg(F.count("*").alias("rows"), stays.alias("copies"))
     return take_copies(documents, document_key("text"), decisions)
 
 
-def prefix_signatures(shingles: np.ndarray, counts: np.ndarray, similarity: Similarity) -> np.ndarray:
+def prefix_signatures(
+    shingles: np.ndarray, counts: np.ndarray, similarity: Similarity
+) -> np.ndarray:
     """Signatures of which any set that links with this one has at least one.
 
     ``shingles`` ascend, and ``counts`` says in how many documents each occurs, or more. Sizes fall
@@ -177,9 +182,8 @@ def _profiles(
             return _sign_sets(*sets_of(body), counts, similarity).add_column(0, "key", keys)
 
         key_type = blocks.rows.schema["labels"].dataType.elementType.simpleString()
-        schema = (
-            f"key {key_type}, n_shingles long, digest binary, signatures array<long>, shingles binary"
-        )
+        signed = "n_shingles long, digest binary, signatures array<long>, shingles binary"
+        schema = f"key {key_type}, {signed}"
         return store(blocks.consult(parts, ask, add_up, finish, schema, counting), scratch)
 
 
@@ -207,8 +211,8 @@ def _sign_sets(
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """Each set that may link, once. Two sets with one ``node`` would merely travel together."""
-    merged = (
+    """Each set that may link, once."""
+    return (
         profiles.where(F.col("shingles").isNotNull())
         .groupBy("digest", "n_shingles")
         .agg(
@@ -218,89 +222,3 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
             F.first("shingles").alias("shingles"),
         )
     )
-    return merged.withColumn("node", F.xxhash64("digest"))
-
-
-def _tiles(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
-    """Each set once for every panel, its own included, in which one of its signatures occurs."""
-    postings = sets.select("node", "n_shingles", F.explode("signatures").alias("signature"))
-    buckets = postings.groupBy("signature").agg(
-        F.count("*").alias("sharing"), F.max("node").alias("anchor")
-    )
-    shared = store(postings.join(store(buckets.where("sharing > 1"), scratch), "signature"), scratch)
-    panels = store(_panels(shared, similarity, scratch), scratch)
-    placed = store(shared.select("node", "signature").join(panels, "node"), scratch)
-    reached = store(placed.select("signature", F.col("panel").alias("other")).distinct(), scratch)
-    visits = placed.join(reached, "signature").drop("signature").distinct()
-    return visits.join(sets, "node").select(
-        F.least("panel", "other").alias("low"),
-        F.greatest("panel", "other").alias("high"),
-        "panel",
-        "first",
-        "copies",
-        "shingles",
-    )
-
-
-def _panels(shared: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
-    """Seat each set with the others of its fullest bucket, on as many panels as they need."""
-    homes = shared.groupBy("node").agg(
-        F.max(F.struct("sharing", "anchor"))["anchor"].alias("home"),
-        F.ceil(F.max("n_shingles") / _SHINGLES_PER_SEAT).alias("seats"),
-    )
-    homes = store(homes, scratch)
-    needed = F.ceil(F.sum("seats") / similarity.panel_seats).alias("panels")
-    panel = F.xxhash64("home", F.pmod("node", "panels")).alias("panel")
-    return homes.join(store(homes.groupBy("home").agg(needed), scratch), "home").select("node", panel)
-
-
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set that links within a tile, how often, and a ``leader`` that it is connected to."""
-    ratio = similarity.ratio
-
-    def verify(tile: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(each, np.uint64) for each in tile["shingles"].to_pylist()]
-        panels, copies = tile["panel"].to_numpy(), tile["copies"].to_numpy()
-        left = np.flatnonzero(panels == tile["low"][0].as_py())
-        right = np.flatnonzero(panels == tile["high"][0].as_py())
-        sizes = np.array([len(each) for each in sets])
-        common = _overlaps(sets, left, right)
-        union = sizes[left, None] + sizes[right] - common
-        linked = np.zeros((len(sets), len(sets)), bool)
-        linked[np.ix_(left, right)] = common * ratio.denominator >= union * ratio.numerator
-        np.fill_diagonal(linked, False)
-        linked |= linked.T
-        links = linked @ copies
-        found = {"first": tile["first"], "leader": tile["first"].take(_leaders(linked))}
-        return pa.table({**found, "links": links}).filter(links > 0)
-
-    key_type = dict(tiles.dtypes)["first"]
-    schema = f"first {key_type}, leader {key_type}, links long"
-    return tiles.groupBy("low", "high").applyInArrow(verify, schema)
-
-
-def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of the intersection of each left set with each right one, by matrix products."""
-    owners = spread(np.array([len(each) for each in sets]))[0]
-    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    owners, columns = owners[shared[places]], (np.cumsum(shared) - 1)[places[shared[places]]]
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    stripe = max(1, min(shared.sum(), _MATRIX_CELLS // len(sets)))
-    for start in range(0, shared.sum(), stripe):
-        inside = (columns >= start) & (columns < start + stripe)
-        holds = np.zeros((len(sets), stripe), np.float32)
-        holds[owners[inside], columns[inside] - start] = 1
-        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
-    return overlaps
-
-
-def _leaders(linked: np.ndarray) -> np.ndarray:
-    """The first row of each row's component in a symmetric matrix of links."""
-    leaders = np.full(len(linked), -1)
-    for row in range(len(linked)):
-        frontier = [row] if leaders[row] < 0 else []
-        while len(frontier):
-            leaders[frontier] = row
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (leaders < 0))
-    return leaders
