@@ -98,8 +98,9 @@ def fit_quality_classifier(
         texts = documents.select("doc_id", "text").join(marked, "doc_id")
         texts = texts.groupBy("doc_id", "marks").agg(F.min("text").alias("text"))
         kin = texts.select("*", text_columns(_families, "family long")).dropna(subset="family")
-        first = F.min(F.struct("doc_id", "marks", "text")).alias("first")
-        sample = store(kin.groupBy("family").agg(first).select("first.*"), scratch)
+        kin = store(kin, scratch)
+        firsts = kin.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
+        sample = kin.join(F.broadcast(firsts), "doc_id", "left_semi")
         marks = [F.col("marks")[place] for place in range(len(defects))]
         rates = sample.agg(*((F.count_if(m == 1) + 0.5) / (F.count(m) + 2) for m in marks)).first()
         cues = _learn_cues(sample, rates, scratch)
