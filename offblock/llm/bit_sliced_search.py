@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import list_array, spread
@@ -62,7 +62,8 @@ class BitSlicedIndex:
         asked = store(by_id.agg(F.min("values").alias("values")))
         groups = max(1, math.ceil(asked.count() / group_size))
         blocks, size = self.blocks.agg(F.count("*"), F.sum(F.octet_length("slices"))).first()
-        cores = queries.sparkSession.sparkContext.defaultParallelism
+        spark = queries.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         lanes = max(1, math.ceil((size or 0) / _LANE_BYTES), min(blocks, 2 * cores // groups))
 
         def search(own_blocks: pa.Table, own_queries: pa.Table) -> pa.Table:
@@ -73,10 +74,14 @@ class BitSlicedIndex:
                 found.extend(_search_block(own_blocks.slice(row, 1), ids, weights, k))
             return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-        left = self.blocks.withColumn("lane", _one_of(lanes, "ids"))
-        right = asked.withColumn("group", _one_of(groups, "vec_id"))
-        left = left.withColumn("group", _each_of(groups)).groupBy("lane", "group")
-        right = right.withColumn("lane", _each_of(lanes)).groupBy("lane", "group")
+        def tiled(side: DataFrame, lane: Column, group: Column) -> GroupedData:
+            # A tile is little data and much work, so its task must not be merged with others.
+            tasks = min(4 * lanes * groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            dealt = side.withColumn("lane", lane).withColumn("group", group)
+            return dealt.repartition(tasks, "lane", "group").groupBy("lane", "group")
+
+        left = tiled(self.blocks, _one_of(lanes, "ids"), _each_of(groups))
+        right = tiled(asked, _each_of(lanes), _one_of(groups, "vec_id"))
         best = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(best_first)
