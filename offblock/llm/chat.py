@@ -190,10 +190,12 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 
 def _format(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    example = ["tree", "path", "piece"]
+    # With the score among these keys, Spark would shuffle the texts anew after the window.
+    example = ["tree", "branch", "piece"]
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
-    written = turns.select(
+    written = turns.withColumn("branch", F.col("path.branch")).select(
         *example,
+        "path",
         "place",
         F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
         text.alias("text"),
@@ -205,10 +207,12 @@ def _format(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     span = F.struct(start.cast("int").alias("start"), F.length("text").alias("length"))
     placed = written.select(
         *example,
+        "path",
         F.struct("place", turn.alias("text")).alias("turn"),
         F.when(F.col("trained"), span).alias("span"),
     )
     gathered = placed.groupBy(*example).agg(
+        F.first("path").alias("path"),
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list("turn"))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
