@@ -29,7 +29,7 @@ def runs(request, spark):
         result = catalog()[name](session, data_dir)
         return physical_plan(result), result.toArrow()
 
-    selected = (item for item in request.session.items if "runs" in item.fixturenames)
+    selected = (item for item in request.session.items if item.module is request.module)
     names = sorted({item.callspec.params["name"] for item in selected})
     with ThreadPoolExecutor(4) as pool:
         return data_dir, {name: pool.submit(run, name) for name in names}
