@@ -12,7 +12,9 @@ from offblock.llm.mixing import cyclic_weights, plan_mix
 from offblock.llm.quality import Site, fit_quality_classifier, score_quality
 from offblock.llm.sharding import arrange_shards
 from offblock.llm.tables import read_table
+from offblock.llm.toxicity import fit_toxicity_model, score_toxicity
 from offblock.llm.url_filter import filter_urls
+from offblock.llm.vector_codes import encode_vectors, train_codebooks, with_group_error
 from offblock.sources.tables import small_table
 
 WEIGHT_CYCLE = (1, 2, 3)
@@ -113,5 +115,26 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrange_shards(read_table(spark, data_dir, "documents"), SHARDS)
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16-byte code of each vector, and what it loses, by itself and with all of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    return with_group_error(encode_vectors(vectors, codebooks, keep=["label"]), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where, by a model from which a fifth is held out."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, folds=5)
+    model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    judged = score_toxicity(documents, model)
+    return judged.select("doc_id", held_out.alias("held_out"), *judged.columns[1:])
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -4,7 +4,7 @@ Words and shingles are told apart by 64-bit fingerprints.
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -40,9 +40,11 @@ _ASCII = [chr(code) for code in range(128)]
 NON_BLANK = _folding(string.whitespace)
 ALPHANUMERIC = _folding("".join(each for each in _ASCII if not each.isalnum()))
 ALPHABETIC = _folding("".join(each for each in _ASCII if not each.isalpha()))
+# Like NON_BLANK, but capitals stay.
+VERBATIM = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
 
-def text_bytes(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array, translation: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The translated bytes of all texts, each followed by a space, and the offsets of the texts.
 
     A null text is empty. Eight more spaces let a 64-bit read start at any byte of a text.
@@ -63,7 +65,7 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array, folding: bytes) -> "Words":
-        """Split texts by ``NON_BLANK``, ``ALPHANUMERIC`` or ``ALPHABETIC``."""
+        """Split texts by ``NON_BLANK``, ``ALPHANUMERIC``, ``ALPHABETIC`` or ``VERBATIM``."""
         data, text_offsets = text_bytes(texts, folding)
         bounds = np.flatnonzero(np.diff(data != SPACE, prepend=False)).reshape(-1, 2)
         return cls(data, bounds, np.searchsorted(bounds[:, 0], text_offsets))
@@ -82,10 +84,19 @@ class Words:
 
     def spelled(self, words: np.ndarray) -> pa.Array:
         """The bytes of these words."""
+        if not len(words):
+            return pa.array([], pa.large_binary())
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), self.bounds.size - 1, buffers)
         return words_and_gaps.take(2 * words)
 
+    def quoted(self, texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Stretches of words as they are written in the texts that were split."""
+        written = text_bytes(texts, None)[0]
+        spans = zip(self.bounds[starts, 0], self.bounds[ends - 1, 1], strict=True)
+        quotes = (written[first:last].tobytes().decode(errors="replace") for first, last in spans)
+        return pa.array(quotes, pa.string())
+
     def fingerprints(self, words: np.ndarray | None = None, stem: int | None = None) -> np.ndarray:
         """A fingerprint of each of these words, or of all; with ``stem``, of so many bytes only."""
         starts, ends = (self.bounds if words is None else self.bounds[words]).T
@@ -135,6 +146,13 @@ def even_slices(texts: pa.Array, size: int) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, about ``SLICE_BYTES`` of their ``text`` at a time."""
+    for batch in batches:
+        for piece in even_slices(batch["text"], SLICE_BYTES):
+            yield batch[piece]
+
+
 def text_columns(measure: Callable[[pa.Array], pa.RecordBatch], schema: str) -> Column:
     """The columns that ``measure`` derives from ``text``, to which it is applied in small slices.
 
