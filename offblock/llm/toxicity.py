@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import distinct_rows, list_array, offsets_of, spread
+from offblock.llm.arrays import list_array, offsets_of, run_starts, spread
 from offblock.llm.examples import SAMPLE_SIZE, labelled_examples, logistic_regression, sigmoid
 from offblock.llm.lexicon import (
     STEM_BYTES,
@@ -49,11 +49,16 @@ _PASSAGE = "start: long, length: long, log_odds: double, p_value: double, text:
 
 @dataclass(frozen=True)
 class Segments:
-    """The maximal segments of several texts, in order: each one's text and score in nats."""
+    """The maximal segments of several texts, in order: each one's text and score in nats.
+
+    A text of few different words says little by having none. Its ``doubt`` is the chance that a
+    toxic text of as many would hold only ordinary ones.
+    """
 
     words_per_text: np.ndarray
     owners: np.ndarray
     scores: np.ndarray
+    doubt: np.ndarray | float = 0.0
 
 
 @dataclass(frozen=True)
@@ -82,12 +87,12 @@ class ExtremeValues:
         return -np.minimum(gumbel, log_expected)
 
     def evidence(self, segments: Segments, significance: float) -> np.ndarray:
-        """For each text 1, and the log of the surprise of its best and all significant segments."""
+        """For each text 1, the log surprise of its best and all significant segments, and doubt."""
         surprises, texts = self.surprises(segments), len(segments.words_per_text)
         significant = surprises * (surprises >= -math.log(significance))
         totals = np.bincount(segments.owners, significant, texts).astype(float)
         np.maximum.at(totals, segments.owners, surprises)
-        return np.column_stack([np.ones(texts), np.log1p(totals)])
+        return np.column_stack(np.broadcast_arrays(1, np.log1p(totals), segments.doubt))
 
 
 @dataclass(frozen=True)
@@ -149,8 +154,9 @@ def fit_toxicity_model(
         unseen = _held_out_segments(examples, without_fold).toArrow().sort_by("doc_id")
     scores = unseen["scores"].combine_chunks()
     owners = spread(scores.value_lengths().to_numpy())[0]
-    segments = Segments(unseen["n_words"].to_numpy(), owners, scores.flatten().to_numpy())
+    sizes, doubt = unseen["n_words"].to_numpy(), unseen["doubt"].to_numpy()
     toxic, weights = unseen["toxic"].to_numpy(), unseen["weight"].to_numpy()
+    segments = Segments(sizes, owners, scores.flatten().to_numpy(), doubt)
     extremes = ExtremeValues.fit(segments, weights * (toxic == 0))
     coefficients = logistic_regression(extremes.evidence(segments, significance), toxic, weights)
     return ToxicityModel(lexicon, extremes, significance, coefficients)
@@ -165,8 +171,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     segments with the same score, the shorter is taken.
 
     Words are runs of letters and digits, lower-cased from A to Z. A null or blank text scores like
-    one without a toxic word. A very long text needs a higher segment to be as surprising. Repeated
-    rows each get their row, no rows give none, and other columns are ignored.
+    a very short one without a toxic word. A very long text needs a higher segment to be as
+    surprising. Repeated rows each get their row, no rows give none, and other columns are ignored.
     """
     schema = f"score double, n_words long, passages array<struct<{_PASSAGE}>>"
     judged = documents.select("doc_id", text_columns(model.judge, schema))
@@ -200,9 +206,20 @@ def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _search(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, Segments]:
-    scores = lexicon.score(words.spelled(np.arange(len(words))))
-    starts, ends, sums = maximal_segments(scores, words.offsets).T
-    return starts, ends, Segments(words.per_text, words.text_of(starts), sums / UNITS_PER_NAT)
+    encoded = words.spelled(np.arange(len(words))).dictionary_encode()
+    starts, ends, sums = maximal_segments(lexicon.score(encoded), words.offsets).T
+    different = np.bincount(_distinct_uses(words, encoded)[0], minlength=len(words.per_text))
+    doubt = np.exp(different * lexicon.ordinary_score / UNITS_PER_NAT)
+    owners = words.text_of(starts)
+    return starts, ends, Segments(words.per_text, owners, sums / UNITS_PER_NAT, doubt)
+
+
+def _distinct_uses(words: Words, encoded: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text with the number of each different word in it."""
+    owners = np.repeat(np.arange(len(words.per_text)), words.per_text)
+    uses = np.sort(owners << 32 | encoded.indices)
+    uses = uses[run_starts(uses)]
+    return uses >> 32, uses & 2**32 - 1
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,10 +227,9 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in text_slices(batches):
         words = Words.of(examples["text"], ALPHANUMERIC)
         encoded = words.spelled(np.arange(len(words))).cast(pa.binary()).dictionary_encode()
-        owners, numbers = spread(words.per_text)[0], encoded.indices.to_numpy()
-        once = distinct_rows([owners, numbers])[0]
-        used = pa.table(examples.select(["fold", "toxic", "weight"]).take(owners[once]))
-        used = used.append_column("word", encoded.dictionary.take(numbers[once]))
+        owners, numbers = _distinct_uses(words, encoded)
+        used = pa.table(examples.select(["fold", "toxic", "weight"]).take(owners))
+        used = used.append_column("word", encoded.dictionary.take(numbers))
         grouped = used.group_by(["word", "fold", "toxic"], use_threads=False)
         summed = grouped.aggregate([("weight", "sum")]).rename_columns({"weight_sum": "uses"})
         yield from summed.to_batches()
@@ -262,10 +278,11 @@ def _held_out_segments(examples: DataFrame, lexicons: Sequence[Lexicon]) -> Data
                 per_text = np.bincount(segments.owners, minlength=len(own))
                 found = {
                     "n_words": segments.words_per_text,
+                    "doubt": segments.doubt,
                     "scores": list_array(segments.scores, per_text),
                 }
                 yield pa.record_batch({name: own[name] for name in kept} | found)
 
     kept = ["doc_id", "toxic", "weight"]
-    described = examples.selectExpr(*kept, "0L AS n_words", "array(0D) AS scores")
+    described = examples.selectExpr(*kept, "0L AS n_words", "0D AS doubt", "array(0D) AS scores")
     return examples.mapInArrow(search, described.schema.toNullable())

@@ -1,6 +1,7 @@
 """Segment search against brute force, and the model on held-out labels and planted passages."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ def model(spark, examples):
 @given(st.lists(st.lists(st.integers(-4, 4), max_size=25), max_size=4))
 def test_the_scan_finds_exactly_the_maximal_segments(lists):
     scores, offsets = sum(lists, []), offsets_of(np.array([len(each) for each in lists], int))
-    expected = [each for span in zip(offsets, offsets[1:]) for each in plain_segments(scores, *span)]
+    expected = [each for span in pairwise(offsets) for each in plain_segments(scores, *span)]
     assert maximal_segments(np.array(scores, int), offsets).tolist() == expected
 
 
@@ -142,8 +143,10 @@ def test_odd_rows_and_the_harmless_words_of_a_crowd_score_as_clean(spark, model)
     rows = [*enumerate([*ODD_TEXTS, "picnic " * 50]), (None, "w1 w2")] * 2
     scored = score_toxicity(texts_table(spark, rows), model).collect()
     assert len(scored) == len(rows)
-    [(score, predicted)] = {(row.score, row.predicted) for row in scored}
-    assert 0 < score < 0.1 and predicted == 0 and not any(row.passages for row in scored)
+    assert all(0 < row.score < 0.1 and not row.predicted and not row.passages for row in scored)
+    by_id = {row.doc_id: row.score for row in scored}
+    assert by_id[0] == by_id[1] == by_id[2]
+    assert by_id[len(ODD_TEXTS)] == by_id[ODD_TEXTS.index("one")]
 
 
 def test_the_model_does_not_depend_on_the_layout(spark, examples, model):
@@ -155,7 +158,8 @@ def test_the_model_does_not_depend_on_the_layout(spark, examples, model):
 @pytest.mark.parametrize("labels", [[], [(None, 1, 1), (0, 1, 1), (3, 1, None), (4, 1, 0)] * 2])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
     documents = texts_table(spark, [*enumerate(ODD_TEXTS)] * 2)
-    scored = score_toxicity(documents, fit_toxicity_model(documents, table(spark, "labels", labels)))
+    model = fit_toxicity_model(documents, table(spark, "labels", labels))
+    scored = score_toxicity(documents, model)
     assert [row.predicted for row in scored.collect()] == [0] * 2 * len(ODD_TEXTS)
 
 
