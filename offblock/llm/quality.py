@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from offblock.functions.conditions import any_of
 from offblock.llm.arrays import distinct_rows, list_array, list_sums, rows_as_lists, spread
-from offblock.llm.tables import document_key, drop_documents, sample_ids, store
+from offblock.llm.examples import (
+    CERTAIN,
+    SAMPLE_SIZE,
+    labelled_examples,
+    logistic_regression,
+    sigmoid,
+)
+from offblock.llm.tables import document_key, drop_documents, store
 from offblock.llm.url_filter import url_host, url_path
 from offblock.llm.words import ALPHANUMERIC, Words, shingle_sets, text_bytes, text_columns
 from offblock.operators.joins import Lookup
@@ -29,9 +36,6 @@ from offblock.sources.workspace import temporary_folder
 
 Cues = Sequence[np.ndarray]
 
-SAMPLE_SIZE = 20_000
-MAX_CUES = 50_000
-
 # Texts with a defect hold a cue so many times as often, or so many times as densely, as others.
 # The first finds words that give a defect away; the second those that are harmless now and then.
 _CUE_RATIOS = {"texts": 50, "density": 10}
@@ -40,9 +44,6 @@ _CUE_FLUKE = 1e-6
 # Densities are taken as if a text had so many more words, lest the shortest texts decide.
 _DILUTION = 100
 _STEM_BYTES = 5
-_RIDGE = 1.0
-_NEWTON_STEPS = 30
-_CERTAIN = 1e-6
 
 # Kinds of bytes: capitals, digits, the punctuation of prose, and other symbols.
 _KINDS = (string.ascii_uppercase, string.digits, ".,", string.punctuation)
@@ -77,7 +78,7 @@ class QualityClassifier:
     def chances(self, texts: pa.Array) -> pa.RecordBatch:
         """The chance of each defect by the text alone, as the list ``evidence``."""
         pairs = zip(_features(texts, self.cues), self.weights, strict=True)
-        chances = _sigmoid(np.column_stack([features @ weights for features, weights in pairs]))
+        chances = sigmoid(np.column_stack([features @ weights for features, weights in pairs]))
         return pa.record_batch({"evidence": rows_as_lists(chances)})
 
 
@@ -87,36 +88,29 @@ def fit_quality_classifier(
     """Learn from at most ``sample_size`` labelled documents (``doc_id``, ``text``).
 
     Beside ``doc_id``, ``labels`` has one column per defect: 1 if the document has it, 0 if not,
-    null if unknown. Of conflicting labels the 1 counts. Texts without words teach nothing, and
-    near copies count once. A defect without a single example is never found.
+    null if unknown. Of conflicting labels the 1 counts. Texts without words teach nothing. All
+    others of the sample are learned from, and copies share their weight as ``labelled_examples``
+    says. A defect without a single example is never found.
     """
     defects = [name for name in labels.columns if name != "doc_id"]
-    chosen = labels.join(F.broadcast(sample_ids(labels, sample_size)), "doc_id")
-    marks = F.array(*(F.max(F.col(name).cast("int")) for name in defects)).alias("marks")
-    marked = F.broadcast(chosen.groupBy("doc_id").agg(marks))
     with temporary_folder(documents.sparkSession, "quality") as scratch:
-        texts = documents.select("doc_id", "text").join(marked, "doc_id")
-        texts = texts.groupBy("doc_id", "marks").agg(F.min("text").alias("text"))
-        kin = texts.select("*", text_columns(_families, "family long")).dropna(subset="family")
-        kin = store(kin, scratch)
-        firsts = kin.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
-        sample = kin.join(F.broadcast(firsts), "doc_id", "left_semi")
-        marks = [F.col("marks")[place] for place in range(len(defects))]
-        rates = sample.agg(*((F.count_if(m == 1) + 0.5) / (F.count(m) + 2) for m in marks)).first()
+        sample = labelled_examples(documents, labels, sample_size, scratch)
+        sides = [(_weight_of(place, 1), _weight_of(place, 0)) for place in range(len(defects))]
+        rates = sample.agg(*((ones + 0.5) / (ones + zeros + 2) for ones, zeros in sides)).first()
         cues = _learn_cues(sample, rates, scratch)
 
         def describe(texts: pa.Array) -> pa.RecordBatch:
             return pa.record_batch({"features": rows_as_lists(np.hstack(_features(texts, cues)))})
 
         described = text_columns(describe, "features array<double>")
-        table = sample.select("doc_id", "marks", described).toArrow().sort_by("doc_id")
+        table = sample.select("doc_id", "marks", "weight", described).toArrow().sort_by("doc_id")
     width = _features(pa.array([""]), cues)[0].shape[1]
     features = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(defects), width)
     outcomes = pc.list_flatten(table["marks"]).fill_null(-1).to_numpy().reshape(-1, len(defects))
-    weights = [
-        _regress(features[outcome >= 0, place], outcome[outcome >= 0])
-        for place, outcome in enumerate(outcomes.T)
-    ]
+    counts, weights = table["weight"].to_numpy(), []
+    for place, outcome in enumerate(outcomes.T):
+        known = outcome >= 0
+        weights.append(logistic_regression(features[known, place], outcome[known], counts[known]))
     return QualityClassifier(defects, cues, weights, list(rates))
 
 
@@ -130,7 +124,8 @@ def score_quality(
     ``<defect>_prior`` by the site's other documents, and ``<defect>_chance`` by both.
 
     A text that is null or blank has quality 0, and is no part of its site's record. Repeated rows
-    each get their row, and each counts for its site. Other columns are ignored.
+    each get their row, and each counts for its site. A very long text is judged whole, no rows give
+    none, and other columns are ignored.
     """
     evidence = documents.select(
         document_key("text", site.host, site.path),
@@ -181,7 +176,7 @@ def drop_low_quality(
 
 
 def _odds(chance: Column) -> Column:
-    return (chance + _CERTAIN) / (1 - chance + _CERTAIN)
+    return (chance + CERTAIN) / (1 - chance + CERTAIN)
 
 
 def _host_totals(paths: DataFrame, places: range) -> DataFrame:
@@ -219,7 +214,7 @@ def _hyperparameters(hosts: DataFrame, place: int) -> tuple[float, float, float]
         return max(excess, 0) / weight if weight >= 0.5 else 0.0
 
     def strength(inside: float, between: float) -> float:
-        return max(1.0, inside / between) if between > _CERTAIN**2 else 1 / _CERTAIN**2
+        return max(1.0, inside / between) if between > CERTAIN**2 else 1 / CERTAIN**2
 
     rate = sums.total / sums.size
     within = variance(sums.total - sums.by_path, sums.size - sums.paths) or rate * (1 - rate)
@@ -231,15 +226,19 @@ def _hyperparameters(hosts: DataFrame, place: int) -> tuple[float, float, float]
     return rate, strength(within + of_paths, of_hosts), strength(within, of_paths)
 
 
+def _weight_of(place: int, mark: int, amount: Column | float = 1.0) -> Column:
+    """Aggregate: the weighted sum of an amount over the examples with this mark for a defect."""
+    return F.zeroifnull(F.sum(F.when(F.col("marks")[place] == mark, F.col("weight") * amount)))
+
+
 def _learn_cues(sample: DataFrame, rates: Sequence[float], scratch: str) -> list[Cues]:
-    """For each defect and each of ``_CUE_RATIOS``, at most ``MAX_CUES`` words and stems."""
+    """For each defect and each of ``_CUE_RATIOS``, all words and stems that are cues."""
     listed = text_columns(_distinct_terms, "terms array<struct<term: long, density: double>>")
-    terms = sample.select("marks", listed).select("marks", F.inline("terms"))
+    terms = sample.select("*", listed).select("marks", "weight", F.inline("terms"))
 
     def totals(place: int, mark: int) -> Column:
-        density = F.when(F.col("marks")[place] == mark, F.col("density"))
-        amounts = F.count(density).alias("texts"), F.zeroifnull(F.sum(density)).alias("density")
-        return F.struct(*amounts)
+        texts, density = _weight_of(place, mark), _weight_of(place, mark, F.col("density"))
+        return F.struct(texts.alias("texts"), density.alias("density"))
 
     counts = terms.groupBy("term").agg(
         F.array(*(totals(place, 1) for place in range(len(rates)))).alias("with"),
@@ -252,14 +251,12 @@ def _learn_cues(sample: DataFrame, rates: Sequence[float], scratch: str) -> list
         ratio = _CUE_RATIOS[kind] * rate / (1 - rate)
         return no_fluke & (with_defect[kind] >= without[kind] * ratio)
 
-    def best(place: int, kind: str) -> np.ndarray:
-        commonest = F.col("with")[place]["texts"].desc()
-        rows = telling.where(is_cue(place, kind)).orderBy(commonest, "term").take(MAX_CUES)
-        return np.array([row.term for row in rows], np.int64)
+    def cues(place: int, kind: str) -> np.ndarray:
+        return telling.where(is_cue(place, kind)).select("term").toArrow()["term"].to_numpy()
 
     lists = product(range(len(rates)), _CUE_RATIOS)
     telling = store(counts.where(any_of(is_cue(*each) for each in lists)), scratch)
-    return [[best(place, kind) for kind in _CUE_RATIOS] for place in range(len(rates))]
+    return [[cues(place, kind) for kind in _CUE_RATIOS] for place in range(len(rates))]
 
 
 def _term_prints(words: Words) -> np.ndarray:
@@ -278,14 +275,6 @@ def _distinct_terms(texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"terms": list_array(entries, per_text)})
 
 
-def _families(texts: pa.Array) -> pa.RecordBatch:
-    """The lowest shingle of each text, which near copies tend to share; null without words."""
-    words = Words.of(texts, ALPHANUMERIC)
-    shingles, offsets = shingle_sets(words.fingerprints(), words.per_text, 5)
-    lowest = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
-    return pa.record_batch({"family": pa.array(lowest, mask=words.per_text == 0)})
-
-
 def _features(texts: pa.Array, cues: Sequence[Cues]) -> list[np.ndarray]:
     """For each defect a matrix with one row per text, whose first column is 1."""
     words = Words.of(texts, ALPHANUMERIC)
@@ -314,25 +303,3 @@ def _features(texts: pa.Array, cues: Sequence[Cues]) -> list[np.ndarray]:
         return np.column_stack([found > 0, found > 1, np.sqrt(found / count)])
 
     return [np.column_stack([*surface, *map(cue_features, own)]) for own in cues]
-
-
-def _regress(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps on standardised features."""
-    weights = np.zeros(features.shape[1])
-    if not outcomes.any():
-        weights[0] = math.log(_CERTAIN)
-        return weights
-    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
-    centre[0], scale[0] = 0, 1
-    standard, penalty = (features - centre) / scale, _RIDGE * np.eye(len(weights))
-    for _ in range(_NEWTON_STEPS):
-        chances = _sigmoid(standard @ weights)
-        curvature = standard.T * (chances * (1 - chances)) @ standard + penalty
-        weights += np.linalg.solve(curvature, standard.T @ (outcomes - chances) - penalty @ weights)
-    weights /= scale
-    weights[0] -= weights @ centre
-    return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))

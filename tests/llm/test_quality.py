@@ -1,15 +1,25 @@
 """The quality classifier on held-out labels, and the pull of sites on their documents."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from offblock.llm import queries
+from offblock.llm.examples import labelled_examples
 from offblock.llm.quality import Site, drop_low_quality, fit_quality_classifier, score_quality
 from offblock.llm.tables import read_table
 from offblock.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, table, texts_table, with_clashing_columns, write_tables
+from tests.llm.support import (
+    ODD_TEXTS,
+    prose,
+    table,
+    texts_table,
+    with_clashing_columns,
+    write_tables,
+)
 from tests.support import read_frame, sample_dir
 
 
@@ -66,6 +76,50 @@ def test_sparse_sites_are_shrunk_and_large_ones_tip_doubtful_texts(spark):
     assert spam.junk_prior == pytest.approx(0.95, abs=0.01)
 
 
+def test_priors_equal_the_textbook_formulas_for_sites_of_equal_size(spark):
+    generator, (hosts, paths, size) = np.random.default_rng(1), (8, 4, 30)
+    rates = generator.uniform(0.1, 0.5, (hosts, 1, 1))
+    rates = rates + generator.uniform(0, 0.4, (hosts, paths, 1))
+    bad = (generator.random((hosts, paths, size)) < rates).astype(float)
+    of_path, of_host = bad.mean(axis=2, keepdims=True), bad.mean(axis=(1, 2), keepdims=True)
+    within = bad.var(axis=2, ddof=1).mean()
+    between_paths = of_path.var(axis=1, ddof=1).mean() - within / size
+    between_hosts = of_host.var(ddof=1) - of_path.var(axis=1, ddof=1).mean() / paths
+
+    def shrunk(total, count, prior, strength):
+        return (total + strength * prior) / (count + strength)
+
+    other_paths = size * (paths * of_host - of_path), size * (paths - 1)
+    host_rate = shrunk(*other_paths, bad.mean(), (within + between_paths) / between_hosts)
+    expected = shrunk(size * of_path - bad, size - 1, host_rate, within / between_paths)
+    pages = [(f"http://h{host}.test/{path}/", own) for (host, path, _), own in np.ndenumerate(bad)]
+    priors = [row.junk_prior for row in judged_by_site(spark, pages)]
+    np.testing.assert_allclose(priors, expected.ravel())
+
+
+def test_a_document_right_on_the_threshold_stays(spark):
+    [row] = judged_by_site(spark, [("http://alone.test/", 0.5)])
+    assert (row.quality, row.keep) == (0.5, True)
+
+
+def test_texts_that_share_a_line_all_count_in_full_and_copies_share_one_weight(spark, tmp_path):
+    rng = random.Random(6)
+    line, copied = prose(rng, 20), prose(rng, 200)
+    texts = [f"{line}\n{prose(rng, 200)}" for _ in range(400)] + [copied] * 64
+    labels = small_table(spark, ((n, n % 2) for n in range(len(texts))), "doc_id long, junk int")
+    sample = labelled_examples(texts_table(spark, enumerate(texts)), labels, 500, str(tmp_path))
+    assert [row.weight for row in sample.orderBy("doc_id").collect()] == [1] * 400 + [1 / 64] * 64
+
+
+def test_every_cue_is_kept_however_many_there_are(spark):
+    rng, cues = random.Random(7), [f"{number:05}x" for number in range(26_000)]
+    texts = [" ".join(rng.sample(cues, len(cues))) for _ in range(6)]
+    texts += [prose(rng, 20) for _ in range(200)]
+    labels = small_table(spark, ((n, int(n < 6)) for n in range(206)), "doc_id long, junk int")
+    [found] = fit_quality_classifier(texts_table(spark, enumerate(texts)), labels).cues
+    assert [len(each) for each in found] == [2 * len(cues)] * 2
+
+
 def test_sites_that_differ_only_by_chance_share_the_global_prior(spark):
     defects = np.random.default_rng(0).random(3000) < 0.2
     pages = [(f"http://h{n % 50}.test/{n % 3}/", float(bad)) for n, bad in enumerate(defects)]
