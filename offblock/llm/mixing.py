@@ -4,12 +4,13 @@ A source that should give 1.4 times its words gives every document once, and onc
 0.4. Drawing those chances independently would miss the target by whole long documents. Here they
 take a random walk to 0 or 1 that never changes the source's expected words or documents. Only two
 chances per source are left to round (Deville and Tillé, "Efficient Balanced Sampling", 2004).
+If those belong to long documents, the landing makes up for them with a few others.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,25 @@ from offblock.sources.workspace import temporary_folder
 _BALANCED_TOTALS = 2
 _GROUP = 32
 _SETTLED = 1e-9
+# A cell keeps one document in so many open for the landing.
+_RESERVE = 16
+# The landing tells at most about so many word totals apart.
+_LANDING_TOTALS = 2**16
 
 
 @dataclass(frozen=True)
 class Recipe:
     """The mix has ``share`` times the corpus's words, and no document over ``max_epochs`` times.
 
-    One task balances about ``cell_size`` documents at a time.
+    One task balances about ``cell_size`` documents at a time. A source misses its target by at most
+    the share ``tolerance``, where the sizes of its documents allow that.
     """
 
     share: float = 1.0
     max_epochs: int = 3
     seed: int = 0
     cell_size: int = 2048
+    tolerance: float = 0.0005
 
     def __post_init__(self) -> None:
         if self.share < 0 or self.cell_size < 4 * _BALANCED_TOTALS:
@@ -61,7 +68,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
     Null is a source like any other. A source without a positive weight gives nothing, and several
     weights of one source add up. A null or blank text has size 0. Repeated rows each get their
-    row. Other columns are ignored. The result depends on the seed, but not on order or partitions.
+    row. A very long text is taken whole or not at all. No rows give none, and other columns are
+    ignored. The result depends on the seed, but not on order or partitions.
     """
 
     def count_words(texts: pa.Array) -> pa.RecordBatch:
@@ -124,28 +132,40 @@ def _draw(units: DataFrame, recipe: Recipe, scratch: str) -> DataFrame:
     """Make the expected ``copies`` whole.
 
     A source is dealt to cells. Each leaves two documents undecided at most, and these meet again
-    in fewer cells, until a single cell lands the last two.
+    in fewer cells, until a single cell lands the last two. Some decided ones come along for that.
     """
+    reserve = recipe.cell_size // _RESERVE
 
     def balance(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("draw")
-        sizes, expected = cell["size"].to_numpy().astype(float), cell["copies"].to_numpy()
-        cells = cell["cells"][0].as_py()
+        sizes, cells = cell["size"].to_numpy().astype(float), cell["cells"][0].as_py()
         random = np.random.default_rng([abs(cell["draw"][0].as_py()), cells])
-        chances = fly(expected % 1, sizes, random)
-        copies = np.floor(expected) + (land(chances, sizes) if cells == 1 else chances)
-        return cell.set_column(cell.column_names.index("copies"), "copies", pa.array(copies))
-
-    undecided = units.withColumn("draw", F.xxhash64("key", F.lit(recipe.seed)))
-    is_whole = F.col("copies") == F.floor("copies")
+        chances = fly(cell["chance"].to_numpy(), sizes, random)
+        drawn = np.flatnonzero(_snapped(cell["copies"].to_numpy()) % 1)
+        is_open = np.zeros(len(cell), bool)
+        if cells > 1:
+            is_open[drawn[:reserve]] = is_open[chances % 1 > 0] = True
+        else:
+            leeway = recipe.tolerance * cell["target"][0].as_py()
+            chances[drawn] = land(chances[drawn], sizes[drawn], leeway)
+        columns = dict(zip(cell.column_names, cell.columns, strict=True))
+        return pa.table(columns | {"chance": chances, "open": is_open})
+
+    undecided = units.select(
+        "*",
+        F.xxhash64("key", F.lit(recipe.seed)).alias("draw"),
+        (F.col("copies") % 1).alias("chance"),
+        F.lit(True).alias("open"),
+    )
     decided = []
     while not decided or not undecided.isEmpty():
         dealt = undecided.withColumn("cell", F.pmod("draw", "cells"))
         moved = store(dealt.groupBy("origin", "cell").applyInArrow(balance, dealt.schema), scratch)
-        decided.append(moved.where(is_whole))
-        fewer_cells = F.ceil(F.col("cells") * _BALANCED_TOTALS / recipe.cell_size)
-        undecided = moved.where(~is_whole).withColumn("cells", fewer_cells)
-    return reduce(DataFrame.unionByName, decided)
+        decided.append(moved.where("NOT open"))
+        fewer_cells = F.ceil(F.col("cells") * (_BALANCED_TOTALS + reserve) / recipe.cell_size)
+        undecided = moved.where("open").withColumn("cells", fewer_cells)
+    whole = F.floor("copies") + F.col("chance")
+    return reduce(DataFrame.unionByName, decided).withColumn("copies", whole)
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -193,14 +213,24 @@ def _snapped(chances: np.ndarray) -> np.ndarray:
     return np.where(np.abs(chances - nearest) < _SETTLED, nearest, chances)
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing phase: the rounding that is closest in words, and then in documents."""
-    undecided = np.flatnonzero(chances % 1)
+def land(chances: np.ndarray, sizes: np.ndarray, leeway: float = math.inf) -> np.ndarray:
+    """The landing phase: the rounding that is closest in words.
 
-    def miss(rounding: tuple[int, ...]) -> tuple[float, float]:
-        change = np.array(rounding) - chances[undecided]
-        return abs(change @ sizes[undecided]), abs(change.sum())
-
-    landed = chances.copy()
-    landed[undecided] = min(product((0, 1), repeat=len(undecided)), key=miss)
-    return landed
+    While that misses by more than ``leeway`` words, decided documents are opened again one by one,
+    taken and left ones in turn. So the total of documents gives way before that of words, and only
+    a few documents depart from their draw.
+    """
+    landed, undecided = np.round(chances), chances % 1 > 0
+    turn = np.where(landed, np.cumsum(landed), np.cumsum(1 - landed))
+    grain = max(1.0, sizes.sum() / _LANDING_TOTALS)
+    # Each rounding is the words that it misses by, and a bit for each document that it flips.
+    misses, flips = np.array([(landed - chances) @ sizes]), np.zeros(1, object)
+    for document in np.lexsort([turn, ~undecided]).tolist():
+        if not undecided[document] and np.abs(misses).min() <= max(leeway, grain / 2):
+            break
+        misses = np.append(misses, misses + (1 - 2 * landed[document]) * sizes[document])
+        flips = np.append(flips, flips | 1 << document)
+        different = np.unique(np.floor(misses / grain), return_index=True)[1]
+        misses, flips = misses[different], flips[different]
+    best = flips[np.abs(misses).argmin()]
+    return np.abs(landed - [best >> document & 1 for document in range(len(landed))])

@@ -2,16 +2,18 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from offblock.llm import queries
 from offblock.llm.mixing import Recipe, fly, land, mix_sources, plan_mix
 from offblock.sources.tables import small_table
 from tests.llm.support import table, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sample_dir
 
 
 def weights_of(spark, rows):
@@ -39,6 +41,26 @@ def test_the_landing_rounds_to_the_nearest_number_of_words():
     assert land(np.array([1, 0.4, 0.3]), np.array([9, 100, 50])).tolist() == [1, 0, 1]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_long_tailed_sizes_land_as_near_as_any_choice_of_documents(seed):
+    generator = np.random.default_rng(seed)
+    sizes, chances = generator.lognormal(5, 1.5, 12).round(), np.full(12, generator.random())
+    target = chances @ sizes
+    nearest = np.abs(np.array(list(product((0, 1), repeat=12))) @ sizes - target).min()
+    landed = land(fly(chances, sizes, generator), sizes, leeway=0)
+    assert abs(landed @ sizes - target) == pytest.approx(nearest)
+
+
+def test_a_giant_is_made_up_for_by_many_short_documents():
+    sizes, chances = np.array([1000.0, *[5] * 400]), np.array([0.4, *[0, 1] * 200])
+    assert land(chances, sizes, leeway=1) @ sizes == chances @ sizes
+
+
+def test_every_source_of_the_sample_comes_near_its_target(spark):
+    sources = queries.source_mix(spark, sample_dir("sf0.01")).toPandas().groupby("source")
+    np.testing.assert_allclose(sources.taken.sum(), sources.target.first(), rtol=0.01)
+
+
 def test_a_mix_balances_words_and_documents_whatever_the_layout(spark):
     rng = random.Random(2)
     sources = ["hot"] * 2000 + ["warm"] * 900 + ["scarce"] * 20
