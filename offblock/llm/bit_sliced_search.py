@@ -22,6 +22,7 @@ SCALE = 1024
 
 _WORDS_AT_ONCE = 512
 _LANE_BYTES = 16 * 1024 * 1024
+_TOO_LONG = "A vector is too long for 64-bit scores; lower the scale"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class BitSlicedIndex:
 
         A row takes no part if its id or vector is null, or a component is null or not finite.
         Shorter vectors are filled up with zeros. Repeated rows are all indexed, and other columns
-        are ignored. A vector so long that scores could exceed 64 bits raises an error.
+        are ignored. No rows give an empty index. A component beyond 62 bits raises an error.
         """
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,7 @@ class BitSlicedIndex:
                 for rows in np.array_split(by_id, math.ceil(len(batch) / block_rows)):
                     yield _sliced(batch.take(rows))
 
-        schema = "ids array<long>, floors array<long>, slices binary"
+        schema = "ids array<long>, floors array<long>, reaches array<long>, slices binary"
         return cls(store(_quantised(vectors, scale).mapInArrow(to_blocks, schema)), scale)
 
     def top_k(self, queries: DataFrame, k: int = 10, group_size: int = 1024) -> DataFrame:
@@ -54,7 +55,8 @@ class BitSlicedIndex:
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the integer ``score``. Ties go
         to the smaller id, and rows with the query's own id are no candidates. Queries take part
-        by the same rules as rows; of several with one id, the smallest vector is used.
+        by the same rules as rows; of several with one id, the smallest vector is used. If a query's
+        products with a block could add up to more than 64 bits, that raises an error.
 
         Nothing is broadcast: each task meets about ``group_size`` queries with a few blocks.
         """
@@ -100,9 +102,9 @@ def _each_of(parts: int) -> Column:
 def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     usable = F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf)
-    reach = F.aggregate(components, F.lit(0.0), lambda rest, x: rest + (F.abs(x) * scale + 1) ** 2)
-    values = F.when(reach < 2.0**63, F.transform(components, lambda x: F.floor(x * scale)))
-    too_long = F.raise_error(F.lit("A vector is too long for 64-bit scores; lower the scale"))
+    fits = F.forall(components, lambda x: F.abs(x) * scale < 2.0**62)
+    values = F.when(fits, F.transform(components, lambda x: F.floor(x * scale)))
+    too_long = F.raise_error(F.lit(_TOO_LONG))
     return vectors.where(usable).select(
         F.col("vec_id").cast("long"), values.otherwise(too_long).alias("values")
     )
@@ -138,6 +140,7 @@ def _sliced(rows: pa.RecordBatch) -> pa.RecordBatch:
         {
             "ids": list_array(rows["vec_id"], [len(rows)]),
             "floors": list_array(floors, [len(floors)]),
+            "reaches": list_array(np.abs(values).max(axis=0), [len(floors)]),
             "slices": [slices.tobytes()],
         }
     )
@@ -151,6 +154,8 @@ def _search_block(
     words = math.ceil(len(ids) / 64)
     slices = np.frombuffer(block["slices"][0].as_py(), np.uint64).reshape(-1, len(floors), words)
     all_weights = np.pad(all_weights, ((0, 0), (0, len(floors))))[:, : len(floors)]
+    if (np.abs(all_weights) @ block["reaches"][0].values.to_numpy().astype(float) >= 2**63).any():
+        raise OverflowError(_TOO_LONG)
     step = max(1, _WORDS_AT_ONCE // words)
     for start in range(0, len(query_ids), step):
         asking, weights = query_ids[start : start + step], all_weights[start : start + step]

@@ -54,6 +54,13 @@ def test_fewer_candidates_than_places(spark):
     assert_exact(spark, rows[:1], rows[:1], k=10)
 
 
+def test_a_large_vector_is_ranked_as_long_as_its_scores_fit(spark):
+    rows = [(1, [0.5, 0.5]), (2, [4e6, 0.0]), (3, [0.25, -(2.0**42)]), (4, [-1.0, 2.0**42])]
+    assert_exact(spark, rows, rows[:1], k=10)
+    with pytest.raises(PySparkException, match="64-bit"):
+        assert_exact(spark, rows, rows[3:], k=10)
+
+
 def test_scores_beyond_64_bits_are_refused(spark):
     with pytest.raises(PySparkException, match="64-bit"):
         BitSlicedIndex.of(table(spark, "embeddings", [(1, [1e30])]))
