@@ -8,6 +8,7 @@ Error-Correcting Output Coding", 2008).
 """
 
 import math
+import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,11 +35,12 @@ from offblock.sources.workspace import temporary_folder
 UNDETERMINED = "und"
 SAMPLE_SIZE = 5_000
 MAX_LANGUAGES = 256
+CODE_BITS = 64
 
 _GRAM_BYTES = (2, 3, 4)
 _SLOT_BITS = 17
 _SMOOTHING = 0.01
-_EXHAUSTIVE_UP_TO = 6
+_CODES_TRIED = 100
 # Overlapping n-grams are far from independent: a text of any length counts for at most so many.
 _EFFECTIVE_GRAMS = 25
 # The multiplier of 32-bit Fibonacci hashing.
@@ -75,24 +77,28 @@ class LanguageClassifier:
 
 
 def fit_language_classifier(
-    documents: DataFrame, sample_size: int = SAMPLE_SIZE
+    documents: DataFrame,
+    sample_size: int = SAMPLE_SIZE,
+    code_bits: int = CODE_BITS,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageClassifier:
     """Learn from at most ``sample_size`` documents (``doc_id``, ``text``) of each ``lang``.
 
     Rows without an id or a language teach nothing. With no rows left, every text will be ``und``.
-    More than ``MAX_LANGUAGES`` raise an error, which bounds the model.
+    Codewords have up to ``code_bits`` bits; more correct more errors and take longer. Fitting holds
+    a megabyte per language, so more than ``max_languages`` raise an error.
     """
     labelled = documents.select("doc_id", "lang", "text").where("lang IS NOT NULL")
     with temporary_folder(documents.sparkSession, "languages") as scratch:
         ids = store(sample_ids(labelled, sample_size, ["lang"]), scratch)
-        if ids.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise InputError(f"There are more than {MAX_LANGUAGES} languages")
+        if ids.select("lang").distinct().count() > max_languages:
+            raise InputError(f"There are more than {max_languages} languages")
         chosen = Lookup.of(ids, "doc_id", "lang").attach(labelled, "left_semi")
         sample = store(chosen.groupBy("doc_id", "lang").agg(F.min("text").alias("text")), scratch)
         counted = sample.groupBy("lang").applyInArrow(_count_grams, "lang string, counts binary")
         profiles = sorted(counted.collect())
         languages = [row.lang for row in profiles] or [UNDETERMINED]
-        code = codewords(len(languages))
+        code = codewords(len(languages), code_bits)
         counts = np.array([np.frombuffer(row.counts, np.int64) for row in profiles])
         gram_weights = np.array([_split_languages(counts, bit > 0) for bit in code.T], np.float32)
         accuracy = _bit_accuracy(sample.where(_has_letter()), languages, code, gram_weights)
@@ -125,18 +131,24 @@ def identify_languages(
     )
 
 
-def codewords(languages: int) -> np.ndarray:
-    """One row of +1 and -1 per language.
+def codewords(languages: int, bits: int = CODE_BITS) -> np.ndarray:
+    """One row of +1 and -1 per language: the best separated of many random codes.
 
-    A few languages get every possible split. More get the best separated of many random codes.
+    Each bit is a different split of the languages, so there are no more bits than splits.
     """
-    if languages <= _EXHAUSTIVE_UP_TO:
-        splits = np.arange(1, 2 ** (languages - 1))
-        return 2 * (splits >> np.arange(languages)[:, None] & 1) - 1
-    random, bits = np.random.default_rng(0), math.ceil(10 * math.log2(languages))
-    halves = np.tile(np.arange(languages)[:, None] % 2 * 2 - 1, bits)
-    codes = [random.permuted(halves, axis=0) for _ in range(100)]
-    return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
+    draws, wanted = random.Random(0), min(bits, 2 ** (languages - 1) - 1)
+
+    def draw() -> np.ndarray:
+        splits: set[int] = set()
+        while len(splits) < wanted:
+            splits.add(draws.randrange(1, 2 ** (languages - 1)))
+        sides = [[split >> row & 1 for split in sorted(splits)] for row in range(languages)]
+        return 2 * np.array(sides, np.int64) - 1
+
+    def closest(code: np.ndarray) -> int:
+        return (code @ code.T)[np.triu_indices(languages, 1)].max(initial=-wanted)
+
+    return min((draw() for _ in range(_CODES_TRIED)), key=closest)
 
 
 def _has_letter() -> Column:

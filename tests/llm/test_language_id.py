@@ -59,6 +59,32 @@ def test_decoding_corrects_wrong_bits(languages):
     assert decoder.decode(margins).argmax(axis=1).tolist() == list(range(languages))
 
 
+def test_decoding_equals_the_weighted_loss_added_up_bit_by_bit(classifier):
+    margins = np.random.default_rng(1).normal(0, 3, (50, classifier.code.shape[1]))
+
+    def loss(own, language):
+        bits = zip(own, classifier.code[language], classifier.loss_weights[language])
+        return sum(weight * np.log1p(np.exp(-side * margin)) for margin, side, weight in bits)
+
+    expected = [sorted(range(len(ALPHABETS)), key=lambda at: loss(own, at)) for own in margins]
+    assert np.argsort(-classifier.decode(margins)).tolist() == expected
+
+
+def test_short_texts_get_the_language_whose_own_letters_they_hold_most(spark, classifier):
+    rng = random.Random(9)
+    pairs = (rng.sample(list(ALPHABETS)[:5], 2) for _ in range(100))
+    texts = [f"{speak(rng, most, 12)} {speak(rng, least, 1)}" for most, least in pairs]
+    found = identify_languages(texts_table(spark, enumerate(texts)), classifier).orderBy("doc_id")
+    counted = [max(ALPHABETS, key=lambda x: sum(map(text.count, ALPHABETS[x]))) for text in texts]
+    assert [row.lang_pred for row in found.collect()] == counted
+
+
+def test_languages_that_cannot_be_told_apart_tie_by_name(spark):
+    documents = table(spark, "documents", [(1, "alike", "b", None), (2, "alike", "a", None)])
+    row = identify_languages(documents, fit_language_classifier(documents)).first()
+    assert row[1:] == ("a", 0.5, "b", True)
+
+
 def test_whole_texts_count_and_mixed_ones_are_ambiguous(spark, classifier):
     rng = random.Random(8)
     texts = [speak(rng, language) for language in ALPHABETS]
