@@ -5,6 +5,7 @@ root-to-leaf path its length and score. Only the chosen paths are then expanded,
 messages' texts are joined in. No tree is ever gathered in one task, however many replies it has.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
@@ -63,10 +64,17 @@ class ChatTemplate:
         return F.transform(F.transform(turns, split_turn), restore)
 
     def read_spans(self, formatted: Column, spans: Column) -> Column:
-        """The restored text under each span of a formatted conversation."""
-        return F.transform(
-            spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"]))
-        )
+        """The restored text under each span of a formatted conversation.
+
+        In UTF-8, finding a code point means walking from the start. Four bytes each make it a jump.
+        """
+
+        def cut(wide: Column, span: Column) -> Column:
+            own = wide.substr(4 * span["start"] + 1, 4 * span["length"])
+            return self.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32"))
+
+        encoded_once = F.array(F.encode(formatted, "UTF-32"))
+        return F.transform(encoded_once, lambda wide: F.transform(spans, lambda s: cut(wide, s)))[0]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
@@ -110,7 +118,7 @@ def format_reply_trees(
     A null role or text is empty, a null or NaN score is 0, and null is a ``conv_id`` like any
     other. A message whose parent is null or missing is a root. Of several messages with one id the
     best scored counts. Messages without an id, or whose ancestors form a circle, are on no path.
-    Other columns are ignored.
+    No messages give no rows, and other columns are ignored.
     """
     content = F.struct(
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
@@ -230,6 +238,7 @@ def audit_formatted(conversations: DataFrame, template: ChatTemplate = ChatTempl
     restored = conversations.select(
         "conv_id",
         "branch",
+        "piece",
         template.read_turns(formatted).alias("turns"),
         F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("loss"),
         F.length(formatted).cast("long").alias("formatted_chars"),
@@ -244,4 +253,5 @@ def audit_formatted(conversations: DataFrame, template: ChatTemplate = ChatTempl
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "branch",
+        "piece",
     )

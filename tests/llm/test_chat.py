@@ -110,6 +110,17 @@ def test_a_long_conversation_goes_on_in_further_rows(spark):
     assert [int(turn.text) for row in pieces for turn in row.turns] == list(range(25))
 
 
+def test_fifty_thousand_turns_are_read_back(spark):
+    text = "\ufeff" + "é" * 199
+    turn, count = f"### assistant ###\n{text}</turn>\n", 50_000
+    spans = [(n * len(turn) + turn.index(text), len(text)) for n in range(count)]
+    schema = "formatted string, loss_spans array<struct<start: int, length: int>>"
+    row = small_table(spark, [(turn * count, spans)], schema)
+    audit = audit_formatted(row.selectExpr("*", "1 conv_id", "1 branch", "3 piece")).first()
+    assert (audit.n_turns, audit.piece) == (count, 3)
+    assert audit.loss_sha256 == hashlib.sha256((text * count).encode()).hexdigest()
+
+
 def test_no_messages_give_no_rows(spark):
     assert audit_formatted(format_reply_trees(chain_turns(small_table(spark, [], TURNS)))).isEmpty()
 
