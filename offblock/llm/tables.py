@@ -1,7 +1,9 @@
 """Table steps that the corpus operators share."""
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,12 @@ from offblock.operators.joins import Lookup
 from offblock.sources.tables import table_path
 from offblock.sources.workspace import transient_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a session is set to while tables are being stored.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_writers_lock = threading.Lock()
+# For each session with writers at work, their number and its own settings.
+_writers: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,16 +33,32 @@ def store(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch or transient_folder(spark, 'corpus')}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _storing(spark):
         # A row may hold megabytes, so the writer has to watch its memory from the first one on.
         rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Of writers that overlap, the first changes the settings and the last restores them."""
+
+    def count(change: int) -> None:
+        with _writers_lock:
+            present = {key: spark.conf.get(key) for key in _WHILE_STORING}
+            writers, own = _writers.pop(spark, (0, present))
+            if writers := writers + change:
+                _writers[spark] = writers, own
+            for key, value in (_WHILE_STORING if writers else own).items():
+                spark.conf.set(key, value)
+
+    count(+1)
+    try:
+        yield
+    finally:
+        count(-1)
+
+
 def document_key(*content: str | Column) -> Column:
     """The column ``key``, which names a document even where ids are null or repeated.
 

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from offblock.concurrency import for_each
 from offblock.llm.components import connected_components
 from offblock.llm.parcels import pack, unpack
-from offblock.llm.tables import sample_ids
+from offblock.llm.tables import sample_ids, store
 from offblock.llm.words import NON_BLANK, Words, even_slices
 from offblock.sources.tables import small_table
 from tests.llm.support import lowest_reachable, words_of
@@ -55,6 +56,13 @@ def test_a_sample_is_the_lowest_hashes_of_each_group(spark, by):
     assert sorted(sample_ids(rows, 50, by).toPandas().doc_id) == sorted(expected.doc_id)
 
 
+def test_writers_side_by_side_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    stored = for_each(spark, range(12), lambda size: store(spark.range(size**5).distinct()))
+    assert [rows.count() for rows in stored.values()] == [size**5 for size in stored]
+    assert spark.conf.get(setting) == "false"
+
+
 def test_components_of_chains_stars_and_tangles(spark, tmp_path):
     rng = random.Random(3)
     links = [
