@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given, whatever those are. The operators
-say what becomes of nulls, blank texts and repeated rows; no rows in give no rows out.
+say what becomes of nulls, blank texts and repeated rows; no rows in give no rows out. Every stage
+judges a text whole, however long it is, and passes it on whole or not at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard``, and bring the rows of a shard together."""
+    """Add or replace each row's ``shard``, and bring the rows of a shard together."""
     return arrange_shards(docs, SHARDS)
 
 

@@ -42,7 +42,8 @@ def find_contamination(
     ascending distinct ``item_ids`` that occur.
 
     A null text has no words. Repeated documents each get their row, and repeated items count
-    once. An item without an id hits words but is not listed. Other columns are ignored.
+    once. An item without an id hits words but is not listed. A very long text is searched whole. No
+    documents give no rows, no items give no hits, and other columns are ignored.
 
     Tasks hold the patterns, so the benchmark is measured first. One of more than ``part_bytes``
     is searched part by part, each in a pass over the documents. No text is ever shuffled.

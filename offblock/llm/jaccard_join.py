@@ -69,7 +69,8 @@ def jaccard_join(
 
     Words are split at ASCII white space and lower-cased from A to Z. A null or blank text has an
     empty set and links with nothing. Repeated rows link with each other. A row without an id links
-    like any other, and a component in which no row has an id has a null ``component_id``.
+    like any other, and a component in which no row has an id has a null ``component_id``. A very
+    long text is one set of all its shingles, and no rows give none.
     """
     with temporary_folder(documents.sparkSession, "jaccard") as scratch:
         profiles = _profiles(documents, similarity, sizing, scratch)

@@ -94,7 +94,8 @@ def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Siz
     add-one word frequencies alone, in which all unknown words share one place in the vocabulary.
 
     A null text is empty: it has only its end mark. Repeated rows and null ids are scored like any
-    others. A model that has seen nothing gives every text the probability 1.
+    others, and a very long text to its end. A model that has seen nothing gives every text the
+    probability 1.
     """
     spark = documents.sparkSession
 

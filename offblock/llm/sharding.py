@@ -46,7 +46,8 @@ def assign_shards(
 
     The key defaults to ``doc_id``, or ``text`` where that is null, so equal texts under different
     ids spread like any others. Rows with equal keys share a shard, as do rows with a null key.
-    An existing column ``shard`` is replaced. The broadcast table has ``table_size`` rows.
+    A very long text is one row like any other, and no rows give none. An existing column ``shard``
+    is replaced. The broadcast table has ``table_size`` rows.
     """
     if key is None:
         key = F.coalesce(F.col("doc_id").cast("string"), "text")

@@ -53,7 +53,8 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path and no aliases, and is allowed.
     Repeated rows each get their row. A rule's null path is empty; a rule without a host or a known
-    verdict is ignored, and so are other columns.
+    verdict is ignored, and so are other columns. A very long page is searched whole for its links,
+    and no pages give no rows.
     """
     url = F.col("url")
     with temporary_folder(pages.sparkSession, "urls") as scratch:

@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 import offblock
 from offblock.llm.tables import read_table, store
-from tests.llm.support import ODD_TEXTS, table, with_clashing_columns, words_of, write_tables
+from tests.llm.support import ODD_TEXTS, prose, table, with_clashing_columns, words_of, write_tables
 from tests.support import read_frame, sample_dir
 
 # The ids of the planted documents, all of which are made up from the sample's clean texts.
@@ -75,7 +75,7 @@ def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_sharded(stages):
     assert Counter(sharded.doc_id) == Counter(mixed.doc_id) and sharded.shard.nunique() > 60
 
 
-@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(random.Random(1), 400_000)]])
 def test_the_whole_run_on_empty_and_odd_tables(spark, tmp_path, texts):
     rows = [(None if number % 2 else number, text, None, None) for number, text in enumerate(texts)]
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, {"documents": rows * 2}))

@@ -1,5 +1,6 @@
 """Shards are even, stable when their number changes, and found without Python workers."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -17,6 +18,22 @@ def test_shards_own_equal_shares_give_or_take_one_slot(shards, size):
     assert max(shares.values()) - min(shares.values()) <= 1
 
 
+def test_the_table_equals_turns_taken_over_written_out_preferences():
+    shards, size = [2, 3, 11, 40], 101
+
+    def preferences(shard):
+        names = (f"{purpose} {shard}".encode() for purpose in ("offset", "stride"))
+        offset, stride = (int(hashlib.blake2b(n, digest_size=8).hexdigest(), 16) for n in names)
+        return [(offset + rank * (stride % (size - 1) + 1)) % size for rank in range(size)]
+
+    owners = [None] * size
+    for turn in range(size):
+        shard = shards[turn % len(shards)]
+        assert sorted(preferences(shard)) == list(range(size))
+        owners[next(slot for slot in preferences(shard) if owners[slot] is None)] = shard
+    assert lookup_table(reversed(shards), size) == owners
+
+
 def test_removing_a_shard_moves_few_slots_but_its_own():
     before, after = lookup_table(range(50)), lookup_table(set(range(50)) - {17})
     assert sum(old not in (new, 17) for old, new in zip(before, after)) < 0.01 * len(before)

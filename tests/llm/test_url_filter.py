@@ -1,5 +1,6 @@
 """Blocks reach a page's aliases, and allow rules come first. All pages are made up."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import pytest
 
 from offblock.llm.url_filter import filter_urls
 from offblock.sources.tables import small_table
-from tests.llm.support import table, with_clashing_columns
+from tests.llm.support import lowest_reachable, table, with_clashing_columns
 
 RULES = [
     ("BAD.test", "/", "block"),
@@ -85,6 +86,28 @@ def test_repeated_pages_without_ids_around_one_address_all_get_their_row(judged)
     assert farm == {("block", "://bad.test/end"): 600}
 
 
+def test_verdicts_in_a_random_graph_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    own_verdicts = {"bad.test/": "block", "bad.test/press/": "allow", "free.test/": None}
+    starts = rng.choices(list(own_verdicts), weights=[3, 1, 12], k=400)
+    urls = [f"http://{start}{number}" for number, start in enumerate(starts)]
+    links = [(number, rng.randrange(400)) for number in rng.sample(range(400), 220)]
+    tags = {source: canonical(urls[target]) for source, target in links[::2]}
+    pages = table(spark, "pages", [(n, url, tags.get(n)) for n, url in enumerate(urls)])
+    moves = [(urls[source], urls[target]) for source, target in links[1::2]]
+
+    groups = lowest_reachable(range(400), links)
+    ruled = {(groups[number], own_verdicts[start]) for number, start in enumerate(starts)}
+    blocked = {group for group, own in ruled if own == "block" and (group, "allow") not in ruled}
+    expected = [
+        own_verdicts[start] or ("block" if groups[number] in blocked else "allow")
+        for number, start in enumerate(starts)
+    ]
+    rules = small_table(spark, RULES, "host string, path string, verdict string")
+    judged = filter_urls(pages, rules, small_table(spark, moves, "source string, target string"))
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == expected
+
+
 def test_without_rules_everything_is_allowed(spark):
     pages = table(spark, "pages", [(1, "http://bad.test/x", None)])
     rules = small_table(spark, [], "host string, path string, verdict string")
