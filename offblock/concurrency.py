@@ -14,18 +14,25 @@ Result = TypeVar("Result")
 
 
 def for_each(
-    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+    spark: SparkSession,
+    items: Iterable[Item],
+    action: Callable[[Item], Result],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> dict[Item, Result]:
     """Run ``action`` on every item from a few threads and return the results by item.
 
     Iterative fits leave executors idle between their jobs; overlapping them fills those gaps.
-    The threads inherit the caller's job group, tags and scheduler pool.
+    The threads inherit the caller's job group, tags and scheduler pool. After a failure or an
+    interrupt, the actions under way are finished and those still waiting are dropped.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = {
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
-        return {item: future.result() for item, future in futures.items()}
+        try:
+            return {item: future.result() for item, future in futures.items()}
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

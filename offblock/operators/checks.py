@@ -30,3 +30,11 @@ def require_key(rows: DataFrame, key: str) -> None:
     if offender is not None:
         value, copies = offender
         raise InputError(f"{key} must be filled and unique, but {copies} row(s) hold {value!r}")
+
+
+def table_fingerprint(rows: DataFrame) -> str:
+    """A text that changes with any cell or type, but not with the order of rows or columns."""
+    # Spark's hashes skip nulls, so a value could move into an empty neighbour unnoticed.
+    cells = (part for name in sorted(rows.columns) for part in (F.isnull(name), F.col(name)))
+    size, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38, 0)"))).first()
+    return f"{sorted(rows.dtypes)}:{size}:{total}"

@@ -6,13 +6,14 @@ Scratch tables and that temporary folder are removed when the application ends,
 """
 
 import atexit
+import json
 import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -161,6 +162,35 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, which means the same from everywhere."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Write one line of JSON without a Spark job. The file appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, unfinished = _resolve(spark, f"{posixpath.dirname(path)}/_{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.writeBytes(json.dumps(record) + "\n")
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be written")
+
+
+def read_record(spark: SparkSession, path: str) -> dict:
+    """What ``write_record`` wrote."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a new path, also between file systems."""
+    places = (*_resolve(spark, source), *_resolve(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
