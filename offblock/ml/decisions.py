@@ -1,6 +1,7 @@
-"""The last stage of every model, which turns scores into decisions."""
+"""The stage of every model that turns scores into decisions."""
 
 from dataclasses import asdict
+from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.ml import PipelineModel, Transformer
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.numeric import exceeds
 from offblock.ml.classifiers import Classifier
+from offblock.ml.inspection import stage_of
 from offblock.ml.persistence import Savable
 from offblock.ml.stages import import_path
 
@@ -26,25 +28,23 @@ class Decision(Transformer, Savable):
     kind = Param(Params._dummy(), "kind", "import path of the classifier's settings")
     settings = Param(Params._dummy(), "settings", "the values of those settings")
     fitRows = Param(Params._dummy(), "fitRows", "how many rows the classifier learned from")
+    lastPeriod = Param(Params._dummy(), "lastPeriod", "the latest period among those rows")
 
     @classmethod
-    def after(
-        cls, classifier: Classifier, fit_rows: int, threshold: float | None = None
-    ) -> "Decision":
-        """Without a threshold, flags probabilities above one half and margins above 0."""
-        if threshold is None:
-            threshold = 0.5 if classifier.gives_probability else 0.0
+    def after(cls, classifier: Classifier, fit_rows: int, last_period: str) -> "Decision":
+        """Flags probabilities above one half and margins above 0."""
         return cls()._set(
-            flagAbove=float(threshold),
+            flagAbove=0.5 if classifier.gives_probability else 0.0,
             kind=import_path(type(classifier)),
             settings=asdict(classifier),
             fitRows=fit_rows,
+            lastPeriod=last_period,
         )
 
     @staticmethod
     def of(model: PipelineModel) -> "Decision":
         """The stage of a fitted model."""
-        return model.stages[-1]
+        return stage_of(model, Decision)
 
     @property
     def threshold(self) -> float:
@@ -61,6 +61,10 @@ class Decision(Transformer, Savable):
         """How many rows the model learned from."""
         return self.getOrDefault(self.fitRows)
 
+    def has_learned_up_to(self, period: date) -> bool:
+        """Whether the model is known to have learned from rows of that period or a later one."""
+        return self.isSet(self.lastPeriod) and self.getOrDefault(self.lastPeriod) >= str(period)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if self.classifier.gives_probability:
             score, outputs = vector_to_array(F.col("probability"))[1], ["probability"]
@@ -73,5 +77,5 @@ class Decision(Transformer, Savable):
 def with_threshold(model: PipelineModel, threshold: float) -> PipelineModel:
     """The same model, flagging the scores above another threshold."""
     old = Decision.of(model)
-    new = Decision.after(old.classifier, old.fit_rows, threshold)
-    return PipelineModel([*model.stages[:-1], new])
+    new = old.copy({old.flagAbove: float(threshold)})
+    return PipelineModel([new if stage is old else stage for stage in model.stages])

@@ -8,7 +8,7 @@ stored copy of them; each is a filter and a projection of it.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,8 @@ from offblock.ml.classifiers import Classifier
 from offblock.ml.decisions import Decision
 from offblock.ml.encoders import MeanEncoder
 from offblock.ml.scaling import RangeScaler
-from offblock.operators.checks import InputError
+from offblock.ml.stages import LookupStage
+from offblock.operators.checks import InputError, table_fingerprint
 from offblock.sources.workspace import checkpoint
 
 MAX_ROWS_PER_PARTITION = 500_000
@@ -62,14 +63,19 @@ def training_partitions(rows: int) -> int:
 class TrainingSet:
     """One fit: its learned ``features``, and the vectors of its rows.
 
-    ``learning`` holds ``size`` rows with their ``weight``. ``held_out`` holds the rows that
-    nothing was learned from, ready to be scored.
+    ``learning`` holds ``size`` rows, none after the ``last_period``, with their ``weight``.
+    ``held_out`` holds the rows that nothing was learned from, ready to be scored.
     """
 
     features: PipelineModel
     learning: DataFrame
     held_out: DataFrame
     size: int
+    last_period: str
+
+    def stored(self) -> "TrainingSet":
+        """The same fit with its vectors computed once, for many classifiers to read."""
+        return replace(self, learning=checkpoint(self.learning), held_out=checkpoint(self.held_out))
 
     def fit(self, classifier: Classifier) -> Model:
         """The bare classifier, fitted to the vectors."""
@@ -83,7 +89,8 @@ class TrainingSet:
 
     def scorer(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads vectors and adds ``score`` and ``prediction``."""
-        return PipelineModel([self.fit(classifier), Decision.after(classifier, self.size)])
+        decision = Decision.after(classifier, self.size, self.last_period)
+        return PipelineModel([self.fit(classifier), decision])
 
     def model(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads raw rows and adds ``score`` and ``prediction``."""
@@ -95,19 +102,30 @@ class Trainer:
     """How rows become vectors: stages that learn nothing, then mean encoding, then scaling.
 
     ``row_id`` names a filled, unique column. It fixes the layout of the training rows, and
-    with it every random draw.
+    with it every random draw. ``period`` is SQL for a row's date; models remember the latest.
     """
 
     row_stages: Sequence[Transformer]
     encoder: MeanEncoder
     scaler: RangeScaler
     row_id: str
+    period: str = "NULL"
 
     @property
     def features(self) -> Pipeline:
         """The same steps as an ordinary Spark ML estimator."""
         return Pipeline(stages=[*self.row_stages, self.encoder, self.scaler])
 
+    def fingerprint(self) -> str:
+        """A text that changes with the parameters of any step, and with any lookup table."""
+
+        def describe(stage: Transformer) -> tuple:
+            settings = sorted((each.name, value) for each, value in stage.extractParamMap().items())
+            table = table_fingerprint(stage.table) if isinstance(stage, LookupStage) else None
+            return type(stage).__name__, settings, table
+
+        return repr([self.row_id, *map(describe, self.features.getStages())])
+
     def fit(self, classifier: Classifier, rows: DataFrame) -> PipelineModel:
         """Fit one whole model on all the rows."""
         return self.training_set(rows).model(classifier)
@@ -119,11 +137,13 @@ class Trainer:
     def training_sets(self, rows: DataFrame, fits: Sequence[Column]) -> list[TrainingSet]:
         """Learn the features and class weights of several fits together."""
         spark = rows.sparkSession
-        derived, means, sizes = together(
+        periods = [F.max(F.when(learns, F.expr(self.period))) for learns in fits]
+        derived, means, sizes, latest = together(
             spark,
             lambda: PipelineModel(list(self.row_stages)).transform(rows),
             lambda: self.encoder.fit_each(rows, fits),
             lambda: class_sizes(rows, fits),
+            lambda: rows.agg(*periods).first(),
         )
         if not all(sizes):
             raise InputError("There are no rows to learn from")
@@ -150,6 +170,7 @@ class Trainer:
                 vectors.where("learns"),
                 vectors.where(~F.col("learns")),
                 sum(sizes[fit].values()),
+                str(latest[fit] or ""),
             )
 
         return list(for_each(spark, range(len(fits)), assemble).values())

@@ -115,7 +115,8 @@ def flight_trainer(
 ) -> Trainer:
     """A trainer of delay models that read raw flights and use the given features, scaled."""
     row_stages = [airport_type_stage(airport_types), RowFeatures(calendar)]
-    return Trainer(row_stages, MeanEncoder(MEAN_DELAYS), RangeScaler(features), "flight_id")
+    encoder, scaler = MeanEncoder(MEAN_DELAYS), RangeScaler(features)
+    return Trainer(row_stages, encoder, scaler, "flight_id", rules.MONTH_START)
 
 
 def trainer_like(model: PipelineModel, trainer: Trainer) -> Trainer:

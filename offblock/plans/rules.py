@@ -27,6 +27,7 @@ FORECAST_COSTS = ErrorCosts(
 PLACEHOLDER_TAIL_NUM = "Unknow"
 
 DATE_PARTS = ("flight_year", "flight_month", "day_of_month")
+MONTH_START = "make_date(flight_year, flight_month, 1)"
 DELAY_CAUSES = (
     "carrier_delay",
     "weather_delay",
@@ -76,7 +77,7 @@ def flight_date() -> Column:
 
 def month_start() -> Column:
     """The first day of the month of the scheduled departure."""
-    return F.make_date("flight_year", "flight_month", F.lit(1))
+    return F.expr(MONTH_START)
 
 
 def left_late() -> Column:
