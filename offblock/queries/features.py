@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs import preparation
+from offblock.jobs.pinned_split import PinnedSplit
 from offblock.ml import encoders
 from offblock.ml.halving import with_first_sample
 from offblock.ml.stages import ColumnRule, FunctionStage
 from offblock.ml.validation import FOLDS, with_folds
+from offblock.ml.value_stage import ValueStage
 from offblock.plans import congestion, features, rules, splits
 from offblock.plans.calendars import LEGACY_CALENDAR, TRUE_CALENDAR
+from offblock.plans.feeds import apply_reports
 from offblock.plans.models import FOREST_GRID
+from offblock.plans.request_values import REQUEST_RULES
 from offblock.sources.tables import load_table
 from offblock.sources.workspace import scratch_folder
 
@@ -30,6 +34,15 @@ def training_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.training_flights(load_table(spark, data_dir, "flights"))
 
 
+def saved_split_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights of a saved split as they stand after all reports, each still in its split."""
+    flights, reports = (load_table(spark, data_dir, name) for name in ("flights", "flight_reports"))
+    pinned = PinnedSplit(spark, scratch_folder(spark, "split"))
+    pinned.pin(flights)
+    pinned.update(apply_reports(flights, reports))
+    return pinned.rows()
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every training row."""
     dealt = with_folds(training_flights(spark, data_dir), "flight_id")
@@ -138,3 +151,13 @@ def custom_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     stage.write().session(spark).save(path)
     loaded = FunctionStage.read().session(spark).load(path)
     return loaded.transform(load_table(spark, data_dir, "flights"))
+
+
+def custom_value_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request after a stage of plain functions of one value, saved and loaded again."""
+    path = scratch_folder(spark, "stage")
+    ValueStage(REQUEST_RULES).write().session(spark).save(path)
+    sources = sorted({rule.source for rule in REQUEST_RULES})
+    requests = load_table(spark, data_dir, "flight_requests").select("request_id", *sources)
+    derived = ValueStage.read().session(spark).load(path).transform(requests.distinct())
+    return derived.select("request_id", *(rule.output for rule in REQUEST_RULES))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans import delay_patterns
+from offblock.plans.delay_burden import delay_burden
 from offblock.sources.tables import load_table
 
 
@@ -11,6 +12,11 @@ def route_custom_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_patterns.route_figures(load_table(spark, data_dir, "flights"))
 
 
+def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each origin's departure delays, and the share of its worst tenth, by plain Python code."""
+    return delay_burden(load_table(spark, data_dir, "flights"))
+
+
 def carrier_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's share of delayed flights, with one column per weekday."""
     return delay_patterns.carrier_weekday_rates(load_table(spark, data_dir, "flights"))
