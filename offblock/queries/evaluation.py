@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offblock.functions.metrics import CELLS
 from offblock.operators import classification
 from offblock.operators.curves import ThresholdSweep
+from offblock.operators.histograms import binned_density
 from offblock.plans import forecasts
 from offblock.plans.rules import FORECAST_COSTS
 from offblock.sources.tables import load_table
@@ -101,3 +102,9 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cost curve at 101 points, short enough to plot."""
     return forecasts.short_cost_curve(load_table(spark, data_dir, "flight_scores"))
+
+
+def approx_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth density of each model's scores, to within 0.0001 over its bandwidth."""
+    curves = binned_density(load_table(spark, data_dir, "flight_scores"), _BY_MODEL, "score")
+    return curves.withColumnRenamed("value_count", "scored_rows")
