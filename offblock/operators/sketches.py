@@ -27,21 +27,53 @@ TASKS_PER_MERGE = 256
 _ROC_POINTS = 1000
 
 
-def distinct_estimate(value: Column) -> Column:
-    """Aggregate: about how many different values there are, nulls aside."""
-    return F.hll_sketch_estimate(_distinct_sketch(value))
-
-
 def _distinct_sketch(value: Column) -> Column:
     # Hashing first lets the sketch take any type, and the empty text, which it would skip.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
 
 
-def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
-    """Aggregate: for each share, an observed value whose rank is within about 0.05% of it."""
-    sketch = F.kll_sketch_agg_double(value.cast("double"), _KLL_SIZE)
-    quantiles = F.kll_sketch_get_quantile_double(sketch, literal_array(shares, "double"))
-    return F.when(F.count(value) > 0, quantiles)
+def sketch_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    column: str,
+    shares: Iterable[float],
+    distinct: Sequence[str] = (),
+    tasks_per_merge: int = TASKS_PER_MERGE,
+) -> DataFrame:
+    """Per group, a column's exact ``value_count``, ``minimum`` and ``maximum``, and ``quantiles``.
+
+    Those list for each share an observed value whose rank is within about 0.05% of it. Each
+    column ``c`` in ``distinct`` adds ``distinct_c``, about how many different values it has.
+    The sketches are merged in two levels, so that no task receives those of all others.
+    """
+    value = F.col(column).cast("double")
+    bundles = rows.select("*", _bundle(tasks_per_merge)).groupBy(*by, "_bundle").agg(
+        F.count(value).alias("value_count"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+        F.kll_sketch_agg_double(value, _KLL_SIZE).alias("ranks"),
+        *(_distinct_sketch(F.col(name)).alias(f"distinct_{name}") for name in distinct),
+    )
+    estimates = [f"distinct_{name}" for name in distinct]
+    return bundles.groupBy(*by).agg(
+        F.sum("value_count").alias("value_count"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+        _merged_quantiles(shares, _KLL_SIZE).alias("quantiles"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in estimates),
+    )
+
+
+def _bundle(tasks_per_merge: int) -> Column:
+    return F.floor(F.spark_partition_id() / tasks_per_merge).alias("_bundle")
+
+
+def _merged_quantiles(shares: Iterable[float], sketch_size: int) -> Column:
+    """Aggregate over sketches of ``ranks`` with their ``value_count``; null if all are empty."""
+    ranks = F.when(F.col("value_count") > 0, F.col("ranks"))
+    merged = F.kll_merge_agg_double(ranks, sketch_size)
+    quantiles = F.kll_sketch_get_quantile_double(merged, literal_array(shares, "double"))
+    return F.when(F.count(ranks) > 0, quantiles)
 
 
 def approx_profile(
@@ -64,19 +96,15 @@ def approx_profile(
             (ranks if name in numeric else F.lit(None).cast("binary")).alias("ranks"),
         )
 
-    bundled = rows.withColumn("_bundle", F.floor(F.spark_partition_id() / tasks_per_merge))
     all_columns = F.array(*map(sketches, rows.columns)).alias("sketches")
-    bundles = bundled.groupBy("_bundle").agg(all_columns)
-    ranks = F.when(F.col("value_count") > 0, F.col("ranks"))
-    merged = F.kll_merge_agg_double(ranks, sketch_size)
-    quartiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUARTILES.values())))
+    bundles = rows.select("*", _bundle(tasks_per_merge)).groupBy("_bundle").agg(all_columns)
     per_column = (
         bundles.select(F.inline("sketches"))
         .groupBy("column_name")
         .agg(
             F.sum("value_count").alias("value_count"),
             F.hll_sketch_estimate(F.hll_union_agg("registers")).alias("distinct_values"),
-            F.when(F.count(ranks) > 0, quartiles).alias("quartiles"),
+            _merged_quantiles(QUARTILES.values(), sketch_size).alias("quartiles"),
         )
     )
     names = small_table(rows.sparkSession, zip(rows.columns), "column_name string")
@@ -98,20 +126,16 @@ def approx_roc_area(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     distribution function by about 0.001 at most, whatever the range and the ties of the scores.
     """
     shares = ((point + 0.5) / _ROC_POINTS for point in range(_ROC_POINTS))
-    sketches = (
-        _judged(scored)
-        .groupBy(*by, "label")
-        .agg(F.count("*").alias("rows"), quantile_estimates(F.col("score"), shares).alias("scores"))
-    )
-    is_positive = F.col("label") == 1
+    sketches = sketch_groups(_judged(scored), [*by, "label"], "score", shares)
+    is_positive, rows = F.col("label") == 1, F.col("value_count")
     stand_ins = (
-        sketches.withColumn("score", F.explode("scores"))
+        sketches.withColumn("score", F.explode("quantiles"))
         .groupBy(*by, "score")
         .agg(
             F.count_if(is_positive).alias("positives"),
             F.count_if(~is_positive).alias("negatives"),
-            F.max(F.when(is_positive, F.col("rows")).otherwise(0)).alias("positive_rows"),
-            F.max(F.when(is_positive, 0).otherwise(F.col("rows"))).alias("negative_rows"),
+            F.max(F.when(is_positive, rows).otherwise(0)).alias("positive_rows"),
+            F.max(F.when(is_positive, 0).otherwise(rows)).alias("negative_rows"),
         )
     )
     upwards = Window.partitionBy(*by).orderBy("score")
@@ -133,9 +157,9 @@ def decisions_at_quantiles(scored: DataFrame, group: str, steps: int = 100) -> D
     every row; the last step is the highest score and flags none.
     """
     judged = _judged(scored).select(group, "label", "score")
-    inner = quantile_estimates(F.col("score"), (step / steps for step in range(1, steps)))
-    thresholds = F.concat(F.array(F.min("score") - 1), inner, F.array(F.max("score")))
-    grids = checkpoint(judged.groupBy(group).agg(thresholds.alias("thresholds")))
+    sketches = sketch_groups(judged, [group], "score", (step / steps for step in range(1, steps)))
+    thresholds = F.concat(F.array(F.col("minimum") - 1), "quantiles", F.array("maximum"))
+    grids = checkpoint(sketches.select(group, thresholds.alias("thresholds")))
 
     # Step 0 flags every row, so the later thresholds below a score give the last step that does.
     later = Lookup.of(grids.withColumn("thresholds", F.slice("thresholds", 2, steps)), group)

@@ -1,5 +1,7 @@
 """Hypotheses about where delays come from: routes, carriers, times, airports, earlier legs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from offblock.functions.calendar import clock_hour, us_holiday
 from offblock.functions.numeric import power_of_two_floor
 from offblock.operators.grouping import ExactQuantile, aggregate_groups
 from offblock.operators.ordered import scan_in_order
-from offblock.operators.sketches import distinct_estimate, quantile_estimates
+from offblock.operators.sketches import sketch_groups
 from offblock.plans import rules
 from offblock.plans.features import AIRPORT_ROLES, airport_type_stage
 
@@ -100,7 +102,9 @@ def congestion_rates(flights: DataFrame) -> DataFrame:
     )
 
 
-def previous_legs(flights: DataFrame) -> DataFrame:
+def previous_legs(
+    flights: DataFrame, own_measures: Sequence[str] = ("dep_delay", "late_aircraft_delay")
+) -> DataFrame:
     """Each flight beside its aircraft's previous one, if that landed where this one starts."""
     legs = flights.where(rules.has_known_aircraft()).select(
         "flight_id",
@@ -109,8 +113,7 @@ def previous_legs(flights: DataFrame) -> DataFrame:
         "crs_dep_time",
         *AIRPORT_ROLES,
         "arr_delay",
-        "dep_delay",
-        "late_aircraft_delay",
+        *own_measures,
     )
     paired = scan_in_order(
         legs,
@@ -124,17 +127,17 @@ def previous_legs(flights: DataFrame) -> DataFrame:
         "previous_flight_id",
         F.datediff("date", "previous_date").alias("days_between"),
         "previous_arr_delay",
-        "dep_delay",
-        "late_aircraft_delay",
+        *own_measures,
     )
 
 
 def origin_delay_tails(flights: DataFrame) -> DataFrame:
     """Estimates of each origin's median and extreme departure delays, and of its aircraft."""
-    sketched = flights.groupBy("origin").agg(
-        F.count("dep_delay").alias("delay_count"),
-        quantile_estimates(F.col("dep_delay"), TAIL_QUANTILES.values()).alias("quantiles"),
-        distinct_estimate(F.col("tail_num")).alias("aircraft"),
+    shares = TAIL_QUANTILES.values()
+    sketched = sketch_groups(flights, ["origin"], "dep_delay", shares, distinct=["tail_num"])
+    return sketched.select(
+        "origin",
+        F.col("value_count").alias("delay_count"),
+        *(F.col("quantiles")[at].alias(name) for at, name in enumerate(TAIL_QUANTILES)),
+        F.col("distinct_tail_num").alias("aircraft"),
     )
-    quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(TAIL_QUANTILES))
-    return sketched.select("origin", "delay_count", *quantiles, "aircraft")

@@ -150,6 +150,16 @@ def test_the_profile_merges_in_two_levels_and_keeps_its_bounds(spark):
     assert [value ** (1 / 3) / 1000 for value in found["skewed"][3:]] == shares
 
 
+def test_a_hot_groups_sketches_merge_in_two_levels(spark):
+    rows = spark.range(300_000, numPartitions=40).selectExpr("id % 3 = 0 AS hot", "id")
+    sketched = sketches.sketch_groups(rows, ["hot"], "id", [0.1, 0.9], ["id"], tasks_per_merge=6)
+    assert physical_plan(sketched).count("Exchange hashpartitioning") == 2
+    hot = sketched.where("hot").first()
+    assert (hot.value_count, hot.minimum, hot.maximum) == (100_000, 0, 299_997)
+    assert hot.quantiles == pytest.approx([30_000, 270_000], abs=300)
+    assert hot.distinct_id == pytest.approx(100_000, rel=0.03)
+
+
 def test_approximate_delay_quantiles_per_origin(spark, data_dir):
     origins = read_frame(data_dir, "flights").groupby("origin")
     found = patterns.approx_origin_delay_quantiles(spark, data_dir).collect()
