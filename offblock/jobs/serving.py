@@ -6,21 +6,23 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
 from offblock.functions.metrics import CELLS, ErrorCosts
+from offblock.ml.calibration import is_calibrated
 from offblock.ml.classifiers import Classifier
 from offblock.ml.decisions import Decision, with_threshold
 from offblock.ml.training import Trainer
 from offblock.ml.validation import confusion_of, confusion_table
-from offblock.operators.checks import require_columns
+from offblock.operators.checks import InputError, require_columns
 from offblock.operators.grouping import stack
 from offblock.operators.joins import Lookup
-from offblock.plans.features import model_inputs, trainer_like
+from offblock.plans.features import trainer_like
 from offblock.plans.feeds import apply_reports, latest_reports
 from offblock.plans.forecasts import measures
 from offblock.plans.models import DEFAULT_FOREST, cheaper_model
 from offblock.plans.rules import FORECAST_COSTS, is_usable, month_start
 from offblock.plans.splits import MODELLING_COLUMNS, model_flights, training_flights
+from offblock.plans.turnaround import inputs_for
 from offblock.sources.model_store import ModelRegistry
-from offblock.sources.schemas import FLIGHT_REPORTS, FLIGHTS
+from offblock.sources.schemas import FLIGHT_REPORTS
 from offblock.sources.tables import save_table
 from offblock.sources.workspace import materialize, use_all_cores
 
@@ -38,10 +40,10 @@ def score_flight_table(model: PipelineModel, flights: DataFrame, output_folder:
 
     Every flight gets a row with the ``threshold`` that was saved with the model. Its ``status``
     is ``scored``, or ``skipped``, with a null score, if a cleaning rule removes the flight.
+    A calibrated model adds its ``probability``. For a turnaround model, the table also has to hold
+    the flights before these, with their delays.
     """
-    needed = ["flight_id", *model_inputs(model)]
-    require_columns(flights, (FLIGHTS[name] for name in needed))
-    inputs = flights.select(*needed)
+    inputs = inputs_for([model], flights)
     answers = stack([model.transform(inputs.where(is_usable())), inputs.where(~is_usable())])
     predictions = answers.select(
         "flight_id",
@@ -49,6 +51,7 @@ def score_flight_table(model: PipelineModel, flights: DataFrame, output_folder:
         "score",
         F.lit(Decision.of(model).threshold).alias("threshold"),
         "prediction",
+        *(["probability"] if is_calibrated(model) else []),
     )
     return save_table(predictions, output_folder, "predictions")
 
@@ -69,12 +72,16 @@ def retrain(
     ``current`` is the registry's model in use. Its features, calendar, classifier and threshold
     then take the place of the given ones, so whatever it serves can go on with its successor.
     With an empty registry it is first fitted to the history's training rows outside that month.
+    A model that has learned from that month would win unfairly, so then the job refuses to run.
     """
     flights = use_all_cores(flights.select(*MODELLING_COLUMNS))
     up_to_date = materialize(model_flights(apply_reports(flights, reports)), "reported")
-    is_latest = month_start() == up_to_date.agg(F.max(month_start())).first()[0]
+    latest_month = up_to_date.agg(F.max(month_start())).first()[0]
+    is_latest = month_start() == latest_month
     holdout = up_to_date.where(is_latest)
     in_use = registry.load() if registry.in_use() else None
+    if in_use and Decision.of(in_use).has_learned_up_to(latest_month):
+        raise InputError(f"The model in use has seen {latest_month:%Y-%m}; wait for a newer month")
 
     def current() -> PipelineModel:
         if in_use:

@@ -14,6 +14,8 @@ DEFAULT_SEED = 123
 # Stands in for "no limit". A tree grown to purity is as large as its training data; at this
 # depth the model has a fixed size bound and needs a fixed number of passes.
 DEEPEST_TREE = 12
+# The deepest that MLlib can grow a tree.
+FULL_DEPTH = 30
 # A feature is cut into so many ranges, and a tree splits only between them.
 DEFAULT_BINS = 32
 
@@ -87,7 +89,7 @@ class Forest:
 
     ``min_split`` is the number of rows that a node needs to be split. MLlib only has a minimum
     per child, so the estimator asks half as many of each. Without a ``max_depth``, trees stop at
-    ``DEEPEST_TREE``; MLlib allows up to 30.
+    ``DEEPEST_TREE``. For fully grown ones, see ``DeepForest``.
     """
 
     gives_probability: ClassVar[bool] = True

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
 from offblock.functions.metrics import CELLS, ErrorCosts
-from offblock.ml.classifiers import Classifier, DecisionTree, Forest, LinearSvm, LogisticRegression
+from offblock.ml.classifiers import (
+    FULL_DEPTH,
+    Classifier,
+    DecisionTree,
+    Forest,
+    LinearSvm,
+    LogisticRegression,
+)
 from offblock.ml.decisions import with_threshold
+from offblock.ml.deep_forest import DeepForest
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation, confusion_of, confusion_table
 from offblock.operators.checks import InputError
@@ -33,6 +41,8 @@ CLASSIFIERS = {
     "rfc": DEFAULT_FOREST,
 }
 
+FULL_DEPTH_MODELS = {"tree": DecisionTree(max_depth=FULL_DEPTH), "forest": DeepForest()}
+
 # The settings that tuning tries: trees, features per split, depth, rows needed to split.
 FOREST_GRID = tuple(
     Forest(*setting) for setting in product((50, 100, 200), ("sqrt", "log2"), (3, 5, 8), (2, 5, 10))

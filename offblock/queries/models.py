@@ -1,13 +1,16 @@
 """Queries that train, compare, tune and apply the delay classifiers."""
 
+from contextlib import suppress
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
-from offblock.jobs import appraisal, modelling, preparation, serving
+from offblock.jobs import appraisal, modelling, preparation, refinement, serving
 from offblock.ml import inspection
 from offblock.ml.decisions import Decision
+from offblock.ml.halving import SearchStopped
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation, f1_per_fold
 from offblock.plans import models
@@ -130,6 +133,39 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+def resume_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial of a forest search that was stopped after 150 of them and then resumed."""
+    trainer, train = _trainer(spark, data_dir), _split(spark, data_dir).train
+    folder = scratch_folder(spark, "tuning")
+    with suppress(SearchStopped):
+        modelling.tune_forest(trainer, train, folder, max_trials=150)
+    modelling.tune_forest(trainer, train, folder)
+    return spark.read.parquet(f"{folder}/{modelling.TRIALS_TABLE}")
+
+
+def calibrate_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test flights with a calibrated probability of delay by each of the four classifiers."""
+    return refinement.calibrate_classifiers(
+        _trainer(spark, data_dir), _split(spark, data_dir), scratch_folder(spark, "calibration")
+    )
+
+
+def full_depth_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training and test flights, scored by a saved tree and forest that were fully grown."""
+    return refinement.grow_to_full_depth(
+        _trainer(spark, data_dir), _split(spark, data_dir), scratch_folder(spark, "depth")
+    )
+
+
+def turnaround_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test flights, scored from the schedule alone and again once their aircraft is in."""
+    return refinement.forecast_turnarounds(
+        load_table(spark, data_dir, "flights"),
+        load_table(spark, data_dir, "airport_types"),
+        scratch_folder(spark, "turnarounds"),
+    )
+
+
 def choose_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default and the tuned forest on the test rows, with the cheaper one chosen."""
     return modelling.tune_and_choose(

@@ -258,6 +258,56 @@ def test_the_search_narrows_54_settings_down_to_one(result_of, training_rows):
     assert scores[-1].max() >= 0.84
 
 
+def test_a_resumed_search_has_the_trials_of_the_unstopped_one(result_of, training_rows):
+    trials = result_of(models.resume_forest_search)
+    assert len(trials) == 240 and (~trials.resumed).sum() == 150
+    assert trials.f1.tolist() == pytest.approx(f1_of_counts(trials).fillna(0).tolist())
+    setting = ["trees", "max_features", "max_depth", "min_split"]
+    history = result_of(models.tune_forest).set_index(setting)
+    for number, own in trials.groupby("search_round"):
+        places = own.groupby("place")
+        tested = places[["tp", "fn", "fp", "tn"]].sum().sum(axis=1)
+        assert {*tested, *own.sample_rows} == {len(training_rows) // 27 * 3**number}
+        assert places.f1.mean().round(12).is_monotonic_decreasing
+        expected = history[f"f1_round_{number}"].dropna().to_dict()
+        assert own.groupby(setting).f1.mean().to_dict() == pytest.approx(expected)
+
+
+def test_calibrated_probabilities_match_the_observed_rates(result_of, held_out):
+    scored = result_of(models.calibrate_classifiers).sort_values("score")
+    assert set(scored.model) == {"log_reg", "svm", "dtc", "rfc"}
+    for name, own in scored.groupby("model"):
+        assert len(own.merge(held_out[["flight_id", "label"]])) == len(own) == len(held_out)
+        assert own.probability.is_monotonic_increasing and own.probability.between(0, 1).all()
+        gaps = (own.probability - own.label).groupby(np.minimum(own.probability // 0.1, 9)).sum()
+        assert gaps.abs().sum() / len(own) <= 0.05
+        assert pair_counting_auc(own.label, own.probability) >= (0.93 if name == "rfc" else 0.76)
+
+
+def test_fully_grown_trees_know_their_rows_by_heart_and_still_generalise(result_of, model_flights):
+    scored = result_of(models.full_depth_models)
+    assert len(scored.merge(model_flights)) == len(scored) == len(model_flights)
+    train, test = scored.query("split == 'train'"), scored.query("split == 'test'")
+    for column in ("tree_score", "forest_score"):
+        assert scored[column].between(0, 1).all()
+        assert f1(train.assign(prediction=train[column] > 0.5)) >= 0.99
+    assert f1(test.assign(prediction=test.tree_score > 0.5)) >= 0.82
+    assert 0.94 <= pair_counting_auc(test.label, test.forest_score) <= 0.995
+
+
+def test_the_inbound_delay_and_congestion_improve_on_the_schedule(result_of, data_dir, held_out):
+    scored = result_of(models.turnaround_forecast)
+    assert len(scored.merge(held_out[["flight_id", "label"]])) == len(scored) == len(held_out)
+    legs = stated_result(data_dir, "late_aircraft_propagation").to_pandas()
+    inbound = legs.query("days_between == 0").set_index("flight_id").previous_arr_delay
+    np.testing.assert_array_equal(scored.inbound_delay, scored.flight_id.map(inbound))
+    assert (scored.prediction == (scored.score > 0.5)).all()
+    base, informed = (pair_counting_auc(scored.label, scored[c]) for c in ("base_score", "score"))
+    assert 0.62 <= base <= informed - 0.01 <= 0.84
+    compared = result_of(models.outcome_leak_comparison).set_index("feature_set")
+    assert base == pytest.approx(compared.roc_auc["pre_departure"])
+
+
 def test_the_final_choice_is_the_cheaper_of_default_and_winner(result_of):
     default, tuned = result_of(models.choose_final_model).sort_values("model").itertuples()
     [winner] = result_of(models.tune_forest).query("is_winner").itertuples()
