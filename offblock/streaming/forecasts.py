@@ -12,6 +12,7 @@ from offblock.operators.grouping import stack
 from offblock.operators.joins import Lookup
 from offblock.plans import rules
 from offblock.plans.feeds import REPORT_ORDER, judged_requests, latest_reports
+from offblock.plans.turnaround import TURNAROUND_INPUTS
 from offblock.sources.workspace import checkpoint
 from offblock.streaming.job import StreamJob
 
@@ -29,7 +30,7 @@ class RequestScorer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: PipelineModel) -> None:
         super().__init__(spark, folder)
-        if unknown := set(feature_names(model)) & set(rules.OUTCOME_INPUTS):
+        if unknown := set(feature_names(model)) & {*rules.OUTCOME_INPUTS, *TURNAROUND_INPUTS}:
             raise InputError(f"The model needs inputs that no request has: {sorted(unknown)}")
         self._model = model
         self._answers = self._table(
@@ -67,12 +68,14 @@ class ForecastOutcomes(StreamJob):
             "outcomes",
             "flight_id long, reported_at timestamp_ntz, report_id long, label int",
             ["flight_id"],
+            ranged_by="flight_id",
         )
         self._forecasts = self._table(
             "labelled_forecasts",
             "score_id long, flight_id long, model string, score double, prediction int, "
             "report_id long, label int",
             ["score_id"],
+            ranged_by="flight_id",
         )
 
     def prepare(self, scores: DataFrame, reports: DataFrame) -> DataFrame:

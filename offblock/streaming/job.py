@@ -66,9 +66,11 @@ class StreamJob(ABC):
         self.start(data_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
+    def _table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], ranged_by: str | None = None
+    ) -> KeyedTable:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, f"{self.folder}/{name}", fields, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", fields, keys, ranged_by=ranged_by)
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -31,6 +31,9 @@ class KeyedTable:
 
     A version that was taken in stays for ``kept_batches``, for a replay and for readers that are
     under way. Then it is removed by the run that wrote it; those of earlier runs are left alone.
+
+    If batches look rows up by an integer column, name it as ``ranged_by``. A version of more than
+    ``rows_per_range`` rows is then stored in ranges of it, and a batch reads only those it touches.
     """
 
     spark: SparkSession
@@ -38,6 +41,8 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     kept_batches: int = KEPT_BATCHES
+    ranged_by: str | None = None
+    rows_per_range: int = ROWS_PER_RANGE
     _own_versions: OwnFolders = field(default_factory=OwnFolders, compare=False, repr=False)
 
     def is_seeded(self) -> bool:
@@ -50,19 +55,9 @@ class KeyedTable:
             self._write(rows, _SEED)
 
     def seed_in_ranges(self, rows: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> None:
-        """Like ``seed``, for a seed that batches look rows up in by its first, integer key.
-
-        It is partitioned into ranges of that key, and a batch reads only those that it touches.
-        """
-        if self.is_seeded():
-            return
-        key = self.keys[0]
-        low, high, count = rows.agg(F.min(key), F.max(key), F.count("*")).first()
-        width = min((high - low) * rows_per_range // count + 1, 2**62) if count else 1
-        ranges = {"range_width": F.lit(width), "key_range": _key_range(key, width)}
-        ranged = self._conformed(rows).withColumns(ranges).hint("rebalance", "key_range")
-        in_order = ranged.sortWithinPartitions(*ranges, key)
-        save_table(in_order, self.folder, str(_SEED), partition_by=list(ranges))
+        """Like ``seed``, in ranges of ``ranged_by`` or the first key: for a seed that is read."""
+        if not self.is_seeded():
+            self._write(rows, _SEED, self._range_width(rows, rows_per_range))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Replace or add rows, at most one per key. Must be called for every batch."""
@@ -70,8 +65,10 @@ class KeyedTable:
         if not is_saved(self.spark, self.folder, str(version)):
             absorbed = set(_versions_covering(batch_id)) - set(_versions_covering(version))
             layers = {**self._layers(sorted(absorbed)), version: self._conformed(changes)}
+            unmerged = stack(layers.values())
+            width = self._range_width(unmerged, self.rows_per_range) if self.ranged_by else None
             self._own_versions.claim(self.spark, self._path(version))
-            self._write(self._merged(layers), version)
+            self._write(self._merged(layers), version, width)
         recent = range(max(batch_id - self.kept_batches, 0), version + 1)
         needed = {self._path(each) for batches in recent for each in _versions_covering(batches)}
         self._own_versions.remove_all_but(self.spark, needed)
@@ -89,9 +86,9 @@ class KeyedTable:
         ``wanted`` has key columns, or others that never change for a key. The range of its first
         column reaches the scan, so a batch about recent flights skips the files of older ones.
         """
-        layers = self._layers(_versions_covering(batch_id))
-        if with_seed and self.is_seeded() and (paths := self._seed_paths(wanted)):
-            layers[_SEED] = self._read(*paths)
+        seed = [_SEED] if with_seed and self.is_seeded() else []
+        paths = {at: self._touched_paths(at, wanted) for at in _versions_covering(batch_id) + seed}
+        layers = {at: self._read(*touched) for at, touched in paths.items() if touched}
         if not layers:
             return self._empty()
         leading = F.col(wanted.columns[0])
@@ -115,13 +112,25 @@ class KeyedTable:
         replaced = Lookup.of(changed.select(*self.keys), *self.keys)
         return changed.unionByName(replaced.attach(self._layers([_SEED])[_SEED], "left_anti"))
 
-    def _seed_paths(self, wanted: DataFrame) -> list[str]:
-        """The ranges of the seed that may hold a wanted row, or else all of it."""
-        seed, key = self._path(_SEED), self.keys[0]
-        widths = [name for name in child_names(self.spark, seed) if name.startswith("range_width=")]
+    @property
+    def _range_key(self) -> str:
+        return self.ranged_by or self.keys[0]
+
+    def _range_width(self, rows: DataFrame, rows_per_range: int) -> int | None:
+        """How wide a range has about so many of the rows; none if they all fit into one."""
+        key = self._range_key
+        low, high, count = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+        if count <= rows_per_range:
+            return None
+        return min((high - low) * rows_per_range // count + 1, 2**62)
+
+    def _touched_paths(self, version: int, wanted: DataFrame) -> list[str]:
+        """The ranges of a version that may hold a wanted row, or else all of it."""
+        whole, key = self._path(version), self._range_key
+        widths = [each for each in child_names(self.spark, whole) if each.startswith("range_width")]
         if not widths or key not in wanted.columns:
-            return [seed]
-        folder, width = f"{seed}/{widths[0]}", int(widths[0].removeprefix("range_width="))
+            return [whole]
+        folder, width = f"{whole}/{widths[0]}", int(widths[0].removeprefix("range_width="))
         stored = [int(name.removeprefix("key_range=")) for name in child_names(self.spark, folder)]
         touched = wanted.select(_key_range(key, width).alias("key_range")).distinct()
         numbers = touched.where(F.col("key_range").between(min(stored), max(stored))).collect()
@@ -145,8 +154,13 @@ class KeyedTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(each.name).cast(each.dataType) for each in self.schema))
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        save_table(self._conformed(rows), self.folder, str(version))
+    def _write(self, rows: DataFrame, version: int, range_width: int | None = None) -> None:
+        rows, key, ranges = self._conformed(rows), self._range_key, {}
+        if range_width:
+            ranges = {"range_width": F.lit(range_width), "key_range": _key_range(key, range_width)}
+            ranged = rows.withColumns(ranges).hint("rebalance", "key_range")
+            rows = ranged.sortWithinPartitions(*ranges, key)
+        save_table(rows, self.folder, str(version), partition_by=list(ranges))
 
     def _empty(self) -> DataFrame:
         return small_table(self.spark, [], self.schema.toNullable().toDDL())

@@ -33,7 +33,7 @@ class _ReportJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str]) -> None:
         super().__init__(spark, folder)
         schema = StructType([FLIGHT_REPORTS[name] for name in (*columns, *REPORT_ORDER)])
-        self._flights = self._table("flights", schema, ["flight_id"])
+        self._flights = self._table("flights", schema, ["flight_id"], ranged_by="flight_id")
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         return reports.select(*self._flights.schema.names)

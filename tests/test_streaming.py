@@ -123,6 +123,20 @@ def test_an_old_and_a_new_id_read_only_their_own_ranges_of_the_seed(spark, tmp_p
     assert table.before(0, small_table(spark, [(10**12,)], "key long")).inputFiles() == []
 
 
+def test_a_late_correction_reads_only_its_own_range_of_a_large_version(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("-id AS key", "id DIV 2 AS flight", "0 AS value")
+    table = KeyedTable(
+        spark, str(tmp_path), rows.schema, ["key"], ranged_by="flight", rows_per_range=1000
+    )
+    table.upsert(rows, batch_id=0)
+    table.upsert(rows.where("key = -7").withColumn("value", F.lit(1)), batch_id=1)
+    assert table.read().count() == 10_000 and len(table.read().inputFiles()) == 10
+
+    found = table.before(2, small_table(spark, [(3,), (4999,)], "flight long"))
+    assert sorted(found.collect()) == [(-9999, 4999, 0), (-9998, 4999, 0), (-7, 3, 1), (-6, 3, 0)]
+    assert len(found.inputFiles()) == 2
+
+
 def test_superseded_versions_of_this_run_go_without_breaking_a_replay(spark, tmp_path):
     schema = "key int, amount long"
 
