@@ -13,15 +13,24 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.functions.metrics import CELLS, ErrorCosts
-from offblock.jobs import appraisal, ingest, modelling, preparation, report, serving
+from offblock.jobs import appraisal, ingest, modelling, preparation, refinement, report, serving
+from offblock.jobs.pinned_split import PinnedSplit
 from offblock.jobs.study import Study
 from offblock.ml.classifiers import DEEPEST_TREE, DEFAULT_BINS, Classifier, Forest
 from offblock.ml.decisions import Decision
+from offblock.ml.halving import SearchStopped
 from offblock.ml.training import Trainer
 from offblock.operators.checks import InputError
 from offblock.plans.calendars import CALENDARS
 from offblock.plans.features import FEATURE_SETS, flight_trainer
-from offblock.plans.models import CLASSIFIERS, FOREST_GRID, cost_tuned_model, with_tree_limits
+from offblock.plans.feeds import apply_reports
+from offblock.plans.models import (
+    CLASSIFIERS,
+    FOREST_GRID,
+    FULL_DEPTH_MODELS,
+    cost_tuned_model,
+    with_tree_limits,
+)
 from offblock.plans.rules import FORECAST_COSTS
 from offblock.plans.splits import Split, modelling_split
 from offblock.queries import catalog
@@ -29,7 +38,7 @@ from offblock.session import session_builder
 from offblock.sources.lookup_files import read_airport_types
 from offblock.sources.model_store import ModelRegistry, open_model, save_model
 from offblock.sources.tables import existing_table, load_table, save_table
-from offblock.sources.workspace import child_names
+from offblock.sources.workspace import child_names, path_exists
 from offblock.streaming import forecasts, reports
 from offblock.streaming.job import FILES_PER_BATCH, StreamJob
 
@@ -43,12 +52,13 @@ _OPTIONS = {
     "model": {"required": True, "help": "a saved model, or a registry for its model in use"},
     "models": {"required": True, "nargs": "+", "help": "saved models or registries"},
     "like": {"nargs": "+", "default": [], "help": "saved models whose settings also compete"},
-    "split": {"metavar": "FOLDER", "help": "read the split that the split command wrote here"},
+    "split": {"metavar": "FOLDER", "help": "read the split that split or pin wrote here"},
     "classifier": {"choices": list(CLASSIFIERS), "default": modelling.DEFAULT_NAME},
     "features": {"choices": list(FEATURE_SETS), "default": "full"},
     "calendar": {"choices": list(CALENDARS), "default": "legacy"},
     "max-depth": {"type": int, "help": f"depth of untuned trees, {DEEPEST_TREE} by default"},
     "max-bins": {"type": int, "default": DEFAULT_BINS, "help": "ranges per feature in a tree"},
+    "max-trials": {"type": int, "help": "stop after so many new trials; run again to resume"},
     "prices": {
         "type": float,
         "nargs": len(CELLS),
@@ -61,6 +71,7 @@ _OPTIONS = {
 }
 _FITTING = ["calendar", "max-depth", "max-bins"]
 _TRAINING = ["data", "split", "features", *_FITTING]
+_OWN_DEPTH = [option for option in _TRAINING if option != "max-depth"]
 _STREAMING = ["data", "output", "every", "files-per-batch"]
 
 _FEED_JOBS = {
@@ -78,9 +89,11 @@ def _trainer(spark: SparkSession, args: Namespace) -> Trainer:
 
 
 def _split(spark: SparkSession, args: Namespace) -> Split:
-    if args.split:
-        return preparation.read_split(spark, args.split)
-    return modelling_split(load_table(spark, args.data, "flights"))
+    if not args.split:
+        return modelling_split(load_table(spark, args.data, "flights"))
+    if (pinned := PinnedSplit(spark, args.split)).is_pinned():
+        return pinned.for_modelling()
+    return preparation.read_split(spark, args.split)
 
 
 def _classifiers(args: Namespace) -> dict[str, Classifier]:
@@ -141,6 +154,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.ingest_files(spark, _csv_folder(spark, args), args.output)
 
 
+def _load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files of any columns, and infer their types from all lines."""
+    return ingest.load_undeclared_files(spark, _csv_folder(spark, args), args.output)
+
+
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the exploration report."""
     return report.write_exploration_report(load_table(spark, args.data, "flights"), args.output)
@@ -151,6 +169,17 @@ def _write_split(spark: SparkSession, args: Namespace) -> DataFrame:
     return preparation.write_split(load_table(spark, args.data, "flights"), args.output)
 
 
+def _pin(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the split's ids the first time, and bring their flights up to date with the reports."""
+    pinned, flights = PinnedSplit(spark, args.output), load_table(spark, args.data, "flights")
+    if not pinned.is_pinned():
+        pinned.pin(flights)
+    if path_exists(spark, f"{args.data}/flight_reports.parquet"):
+        flights = apply_reports(flights, load_table(spark, args.data, "flight_reports"))
+    pinned.update(flights)
+    return pinned.changes()
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save one classifier with its cheapest threshold, and evaluate it on the test rows."""
     (train, test), name, costs = _split(spark, args), args.classifier, _costs(args)
@@ -181,6 +210,34 @@ def _choose(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _calibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the four classifiers with calibrations that turn their scores into probabilities."""
+    trainer, split = _trainer(spark, args), _split(spark, args)
+    return refinement.calibrate_classifiers(trainer, split, args.output, _classifiers(args))
+
+
+def _grow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Grow the tree and the forest to full depth, save them, and score all flights."""
+    deep = {name: replace(each, max_bins=args.max_bins) for name, each in FULL_DEPTH_MODELS.items()}
+    trainer, split = _trainer(spark, args), _split(spark, args)
+    return refinement.grow_to_full_depth(trainer, split, args.output, deep, _costs(args))
+
+
+def _turnaround(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save a forest that also knows the inbound delay and congestion, and test what that gains."""
+    flights, airports = (load_table(spark, args.data, t) for t in ("flights", "airport_types"))
+    return refinement.forecast_turnarounds(
+        flights, airports, args.output, _forest(args), args.calendar, _costs(args)
+    )
+
+
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search the forest's settings and save the winner. A stopped search resumes."""
+    trainer, train = _trainer(spark, args), _split(spark, args).train
+    _, history = modelling.tune_forest(trainer, train, args.output, _grid(args), args.max_trials)
+    return history
+
+
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune the forest, and put it or the default one to use, whichever costs less."""
     trainer, split = _trainer(spark, args), _split(spark, args)
@@ -235,11 +292,17 @@ _COMMANDS = {
     "query": (_query, ["data", "save-to"]),
     "study": (_study, ["csv", "airports", "output", *_FITTING, "prices"]),
     "ingest": (_ingest, ["csv", "output"]),
+    "load": (_load, ["csv", "output"]),
     "explore": (_explore, ["data", "output"]),
     "split": (_write_split, ["data", "output"]),
+    "pin": (_pin, ["data", "output"]),
     "train": (_train, [*_TRAINING, "output", "classifier", "prices"]),
     "compare": (_compare, [*_TRAINING, "output", "prices"]),
     "choose": (_choose, [*_TRAINING, "output", "like"]),
+    "calibrate": (_calibrate, [*_TRAINING, "output"]),
+    "grow": (_grow, [*_OWN_DEPTH, "output", "prices"]),
+    "turnaround": (_turnaround, ["data", *_FITTING, "output", "prices"]),
+    "search": (_search, [*_OWN_DEPTH, "output", "max-trials"]),
     "tune": (_tune, [*_TRAINING, "registry", "prices"]),
     "retrain": (_retrain, ["data", "registry", "features", *_FITTING, "prices"]),
     "evaluate": (_evaluate, ["models", "flights", "output", "prices"]),
@@ -278,5 +341,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder(f"offblock {args.command}").getOrCreate()
     try:
         args.run(spark, args).show(truncate=40)
+    except SearchStopped as pause:
+        print(f"{pause}. Run the same command again to go on.")
     except InputError as error:
         parser.exit(1, f"offblock: {error}\n")
