@@ -1,7 +1,5 @@
 """NumPy helpers for the code that runs inside tasks."""
 
-import ctypes
-import platform
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,20 +10,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
-# The numbers of glibc's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, and the bytes to set each to.
-_ALLOCATOR_LIMITS = {-1: 256 * 2**20, -3: 32 * 2**20}
-
-
-def reuse_memory() -> None:
-    """Have this worker keep a bounded amount of the memory that it frees, for its next arrays.
-
-    By default glibc hands it back at once, and faulting it in again can cost more than the work.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        pa.set_memory_pool(pa.system_memory_pool())
-        for option, limit in _ALLOCATOR_LIMITS.items():
-            ctypes.CDLL(None).mallopt(option, limit)
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers."""

@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import list_array, reuse_memory
+from offblock.llm.arrays import list_array
 from offblock.llm.parcels import (
     PARCELS,
     Columns,
@@ -27,6 +27,8 @@ from offblock.llm.parcels import (
 from offblock.llm.tables import store
 from offblock.llm.words import NON_BLANK, Words, even_slices
 
+_GROUPS_PER_TASK = 6
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -42,11 +44,15 @@ class Sizing:
 
 
 class Entries(NamedTuple):
-    """What a block sends: distinct entries, each for one part, and the entry of every position."""
+    """What a block sends: distinct entries, each for one part, and the entry of every position.
+
+    What it has ``kept`` of the work on them is not sent, and comes back behind the answers.
+    """
 
     parts: np.ndarray
     columns: Columns
     of_position: np.ndarray
+    kept: tuple[np.ndarray, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,6 @@ class Blocks:
         labelled = documents.select(label.alias("label"), "text")
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reuse_memory()
             for batch in batches:
                 for piece in even_slices(batch["text"], sizing.block_bytes):
                     yield _block_row(batch[piece])
@@ -95,19 +100,17 @@ class Blocks:
         route = Route(self.count, parts, self.sizing.fan_out)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reuse_memory()
             for batch in batches:
                 for block, body in zip(batch["block"].to_pylist(), batch["body"], strict=True):
                     yield route.send(block, *entries_of(block, unpack(body.as_py())))
 
         def deliver(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            reuse_memory()
             yield from receive(key[0].as_py(), open_parcels(batches, at_once))
 
         sent = self.rows.select("block", "body").mapInArrow(send, PARCELS)
         every_part = self.rows.sparkSession.range(parts, numPartitions=1).toDF("address")
         parcels = route.relay(sent).unionByName(every_part, allowMissingColumns=True)
-        return parcels.groupBy("address").applyInArrow(deliver, schema)
+        return _in_groups(parcels, "address", parts).applyInArrow(deliver, schema)
 
     def consult(
         self,
@@ -136,21 +139,33 @@ class Blocks:
                 yield way_back.send(part, blocks, [tickets, *answer(part, questions)])
 
         def match_up(block: pa.Table, replies: pa.Table) -> pa.Table:
-            reuse_memory()
-            body, answers = unpack(block["body"][0].as_py()), []
-            for tickets, *columns in open_parcels(replies.to_batches()):
-                asked, arrival = ask(body), np.empty_like(tickets)
-                arrival[tickets] = np.arange(len(tickets))
-                wanted = arrival[_tickets(asked)][asked.of_position]
-                answers = [column[wanted] for column in columns]
+            body = unpack(block["body"][0].as_py())
+            received = open_parcels(replies.to_batches())
+            answers = next((_by_position(ask(body), *table) for table in received), [])
+            pa.default_memory_pool().release_unused()
             return finish(block["labels"][0].values, body, answers)
 
         answered = self.gather(parts, signed, reply, PARCELS, at_once)
         replies = store(way_back.relay(answered), scratch)
-        together = self.rows.groupBy("block").cogroup(replies.groupBy("address"))
+        own_replies = _in_groups(replies, "address", self.count)
+        together = _in_groups(self.rows, "block", self.count).cogroup(own_replies)
         return together.applyInArrow(match_up, schema)
 
 
+def _in_groups(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """A few groups per task, however many there are and whatever the session's settings."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(groups, 2 * cores), math.ceil(groups / _GROUPS_PER_TASK))
+    return rows.repartition(tasks, key).groupBy(key)
+
+
+def _by_position(asked: Entries, tickets: np.ndarray, *answers: np.ndarray) -> Columns:
+    arrival = np.empty_like(tickets)
+    arrival[tickets] = np.arange(len(tickets))
+    wanted = arrival[_tickets(asked)][asked.of_position]
+    return [*(column[wanted] for column in answers), *asked.kept]
+
+
 def _tickets(asked: Entries) -> np.ndarray:
     """Numbers for a block's questions that are consecutive in each parcel, so they cost nothing."""
     tickets = np.empty(len(asked.parts), np.int64)

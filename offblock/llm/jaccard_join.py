@@ -27,6 +27,9 @@ from offblock.llm.tables import document_key, store, take_copies
 from offblock.llm.words import shingle_sets
 from offblock.sources.workspace import temporary_folder
 
+# Shingling and signing a block take some twenty times its bytes.
+SIZING = Sizing(block_bytes=3 * 1024 * 1024, part_entries=600_000)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,7 +58,7 @@ class Similarity:
 def jaccard_join(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    sizing: Sizing = Sizing(),
+    sizing: Sizing = SIZING,
     count_links: bool = True,
 ) -> DataFrame:
     """One row for each row of ``documents`` (``doc_id``, ``text``; other columns are ignored).
@@ -169,9 +172,10 @@ def _profiles(
 
         def ask(body: Columns) -> Entries:
             # Its part and 32 bits name a shingle well enough: a clash can only raise a count.
-            names = (sets_of(body)[0] % np.uint64(parts << 32)).astype(np.int64)
+            shingles, offsets = sets_of(body)
+            names = (shingles % np.uint64(parts << 32)).view(np.int64)
             distinct, places, counts = np.unique(names, return_inverse=True, return_counts=True)
-            return Entries(distinct >> 32, [distinct, counts], places)
+            return Entries(distinct >> 32, [distinct, counts], places, (shingles, offsets))
 
         def add_up(part: int, questions: Columns) -> Columns:
             names, counts = questions
@@ -179,8 +183,8 @@ def _profiles(
             return [np.bincount(places, counts).astype(np.int64)[places]]
 
         def finish(keys: pa.Array, body: Columns, answers: Columns) -> pa.Table:
-            counts = answers[0] if answers else np.zeros(0, np.int64)
-            return _sign_sets(*sets_of(body), counts, similarity).add_column(0, "key", keys)
+            counts, shingles, offsets = answers or [np.zeros(0, np.int64), *sets_of(body)]
+            return _sign_sets(shingles, offsets, counts, similarity).add_column(0, "key", keys)
 
         key_type = blocks.rows.schema["labels"].dataType.elementType.simpleString()
         signed = "n_shingles long, digest binary, signatures array<long>, shingles binary"

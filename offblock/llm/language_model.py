@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import deal, distinct_rows, list_array, list_sums, mix, offsets_of
@@ -36,7 +36,13 @@ from offblock.llm.ngram_trie import (
 from offblock.llm.parcels import ENTRIES_AT_ONCE, Columns, pack
 from offblock.llm.tables import store
 from offblock.operators.checks import InputError
-from offblock.sources.workspace import child_names, temporary_folder, transient_folder
+from offblock.sources.workspace import (
+    child_names,
+    qualified_path,
+    require_shared_mount,
+    temporary_folder,
+    transient_folder,
+)
 
 ORDER = 3
 
@@ -73,7 +79,7 @@ def train_language_model(
         raise ValueError("The order must be at least 2")
     if folder and child_names(spark, folder):
         raise InputError(f"{folder} is not empty")
-    folder = folder or transient_folder(spark, "language-model")
+    folder = _reachable(spark, folder) if folder else transient_folder(spark, "language-model")
     with temporary_folder(spark, "training-tokens") as scratch:
         with temporary_folder(spark, "training-words") as passing:
             blocks = Blocks.of(documents, F.lit(True), sizing, passing)
@@ -135,6 +141,14 @@ def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Siz
         return store(rows.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens"))))
 
 
+def _reachable(spark: SparkSession, folder: str) -> str:
+    """The folder by its full name. On a cluster, one on this machine's own disk is refused."""
+    folder = qualified_path(spark, folder)
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        require_shared_mount(spark, folder)
+    return folder
+
+
 def _delayed(codes: np.ndarray, distance: int, filler: int) -> np.ndarray:
     return np.append(np.full(distance, filler), codes)[: len(codes)]
 
@@ -218,7 +232,7 @@ def _ngrams(body: Columns, model: LanguageModel) -> Entries:
 def _write_tries(blocks: Blocks, model: LanguageModel) -> None:
     def count(block: int, body: Columns) -> tuple[np.ndarray, Columns]:
         _, ids, counts, _ = body
-        shards, words, places = _ngrams(body, model)
+        shards, words, places, _ = _ngrams(body, model)
         return shards, [np.bincount(places), counts[np.searchsorted(ids, words[0])], *words]
 
     def write(shard: int, tables: Iterator[Columns]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,11 @@ from offblock.sources.tables import table_path
 from offblock.sources.workspace import transient_folder
 
 # What a session is set to while tables are being stored.
-_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch lies outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5800k",
+}
 
 _writers_lock = threading.Lock()
 # For each session with writers at work, their number and its own settings.
@@ -82,12 +86,13 @@ def take_copies(documents: DataFrame, key: Column, decisions: DataFrame) -> Data
     )
     changes = store(totals.where("copies != rows"))
     keyed = documents.select(key, F.struct("*").alias("row"))
-    single = Lookup.of(changes, "key").attach(keyed).where("coalesce(rows, 1) = 1")
-    repeated = Lookup.of(changes.where("rows > 1"), "key").attach(keyed, "inner")
+    decided = Lookup.of(changes, "key").attach(keyed).where("coalesce(rows, 1) = 1")
+    repeated = Lookup.of(changes.where("rows > 1"), "key")
+    if repeated.size_in_bytes:
+        decided = decided.unionByName(repeated.attach(keyed, "inner").dropDuplicates(["key"]))
     copies = F.coalesce("copies", F.lit(1))
     return (
-        single.unionByName(repeated.dropDuplicates(["key"]))
-        .where(copies > 0)
+        decided.where(copies > 0)
         .select("row", F.explode(F.sequence(F.lit(1), copies)))
         .select("row.*")
     )

@@ -14,18 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.llm.arrays import (
-    GOLDEN,
-    list_sums,
-    mix,
-    offsets_of,
-    reuse_memory,
-    run_starts,
-    spread,
-    unaligned,
-)
-
-SLICE_BYTES = 2 * 1024 * 1024
+from offblock.llm.arrays import GOLDEN, list_sums, mix, offsets_of, run_starts, spread, unaligned
+
+SLICE_BYTES = 1024 * 1024
 SPACE = ord(" ")
 
 
@@ -160,7 +151,6 @@ def text_columns(measure: Callable[[pa.Array], pa.RecordBatch], schema: str) ->
     """
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        reuse_memory()
         slices = even_slices(texts, SLICE_BYTES)
         return pa.concat_arrays([measure(texts[each]).to_struct_array() for each in slices])
 
