@@ -8,6 +8,7 @@ messages' texts are joined in. No tree is ever gathered in one task, however man
 import codecs
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from offblock.llm.tables import store
 from offblock.sources.workspace import temporary_folder
 
 _MESSAGE = ["tree", "message_id"]
+_CONTENT = ["tree", "content"]
 _TURNS_PER_STRETCH = 4096
+_SORTED_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -77,31 +80,60 @@ class ChatTemplate:
         return F.transform(encoded_once, lambda wide: F.transform(spans, lambda s: cut(wide, s)))[0]
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
+class Messages(NamedTuple):
+    """Reply trees apart from their texts, which take no part in finding paths.
+
+    ``links`` has ``tree``, ``message_id``, ``parent_id``, ``score`` and a digest of the
+    ``content``. ``texts`` has the ``role`` and ``text`` of each tree and content, once or more.
+    """
+
+    links: DataFrame
+    texts: DataFrame
+    unbranched: bool = False
+
+    @classmethod
+    def of(cls, messages: DataFrame) -> "Messages":
+        """From a table of messages as ``format_reply_trees`` describes it."""
+        score = F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score")
+        rows = _with_content(messages.dropna(subset="message_id"), "message_id", "parent_id", score)
+        best = F.max(F.struct("score", "parent_id", "content")).alias("best")
+        return cls(rows.groupBy(*_MESSAGE).agg(best).select(*_MESSAGE, "best.*"), rows)
+
+
+def chain_turns(turns: DataFrame) -> Messages:
     """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch.
 
-    Rows follow each other by ``turn``, null last, then by role and text. Repeated rows all stay.
-    They are numbered within stretches of turns, so a very long conversation takes many tasks.
+    Rows follow each other by ``turn``, null last, then by role and the start of the text, and last
+    by a digest of it. Repeated rows all stay. They are numbered within stretches of turns, so a
+    very long conversation takes many tasks.
     """
-    stretch = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number"))
-    stretched = turns.select(stretch.alias("stretch"), "turn", "role", "text")
+    rows = _with_content(turns, "turn")
+    stretch = F.struct("tree", F.floor(F.col("turn") / _TURNS_PER_STRETCH).alias("number"))
+    start = F.left("text", F.lit(_SORTED_CHARS)).alias("start")
+    stretched = rows.select(stretch.alias("stretch"), "turn", "role", start, "content")
     sizes = stretched.groupBy("stretch").agg(F.count("*").alias("size"))
-    so_far = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
+    so_far = Window.partitionBy("stretch.tree").orderBy(F.asc_nulls_last("stretch.number"))
     starts = sizes.select("stretch", (F.sum("size").over(so_far) - F.col("size")).alias("before"))
-    in_order = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("stretch").orderBy("turn", "role", "start", "content")
     place = F.col("before") + F.row_number().over(in_order)
-    return stretched.join(starts, "stretch").select(
-        "stretch.conv_id",
+    links = stretched.join(starts, "stretch").select(
+        "stretch.tree",
         place.alias("message_id"),
         F.nullif(place - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
         F.lit(0.0).alias("score"),
+        "content",
     )
+    return Messages(links, rows, unbranched=True)
+
+
+def _with_content(rows: DataFrame, *kept: str | Column) -> DataFrame:
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    named = rows.select(F.struct("conv_id").alias("tree"), *kept, *filled)
+    return named.withColumn("content", F.xxhash64("role", "text"))
 
 
 def format_reply_trees(
-    messages: DataFrame,
+    messages: DataFrame | Messages,
     template: ChatTemplate = ChatTemplate(),
     branches: int = 1,
     max_turns: int | None = None,
@@ -120,23 +152,23 @@ def format_reply_trees(
     best scored counts. Messages without an id, or whose ancestors form a circle, are on no path.
     No messages give no rows, and other columns are ignored.
     """
-    content = F.struct(
-        F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("score"),
-        F.col("parent_id"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    named = messages.where("message_id IS NOT NULL").select(
-        F.struct("conv_id").alias("tree"), "message_id", content.alias("content")
-    )
-    distinct = named.groupBy(*_MESSAGE).agg(F.max("content").alias("content"))
-    with temporary_folder(messages.sparkSession, "reply-trees") as scratch:
-        nodes = store(distinct.select(*_MESSAGE, "content.*"), scratch)
+    links, texts, unbranched = messages if isinstance(messages, Messages) else Messages.of(messages)
+    with temporary_folder(links.sparkSession, "reply-trees") as scratch:
+        nodes = store(links, scratch)
         rooted, jumps = _climb(nodes, scratch)
-        steps = _descend(_best_leaves(rooted, nodes, branches), jumps)
-        piece = F.floor(F.col("place") / max_turns) if max_turns else F.lit(0)
-        turns = steps.withColumn("piece", piece.cast("long")).join(nodes.drop("score"), _MESSAGE)
-        return store(_format(turns, template))
+        steps = _descend(_best_leaves(rooted, nodes, branches), jumps).join(nodes, _MESSAGE)
+        steps = store(steps.select(*_CONTENT, "path", "place"))
+
+    both = steps.unionByName(texts.select(*_CONTENT, "role", "text"), allowMissingColumns=True)
+    if unbranched and not max_turns:
+        # A tree that ends up in one row can meet its texts there, which saves shuffling them again.
+        both = both.repartition("tree")
+    text_first = Window.partitionBy(*_CONTENT).orderBy("place")
+    so_far = text_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spoken = both.withColumn("own", F.first(F.struct("role", "text")).over(so_far))
+    piece = F.floor(F.col("place") / max_turns) if max_turns else F.lit(0)
+    turns = spoken.dropna(subset="place").select("tree", "path", "place", "own.*")
+    return _format(turns.withColumn("piece", piece.cast("long")), template)
 
 
 def _climb(nodes: DataFrame, scratch: str) -> tuple[DataFrame, list[DataFrame]]:

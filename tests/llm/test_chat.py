@@ -95,7 +95,10 @@ def test_plain_turns_keep_their_order_and_are_formatted_natively(spark, monkeypa
     long = "</turn> " * 200_000
     turns = [(0, "user", None), *[(5, "assistant", "é")] * 2, (None, "assistant", long)]
     rows = with_clashing_columns(small_table(spark, [(1, *each) for each in turns[::-1]], TURNS))
-    audit = audit_formatted(format_reply_trees(chain_turns(rows))).first()
+    audited = audit_formatted(format_reply_trees(chain_turns(rows)))
+    plans.append(physical_plan(audited))
+    assert plans[-1].count("Exchange") == 1
+    audit = audited.first()
     lines = "".join(f"{role}\n{text or ''}\n" for _, role, text in turns)
     assert (audit.n_turns, audit.loss_chars) == (4, 2 + len(long))
     assert audit.turns_sha256 == hashlib.sha256(lines.encode()).hexdigest()
