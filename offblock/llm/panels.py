@@ -5,7 +5,7 @@ it needs, and one that needs several is a crowd. A set visits the panels of ever
 shares a signature with, and one task compares what meets on two panels by a matrix product.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -36,9 +36,22 @@ class Verifier:
     scratch: str
 
     def all_links(self) -> DataFrame:
-        """Every link counts once for each end. A crowd costs the square of its panels."""
+        """Every link counts once for each end. A tight crowd costs one pass over it.
+
+        Jaccard distance is a metric. So the sets within half the allowed distance of a crowd's
+        pivot all link with each other, and are counted instead of compared.
+        """
         members = self._members()
-        return self._verify(self._visits(members, self._crowds(members)))
+        crowds = self._crowds(members)
+        if not crowds.size_in_bytes:
+            return self._verify(self._visits(members, crowds))
+        stricter = replace(self, ratio=(1 + self.ratio) / 2)
+        near = stricter._verify(_beside_pivots(members, crowds), only_with_leader=True)
+        copies = self.sets.select("first", "copies")
+        core = store(near.select("first", "leader").distinct().join(copies, "first"), self.scratch)
+        sizes = Lookup.of(core.groupBy("leader").agg(F.sum("copies").alias("size")), "leader")
+        inside = sizes.attach(core).selectExpr("first", "leader", "size - copies AS links")
+        return inside.union(self._outside(members, core.select(_node("first"))))
 
     def spanning_links(self) -> DataFrame:
         """Enough links to connect the same sets. A crowd of near copies costs one pass over it.
@@ -48,18 +61,17 @@ class Verifier:
         """
         members = self._members()
         crowds = self._crowds(members)
-        is_pivot = F.col("node") == F.col("pivot")
-        seats = F.when(is_pivot, _all_panels("party", "panels")).otherwise(F.array(_own_panel()))
-        sitting = crowds.attach(members, "inner").withColumn("panel", F.explode(seats))
-        early = self._verify(sitting.withColumns({"other": F.col("panel"), "leads": is_pivot}))
-
+        early = self._verify(_beside_pivots(members, crowds))
         led = early.select(_node("first"), _node("leader").alias("pivot")).distinct()
         pivots = Lookup.of(crowds.table.select("pivot"), "pivot")
-        core = pivots.attach(led, "left_semi").select("node", F.lit(True).alias("connected"))
-        parted = members.drop("connected").join(core, "node", "left").fillna(False, ["connected"])
-        parted = parted.withColumn("party", F.xxhash64("party", "connected"))
-        parted = store(parted, self.scratch)
-        return early.union(self._verify(self._visits(parted, self._crowds(parted))))
+        return early.union(self._outside(members, pivots.attach(led, "left_semi")))
+
+    def _outside(self, members: DataFrame, core: DataFrame) -> DataFrame:
+        """All links but those between two ``core`` nodes of one party."""
+        flagged = core.select("node", F.lit(True).alias("connected"))
+        parted = members.drop("connected").join(flagged, "node", "left").fillna(False, "connected")
+        parted = store(parted.withColumn("party", F.xxhash64("party", "connected")), self.scratch)
+        return self._verify(self._visits(parted, self._crowds(parted)))
 
     def _members(self) -> DataFrame:
         """Each set that shares any signatures, with those, its ``party`` and its ``seats``."""
@@ -95,13 +107,15 @@ class Verifier:
         other = F.explode(_all_panels("host.party", "host.panels")).alias("other")
         return distinct.select("node", "panel", other, F.lit(False).alias("leads"))
 
-    def _verify(self, visits: DataFrame) -> DataFrame:
+    def _verify(self, visits: DataFrame, only_with_leader: bool = False) -> DataFrame:
         """The leader of a component is the set that ``leads``, or else that of the lowest key."""
         ratio = self.ratio
 
         def verify(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")])
             linked = _link_matrix(tile, ratio)
+            if only_with_leader:
+                linked[1:, 1:] = False
             links = linked @ tile["copies"].to_numpy()
             found = {"first": tile["first"], "leader": tile["first"].take(_leaders(linked))}
             return pa.table({**found, "links": links}).filter(links > 0)
@@ -117,6 +131,14 @@ class Verifier:
         return store(tiles.groupBy("low", "high").applyInArrow(verify, schema), self.scratch)
 
 
+def _beside_pivots(members: DataFrame, crowds: Lookup) -> DataFrame:
+    """The visits by which each panel of a crowd meets itself and the pivot, which ``leads``."""
+    is_pivot = F.col("node") == F.col("pivot")
+    seats = F.when(is_pivot, _all_panels("party", "panels")).otherwise(F.array(_own_panel()))
+    sitting = crowds.attach(members, "inner").withColumn("panel", F.explode(seats))
+    return sitting.withColumns({"other": F.col("panel"), "leads": is_pivot})
+
+
 def _node(key: str) -> Column:
     """A short name for a set. Two sets of one name would merely travel together."""
     return F.xxhash64(key).alias("node")

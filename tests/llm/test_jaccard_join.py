@@ -113,6 +113,23 @@ def test_a_crowd_of_near_copies_is_grouped_in_one_pass_over_it(spark, monkeypatc
     assert sum(visits) < 5 * 3000
 
 
+def test_the_links_in_a_tight_crowd_are_counted_exactly_in_one_pass(spark, monkeypatch):
+    visits, verify = [], Verifier._verify
+
+    def counting(verifier, rows, **options):
+        visits.append(rows.count())
+        return verify(verifier, rows, **options)
+
+    monkeypatch.setattr(Verifier, "_verify", counting)
+    rng, similarity = random.Random(14), Similarity(panel_seats=10)
+    original = prose(rng, 250)
+    texts = [edited(rng, original, edits) for edits in [1] * 500 + [0, 0, 3, 4, 5, 5, 6, 7, 9]]
+    joined = jaccard_join(texts_table(spark, enumerate(texts)), similarity)
+    assert sorted(row[:4] for row in joined.collect()) == brute_force(texts, similarity)
+    # If all of the 50 panels met, each set would make as many visits.
+    assert sum(visits) < 6 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(13)
     long, short = prose(rng, 300_000), prose(rng, 20)
