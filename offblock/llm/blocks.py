@@ -27,8 +27,6 @@ from offblock.llm.parcels import (
 from offblock.llm.tables import store
 from offblock.llm.words import NON_BLANK, Words, even_slices
 
-_GROUPS_PER_TASK = 6
-
 
 @dataclass(frozen=True)
 class Sizing:
@@ -37,11 +35,18 @@ class Sizing:
     block_bytes: int = 6 * 1024 * 1024
     part_entries: int = 1_000_000
     fan_out: int = 384
+    groups_per_task: int = 2
 
     def parts(self, entries: int) -> int:
         """How many parts so many entries are dealt to."""
         return max(1, math.ceil(entries / self.part_entries))
 
+    def in_groups(self, rows: DataFrame, key: str, groups: int) -> GroupedData:
+        """A few groups per task, however many there are and whatever the session's settings."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(groups, 2 * cores), math.ceil(groups / self.groups_per_task))
+        return rows.repartition(tasks, key).groupBy(key)
+
 
 class Entries(NamedTuple):
     """What a block sends: distinct entries, each for one part, and the entry of every position.
@@ -85,6 +90,13 @@ class Blocks:
         totals = rows.agg(F.count("*"), F.sum("words"), F.sum("different")).first()
         return cls(rows, *(total or 0 for total in totals), sizing)
 
+    def joined_by(self, others: "Blocks") -> "Blocks":
+        """The blocks of both, still numbered apart."""
+        even = self.rows.withColumn("block", 2 * F.col("block"))
+        rows = even.unionByName(others.rows.withColumn("block", 2 * F.col("block") + 1))
+        words, distinct = self.words + others.words, self.distinct_words + others.distinct_words
+        return Blocks(rows, self.count + others.count, words, distinct, self.sizing)
+
     def gather(
         self,
         parts: int,
@@ -110,7 +122,7 @@ class Blocks:
         sent = self.rows.select("block", "body").mapInArrow(send, PARCELS)
         every_part = self.rows.sparkSession.range(parts, numPartitions=1).toDF("address")
         parcels = route.relay(sent).unionByName(every_part, allowMissingColumns=True)
-        return _in_groups(parcels, "address", parts).applyInArrow(deliver, schema)
+        return self.sizing.in_groups(parcels, "address", parts).applyInArrow(deliver, schema)
 
     def consult(
         self,
@@ -147,18 +159,11 @@ class Blocks:
 
         answered = self.gather(parts, signed, reply, PARCELS, at_once)
         replies = store(way_back.relay(answered), scratch)
-        own_replies = _in_groups(replies, "address", self.count)
-        together = _in_groups(self.rows, "block", self.count).cogroup(own_replies)
+        own_replies = self.sizing.in_groups(replies, "address", self.count)
+        together = self.sizing.in_groups(self.rows, "block", self.count).cogroup(own_replies)
         return together.applyInArrow(match_up, schema)
 
 
-def _in_groups(rows: DataFrame, key: str, groups: int) -> GroupedData:
-    """A few groups per task, however many there are and whatever the session's settings."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(groups, 2 * cores), math.ceil(groups / _GROUPS_PER_TASK))
-    return rows.repartition(tasks, key).groupBy(key)
-
-
 def _by_position(asked: Entries, tickets: np.ndarray, *answers: np.ndarray) -> Columns:
     arrival = np.empty_like(tickets)
     arrival[tickets] = np.arange(len(tickets))

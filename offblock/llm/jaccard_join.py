@@ -28,7 +28,7 @@ from offblock.llm.words import shingle_sets
 from offblock.sources.workspace import temporary_folder
 
 # Shingling and signing a block take some twenty times its bytes.
-SIZING = Sizing(block_bytes=3 * 1024 * 1024, part_entries=600_000)
+SIZING = Sizing(block_bytes=3 * 1024 * 1024, part_entries=600_000, groups_per_task=6)
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,9 @@ def jaccard_join(
     with, and ``component_id`` the smallest ``doc_id`` that links lead to, its own included.
     ``key`` and ``component_key`` are the ``document_key`` of the row and of that document.
 
-    Counting links compares every two different near copies of a text. Without ``count_links``,
-    that column is left out and the same components cost one pass over such a group.
+    Counting links takes one pass over a tight group of near copies, but compares its looser
+    members with all others. Without ``count_links``, that column is left out and the same
+    components cost one pass over any such group.
 
     Words are split at ASCII white space and lower-cased from A to Z. A null or blank text has an
     empty set and links with nothing. Repeated rows link with each other. A row without an id links

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import deal, distinct_rows, list_array, list_sums, mix, offsets_of
@@ -74,22 +74,8 @@ def train_language_model(
     The model goes to an empty ``folder`` that PyArrow can reach from every executor. Without one,
     it goes to the shared scratch space and lasts as long as the application.
     """
-    spark = documents.sparkSession
-    if order < 2:
-        raise ValueError("The order must be at least 2")
-    if folder and child_names(spark, folder):
-        raise InputError(f"{folder} is not empty")
-    folder = _reachable(spark, folder) if folder else transient_folder(spark, "language-model")
-    with temporary_folder(spark, "training-tokens") as scratch:
-        with temporary_folder(spark, "training-words") as passing:
-            blocks = Blocks.of(documents, F.lit(True), sizing, passing)
-            parts, shards = sizing.parts(blocks.distinct_words), sizing.parts(blocks.words)
-            model = _write_vocabulary(blocks, LanguageModel(folder, order, parts, shards))
-            numbered = _numbered(blocks, model, passing, scratch)
-        _write_tries(numbered, model)
-    numbers = {name: np.array([value]) for name, value in asdict(model).items() if name != "folder"}
-    write_arrays(f"{folder}/model", numbers)
-    return model
+    with temporary_folder(documents.sparkSession, "training-tokens") as scratch:
+        return _train(documents, F.lit(True), folder, order, sizing, scratch)[0]
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Sizing()) -> DataFrame:
@@ -103,8 +89,52 @@ def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Siz
     others, and a very long text to its end. A model that has seen nothing gives every text the
     probability 1.
     """
-    spark = documents.sparkSession
+    with temporary_folder(documents.sparkSession, "scored-tokens") as scratch:
+        return _score(_numbered_texts(documents, model, sizing, scratch), model, scratch)
+
+
+def train_and_score(
+    training: DataFrame,
+    others: DataFrame,
+    folder: str | None = None,
+    order: int = ORDER,
+    sizing: Sizing = Sizing(),
+) -> tuple[LanguageModel, DataFrame]:
+    """Train a model and score both its own texts and others, splitting each text only once."""
+    with temporary_folder(training.sparkSession, "tokens") as scratch:
+        model, own = _train(training, F.col("doc_id"), folder, order, sizing, scratch)
+        blocks = own.joined_by(_numbered_texts(others, model, sizing, scratch))
+        return model, _score(blocks, model, scratch)
+
+
+def _train(
+    texts: DataFrame, label: Column, folder: str | None, order: int, sizing: Sizing, scratch: str
+) -> tuple[LanguageModel, Blocks]:
+    """The model, and the texts in its word numbers."""
+    spark = texts.sparkSession
+    if order < 2:
+        raise ValueError("The order must be at least 2")
+    if folder and child_names(spark, folder):
+        raise InputError(f"{folder} is not empty")
+    folder = _reachable(spark, folder) if folder else transient_folder(spark, "language-model")
+    with temporary_folder(spark, "training-words") as passing:
+        blocks = Blocks.of(texts, label, sizing, passing)
+        parts, shards = sizing.parts(blocks.distinct_words), sizing.parts(blocks.words)
+        model = _write_vocabulary(blocks, LanguageModel(folder, order, parts, shards))
+        numbered = _numbered(blocks, model, passing, scratch)
+    _write_tries(numbered, model)
+    numbers = {name: np.array([value]) for name, value in asdict(model).items() if name != "folder"}
+    write_arrays(f"{folder}/model", numbers)
+    return model, numbered
+
+
+def _numbered_texts(texts: DataFrame, model: LanguageModel, sizing: Sizing, scratch: str) -> Blocks:
+    with temporary_folder(texts.sparkSession, "scored-words") as passing:
+        blocks = Blocks.of(texts, F.col("doc_id"), sizing, passing)
+        return _numbered(blocks, model, passing, scratch)
+
 
+def _score(blocks: Blocks, model: LanguageModel, scratch: str) -> DataFrame:
     def ask(body: Columns) -> Entries:
         return _ngrams(body, model)
 
@@ -131,14 +161,10 @@ def score_texts(documents: DataFrame, model: LanguageModel, sizing: Sizing = Siz
             }
         )
 
-    id_type = documents.select("doc_id").dtypes[0][1]
+    id_type = blocks.rows.schema["labels"].dataType.elementType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
-    with temporary_folder(spark, "scored-tokens") as scratch:
-        with temporary_folder(spark, "scored-words") as passing:
-            blocks = Blocks.of(documents, F.col("doc_id"), sizing, passing)
-            blocks = _numbered(blocks, model, passing, scratch)
-        rows = blocks.consult(model.shards, ask, look_up, finish, schema, scratch, ENTRIES_AT_ONCE)
-        return store(rows.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens"))))
+    rows = blocks.consult(model.shards, ask, look_up, finish, schema, scratch, ENTRIES_AT_ONCE)
+    return store(rows.withColumn("perplexity", 10 ** (-F.col("score") / F.col("n_tokens"))))
 
 
 def _reachable(spark: SparkSession, folder: str) -> str:

@@ -7,7 +7,7 @@ from offblock.llm.bit_sliced_search import BitSlicedIndex
 from offblock.llm.decontamination import find_contamination
 from offblock.llm.jaccard_join import Similarity, jaccard_join
 from offblock.llm.language_id import fit_language_classifier, identify_languages
-from offblock.llm.language_model import score_texts, train_language_model
+from offblock.llm.language_model import train_and_score
 from offblock.llm.mixing import cyclic_weights, plan_mix
 from offblock.llm.quality import Site, fit_quality_classifier, score_quality
 from offblock.llm.sharding import arrange_shards
@@ -97,8 +97,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each document under a trigram model from which a seventh is held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, folds=7)
-    model = train_language_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    model, scores = train_and_score(documents.where(~held_out), documents.where(held_out))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

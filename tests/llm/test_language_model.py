@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from offblock.llm.blocks import Sizing
-from offblock.llm.language_model import LanguageModel, score_texts, train_language_model
+from offblock.llm.language_model import (
+    LanguageModel,
+    score_texts,
+    train_and_score,
+    train_language_model,
+)
 from offblock.llm.ngram_trie import EliasFano, prior_strength
 from offblock.operators.checks import InputError
 from tests.llm.support import ODD_TEXTS, prose, texts_table, words_of
@@ -93,6 +98,14 @@ def test_a_saved_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
     assert shuffled.score < first.base_score < 2 * first.score
 
 
+def test_scoring_along_with_training_changes_no_score(spark):
+    rng = random.Random(10)
+    texts = texts_table(spark, enumerate([*ODD_TEXTS, *(prose(rng, 50, 9) for _ in range(60))]))
+    sides = texts.where("doc_id % 3 > 0"), texts.where("doc_id % 3 = 0")
+    model, scores = train_and_score(*sides, sizing=Sizing(block_bytes=2000, part_entries=900))
+    assert sorted(scores.collect()) == sorted(score_texts(texts, model).collect())
+
+
 def test_a_model_that_has_seen_nothing_knows_no_token(spark):
     model = train_language_model(texts_table(spark, []))
     row = score_texts(texts_table(spark, [(1, "a b")]), model).first()
