@@ -43,9 +43,9 @@ def labelled_examples(
     probed = store(texts.select("*", text_columns(_probes, "probes array<long>")), scratch)
 
     probes = probed.select("doc_id", F.explode("probes").alias("probe"))
-    holders = probes.groupBy("probe").agg(F.count("*").alias("holders"))
-    weight = F.ceil(1 / F.median("holders") / _WEIGHT_STEP) * _WEIGHT_STEP
-    weights = probes.join(F.broadcast(holders), "probe").groupBy("doc_id")
+    shared = probes.groupBy("probe").agg(F.count("*").alias("holders")).where("holders > 1")
+    weight = F.ceil(1 / F.median(F.coalesce("holders", F.lit(1))) / _WEIGHT_STEP) * _WEIGHT_STEP
+    weights = probes.join(F.broadcast(shared), "probe", "left").groupBy("doc_id")
     weights = store(weights.agg(weight.alias("weight"), F.min("probe").alias("kin")), scratch)
     return probed.drop("probes").join(F.broadcast(weights), "doc_id")
 
