@@ -19,8 +19,6 @@ FULL_DEPTH = 30
 # A feature is cut into so many ranges, and a tree splits only between them.
 DEFAULT_BINS = 32
 
-# Up to this depth, walking down from the root again costs less than caching each row's node.
-_SHALLOW_TREE = 8
 _CANDIDATES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
 
 
@@ -105,15 +103,14 @@ class Forest:
     def estimator(self, rows: int, features: int) -> Estimator:
         # MLlib's own "sqrt" and "log2" take the ceiling, which makes both 6 for 36 features.
         candidates = max(1, int(_CANDIDATES_PER_SPLIT[self.max_features](features)))
-        depth = DEEPEST_TREE if self.max_depth is None else self.max_depth
         return _ForestEstimator(
             numTrees=self.trees,
             featureSubsetStrategy=str(candidates),
-            maxDepth=depth,
+            maxDepth=DEEPEST_TREE if self.max_depth is None else self.max_depth,
             maxBins=self.max_bins,
             minInstancesPerNode=math.ceil(self.min_split / 2),
             impurity="gini",
-            cacheNodeIds=depth > _SHALLOW_TREE,
+            cacheNodeIds=True,
             seed=self.seed,
             labelCol="class",
             weightCol="tree_weight",
