@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import GOLDEN, list_array, list_sums, mix, run_starts
+from offblock.llm.rewriting import replace_spans, rewrite_texts
 from offblock.llm.words import VERBATIM, Words, text_columns
 
 _RUN_FIELDS = ("start", "length", "period")
@@ -52,10 +53,7 @@ class RunRule:
         owners = words.text_of(starts)
         fields = [starts - words.offsets[owners], lengths, periods]
         runs = pa.StructArray.from_arrays(fields, _RUN_FIELDS)
-        depth = np.zeros(len(words) + 1, np.int32)
-        np.add.at(depth, starts + periods, 1)
-        np.add.at(depth, starts + lengths, -1)
-        stays = np.cumsum(depth[:-1], dtype=np.int32) == 0
+        stays = ~_covered(len(words), starts + periods, starts + lengths)
         kept = list_array(spelled.filter(stays).cast(pa.string()), list_sums(stays, words.offsets))
         return pa.record_batch(
             {
@@ -65,6 +63,16 @@ class RunRule:
             }
         )
 
+    def trim(self, texts: pa.Array) -> pa.Array:
+        """Each text without its repeated words and the white space before them; null if no run."""
+        words = Words.of(texts, VERBATIM)
+        symbols = words.spelled(np.arange(len(words))).dictionary_encode().indices.to_numpy()
+        starts, lengths, periods = runs_in(symbols, words.per_text, self).T
+        goes = _covered(len(words), starts + periods, starts + lengths)
+        # A text's first word always stays, so each cut starts where a word of the same text ends.
+        cuts = words.bounds[np.flatnonzero(np.diff(goes, append=False)), 1]
+        return replace_spans(texts, cuts[0::2], cuts[1::2], "")
+
 
 def find_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """The periodic runs in each row of ``documents`` (``doc_id``, ``text``), without a shuffle.
@@ -88,6 +96,15 @@ def collapse_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
+def trim_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """Like ``collapse_runs``, but the lines, paragraphs and indents around the loops survive.
+
+    Each dropped word takes only the white space before it along. Null and blank texts and those
+    without a run stay untouched, repeated rows stay repeated, and no rows give none.
+    """
+    return rewrite_texts(documents, rule.trim)
+
+
 def summarise_runs(found: DataFrame) -> DataFrame:
     """A row of fixed size for each row of ``find_runs``.
 
@@ -126,6 +143,14 @@ def runs_in(symbols: np.ndarray, per_text: np.ndarray, rule: RunRule) -> np.ndar
     return np.column_stack([starts - np.searchsorted(ends + marks, starts), lengths, periods])
 
 
+def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of so many places, whether any of the stretches holds it."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.add.at(depth, ends, -1)
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
 def _short_periods(symbols: np.ndarray, rule: RunRule) -> Iterator[tuple[int, int, int]]:
     for period in range(1, _LONGEST_DIRECT_PERIOD + 1):
         echoes = symbols[period:] == symbols[:-period]

@@ -29,11 +29,13 @@ from offblock.llm.lexicon import (
     judge_terms,
     ordinary_share,
 )
+from offblock.llm.rewriting import replace_spans, rewrite_texts
 from offblock.llm.tables import store
 from offblock.llm.words import ALPHANUMERIC, Words, text_columns, text_slices
 from offblock.sources.workspace import temporary_folder
 
 SIGNIFICANCE = 0.05
+MASK = "[removed]"
 
 _FOLDS = 4
 _WORDS_PER_PART = 100_000
@@ -128,6 +130,14 @@ class ToxicityModel:
             }
         )
 
+    def redact(self, texts: pa.Array, mask: str) -> pa.Array:
+        """Each text with the mask in place of each significant passage; null if it has none."""
+        words = Words.of(texts, ALPHANUMERIC)
+        starts, ends, segments = _search(words, self.lexicon)
+        goes = np.exp(-self.extremes.surprises(segments)) <= self.significance
+        firsts, lasts = starts[goes], ends[goes] - 1
+        return replace_spans(texts, words.bounds[firsts, 0], words.bounds[lasts, 1], mask)
+
 
 def fit_toxicity_model(
     documents: DataFrame,
@@ -180,6 +190,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return judged.select("doc_id", "score", predicted, "n_words", "passages")
 
 
+def redact_passages(documents: DataFrame, model: ToxicityModel, mask: str = MASK) -> DataFrame:
+    """All rows and columns, with the ``mask`` in place of each passage of ``score_toxicity``.
+
+    This saves a long text, of any length, that one outburst would otherwise cost. Everything
+    outside the passages stays as written, and so do null and blank texts. Repeated rows stay
+    repeated, no rows give none, and nothing is shuffled.
+    """
+    return rewrite_texts(documents, lambda texts: model.redact(texts, mask))
+
+
 def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Start, end and sum of all maximal scoring segments in consecutive lists of integers.
 

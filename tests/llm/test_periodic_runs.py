@@ -1,6 +1,7 @@
 """Runs found from minimizers equal those found by trying every period. All texts are made up."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offblock.llm.periodic_runs import RunRule, collapse_runs, find_runs, minimizers, summarise_runs
+from offblock.llm.periodic_runs import (
+    RunRule,
+    collapse_runs,
+    find_runs,
+    minimizers,
+    summarise_runs,
+    trim_runs,
+)
 from tests.llm.plain_runs import plain_runs, plain_summary
 from tests.llm.support import ODD_TEXTS, prose, texts_table
 from tests.support import physical_plan
@@ -91,6 +99,31 @@ def test_collapsing_changes_only_texts_that_loop(spark):
     assert collapse_runs(texts_table(spark, [])).isEmpty()
 
 
+def test_trimming_drops_the_same_words_and_only_the_space_before_them():
+    rng = random.Random(13)
+    gaps = [" ", "\n", "\t ", "\r\n\n"]
+    loops = (looping(rng, n % 4, 2 + n) for n in range(80))
+    texts = [*ODD_TEXTS, *("".join(f"{rng.choice(gaps)}é{w}" for w in each) for each in loops)]
+    for text, trimmed in zip(texts, RunRule().trim(pa.array(texts)).to_pylist(), strict=True):
+        runs, _ = plain_runs(text)
+        dropped = {start + at for start, length, period in runs for at in range(period, length)}
+        pieces = re.findall(r"[ \t-\r]*[^ \t-\r]*", text or "")
+        kept = "".join(piece for at, piece in enumerate(pieces) if at not in dropped)
+        assert trimmed == (kept if runs else None)
+    assert RunRule().trim(pa.array([None, ""])).to_pylist() == [None, None]
+
+
+def test_trimming_keeps_paragraphs_rows_and_columns(spark):
+    looped = "Title\n\n" + "  very good\n" * 200_000 + "\nEnd\n"
+    documents = texts_table(spark, [(1, looped), (2, "as  it\nis"), (None, None)] * 2)
+    trimmed = trim_runs(documents)
+    assert trimmed.drop("text").collect() == documents.drop("text").collect()
+    expected = ["Title\n\n  very good\n\nEnd\n", "as  it\nis", None] * 2
+    assert [row.text for row in trimmed.collect()] == expected
+    assert "Exchange" not in physical_plan(trimmed)
+    assert trim_runs(texts_table(spark, [])).isEmpty()
+
+
 def test_fewer_than_three_repeats_are_refused():
     with pytest.raises(ValueError, match="three repeats"):
         RunRule(min_repeats=2)

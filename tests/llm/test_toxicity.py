@@ -17,6 +17,7 @@ from offblock.llm.toxicity import (
     Segments,
     fit_toxicity_model,
     maximal_segments,
+    redact_passages,
     score_toxicity,
 )
 from tests.llm.support import (
@@ -139,6 +140,18 @@ def test_every_passage_of_a_very_long_text_is_quoted(spark, model):
     assert row.predicted == 1 and row.n_words == 900_005
 
 
+def test_redacting_masks_the_passages_and_leaves_a_clean_text(spark, model):
+    filler = prose(random.Random(2), 200_000)
+    layout = "{}. Größe:\n\n" + filler + " ({})\t" + filler + " {}"
+    toxic = layout.format("GRUBWIT, you snarkle", "blötter!\nGrubwits", "snarkle blötter")
+    documents = texts_table(spark, [*enumerate(ODD_TEXTS), (None, toxic)] * 2)
+    redacted = redact_passages(documents, model, mask="[…]")
+    assert redacted.drop("text").collect() == documents.drop("text").collect()
+    assert [row.text for row in redacted.collect()] == [*ODD_TEXTS, layout.format(*["[…]"] * 3)] * 2
+    assert score_toxicity(redacted, model).where("predicted = 1").isEmpty()
+    assert redact_passages(texts_table(spark, []), model).isEmpty()
+
+
 def test_odd_rows_and_the_harmless_words_of_a_crowd_score_as_clean(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "picnic " * 50]), (None, "w1 w2")] * 2
     scored = score_toxicity(texts_table(spark, rows), model).collect()
