@@ -114,6 +114,44 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores QUALIFY rank <= 10
 """
 
+_NEAREST_ENTRIES = """
+    SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+    FROM cells JOIN {book} USING (part, slot) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+"""
+_REFINED_BOOK = f"""
+    SELECT part, slot, entry, coalesce(centre, y) AS y FROM {{book}} LEFT JOIN (
+        SELECT slot, entry, floor(sum(x) / count(*))::BIGINT AS centre
+        FROM cells JOIN ({_NEAREST_ENTRIES}) USING (vec_id, part) GROUP BY slot, entry
+    ) USING (slot, entry)
+"""
+
+COMPRESSED_VECTORS = f"""
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v,
+        greatest(1, (max(len(embedding)) OVER () + 15) // 16) AS width
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+cells AS (
+    SELECT vec_id, slot // width AS part, slot, coalesce(x, 0) AS x
+    FROM (SELECT vec_id, width, unnest(range(16 * width)) AS slot, unnest(v) AS x FROM vectors)
+),
+seeds AS (
+    SELECT part, slot, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, x AS y
+    FROM cells QUALIFY entry < 64
+),
+refined AS ({_REFINED_BOOK.format(book="seeds")}),
+final AS ({_REFINED_BOOK.format(book="refined")}),
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+        sum(distance)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES.format(book="final")}) GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(y, ',' ORDER BY part, entry, slot)) FROM final) AS codebooks_sha256
+FROM codes JOIN vectors USING (vec_id)
+"""
+
 # DuckDB has no CRC-32, so this one reads the held-out ids from a table held_out(doc_id).
 WORD_FREQUENCY_SCORES = f"""
 WITH tokens AS (

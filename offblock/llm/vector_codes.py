@@ -14,13 +14,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm.arrays import rows_as_lists, run_starts, spread
 from offblock.llm.tables import store
+from offblock.operators.checks import InputError
 from offblock.operators.joins import Lookup
-from offblock.sources.workspace import temporary_folder
+from offblock.sources.workspace import path_exists, read_record, temporary_folder, write_record
 
 _ROWS_AT_ONCE = 1024
 
@@ -54,6 +55,22 @@ class Codebooks:
         """Names the codebooks, so that codes are never read with the wrong ones."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, whole or not at all. None is replaced, as codes may rest on it."""
+        if path_exists(spark, path):
+            raise InputError(f"{path} exists already")
+        record = {"scale": self.scale, "sha256": self.sha256, "entries": self.entries.tolist()}
+        write_record(spark, path, record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """What ``save`` wrote, to code later vectors alike or to decode stored codes."""
+        record = read_record(spark, path)
+        codebooks = cls(np.array(record["entries"], np.int64), record["scale"])
+        if codebooks.sha256 != record["sha256"]:
+            raise InputError(f"The entries in {path} do not match their digest")
+        return codebooks
+
     def assign(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For vectors by part, row and position: each part's nearest entry, and its distance."""
         entries, width = self.entries, _padded_width(parts.shape[2])

@@ -5,14 +5,17 @@ import math
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from offblock.llm import queries
+from offblock.llm import queries, statements
 from offblock.llm.vector_codes import (
+    Codebooks,
     Coding,
     decode_vectors,
     encode_vectors,
@@ -21,9 +24,10 @@ from offblock.llm.vector_codes import (
     walsh_transform,
     with_group_error,
 )
+from offblock.operators.checks import InputError
 from offblock.sources.tables import small_table
 from tests.llm.support import with_clashing_columns
-from tests.support import read_frame, sample_dir
+from tests.support import assert_same_rows, read_frame, sample_dir
 
 UNUSABLE = [(-1, None, 1), (-2, [1.0, None], 1), (-3, [math.nan], 1), (-4, [-math.inf], None)]
 
@@ -108,6 +112,37 @@ def test_the_sample_is_coded_as_by_a_plain_search(spark):
     assert set(result.codebooks_sha256) == {hashlib.sha256(spelled.encode()).hexdigest()}
 
 
+@pytest.mark.parametrize("case", ["sample", "odd"])
+def test_the_query_returns_what_its_sql_states(spark, tmp_path, case):
+    data_dir, rng = sample_dir("sf0.01"), random.Random(5)
+    if case == "odd":
+        vectors = ([rng.randint(-2, 2) / 200 for _ in range(48)] for _ in range(150))
+        rows = [(9 * n, vector, rng.choice([None, 1, 2])) for n, vector in enumerate(vectors)]
+        table = vectors_table(spark, [*UNUSABLE, *rows]).select("vec_id", "embedding", "label")
+        pq.write_table(table.toArrow(), tmp_path / "embeddings.parquet")
+        data_dir = str(tmp_path)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        expected = connection.sql(statements.COMPRESSED_VECTORS).to_arrow_table()
+    assert_same_rows(queries.compressed_vectors(spark, data_dir), expected)
+
+
+def test_saved_codebooks_code_later_vectors_alike_and_are_never_replaced(spark, tmp_path):
+    rows = [(n, [n / 7, -n / 3, 1e15], None) for n in range(20)]
+    trained = train_codebooks(vectors_table(spark, rows[:9]), Coding(2, entries=4, scale=1000))
+    path, later = tmp_path / "code books.json", vectors_table(spark, rows[9:])
+    trained.save(spark, str(path))
+    loaded = Codebooks.load(spark, str(path))
+    assert_same_rows(encode_vectors(later, loaded), encode_vectors(later, trained))
+    with pytest.raises(InputError, match="exists"):
+        loaded.save(spark, str(path))
+
+    # This copy is damaged on purpose.
+    (tmp_path / "damaged.json").write_text(path.read_text().replace("-", ""))
+    with pytest.raises(InputError, match="digest"):
+        Codebooks.load(spark, str(tmp_path / "damaged.json"))
+
+
 def test_ties_copies_nulls_and_uneven_lengths(spark, as_if_large):
     rng = random.Random(11)
 
