@@ -23,7 +23,8 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each feature's mean decrease in impurity in a tree model, and its ``place`` by that."""
-    values = stage_of(model, ClassificationModel).featureImportances.toArray().tolist()
+    [trees] = (stage for stage in model.stages if hasattr(type(stage), "featureImportances"))
+    values = trees.featureImportances.toArray().tolist()
     names = feature_names(model)
     ranked = sorted(range(len(names)), key=lambda slot: (-values[slot], slot))
     rows = [(slot, names[slot], values[slot], place) for place, slot in enumerate(ranked, 1)]
