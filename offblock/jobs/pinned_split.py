@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.operators.checks import InputError
 from offblock.plans import rules
-from offblock.plans.splits import MODELLING_COLUMNS, Split, parts, with_split
+from offblock.plans.splits import MODELLING_COLUMNS, Split, continued_split, parts, with_split
 from offblock.sources.bucketed import BucketedTable, buckets_for
 
 
@@ -28,12 +28,32 @@ class PinnedSplit:
         """Split the model flights, and save each one's id, split and label for good."""
         if self.is_pinned():
             raise InputError(f"{self._ids.folder} holds a split already")
-        ids = with_split(flights).select("flight_id", "split", F.col("label").alias("saved_label"))
-        self._ids.publish(ids, buckets_for(flights.count()))
+        self._ids.publish(_saved_columns(with_split(flights)), buckets_for(flights.count()))
 
     def update(self, flights: DataFrame) -> None:
-        """Store the flight table as it now stands. This is the only step that shuffles it."""
-        self._flights.publish(flights, self._ids.buckets)
+        """Store the flight table as it now stands. This is the only step that shuffles it.
+
+        Once it has outgrown its buckets it gets more, and the ids follow. A stop between the two
+        costs readers a shuffle until the next update, and changes no row.
+        """
+        buckets = max(self._ids.buckets, buckets_for(flights.count()))
+        self._flights.publish(flights, buckets)
+        if buckets > self._ids.buckets:
+            self._ids.publish(self._ids.read(), buckets)
+
+    def admit(self) -> int:
+        """Deal the stored flights that are usable but in no split, and tell how many there were.
+
+        No saved flight moves, so no model has learned from a test row. Of each saved label, the
+        test rows are again exactly their share, however small the deliveries are.
+        """
+        ids, flights = self._ids.read(), self._flights.read()
+        unsaved = flights.join(ids.hint("shuffle_hash"), "flight_id", "left_anti")
+        if newcomers := unsaved.where(rules.is_usable()).count():
+            earlier = dict(ids.groupBy("saved_label").count().collect())
+            dealt = _saved_columns(continued_split(unsaved, earlier))
+            self._ids.publish(ids.unionByName(dealt), self._flights.buckets)
+        return newcomers
 
     def rows(self) -> DataFrame:
         """Each saved id with its ``split`` and ``saved_label``, and its present label and columns.
@@ -63,3 +83,7 @@ class PinnedSplit:
                 F.count_if(~rules.is_usable()).alias("unusable"),
             )
         )
+
+
+def _saved_columns(assigned: DataFrame) -> DataFrame:
+    return assigned.select("flight_id", "split", F.col("label").alias("saved_label"))

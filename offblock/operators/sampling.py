@@ -59,10 +59,21 @@ def fold_sizes(rows: int, folds: int) -> list[int]:
     return [(rows + folds - 1 - fold) // folds for fold in range(folds)]
 
 
-def in_holdout(shuffle: StratifiedShuffle, share: Fraction) -> Column:
-    """True for exactly that share of each stratum, rounded half up."""
-    ends = {stratum: [round_half_up(share * size)] for stratum, size in shuffle.sizes.items()}
-    return shuffle.parts(ends)[0] == 0
+def in_holdout(
+    shuffle: StratifiedShuffle, share: Fraction, earlier: Mapping[int, int] | None = None
+) -> Column:
+    """True for exactly that share of each stratum, rounded half up.
+
+    If so many ``earlier`` rows of each stratum were divided like this, the share is that of all
+    rows together, so roundings do not add up.
+    """
+
+    def due(stratum: int) -> int:
+        before = (earlier or {}).get(stratum, 0)
+        after = before + shuffle.sizes[stratum]
+        return round_half_up(share * after) - round_half_up(share * before)
+
+    return shuffle.parts({stratum: [due(stratum)] for stratum in shuffle.sizes})[0] == 0
 
 
 def fold_number(shuffle: StratifiedShuffle, folds: int) -> Column:

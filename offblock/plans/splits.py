@@ -1,5 +1,6 @@
 """Cleaning, labelling and splitting the flights into training and test rows."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,25 @@ def is_test_row(flights: DataFrame) -> Column:
 
     The choice follows from the flight ids alone, so every job recovers the same rows.
     """
-    shuffle = StratifiedShuffle(model_flights(flights), "label", "flight_id", str(rules.SPLIT_SEED))
-    return in_holdout(shuffle, rules.TEST_SHARE)
+    return in_holdout(_shuffled(flights), rules.TEST_SHARE)
+
+
+def _shuffled(flights: DataFrame) -> StratifiedShuffle:
+    return StratifiedShuffle(model_flights(flights), "label", "flight_id", str(rules.SPLIT_SEED))
 
 
 def with_split(flights: DataFrame) -> DataFrame:
     """The model flights with their ``split``, ``train`` or ``test``."""
-    split = F.when(is_test_row(flights), "test").otherwise("train")
-    return model_flights(flights).withColumn("split", split)
+    return _with_parts(flights, is_test_row(flights))
+
+
+def continued_split(flights: DataFrame, earlier: Mapping[int, int]) -> DataFrame:
+    """Like ``with_split``, for flights that join a split of so many ``earlier`` ones per label."""
+    return _with_parts(flights, in_holdout(_shuffled(flights), rules.TEST_SHARE, earlier))
+
+
+def _with_parts(flights: DataFrame, is_test: Column) -> DataFrame:
+    return model_flights(flights).withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def parts(assigned: DataFrame) -> Split:
