@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans import audits, intake
 from offblock.sources.tables import load_table
+from offblock.sources.undeclared_files import UndeclaredFiles
 
 
 def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,12 @@ def flight_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.file_audit(load_table(spark, data_dir, "flight_lines"))
 
 
+def stray_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that turn a raw column of numbers into text, each with its file and line."""
+    files = UndeclaredFiles.of(load_table(spark, data_dir, "flight_lines"))
+    return files.strays(files.infer_types())
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each cleaning rule removes, and how many inputs are left to fill."""
     return audits.cleaning_report(load_table(spark, data_dir, "flights"))

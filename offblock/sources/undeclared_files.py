@@ -7,7 +7,7 @@ two types takes the wider one, so tasks, files and the whole table can be merged
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,10 @@ TYPES = {"null": None, "integer": "bigint", "decimal": "double", "text": "string
 # A file without a header makes a column of every value in its first line. This stops such a load.
 MAX_COLUMNS = 4096
 
+# A column with at most this share of text is commonly a column of numbers with some bad lines.
+STRAY_SHARE = 0.01
+
+_TEXT = list(TYPES).index("text")
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _ORIGIN = {"file_name": "_file_name", "line_no": "_line_no"}
@@ -102,6 +106,24 @@ class UndeclaredFiles:
         spelled = {level: F.get(types, level) for level in ("file_type", "table_type")}
         return merged.withColumns(spelled).select(*per_file.columns, "table_type")
 
+    def strays(self, types: DataFrame, tolerance: float = STRAY_SHARE) -> DataFrame:
+        """Every text ``value`` in a column of numbers, with its file, line, position and column.
+
+        That is a column in which, over all files, at most the share ``tolerance`` of the filled
+        values is text. ``types`` is the result of ``infer_types``.
+        """
+        found = self._with_strays(types, tolerance)
+        return found.select(*_ORIGIN, F.inline("strays"))
+
+    def without_strays(self, types: DataFrame, tolerance: float = STRAY_SHARE) -> "UndeclaredFiles":
+        """The same files with each line that has ``strays`` rejected as ``stray_text``.
+
+        Inferred again, the columns of numbers get a numeric type.
+        """
+        fault = F.coalesce("fault", F.when(F.size("strays") > 0, "stray_text"))
+        judged = self._with_strays(types, tolerance).withColumn("fault", fault)
+        return replace(self, data=judged.select(*self.data.columns))
+
     def table(self, types: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
         """All sound lines, typed as in the result of ``infer_types``, with their file and number.
 
@@ -134,6 +156,23 @@ class UndeclaredFiles:
         names = _told_apart([*_ORIGIN.values(), *(each.column_name for each in columns)])
         return placed.withColumn("texts", texts).selectExpr(*_ORIGIN, *typed).toDF(*names)
 
+    def _with_strays(self, types: DataFrame, tolerance: float) -> DataFrame:
+        """The counts tell which positions of which files to look at, so no line is regrouped."""
+        if not 0 <= tolerance < 1:
+            raise InputError(f"The tolerance is a share from 0 to below 1, not {tolerance}")
+        texts = F.sum("text_values")
+        filled = texts + F.sum("integer_values") + F.sum("decimal_values")
+        shares = types.groupBy("column_name").agg(F.try_divide(texts, filled).alias("share"))
+        numeric = Lookup.of(shares.where(F.col("share") <= tolerance), "column_name")
+        spoiled = numeric.attach(types.where("text_values > 0"), "left_semi").groupBy("file_name")
+        suspects = F.collect_list(F.struct("position", "column_name")).alias("suspects")
+        informed = Lookup.of(checkpoint(spoiled.agg(suspects)), "file_name").attach(self.data)
+        cells = F.transform(
+            "suspects", lambda each: each.withField("value", F.get("fields", each["position"]))
+        )
+        strays = F.filter(cells, lambda cell: value_kind(cell["value"]) == _TEXT)
+        return informed.withColumn("strays", F.when(F.isnull("fault"), strays))
+
     def _loaded(self) -> DataFrame:
         return self.data.where("fault IS NULL")
 

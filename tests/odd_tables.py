@@ -141,6 +141,21 @@ def error_costs() -> list[dict]:
     ]
 
 
+def lines() -> list[dict]:
+    """Raw files in which a few words, quotes and cut-off lines lie among many numbers."""
+    words = ['"a,""b"""', '"7"x', " 8", "1e999", "inf", "١٢", '"NA"', '"12"', '"a""', '"', "1,2"]
+    files = {
+        "large.csv": ["n,,code", *(f"{n},{n}e-2,{n % 9 or 'A'}" for n in range(900)), "x,y,z"],
+        "mixed.csv": ['code,"n"', *(f"B,{word}" for word in words), "", 'code,"n"', "cut"],
+        "header only.csv": ["n,never"],
+    }
+    return [
+        {"line_id": 1000 * file + number, "file_name": name, "line_no": number, "line_text": text}
+        for file, name in enumerate(files)
+        for number, text in enumerate(files[name], 1)
+    ]
+
+
 def all_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     flight_ids = rng.sample(range(-50, 10**6), 330)
@@ -152,6 +167,7 @@ def all_tables(seed: int = 7) -> dict[str, list[dict]]:
         "flight_scores": scores(rng, [*flight_ids[:60], *reported_ids[-20:], -99]),
         "airport_types": airport_types(),
         "error_costs": error_costs(),
+        "flight_lines": lines(),
     }
 
 
