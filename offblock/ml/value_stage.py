@@ -10,20 +10,28 @@ from pyspark.ml.param import Param, Params
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import AtomicType, DataType, FractionalType
 
 from offblock.ml.persistence import Savable
 from offblock.ml.stages import import_path
+from offblock.operators.joins import Lookup
 from offblock.shipping import ship_with_tasks
+from offblock.sources.workspace import materialize
+
+_ARGUMENT, _RESULT = "_argument", "_result"
 
 
 class ValueRule(NamedTuple):
-    """Derives the column ``output``, of a ``result_type`` in DDL, from each value of ``source``."""
+    """Derives the column ``output``, of a ``result_type`` in DDL, from each value of ``source``.
+
+    A ``costly`` function is called once per distinct value of the whole table, not of each batch.
+    """
 
     output: str
     source: str
     function: Callable[[Any], Any]
     result_type: str
+    costly: bool = False
 
 
 def per_value(function: Callable[[Any], Any], result_type: str, values: Column) -> Column:
@@ -49,6 +57,29 @@ def per_value(function: Callable[[Any], Any], result_type: str, values: Column)
     return F.arrow_udf(apply, spark_type)(values)
 
 
+def apply_rule(rows: DataFrame, rule: ValueRule) -> DataFrame:
+    """Add or replace the rule's column.
+
+    For a costly rule, the results for all distinct values are stored at once and joined back. They
+    are broadcast if they are small, and otherwise the frequent values are salted. Streams and
+    nested values cannot be joined like that, and go batch by batch.
+    """
+    values = F.col(rule.source)
+    [source] = rows.select(values).schema
+    if not rule.costly or rows.isStreaming or not isinstance(source.dataType, AtomicType):
+        return rows.withColumn(rule.output, per_value(rule.function, rule.result_type, values))
+
+    # Inside a struct, null matches null. As text, -0.0 stays apart from 0.0.
+    exact = values.cast("string") if isinstance(source.dataType, FractionalType) else values
+    keyed = rows.withColumn(_ARGUMENT, F.struct(exact.alias("value")))
+    distinct = keyed.groupBy(_ARGUMENT).agg(F.first(values).alias("value"))
+    # Spark would give few bytes to one task, however long the calls take.
+    spread = distinct.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    result = per_value(rule.function, rule.result_type, F.col("value")).alias(_RESULT)
+    results = Lookup.of(materialize(spread.select(_ARGUMENT, result), "results"), _ARGUMENT)
+    return results.attach(keyed).withColumn(rule.output, F.col(_RESULT)).drop(_ARGUMENT, _RESULT)
+
+
 class ValueStage(Transformer, Savable):
     """Applies value rules in their order, so one may read what an earlier one derived.
 
@@ -64,7 +95,7 @@ class ValueStage(Transformer, Savable):
         self._set(valueRules=[list(rule) for rule in named])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for output, source, function, result_type in self.getOrDefault(self.valueRules):
-            derived = per_value(resolve_name(function), result_type, F.col(source))
-            dataset = dataset.withColumn(output, derived)
+        for saved in self.getOrDefault(self.valueRules):
+            rule = ValueRule(*saved)
+            dataset = apply_rule(dataset, rule._replace(function=resolve_name(rule.function)))
         return dataset

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_SETTING = "spark.offblock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -74,6 +74,9 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
         content = F.aggregate(
             value, F.lit(0), lambda size, item: size + _bytes_of(item, data_type.elementType)
         )
+    elif isinstance(data_type, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(data_type.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(data_type.valueType))
     elif isinstance(data_type, StringType | BinaryType):
         content = F.octet_length(value)
     else:

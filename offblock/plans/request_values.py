@@ -1,5 +1,7 @@
 """Features of a forecast request as plain functions, which also take its invalid values."""
 
+import re
+
 from offblock.ml.value_stage import ValueRule
 from offblock.plans.rules import MODEL_TIERS, PLACEHOLDER_TAIL_NUM
 
@@ -26,6 +28,16 @@ def is_known_aircraft(tail_num: str | None) -> bool:
     return tail_num not in (None, PLACEHOLDER_TAIL_NUM)
 
 
+def registration(tail_num: str | None) -> str | None:
+    """A tail number in capitals, without padding or remark. Placeholders and garble give none."""
+    found = re.match(r" *([A-Za-z0-9]+)[ ,]", f"{tail_num or ''} ")
+    if not found or found[1].upper().startswith(PLACEHOLDER_TAIL_NUM.upper()):
+        return None
+    return found[1].upper()
+
+
+REGISTRATION_RULE = ValueRule("registration", "tail_num", registration, "string", costly=True)
+
 REQUEST_RULES = (
     ValueRule("dep_hour", "crs_dep_time", legacy_hour, "double"),
     ValueRule("dep_minute", "crs_dep_time", minute, "double"),

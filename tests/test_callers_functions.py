@@ -8,8 +8,9 @@ import statistics
 import pytest
 from pyspark.ml import PipelineModel
 
-from offblock.ml.value_stage import ValueRule, ValueStage, per_value
+from offblock.ml.value_stage import ValueRule, ValueStage, apply_rule, per_value
 from offblock.operators.group_functions import GroupFunction, apply_per_group
+from offblock.operators.joins import BROADCAST_SETTING
 from offblock.plans.delay_burden import STATISTICS, WORST_TENTH
 from offblock.sources.model_store import load_model, save_model
 from offblock.sources.tables import small_table
@@ -114,3 +115,40 @@ def test_a_function_is_called_once_per_distinct_value_of_a_batch(spark):
     rows = spark.range(5000, numPartitions=1).selectExpr("nullif(id % 7, 0) AS value")
     numbered = rows.select(per_value(lambda value: next(calls), "long", rows.value).alias("call"))
     assert numbered.groupBy().max("call").first()[0] == 7
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "100000"])
+def test_a_costly_function_is_called_once_per_value_of_the_table(spark, configure, broadcast_bytes):
+    configure(BROADCAST_SETTING, broadcast_bytes)
+    calls = spark.sparkContext.accumulator(0)
+
+    def spelled(value):
+        calls.add(1)
+        return str(value)
+
+    rows = spark.range(900, numPartitions=6).selectExpr("id", "if(id % 3 > 0, id % 7, NULL) AS x")
+    derived = apply_rule(rows, ValueRule("x", "x", spelled, "string", costly=True))
+    assert sorted(derived.collect()) == [(n, str(n % 7 if n % 3 else None)) for n in range(900)]
+    assert derived.distinct().count() == 900 and calls.value == 8
+
+
+def test_a_loaded_costly_stage_equals_calls_row_by_row(spark, tmp_path):
+    rules = [
+        ValueRule("initials", "name", initials, "array<string>", costly=True),
+        ValueRule("name", "initials", describe, "string", costly=True),
+        ValueRule("value", "value", describe, "string", costly=True),
+    ]
+    save_model(spark, PipelineModel([ValueStage(rules)]), str(tmp_path), "stage")
+    stage = load_model(spark, str(tmp_path), "stage")
+    rows = [*zip(range(5), [None, "", "a b", "Ü x y", "a b"], [None, 0.0, -0.0, math.nan, 0.0])]
+    table = small_table(spark, rows, "id int, name string, value double")
+    expected = [(n, describe(initials(name)), describe(x), initials(name)) for n, name, x in rows]
+    assert sorted(stage.transform(table).collect()) == expected
+    stream = spark.readStream.format("rate").load().selectExpr("'a' AS name", "value")
+    assert stage.transform(stream).isStreaming
+
+
+def test_results_that_are_large_maps_are_not_broadcast(spark, configure, as_if_large):
+    configure(BROADCAST_SETTING, "5000")
+    rule = ValueRule("notes", "id", lambda n: [("a", "x" * 5000)], "map<string,string>", True)
+    assert "Broadcast" not in physical_plan(apply_rule(spark.range(2), rule))
