@@ -59,6 +59,13 @@ _OPTIONS = {
     "max-depth": {"type": int, "help": f"depth of untuned trees, {DEEPEST_TREE} by default"},
     "max-bins": {"type": int, "default": DEFAULT_BINS, "help": "ranges per feature in a tree"},
     "max-trials": {"type": int, "help": "stop after so many new trials; run again to resume"},
+    "admit": {"action": "store_true", "help": "also deal new flights into the split"},
+    "tolerance": {
+        "type": float,
+        "default": 0.0,
+        "metavar": "SHARE",
+        "help": "keep a column numeric if at most this share is text, and set those lines aside",
+    },
     "prices": {
         "type": float,
         "nargs": len(CELLS),
@@ -156,7 +163,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files of any columns, and infer their types from all lines."""
-    return ingest.load_undeclared_files(spark, _csv_folder(spark, args), args.output)
+    csv_folder = _csv_folder(spark, args)
+    return ingest.load_undeclared_files(spark, csv_folder, args.output, args.tolerance)
 
 
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -177,6 +185,8 @@ def _pin(spark: SparkSession, args: Namespace) -> DataFrame:
     if path_exists(spark, f"{args.data}/flight_reports.parquet"):
         flights = apply_reports(flights, load_table(spark, args.data, "flight_reports"))
     pinned.update(flights)
+    if args.admit:
+        pinned.admit()
     return pinned.changes()
 
 
@@ -292,10 +302,10 @@ _COMMANDS = {
     "query": (_query, ["data", "save-to"]),
     "study": (_study, ["csv", "airports", "output", *_FITTING, "prices"]),
     "ingest": (_ingest, ["csv", "output"]),
-    "load": (_load, ["csv", "output"]),
+    "load": (_load, ["csv", "output", "tolerance"]),
     "explore": (_explore, ["data", "output"]),
     "split": (_write_split, ["data", "output"]),
-    "pin": (_pin, ["data", "output"]),
+    "pin": (_pin, ["data", "output", "admit"]),
     "train": (_train, [*_TRAINING, "output", "classifier", "prices"]),
     "compare": (_compare, [*_TRAINING, "output", "prices"]),
     "choose": (_choose, [*_TRAINING, "output", "like"]),

@@ -13,7 +13,7 @@ from offblock.plans import congestion, features, rules, splits
 from offblock.plans.calendars import LEGACY_CALENDAR, TRUE_CALENDAR
 from offblock.plans.feeds import apply_reports
 from offblock.plans.models import FOREST_GRID
-from offblock.plans.request_values import REQUEST_RULES
+from offblock.plans.request_values import REGISTRATION_RULE, REQUEST_RULES
 from offblock.sources.tables import load_table
 from offblock.sources.workspace import scratch_folder
 
@@ -23,6 +23,14 @@ def _flights_with_airport_types(spark: SparkSession, data_dir: str) -> DataFrame
     return stage.transform(load_table(spark, data_dir, "flights"))
 
 
+def _reported_split(spark: SparkSession, data_dir: str) -> PinnedSplit:
+    flights, reports = (load_table(spark, data_dir, name) for name in ("flights", "flight_reports"))
+    pinned = PinnedSplit(spark, scratch_folder(spark, "split"))
+    pinned.pin(flights)
+    pinned.update(apply_reports(flights, reports))
+    return pinned
+
+
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, labelled flights, split 70/30 within each label and written for later jobs."""
     flights = load_table(spark, data_dir, "flights")
@@ -36,11 +44,14 @@ def training_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_split_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights of a saved split as they stand after all reports, each still in its split."""
-    flights, reports = (load_table(spark, data_dir, name) for name in ("flights", "flight_reports"))
-    pinned = PinnedSplit(spark, scratch_folder(spark, "split"))
-    pinned.pin(flights)
-    pinned.update(apply_reports(flights, reports))
-    return pinned.rows()
+    return _reported_split(spark, data_dir).rows()
+
+
+def extended_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved split that has taken in the reported flights, still 70/30, with no flight moved."""
+    pinned = _reported_split(spark, data_dir)
+    pinned.admit()
+    return pinned.rows().select("flight_id", "split", "saved_label", "label")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,3 +172,9 @@ def custom_value_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "flight_requests").select("request_id", *sources)
     derived = ValueStage.read().session(spark).load(path).transform(requests.distinct())
     return derived.select("request_id", *(rule.output for rule in REQUEST_RULES))
+
+
+def aircraft_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with its aircraft in one spelling; each distinct tail number is parsed once."""
+    flights = load_table(spark, data_dir, "flights").select("flight_id", "tail_num")
+    return ValueStage([REGISTRATION_RULE]).transform(flights)

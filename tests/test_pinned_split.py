@@ -7,6 +7,7 @@ from offblock.cli import main
 from offblock.jobs.pinned_split import PinnedSplit
 from offblock.operators.checks import InputError
 from offblock.plans.splits import modelling_split
+from offblock.sources import bucketed
 from offblock.sources.bucketed import ROWS_PER_BUCKET, BucketedTable, buckets_for
 from offblock.sources.tables import load_table
 from tests.support import assert_same_rows, physical_plan, stated_result
@@ -52,6 +53,37 @@ def test_a_vanished_flight_keeps_its_row_but_is_not_learned_from(flights, pinned
     assert pinned.for_modelling().train.count() == split.train.count() - 1
 
 
+def test_small_deliveries_keep_the_exact_share_and_move_no_flight(spark, flights, tmp_path):
+    growing = PinnedSplit(spark, str(tmp_path))
+    ids = sorted(row.flight_id for row in flights.select("flight_id").collect())
+    growing.pin(flights.where(F.col("flight_id") < ids[40]))
+    before = set()
+    for delivered in (44, 48, 300):
+        growing.update(flights.where(F.col("flight_id") < ids[delivered]))
+        before |= set(growing.rows().select("flight_id", "split", "saved_label").collect())
+        admitted = growing.admit()
+        after = set(growing.rows().select("flight_id", "split", "saved_label").collect())
+        assert before < after and len(after - before) == admitted
+        for label in (0, 1):
+            splits = [row.split for row in after if row.saved_label == label]
+            assert splits.count("test") == (3 * len(splits) + 5) // 10
+    assert growing.admit() == 0
+    assert "Exchange" not in physical_plan(growing.rows())
+
+
+def test_both_tables_get_more_buckets_when_the_flights_outgrow_theirs(
+    spark, flights, split, tmp_path, monkeypatch
+):
+    growing = PinnedSplit(spark, str(tmp_path))
+    growing.pin(flights)
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", flights.count() // 12)
+    growing.update(flights)
+    tables = (BucketedTable(spark, str(folder), "flight_id") for folder in tmp_path.iterdir())
+    assert [table.buckets for table in tables] == [16, 16]
+    assert_same_rows(growing.for_modelling().test, split.test)
+    assert "Exchange" not in physical_plan(growing.rows())
+
+
 def test_a_split_is_pinned_only_once(flights, pinned):
     with pytest.raises(InputError, match="already"):
         pinned.pin(flights)
@@ -80,3 +112,8 @@ def test_the_command_pins_once_and_then_only_updates(spark, odd_dir, tmp_path, c
     assert [path.name for path in (tmp_path / "split_ids").iterdir()] == ["1"]
     recovered = PinnedSplit(spark, str(tmp_path)).rows()
     assert_same_rows(recovered, stated_result(odd_dir, "saved_split_flights"))
+
+    main(["pin", "--data", odd_dir, "--output", str(tmp_path), "--admit"])
+    expected = stated_result(odd_dir, "extended_split")
+    extended = PinnedSplit(spark, str(tmp_path)).rows()
+    assert_same_rows(extended.select(expected.column_names), expected)

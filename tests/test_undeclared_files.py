@@ -11,6 +11,7 @@ from offblock.sources.csv_files import read_lines
 from offblock.sources.undeclared_files import UndeclaredFiles
 from tests.plain_inference import plain_load
 from tests.plain_intake import sample_files, write_files
+from tests.support import stated_result
 
 FIELDS = [
     *("", "NA", '"NaN"', '""', "7", "+007", "-0", '"12"', str(2**63 - 1), str(-(2**63))),
@@ -77,6 +78,39 @@ def test_a_rerun_replaces_the_table_and_widens_its_types(spark, tmp_path):
     assert sorted(row.n for row in table.collect()) == ["1", "many"]
 
 
+def test_a_tolerance_keeps_columns_numeric_and_loses_no_line(spark, tmp_path, as_if_large):
+    # Of the hundred values of each column, n has two words, x one and code three.
+    files = {
+        "good.csv": ["n,x,code", *(f"{n},{n}.5,{n}" for n in range(96)), "NA,,NaN"],
+        "bad.csv": ["code,x,n", "A,late,many", 'B,1,"1,0"', "C,2,3", "4,5,6", "cut,off"],
+    }
+    csv_folder, output = write_files(tmp_path / "csv", files), str(tmp_path / "out")
+    main(["load", "--csv", csv_folder, "--output", output, "--tolerance", "0.02"])
+    table, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("table", "quarantine"))
+    assert table.dtypes[2:] == [("code", "string"), ("x", "double"), ("n", "bigint")]
+    assert table.count() == 97 + 2
+    reasons = sorted(quarantine.select("line_no", "reason").collect())
+    assert reasons == [(2, "stray_text"), (3, "stray_text"), (6, "field_count")]
+
+
+def test_a_tolerant_load_of_the_sample_sets_aside_the_lines_with_strays(spark, small_dir, tmp_path):
+    files, output = sample_files(small_dir), str(tmp_path / "out")
+    types = load_undeclared_files(spark, write_files(tmp_path / "csv", files), output, 0.01)
+    strays = stated_result(small_dir, "stray_values").to_pandas()
+    aside = spark.read.parquet(f"{output}/quarantine").where("reason = 'stray_text'").collect()
+    assert aside and {row[:2] for row in aside} == set(zip(strays.file_name, strays.line_no))
+    loaded = spark.read.parquet(f"{output}/table").count()
+    assert loaded + len(aside) == len(plain_load(files).loaded)
+    texts = {row.column_name for row in types.where("table_type = 'string'").collect()}
+    assert texts.isdisjoint(strays.column_name)
+
+
+def test_a_tolerance_for_nothing_but_text_is_refused(spark, tmp_path):
+    csv_folder = write_files(tmp_path / "csv", {"1.csv": ["a", "b"]})
+    with pytest.raises(InputError, match="below 1"):
+        load_undeclared_files(spark, csv_folder, str(tmp_path / "out"), tolerance=1)
+
+
 def test_too_many_columns_are_refused(spark, tmp_path):
     files = UndeclaredFiles.of(read_lines(spark, write_files(tmp_path, {"1.csv": ["a,b,c"]})))
     with pytest.raises(InputError, match="more than 2"):
