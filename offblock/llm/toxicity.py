@@ -10,6 +10,7 @@ gives each segment a p-value, and the p-values of a text add up to its evidence.
 """
 
 import math
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -39,6 +40,7 @@ MASK = "[removed]"
 
 _FOLDS = 4
 _WORDS_PER_PART = 100_000
+_STEPS_AT_ONCE = 4096
 # The tail of the segment scores starts at odds of a hundred to one.
 _TAIL_START = math.log(100)
 # For true log-odds the tail falls off with rate 1. That counts for so many observed segments.
@@ -203,28 +205,38 @@ def redact_passages(documents: DataFrame, model: ToxicityModel, mask: str = MASK
 def maximal_segments(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Start, end and sum of all maximal scoring segments in consecutive lists of integers.
 
-    Only a positive score can start or end one, so the scan steps from one of those to the next.
+    A stretch of positive scores is never parted, and only such a stretch can start or end a
+    segment, so the scan steps from one to the next. Segments are kept as machine integers.
     """
-    totals, positive = offsets_of(scores), np.flatnonzero(scores > 0)
-    list_starts = offsets[np.searchsorted(offsets, positive, "right") - 1]
-    steps = np.column_stack([positive, list_starts, totals[positive], totals[positive + 1]])
     # Start, end, the totals before and after, and the nearest earlier segment that starts lower.
-    found: list[tuple[int, int, int, int, int]] = []
-    for start, list_start, low, high in steps.tolist():
-        end, earlier = start + 1, len(found) - 1
-        while earlier >= 0 and found[earlier][0] >= list_start:
-            its_start, _, its_low, its_high, before_it = found[earlier]
+    found, width = array("q"), 5
+    for start, end, low, high, list_start in _positive_stretches(scores, offsets):
+        earlier = len(found) - width
+        while earlier >= 0 and found[earlier] >= list_start:
+            its_start, _, its_low, its_high, before_it = found[earlier : earlier + width]
             if its_low < low:
                 if its_high >= high:
                     break
                 start, low = its_start, its_low
                 del found[earlier:]
             earlier = before_it
-        found.append((start, end, low, high, earlier))
-    starts, ends, lows, highs, _ = np.array(found, np.int64).reshape(-1, 5).T
+        found.extend((start, end, low, high, earlier))
+    starts, ends, lows, highs, _ = np.asarray(found, np.int64).reshape(-1, width).T
     return np.column_stack([starts, ends, highs - lows])
 
 
+def _positive_stretches(scores: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+    """Start and end of each, the totals before and after it, and where its list starts."""
+    positive, totals = np.pad(scores > 0, 1), offsets_of(scores)
+    joined = positive[:-1] & positive[1:]
+    joined[offsets] = False
+    starts, ends = (np.flatnonzero(side & ~joined) for side in (positive[1:], positive[:-1]))
+    for first in range(0, len(starts), _STEPS_AT_ONCE):
+        start, end = (bounds[first : first + _STEPS_AT_ONCE] for bounds in (starts, ends))
+        list_start = offsets[np.searchsorted(offsets, start, "right") - 1]
+        yield from np.column_stack([start, end, totals[start], totals[end], list_start]).tolist()
+
+
 def _search(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, Segments]:
     encoded = words.spelled(np.arange(len(words))).dictionary_encode()
     starts, ends, sums = maximal_segments(lexicon.score(encoded), words.offsets).T
