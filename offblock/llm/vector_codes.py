@@ -114,8 +114,10 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep: Sequence[str]
 
     Rows are left out as in ``train_codebooks``, and no rows give no rows. Repeated rows and null
     ids are coded like any others. A vector that is longer than the codebooks raises an error.
+    A column to keep that is named ``code`` or ``error`` is replaced.
     """
-    rows = _as_integers(vectors, codebooks.scale, keep)
+    others = [name for name in keep if name.lower() not in ("vec_id", "code", "error")]
+    rows = _as_integers(vectors, codebooks.scale, others)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches, codebooks):
@@ -131,13 +133,22 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks, keep: Sequence[str]
 
 
 def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """``vec_id`` and the ``embedding`` that each ``code`` stands for."""
-    parts = np.arange(len(codebooks.entries))
+    """``vec_id`` and the ``embedding`` that each ``code`` stands for, without a shuffle.
+
+    Rows without a code are left out. The embedding is null if the code cannot be of these
+    codebooks, because it has another length or names an entry that they lack.
+    """
+    parts, entries, _ = codebooks.entries.shape
 
     def decode(column: pa.Array) -> pa.Array:
-        numbers = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, len(parts))
-        chosen = codebooks.entries[parts, numbers].reshape(len(column), -1)
-        return rows_as_lists((chosen + 0.5) / codebooks.scale)
+        written = column.to_pylist()
+        fits = np.array([len(code) == parts for code in written], bool)
+        padded = b"".join(code[:parts].ljust(parts, b"\0") for code in written)
+        numbers = np.frombuffer(padded, np.uint8).reshape(-1, parts)
+        fits &= numbers.max(axis=1) < entries
+        chosen = codebooks.entries[np.arange(parts), numbers * fits[:, None]]
+        decoded = rows_as_lists((chosen.reshape(len(column), -1) + 0.5) / codebooks.scale)
+        return decoded.take(pa.array(np.arange(len(column)), mask=~fits))
 
     embedding = F.arrow_udf(decode, "array<double>")("code").alias("embedding")
     return codes.where("code IS NOT NULL").select("vec_id", embedding)
@@ -146,12 +157,15 @@ def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
 def with_group_error(codes: DataFrame, by: str) -> DataFrame:
     """Add ``<by>_error``, the sum of ``error`` over the rows that agree in a column, nulls too.
 
-    Like a single error, it is null if it exceeds 64 bits.
+    Like a single error, it is null if it exceeds 64 bits. It replaces a column of its name, and
+    all others stay as they are.
     """
-    grouped = store(codes).withColumn("_group", F.struct(by))
-    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias(f"{by}_error")
-    totals = store(grouped.groupBy("_group").agg(total))
-    return Lookup.of(totals, "_group").attach(grouped).drop("_group")
+    name = f"{by}_error"
+    rows = store(codes.drop(name))
+    grouped = rows.select(F.struct(by).alias("group"), "error", F.struct("*").alias("row"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias(name)
+    totals = store(grouped.groupBy("group").agg(total))
+    return Lookup.of(totals, "group").attach(grouped).select("row.*", name)
 
 
 def walsh_transform(values: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from offblock.llm import queries, statements
 from offblock.llm.vector_codes import (
@@ -182,3 +183,22 @@ def test_no_usable_vectors_give_no_codes(spark, rows):
 def test_more_entries_than_a_byte_can_name_are_refused():
     with pytest.raises(ValueError, match="256"):
         Coding(entries=257)
+
+
+def test_a_code_of_other_codebooks_decodes_to_null_and_shifts_no_other(spark):
+    codebooks = Codebooks(np.array([[[0], [2]], [[4], [6]]]), scale=1)
+    written = [b"\x01", b"\x01\x00", b"\x00\x01\x01", b"\x00\x02", b"", b"\x00\x01", None]
+    codes = small_table(spark, enumerate(written), "vec_id long, code binary").coalesce(1)
+    decoded = [row.embedding for row in decode_vectors(codes, codebooks).collect()]
+    assert decoded == [None, [2.5, 4.5], None, None, None, [0.5, 6.5]]
+
+
+def test_a_coded_table_can_be_coded_again_with_all_its_columns(spark):
+    stale = dict.fromkeys(["code", "error", "label_error", "_group"], F.lit("stale"))
+    vectors = vectors_table(spark, [(1, [0.0], 7), (2, [1.0], 7)]).withColumns(stale)
+    codebooks = Codebooks(np.array([[[0]]]), scale=3)
+    codes = encode_vectors(vectors, codebooks, keep=["vec_id", "label", "group", "row", *stale])
+    assert sorted(with_group_error(codes, "label").collect()) == [
+        (1, 7, "extra", "extra", "stale", b"\0", 0, 9),
+        (2, 7, "extra", "extra", "stale", b"\0", 9, 9),
+    ]
