@@ -6,10 +6,15 @@ an n-gram. Spark takes the questions to the task that has mapped the right file.
 
 Each order is interpolated with the next lower one, down to add-one word frequencies::
 
-    P(word | context) = (n(context, word) + s * P(word | shorter context)) / (n(context) + s)
+    P(word | context) = (max(n(context, word) - d, 0) + d * t * P(word | shorter)) / n(context)
 
-Here ``s`` is the context's ``prior_strength``. The tokens of a text are its words, split at ASCII
-white space and lower-cased from A to Z, and one end mark. The first word follows an end mark.
+Here ``d`` is the ``DISCOUNT`` and ``t`` the number of different words after the context. The words
+after a context of one word are spread over all tries, so there its ``prior_strength`` s is used::
+
+    P(word | context) = (n(context, word) + s * P(word)) / (n(context) + s)
+
+The tokens of a text are its words, split at ASCII white space and lower-cased from A to Z, and one
+end mark. The first word follows an end mark.
 """
 
 from collections.abc import Iterator

@@ -20,6 +20,9 @@ Arrays = dict[str, np.ndarray]
 
 NO_WORD = 0
 
+# What each n-gram of three words or more gives up of its count, for the words never seen there.
+DISCOUNT = 0.9
+
 # Probabilities take one byte. The codes lie closer together near 1, where most of the mass is.
 CERTAIN, IMPOSSIBLE = 0, 255
 _DECADES = 14
@@ -27,7 +30,7 @@ PROBABILITY_OF_CODE = np.append(10 ** (-_DECADES * np.linspace(0, 1, IMPOSSIBLE)
 
 
 def prior_strength(context_counts: np.ndarray) -> np.ndarray:
-    """For how many observations the next shorter context counts.
+    """For how many observations the word frequencies count after a context of one word.
 
     It grows like the number of different words that follow a context seen so often (Heaps' law).
     Unlike that number, it is known to every shard that holds some of those words.
@@ -36,7 +39,7 @@ def prior_strength(context_counts: np.ndarray) -> np.ndarray:
 
 
 def backoff_weight(context_counts: np.ndarray) -> np.ndarray:
-    """The probability that a context leaves to the next shorter one."""
+    """The probability that a context of one word leaves to the word frequencies."""
     strength = prior_strength(context_counts)
     return strength / (context_counts + strength)
 
@@ -112,12 +115,15 @@ def build_trie(words: Sequence[np.ndarray], counts: np.ndarray, first_counts: np
         arrays |= EliasFano.encode(pointers, f"{level}.pointers")
         if level == 0:
             seen = first_counts[rows[firsts]]
-        else:
-            if level > 1:
-                seen = np.diff(offsets_of(node_counts)[pointers])
-                arrays[f"{level}.backoff"] = _quantised(backoff_weight(seen))
+        elif level == 1:
             mass = (seen + prior_strength(seen))[node_parents]
             arrays[f"{level}.probability"] = _quantised(node_counts / mass)
+        else:
+            seen = np.diff(offsets_of(node_counts)[pointers])
+            given_up = np.where(seen > 0, DISCOUNT * np.diff(pointers) / np.maximum(seen, 1), 1)
+            kept = (node_counts - DISCOUNT) / seen[node_parents]
+            arrays[f"{level}.backoff"] = _quantised(given_up)
+            arrays[f"{level}.probability"] = _quantised(kept)
         parents, contexts = np.cumsum(fresh) - 1, len(node_words)
     return arrays
 

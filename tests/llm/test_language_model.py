@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from offblock.llm.blocks import Sizing
 from offblock.llm.language_model import (
@@ -16,8 +17,9 @@ from offblock.llm.language_model import (
     train_and_score,
     train_language_model,
 )
-from offblock.llm.ngram_trie import EliasFano, prior_strength
+from offblock.llm.ngram_trie import DISCOUNT, EliasFano, prior_strength
 from offblock.operators.checks import InputError
+from offblock.sources.workspace import shared_folder
 from tests.llm.support import ODD_TEXTS, prose, texts_table, words_of
 
 END = " "
@@ -34,14 +36,18 @@ def plain_model(texts, order):
     longest = [ngram for text in texts for ngram in ngrams_of(text, order)]
     counts = Counter(ngram[start:] for ngram in longest for start in range(len(ngram)))
     contexts = Counter(ngram[:-1] for ngram in counts.elements())
+    followers = Counter(ngram[:-1] for ngram in counts)
     distinct = len({ngram[-1] for ngram in longest})
 
     def probability(ngram):
         if len(ngram) == 1:
             return (counts[ngram] + 1) / (len(longest) + distinct + 1)
-        seen = contexts[ngram[:-1]]
-        strength = prior_strength(seen)
-        return (counts[ngram] + strength * probability(ngram[1:])) / (seen + strength)
+        seen, shorter = contexts[ngram[:-1]], probability(ngram[1:])
+        if len(ngram) == 2:
+            strength = prior_strength(seen)
+            return (counts[ngram] + strength * shorter) / (seen + strength)
+        given_up = DISCOUNT * followers[ngram[:-1]]
+        return (max(counts[ngram] - DISCOUNT, 0) + given_up * shorter) / seen if seen else shorter
 
     return probability
 
@@ -79,7 +85,27 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, order, sizing):
         assert row.score == pytest.approx(expected, abs=0.02 + 0.01 * row.n_tokens)
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
     vocabulary = {END, "unknown", *(word for text in training for word in words_of(text))}
-    assert sum(probability(("w1", word)) for word in vocabulary) == pytest.approx(1)
+    for context in [("w1",), ("w1", "w2")]:
+        assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1)
+
+
+def test_a_text_that_was_seen_twice_scores_far_apart_from_those_seen_once(spark):
+    rng = random.Random(11)
+    texts = [prose(rng, rng.randrange(30, 300), 500) for _ in range(200)]
+    training = texts_table(spark, enumerate([*texts, *texts[:20]]))
+    _, scores = train_and_score(training, texts_table(spark, []))
+    perplexities = [row.perplexity for row in scores.orderBy("doc_id").collect()]
+    assert 3 * max(perplexities[:20]) < min(perplexities[20:200])
+
+
+def test_a_model_folder_that_the_executors_cannot_read_is_refused(spark, tmp_path, monkeypatch):
+    texts = texts_table(spark, [(1, "a b")])
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    # Executors on other machines would find none of the files that were written here.
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: spark.range(0))
+    with pytest.raises(RuntimeError, match=f"local to this machine: file:{tmp_path}"):
+        train_language_model(texts, str(tmp_path))
 
 
 def test_a_saved_model_prefers_the_word_order_that_it_has_seen(spark, tmp_path):
