@@ -15,11 +15,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from offblock.functions.conditions import count_nulls
 from offblock.operators.joins import Lookup
 from offblock.operators.ordered import scan_in_order
 from offblock.shipping import ship_with_tasks
@@ -34,7 +35,8 @@ class Piece:
     """Some neighbouring distinct ``values`` of a group, ascending, and the ``counts`` of each.
 
     Of the group's values, repeats counted, ``below`` are smaller than these and ``above`` are
-    larger. ``known`` holds the group's results of the functions that ran before.
+    larger. ``known`` holds the group's results of the functions that ran before. The values of
+    several columns are a record array, with one field per column.
     """
 
     values: np.ndarray
@@ -62,7 +64,7 @@ class GroupFunction:
 def apply_per_group(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
+    column: str | Sequence[str],
     functions: Sequence[GroupFunction],
     values_per_piece: int = VALUES_PER_PIECE,
     states_per_merge: int = STATES_PER_MERGE,
@@ -72,10 +74,13 @@ def apply_per_group(
     Null is a key like any other. Null values are left out, and a group that has no others is one
     empty piece. Pieces and merges follow from the values alone, so even sums of doubles come out
     the same whatever the order and the partitions of the rows, which are scanned once.
+
+    Given a list of columns, a value is a row's record of them all, as a regression or a weighted
+    quantile needs. Records sort by their first field first, and one with a null is left out.
     """
     if values_per_piece < 1 or states_per_merge < 2:
         raise ValueError("A piece needs a value, and a merge two states")
-    pieces = checkpoint(_pieces(rows, keys, column, values_per_piece))
+    pieces = checkpoint(_pieces(rows, keys, _value_of(column), values_per_piece))
     last_piece = pieces.agg(F.max("piece")).first()[0] or 0
     results = None
     for function in functions:
@@ -89,9 +94,22 @@ def apply_per_group(
     return results.select("group.*", "known.*")
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], column: str, size: int) -> DataFrame:
+def _value_of(column: str | Sequence[str]) -> Column:
+    if isinstance(column, str):
+        return F.col(column)
+    return F.when(count_nulls(column) == 0, F.struct(*column))
+
+
+def _as_numpy(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_struct(values.type):
+        return values.to_numpy(zero_copy_only=False)
+    names = [field.name for field in values.type]
+    return np.rec.fromarrays([_as_numpy(field) for field in values.flatten()], names=names)
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str], value: Column, size: int) -> DataFrame:
     is_filled = F.col("value").isNotNull()
-    counted = rows.groupBy(*keys, F.col(column).alias("_value")).agg(F.count(column).alias("_rows"))
+    counted = rows.groupBy(*keys, value.alias("_value")).agg(F.count(value).alias("_rows"))
     values = counted.select(F.struct(*keys), "_value", "_rows").toDF("group", "value", "count")
     marked = values.withColumn("distinct", is_filled.cast("long"))
     ranked = scan_in_order(marked, ["group"], ["value"], running=["count", "distinct"])
@@ -109,9 +127,7 @@ def _partial_states(pieces: DataFrame, function: GroupFunction) -> DataFrame:
     partial = function.partial
 
     def summarise(batch: pa.RecordBatch, row: int) -> bytes:
-        values, counts = (
-            batch[name][row].values.to_numpy(zero_copy_only=False) for name in ("values", "counts")
-        )
+        values, counts = (_as_numpy(batch[name][row].values) for name in ("values", "counts"))
         below, above = (batch[name][row].as_py() for name in ("below", "above"))
         known = batch["known"][row].as_py() if "known" in batch.column_names else {}
         return cloudpickle.dumps(partial(Piece(values, counts, below, above, known)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.plans import delay_patterns
 from offblock.plans.delay_burden import delay_burden
+from offblock.plans.delay_recovery import delay_recovery
 from offblock.sources.tables import load_table
 
 
@@ -17,6 +18,11 @@ def custom_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_burden(load_table(spark, data_dir, "flights"))
 
 
+def carrier_delay_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a departure delay each carrier still has on arrival, by plain Python code."""
+    return delay_recovery(load_table(spark, data_dir, "flights"))
+
+
 def carrier_weekday_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's share of delayed flights, with one column per weekday."""
     return delay_patterns.carrier_weekday_rates(load_table(spark, data_dir, "flights"))

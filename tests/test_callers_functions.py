@@ -12,6 +12,7 @@ from offblock.ml.value_stage import ValueRule, ValueStage, apply_rule, per_value
 from offblock.operators.group_functions import GroupFunction, apply_per_group
 from offblock.operators.joins import BROADCAST_SETTING
 from offblock.plans.delay_burden import STATISTICS, WORST_TENTH
+from offblock.plans.delay_recovery import DELAYS, LINE, MISSES
 from offblock.sources.model_store import load_model, save_model
 from offblock.sources.tables import small_table
 from tests.support import physical_plan
@@ -152,3 +153,20 @@ def test_results_that_are_large_maps_are_not_broadcast(spark, configure, as_if_l
     configure(BROADCAST_SETTING, "5000")
     rule = ValueRule("notes", "id", lambda n: [("a", "x" * 5000)], "map<string,string>", True)
     assert "Broadcast" not in physical_plan(apply_rule(spark.range(2), rule))
+
+
+def test_a_function_of_two_columns_equals_a_plain_regression_over_many_pieces(spark, as_if_large):
+    rng = random.Random(5)
+    departures = [float(rng.randrange(-5, 200)) for _ in range(900)]
+    pairs = [(each, 0.9 * each + rng.randrange(-9, 5)) for each in departures] * 2
+    rows = [(None, *pair) for pair in [*pairs, (None, 1.0), (1.0, None)]]
+    rows += [("flat", 0.1, float(each)) for each in range(70)] + [("unknown", None, 3.0)]
+    flights = small_table(spark, rows, "key string, dep_delay double, arr_delay double")
+    found = apply_per_group(flights, ["key"], DELAYS, [LINE, MISSES], **SMALL_STEPS)
+    slope, intercept = statistics.linear_regression(*zip(*pairs))
+    miss = statistics.fmean(abs(arrival - intercept - slope * each) for each, arrival in pairs)
+    assert {row.key: row[1:] for row in found.collect()} == {
+        None: pytest.approx((len(pairs), slope, intercept, miss)),
+        "flat": (70, None, None, None),
+        "unknown": (0, None, None, None),
+    }
