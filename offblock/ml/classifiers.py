@@ -37,15 +37,16 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class LogisticRegression:
-    """Minimises the weighted sum of log losses plus half the squared coefficients."""
+    """Minimises the weighted log losses plus ``penalty`` times half the squared coefficients."""
 
     gives_probability: ClassVar[bool] = True
     max_iterations: int = 300
+    penalty: float = 1.0
 
     def estimator(self, rows: int, features: int) -> Estimator:
         # MLlib averages the loss, and the weights sum to the number of rows.
         return classification.LogisticRegression(
-            regParam=1 / rows,
+            regParam=self.penalty / rows,
             standardization=False,
             maxIter=self.max_iterations,
             weightCol="weight",
@@ -54,21 +55,23 @@ class LogisticRegression:
 
 @dataclass(frozen=True)
 class LinearSvm:
-    """Minimises the weighted sum of squared hinge losses plus half the squared coefficients."""
+    """Like ``LogisticRegression``, with squared hinge losses in place of the log losses."""
 
     gives_probability: ClassVar[bool] = False
     max_iterations: int = 50
+    penalty: float = 1.0
 
     def estimator(self, rows: int, features: int) -> Estimator:
-        return SquaredHingeSvm(features, self.max_iterations)
+        return SquaredHingeSvm(features, self.max_iterations, self.penalty)
 
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """One tree, split by Gini impurity."""
+    """One tree, split by Gini impurity. ``min_split`` is as in a ``Forest``."""
 
     gives_probability: ClassVar[bool] = True
     max_depth: int = DEEPEST_TREE
+    min_split: int = 2
     max_bins: int = DEFAULT_BINS
     seed: int = DEFAULT_SEED
 
@@ -76,6 +79,7 @@ class DecisionTree:
         return classification.DecisionTreeClassifier(
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            minInstancesPerNode=math.ceil(self.min_split / 2),
             impurity="gini",
             seed=self.seed,
             labelCol="class",

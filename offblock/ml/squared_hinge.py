@@ -52,12 +52,15 @@ class SquaredHingeModel(Model, Savable):
 class SquaredHingeSvm(Estimator, HasMaxIter, HasTol):
     """Minimises the weighted sum of squared hinge losses plus half the squared coefficients.
 
-    Reads the vector ``features``, a 0/1 ``label`` and ``weight``. The intercept is not penalised.
+    The coefficients' part counts ``penalty`` times, and the intercept is not penalised. Reads the
+    vector ``features``, a 0/1 ``label`` and ``weight``.
     """
 
-    def __init__(self, features: int, max_iterations: int, tolerance: float = 1e-7) -> None:
+    def __init__(
+        self, features: int, max_iterations: int, penalty: float = 1.0, tolerance: float = 1e-7
+    ) -> None:
         super().__init__()
-        self._features = features
+        self._features, self._penalty = features, penalty
         self._set(maxIter=max_iterations, tol=tolerance)
 
     def _fit(self, dataset: DataFrame) -> SquaredHingeModel:
@@ -65,7 +68,7 @@ class SquaredHingeSvm(Estimator, HasMaxIter, HasTol):
         extended = F.concat(vector_to_array(F.col("features")), F.array(F.lit(1.0), sign))
         rows = dataset.select(extended.alias("extended"), "weight")
 
-        penalty = np.diag([1.0] * self._features + [0.0])
+        penalty = np.diag([self._penalty] * self._features + [0.0])
         best, lowest = np.zeros(len(penalty)), np.inf
         terms = best
         for _ in range(self.getMaxIter()):

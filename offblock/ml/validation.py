@@ -51,7 +51,12 @@ def f1_per_fold(folds: Sequence[TrainingSet], classifiers: Mapping[str, Classifi
         return (*trial, *confusion_of(folds[fold].scorer(classifiers[name]), folds[fold].held_out))
 
     trials = for_each(spark, product(classifiers, range(len(folds))), validate)
-    totals = confusion_table(spark, trials.values(), "model string, fold int")
+    return fold_table(spark, trials.values())
+
+
+def fold_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of a model, a fold and the four counts, with their ``f1`` and its mean per model."""
+    totals = confusion_table(spark, rows, "model string, fold int")
     with_f1 = totals.withColumn("f1", metrics.f1())
     return with_f1.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy("model")))
 

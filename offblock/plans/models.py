@@ -20,6 +20,7 @@ from offblock.ml.classifiers import (
 )
 from offblock.ml.decisions import with_threshold
 from offblock.ml.deep_forest import DeepForest
+from offblock.ml.grids import grid_around
 from offblock.ml.training import Trainer
 from offblock.ml.validation import CrossValidation, confusion_of, confusion_table
 from offblock.operators.checks import InputError
@@ -48,6 +49,13 @@ FOREST_GRID = tuple(
     Forest(*setting) for setting in product((50, 100, 200), ("sqrt", "log2"), (3, 5, 8), (2, 5, 10))
 )
 
+# The settings of the three simpler classifiers that compete in one search.
+MIXED_GRID = (
+    *grid_around(CLASSIFIERS["log_reg"], penalty=(0.1, 1.0)),
+    *grid_around(CLASSIFIERS["svm"], penalty=(0.01, 0.1, 1.0, 10.0)),
+    *grid_around(CLASSIFIERS["dtc"], max_depth=(4, 8, 12), min_split=(2, 50)),
+)
+
 
 def score_flights(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """``flight_id``, ``label``, ``score`` and ``prediction`` of labelled flights."""

@@ -18,7 +18,7 @@ from offblock.plans.features import PRE_DEPARTURE_FEATURES, flight_trainer
 from offblock.plans.feeds import newly_reported
 from offblock.plans.forecasts import measures
 from offblock.plans.intake import accepted_flights
-from offblock.plans.rules import MODEL_INPUTS
+from offblock.plans.rules import FORECAST_COSTS, MODEL_INPUTS
 from offblock.plans.splits import MODELLING_COLUMNS, Split, modelling_split
 from offblock.sources.model_store import ModelRegistry, load_model, save_model
 from offblock.sources.tables import load_table
@@ -143,6 +143,13 @@ def resume_forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{modelling.TRIALS_TABLE}")
 
 
+def search_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search in which settings of the linear models and the tree compete by what they cost."""
+    trainer, train = _trainer(spark, data_dir), _split(spark, data_dir).train
+    folder = scratch_folder(spark, "search")
+    return modelling.search_classifiers(trainer, train, folder, models.MIXED_GRID, FORECAST_COSTS)
+
+
 def calibrate_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test flights with a calibrated probability of delay by each of the four classifiers."""
     return refinement.calibrate_classifiers(

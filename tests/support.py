@@ -131,6 +131,18 @@ def cost(row: Row) -> float:
     return (16.6 * row.tp + 81.3 * row.fn + 0.5 * row.fp) / (row.tp + row.fn + row.fp + row.tn)
 
 
+def counted_calls(monkeypatch: pytest.MonkeyPatch, owner: type, name: str) -> list[tuple]:
+    """A list that gains the arguments of every further call of a method."""
+    calls, method = [], getattr(owner, name)
+
+    def counted(*arguments: object) -> object:
+        calls.append(arguments)
+        return method(*arguments)
+
+    monkeypatch.setattr(owner, name, counted)
+    return calls
+
+
 class Stopped(Exception):
     """Stands in for a job that is killed."""
 

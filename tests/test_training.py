@@ -122,6 +122,21 @@ def test_svm_ends_where_its_gradient_vanishes(spark, training, split):
         assert row.prediction == (row.score > 0)
 
 
+@pytest.mark.parametrize("kind", [LogisticRegression, LinearSvm])
+def test_a_penalty_balances_the_pull_of_the_losses(spark, training, kind):
+    matrix, sign, weight = design(training)
+    table = inspection.coefficients(spark, training.model(kind(penalty=30.0))).toPandas()
+    terms = table.coefficient.to_numpy()
+    margins = sign * (matrix @ terms)
+    slopes = 2 * np.maximum(0, 1 - margins) if kind is LinearSvm else 1 / (1 + np.exp(margins))
+    pull = matrix.T @ (weight * sign * slopes)
+    assert 30 * terms[:-1] == pytest.approx(pull[:-1], abs=0.01 * np.abs(pull).max())
+
+
+def test_a_tree_splits_no_node_that_is_too_small(training):
+    assert training.fit(DecisionTree(min_split=training.size + 2)).depth == 0
+
+
 def test_a_saved_forest_scores_the_same_alone_and_in_a_batch(spark, training, split, tmp_path):
     model = training.model(Forest(trees=20))
     scored = score_flights(model, split.test).toPandas()
