@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators.checks import InputError
+from offblock.operators.differences import changed_cells
 from offblock.plans import rules
 from offblock.plans.splits import MODELLING_COLUMNS, Split, continued_split, parts, with_split
 from offblock.sources.bucketed import BucketedTable, buckets_for
@@ -84,6 +85,18 @@ class PinnedSplit:
             )
         )
 
+    def corrections(self, since: int | None = None) -> DataFrame:
+        """Every value of a saved flight that has changed, with the flight's ``split``.
+
+        This shows what a model has learned from, or was tested on, that no longer holds. Updates
+        are numbered from 1, and without ``since`` the last is compared with the one before it.
+        Nothing is shuffled unless the buckets have grown in between.
+        """
+        present = self._flights.read()
+        earlier = self._flights.read(self._flights.versions()[-2:][0] if since is None else since)
+        splits = self._ids.read().select("flight_id", "split").hint("shuffle_hash")
+        return changed_cells(splits.join(earlier, "flight_id"), present, "flight_id", ["split"])
+
 
 def _saved_columns(assigned: DataFrame) -> DataFrame:
     return assigned.select("flight_id", "split", F.col("label").alias("saved_label"))

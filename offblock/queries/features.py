@@ -54,6 +54,16 @@ def extended_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return pinned.rows().select("flight_id", "split", "saved_label", "label")
 
 
+def split_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of a saved training or test flight that the reports have changed."""
+    flights, reports = (load_table(spark, data_dir, name) for name in ("flights", "flight_reports"))
+    pinned = PinnedSplit(spark, scratch_folder(spark, "split"))
+    pinned.pin(flights)
+    for version in (flights, apply_reports(flights, reports)):
+        pinned.update(version)
+    return pinned.corrections()
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every training row."""
     dealt = with_folds(training_flights(spark, data_dir), "flight_id")

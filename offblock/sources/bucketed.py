@@ -46,7 +46,12 @@ class BucketedTable:
 
     def exists(self) -> bool:
         """Whether a version has been published."""
-        return self._latest() is not None
+        return bool(self.versions())
+
+    def versions(self) -> list[int]:
+        """The numbers of the published versions, ascending. A failed attempt leaves a gap."""
+        numbers = sorted(self._numbers())
+        return [n for n in numbers if path_exists(self.spark, f"{self.folder}/{n}/{_LAYOUT}")]
 
     @property
     def buckets(self) -> int:
@@ -63,9 +68,9 @@ class BucketedTable:
         require_key(self._open(path, layout), self.key)
         write_record(self.spark, f"{path}/{_LAYOUT}", layout)
 
-    def read(self) -> DataFrame:
-        """The latest version. A filter on single keys opens only their buckets."""
-        return self._open(*self._layout())
+    def read(self, version: int | None = None) -> DataFrame:
+        """That version, or the latest. A filter on single keys opens only their buckets."""
+        return self._open(*self._layout(version))
 
     def _open(self, path: str, layout: dict) -> DataFrame:
         location = path.replace("\\", "\\\\").replace("'", "\\'")
@@ -86,16 +91,15 @@ class BucketedTable:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def _layout(self) -> tuple[str, dict]:
-        path = self._latest()
-        if path is None:
+    def _layout(self, version: int | None = None) -> tuple[str, dict]:
+        versions = self.versions()
+        if not versions:
             raise InputError(f"There is no table at {self.folder}")
+        if version not in (None, *versions):
+            raise InputError(f"{self.folder} has no version {version}, only {versions}")
+        path = self._path(version or versions[-1])
         return path, read_record(self.spark, f"{path}/{_LAYOUT}")
 
-    def _latest(self) -> str | None:
-        paths = map(self._path, sorted(self._numbers(), reverse=True))
-        return next((path for path in paths if path_exists(self.spark, f"{path}/{_LAYOUT}")), None)
-
     def _numbers(self) -> list[int]:
         return [int(name) for name in child_names(self.spark, self.folder) if name.isdigit()]
 

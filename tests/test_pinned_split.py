@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from offblock.cli import main
 from offblock.jobs.pinned_split import PinnedSplit
 from offblock.operators.checks import InputError
+from offblock.operators.differences import changed_cells
 from offblock.plans.splits import modelling_split
 from offblock.sources import bucketed
 from offblock.sources.bucketed import ROWS_PER_BUCKET, BucketedTable, buckets_for
-from offblock.sources.tables import load_table
+from offblock.sources.tables import load_table, small_table
 from tests.support import assert_same_rows, physical_plan, stated_result
 
 
@@ -84,6 +85,44 @@ def test_both_tables_get_more_buckets_when_the_flights_outgrow_theirs(
     assert "Exchange" not in physical_plan(growing.rows())
 
 
+def test_changed_cells_tell_filled_from_emptied_and_altered(spark):
+    before = [(1, None, "x", "only"), (2, 5, "y", "here"), (3, None, "gone", ""), (4, 1, None, "")]
+    after = [(1, 7, "x"), (2, 6, None), (4, 1, None), (5, 1, "new")]
+    changed = changed_cells(
+        small_table(spark, before, "id int, `a.b` int, change string, note string"),
+        small_table(spark, after, "id int, `a.b` long, change string"),
+        "id",
+    )
+    assert sorted(changed.collect()) == [
+        (1, "a.b", "filled", None, "7"),
+        (2, "a.b", "altered", "5", "6"),
+        (2, "change", "emptied", "y", None),
+        (3, "change", "emptied", "gone", None),
+    ]
+
+
+def test_corrections_since_any_update_need_no_shuffle(spark, flights, split, tmp_path):
+    folder, output = str(tmp_path / "pinned"), str(tmp_path / "out")
+    audited, flight = PinnedSplit(spark, folder), split.test.first()
+    audited.pin(flights)
+    audited.update(flights)
+    assert audited.corrections().isEmpty()
+    for miles in (1, 2):
+        added = F.when(F.col("flight_id") == flight.flight_id, miles).otherwise(0)
+        audited.update(flights.withColumn("distance", F.col("distance") + added))
+
+    def since(miles):
+        values = str(flight.distance + miles), str(flight.distance + 2)
+        return [(flight.flight_id, "test", "distance", "altered", *values)]
+
+    assert audited.corrections().collect() == since(1)
+    assert "Exchange" not in physical_plan(audited.corrections())
+    main(["corrections", "--pinned", folder, "--output", output, "--since", "1"])
+    assert spark.read.parquet(f"{output}/corrections").collect() == since(0)
+    with pytest.raises(InputError, match="no version 0"):
+        audited.corrections(since=0)
+
+
 def test_a_split_is_pinned_only_once(flights, pinned):
     with pytest.raises(InputError, match="already"):
         pinned.pin(flights)
