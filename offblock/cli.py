@@ -18,6 +18,7 @@ from offblock.jobs.pinned_split import PinnedSplit
 from offblock.jobs.study import Study
 from offblock.ml.classifiers import DEEPEST_TREE, DEFAULT_BINS, Classifier, Forest
 from offblock.ml.decisions import Decision
+from offblock.ml.grids import parse_grid
 from offblock.ml.halving import SearchStopped
 from offblock.ml.training import Trainer
 from offblock.operators.checks import InputError
@@ -59,6 +60,10 @@ _OPTIONS = {
     "max-depth": {"type": int, "help": f"depth of untuned trees, {DEEPEST_TREE} by default"},
     "max-bins": {"type": int, "default": DEFAULT_BINS, "help": "ranges per feature in a tree"},
     "max-trials": {"type": int, "help": "stop after so many new trials; run again to resume"},
+    "grid": {"required": True, "nargs": "+", "help": "e.g. svm:penalty=0.1,1 dtc:max_depth=4,8"},
+    "rank-by": {"choices": ["f1", "cost"], "default": "cost", "help": "what makes a setting best"},
+    "pinned": {"required": True, "metavar": "FOLDER", "help": "the folder that pin wrote"},
+    "since": {"type": int, "help": "number of the update to compare with; else the last but one"},
     "admit": {"action": "store_true", "help": "also deal new flights into the split"},
     "tolerance": {
         "type": float,
@@ -190,6 +195,12 @@ def _pin(spark: SparkSession, args: Namespace) -> DataFrame:
     return pinned.changes()
 
 
+def _corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the values of a pinned split's flights that have changed since an earlier update."""
+    changed = PinnedSplit(spark, args.pinned).corrections(args.since)
+    return save_table(changed, args.output, "corrections")
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save one classifier with its cheapest threshold, and evaluate it on the test rows."""
     (train, test), name, costs = _split(spark, args), args.classifier, _costs(args)
@@ -248,6 +259,14 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return history
 
 
+def _sweep(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Search your own grids of any classifiers and save the winner. A stopped search resumes."""
+    grid = [setting for text in args.grid for setting in parse_grid(text, _classifiers(args))]
+    costs = _costs(args) if args.rank_by == "cost" else None
+    trainer, train = _trainer(spark, args), _split(spark, args).train
+    return modelling.search_classifiers(trainer, train, args.output, grid, costs, args.max_trials)
+
+
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune the forest, and put it or the default one to use, whichever costs less."""
     trainer, split = _trainer(spark, args), _split(spark, args)
@@ -306,6 +325,7 @@ _COMMANDS = {
     "explore": (_explore, ["data", "output"]),
     "split": (_write_split, ["data", "output"]),
     "pin": (_pin, ["data", "output", "admit"]),
+    "corrections": (_corrections, ["pinned", "output", "since"]),
     "train": (_train, [*_TRAINING, "output", "classifier", "prices"]),
     "compare": (_compare, [*_TRAINING, "output", "prices"]),
     "choose": (_choose, [*_TRAINING, "output", "like"]),
@@ -313,6 +333,7 @@ _COMMANDS = {
     "grow": (_grow, [*_OWN_DEPTH, "output", "prices"]),
     "turnaround": (_turnaround, ["data", *_FITTING, "output", "prices"]),
     "search": (_search, [*_OWN_DEPTH, "output", "max-trials"]),
+    "sweep": (_sweep, [*_TRAINING, "output", "grid", "rank-by", "prices", "max-trials"]),
     "tune": (_tune, [*_TRAINING, "registry", "prices"]),
     "retrain": (_retrain, ["data", "registry", "features", *_FITTING, "prices"]),
     "evaluate": (_evaluate, ["models", "flights", "output", "prices"]),
