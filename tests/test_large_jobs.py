@@ -43,3 +43,10 @@ def test_a_forest_is_evaluated_on_all_test_rows(saved, split, tmp_path):
     scored = models.score_flights(saved, split.test).toPandas()
     assert summary.test_rows == split.test.count()
     assert summary.roc_auc == pytest.approx(pair_counting_auc(scored.label, scored.score))
+
+
+def test_saved_models_are_evaluated_with_their_importances(spark, saved, split, tmp_path):
+    summary = appraisal.evaluate_models({"rfc": saved}, {"test": split.test}, str(tmp_path))
+    assert summary.first().scored_rows == split.test.count()
+    ranked = spark.read.parquet(str(tmp_path / "feature_importance")).toPandas()
+    assert ranked.importance.sum() == pytest.approx(1)
