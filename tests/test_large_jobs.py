@@ -50,3 +50,9 @@ def test_saved_models_are_evaluated_with_their_importances(spark, saved, split,
     assert summary.first().scored_rows == split.test.count()
     ranked = spark.read.parquet(str(tmp_path / "feature_importance")).toPandas()
     assert ranked.importance.sum() == pytest.approx(1)
+
+
+def test_both_feature_sets_are_compared(table, split):
+    rows = models.outcome_leak_comparison(split, table("airport_types"), FOREST).collect()
+    tested = split.test.count()
+    assert {(row.features, row.test_rows) for row in rows} == {(36, tested), (30, tested)}
