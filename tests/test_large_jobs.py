@@ -56,3 +56,10 @@ def test_both_feature_sets_are_compared(table, split):
     rows = models.outcome_leak_comparison(split, table("airport_types"), FOREST).collect()
     tested = split.test.count()
     assert {(row.features, row.test_rows) for row in rows} == {(36, tested), (30, tested)}
+
+
+def test_retraining_leaves_the_chosen_forest_in_use(spark, table, trainer, tmp_path):
+    registry, reports = ModelRegistry(spark, str(tmp_path)), table("flight_reports")
+    result = serving.retrain(trainer, table("flights"), reports, registry, FOREST)
+    assert result.where("is_chosen").first().model == registry.in_use().model
+    assert len(registry.load().stages[-2].trees) == FOREST.trees
