@@ -63,3 +63,9 @@ def test_retraining_leaves_the_chosen_forest_in_use(spark, table, trainer, tmp_p
     result = serving.retrain(trainer, table("flights"), reports, registry, FOREST)
     assert result.where("is_chosen").first().model == registry.in_use().model
     assert len(registry.load().stages[-2].trees) == FOREST.trees
+
+
+def test_calibrated_probabilities_rise_with_the_score(trainer, split, tmp_path):
+    scores = refinement.calibrate_classifiers(trainer, split, str(tmp_path), {"rfc": FOREST})
+    probability = scores.toPandas().sort_values("score").probability
+    assert probability.is_monotonic_increasing and 0 <= probability.min() < probability.max() <= 1
