@@ -69,3 +69,10 @@ def test_calibrated_probabilities_rise_with_the_score(trainer, split, tmp_path):
     scores = refinement.calibrate_classifiers(trainer, split, str(tmp_path), {"rfc": FOREST})
     probability = scores.toPandas().sort_values("score").probability
     assert probability.is_monotonic_increasing and 0 <= probability.min() < probability.max() <= 1
+
+
+def test_every_price_list_gets_a_choice(table, trainer, split, tmp_path):
+    prices, trees = table("error_costs"), {"dtc": DecisionTree(max_depth=2)}
+    priced = appraisal.choose_by_prices(trainer, split, prices, str(tmp_path), trees)
+    chosen = priced.where("is_chosen").select("scenario")
+    assert_same_rows(chosen, prices.select("scenario").distinct())
