@@ -76,3 +76,9 @@ def test_every_price_list_gets_a_choice(table, trainer, split, tmp_path):
     priced = appraisal.choose_by_prices(trainer, split, prices, str(tmp_path), trees)
     chosen = priced.where("is_chosen").select("scenario")
     assert_same_rows(chosen, prices.select("scenario").distinct())
+
+
+def test_a_tree_and_a_forest_are_compared(trainer, split, tmp_path):
+    trees = {"dtc": DecisionTree(max_depth=1), "rfc": FOREST}
+    rows = modelling.compare_classifiers(trainer, split, str(tmp_path), trees).collect()
+    assert {row.model: row.test_rows for row in rows} == dict.fromkeys(trees, split.test.count())
