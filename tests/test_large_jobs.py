@@ -82,3 +82,9 @@ def test_a_tree_and_a_forest_are_compared(trainer, split, tmp_path):
     trees = {"dtc": DecisionTree(max_depth=1), "rfc": FOREST}
     rows = modelling.compare_classifiers(trainer, split, str(tmp_path), trees).collect()
     assert {row.model: row.test_rows for row in rows} == dict.fromkeys(trees, split.test.count())
+
+
+def test_turnarounds_get_both_scores(table, split, tmp_path):
+    tables = table("flights"), table("airport_types")
+    scores = refinement.forecast_turnarounds(*tables, str(tmp_path), FOREST)
+    assert scores.agg(F.count("base_score"), F.count("score")).first() == (split.test.count(),) * 2
