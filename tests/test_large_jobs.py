@@ -88,3 +88,10 @@ def test_turnarounds_get_both_scores(table, split, tmp_path):
     tables = table("flights"), table("airport_types")
     scores = refinement.forecast_turnarounds(*tables, str(tmp_path), FOREST)
     assert scores.agg(F.count("base_score"), F.count("score")).first() == (split.test.count(),) * 2
+
+
+def test_a_plain_table_is_scored_like_the_test_rows(saved, table, split, tmp_path):
+    served = serving.score_flight_table(saved, table("flights"), str(tmp_path))
+    expected = models.score_flights(saved, split.test).drop("label")
+    found = served.join(expected, "flight_id", "left_semi")
+    assert_same_rows(found.select(*expected.columns), expected)
