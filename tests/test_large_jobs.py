@@ -95,3 +95,8 @@ def test_a_plain_table_is_scored_like_the_test_rows(saved, table, split, tmp_pat
     expected = models.score_flights(saved, split.test).drop("label")
     found = served.join(expected, "flight_id", "left_semi")
     assert_same_rows(found.select(*expected.columns), expected)
+
+
+def test_reports_are_scored_from_the_saved_files(saved, table, tmp_path):
+    scored = serving.score_reports(saved, table("flight_reports"), str(tmp_path)).toPandas()
+    assert scored.score.between(0, 1).all() and scored.score.nunique() > 1
