@@ -100,3 +100,13 @@ def test_a_plain_table_is_scored_like_the_test_rows(saved, table, split, tmp_pat
 def test_reports_are_scored_from_the_saved_files(saved, table, tmp_path):
     scored = serving.score_reports(saved, table("flight_reports"), str(tmp_path)).toPandas()
     assert scored.score.between(0, 1).all() and scored.score.nunique() > 1
+
+
+def test_streamed_requests_get_the_scores_of_a_batch_run(spark, saved, odd_dir, tmp_path):
+    output = str(tmp_path / "out")
+    answers = run_with_a_crash(lambda: RequestScorer(spark, output, saved), tmp_path / "in")
+    scored = answers.where("status = 'scored'").select("request_id", "score")
+    requests = load_table(spark, odd_dir, "flight_requests").distinct()
+    valid = requests.join(scored, "request_id", "left_semi")
+    assert not scored.isEmpty()
+    assert_same_rows(scored, saved.transform(valid).select(*scored.columns))
