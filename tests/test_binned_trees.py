@@ -87,3 +87,22 @@ def test_a_large_job_caches_no_rows_per_tree(spark, trainer, split, tmp_path, mo
     loaded = load_model(spark, str(tmp_path), "forest")
     assert_same_rows(score_flights(loaded, split.test), score_flights(model, split.test))
     assert inspection.importances(spark, loaded).first().feature in DELAY_CAUSES
+
+
+@pytest.mark.parametrize("most_tests", [0, 6, 1024])
+@pytest.mark.parametrize("size", [0, 1, 130])
+def test_rows_that_move_as_bits_reach_the_leaves_of_a_walk(binned, monkeypatch, most_tests, size):
+    def walk(nodes, row):
+        node = 0
+        while nodes["left"][node]:
+            node = nodes["left"][node] + (row[nodes["feature"][node]] > nodes["cut"][node])
+        return node
+
+    trees = Forest(trees=3, max_depth=9).grow(binned).trees
+    bins = np.random.default_rng(1).integers(32, size=(4, size), dtype=np.uint8)
+    monkeypatch.setattr(binned_trees, "_MAX_BITWISE_TESTS", most_tests)
+    tests = binned_trees._Tests.of(trees)
+    assert len(tests.keys) <= most_tests
+    for nodes in trees:
+        found = binned_trees._router(nodes, tests)(tests.applied(bins), np.arange(size))
+        assert found.tolist() == [walk(nodes, row) for row in bins.T]
