@@ -46,6 +46,8 @@ _PADDED_ROWS = math.ceil(_ROWS_PER_BLOCK / _WORD_BITS) * _WORD_BITS
 _BITWISE_LEVELS = 7
 # A task holds one bit per row for each different test of those levels.
 _MAX_BITWISE_TESTS = 1024
+# Up to so many cells, the joint counts of two features stay in a processor's cache.
+_MAX_JOINT_CELLS = 2**16
 # Rows times trees times depth for which another task pays off.
 _WORK_PER_TASK = 15_000_000
 _ROWS_FOR_CUTS = 10_000
@@ -471,6 +473,12 @@ def _poisson_quantiles() -> np.ndarray:
     return np.repeat(np.arange(len(draws), dtype=np.uint8), draws)
 
 
+def _draws(generator: np.random.Generator, size: int) -> np.ndarray:
+    """What ``integers(_DRAWS)`` gives, read straight from the generator's words."""
+    words = generator.bit_generator.random_raw(math.ceil(size / 4))
+    return words.astype("<u8", copy=False).view("<u2")[:size]
+
+
 def _placer(
     growth: Growth, tree: int, nodes: np.ndarray, opened: np.ndarray, tests: _Tests
 ) -> Callable:
@@ -483,7 +491,7 @@ def _placer(
     def place(number: int, block: _Block) -> tuple:
         size = block.size
         if growth.bootstrap:
-            draws = generator(number).integers(_DRAWS, size=size, dtype=np.uint16)
+            draws = _draws(generator(number), size)
             rows = np.flatnonzero(draws >= left_out)
             times = _at(quantiles, _at(draws, rows)).astype(np.int32)
         else:
@@ -496,19 +504,34 @@ def _placer(
 def _label_counts(
     placed: Iterable[tuple], features: np.ndarray, first: int, most_bins: int
 ) -> np.ndarray:
-    """Rows per candidate, node, label and bin, for the open nodes from the ``first`` on."""
-    starts = np.ascontiguousarray(features, np.int64) * _PADDED_ROWS
+    """Rows per candidate, node, label and bin, for the open nodes from the ``first`` on.
+
+    While the nodes are few, two candidates are counted jointly in one step and parted at the end.
+    """
     candidates, nodes = features.shape
-    counts = np.zeros((candidates, nodes * 2 * most_bins), np.int32)
+    jointly = 2 if nodes * 2 * most_bins**2 <= _MAX_JOINT_CELLS else 1
+    starts = list(batched(np.ascontiguousarray(features, np.int64) * _PADDED_ROWS, jointly))
+    counts = np.zeros((len(starts), nodes * 2 * most_bins**jointly), np.int32)
     for block, rows, times, slot in placed:
-        inside = np.flatnonzero((slot >= first) & (slot < first + nodes))
-        if len(inside) < len(slot):
+        slot = slot - first if first else slot
+        # Read without their sign, the slots before the first lie beyond the last.
+        is_inside = slot.view(np.uint64) < nodes
+        if not is_inside.all():
+            inside = np.flatnonzero(is_inside)
             rows, times, slot = _at(rows, inside), _at(times, inside), _at(slot, inside)
-        slot = slot - first
-        cells = (slot + slot + _at(block.bins[-1], rows)) * most_bins
-        for own, start in zip(counts, starts, strict=True):
-            np.add.at(own, cells + _bins_at(block, start, slot, rows), times)
-    return counts
+        cells = slot + slot
+        cells += _at(block.bins[-1], rows)
+        cells *= most_bins**jointly
+        for own, (start, *partner) in zip(counts, starts, strict=True):
+            bins = _bins_at(block, start, slot, rows)
+            if partner:
+                bins = bins + _bins_at(block, partner[0], slot, rows) * np.uint16(most_bins)
+            np.add.at(own, cells + bins, times)
+    if jointly == 1:
+        return counts
+    joint = counts.reshape(len(starts), nodes * 2, most_bins, most_bins)
+    parted = np.stack([np.einsum("pcji->pci", joint), np.einsum("pcji->pcj", joint)], axis=1)
+    return parted.reshape(2 * len(starts), -1)[:candidates]
 
 
 def _impurity(negatives: np.ndarray, positives: np.ndarray, weights: Sequence[float]) -> np.ndarray:

@@ -106,3 +106,24 @@ def test_rows_that_move_as_bits_reach_the_leaves_of_a_walk(binned, monkeypatch,
     for nodes in trees:
         found = binned_trees._router(nodes, tests)(tests.applied(bins), np.arange(size))
         assert found.tolist() == [walk(nodes, row) for row in bins.T]
+
+
+@pytest.mark.parametrize("nodes", [1, 3, 40])
+def test_candidates_count_the_same_in_pairs_and_alone(nodes):
+    generator, first = np.random.default_rng(2), 2
+    bins = generator.integers(32, size=(5, 500), dtype=np.uint8)
+    bins[-1] %= 2
+    features, rows = generator.integers(4, size=(3, nodes)), np.arange(0, 500, 2)
+    times = generator.integers(1, 4, size=len(rows), dtype=np.int32)
+    slots = generator.integers(-1, first + nodes + 1, size=len(rows))
+    expected = np.zeros((3, nodes, 2, 32), np.int32)
+    for row, count, slot in zip(rows, times, slots - first):
+        if 0 <= slot < nodes:
+            expected[range(3), slot, bins[-1, row], bins[features[:, slot], row]] += count
+    placed = [(binned_trees._Tests.of([]).applied(bins), rows, times, slots)]
+    assert binned_trees._label_counts(placed, features, first, 32).tobytes() == expected.tobytes()
+
+
+def test_draws_from_whole_words_are_the_generators_integers():
+    expected = np.random.default_rng(3).integers(2**16, size=1001, dtype=np.uint16)
+    assert binned_trees._draws(np.random.default_rng(3), 1001).tolist() == expected.tolist()
