@@ -188,11 +188,11 @@ class Trainer:
 
         With ``large``, they are fitted like those of a large job however few their rows are.
         """
-        spark = rows.sparkSession
+        spark, derive = rows.sparkSession, PipelineModel(list(self.row_stages)).transform
         periods = [F.max(F.when(learns, F.expr(self.period))) for learns in fits]
         derived, means, sizes, latest = together(
             spark,
-            lambda: PipelineModel(list(self.row_stages)).transform(rows),
+            lambda: derive(rows),
             lambda: self.encoder.fit_each(rows, fits),
             lambda: class_sizes(rows, fits),
             lambda: rows.agg(*periods).first(),
@@ -202,6 +202,10 @@ class Trainer:
 
         largest = max(sum(each.values()) for each in sizes)
         large, partitions = large or is_large(largest), training_partitions(largest)
+        if large:
+            # The rows move while they are still narrow. Spark then drops the shuffle below,
+            # unless a lookup was too large to broadcast and has moved them elsewhere.
+            derived = derive(rows.repartition(partitions, self.row_id))
         unscaled = means.attach(derived).select(
             self.row_id, "label", *self.scaler.getInputCols(), F.array(*fits).alias("fits")
         )

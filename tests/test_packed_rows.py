@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.ml import packed_rows
 from offblock.ml.classifiers import Forest
 from offblock.ml.packed_rows import PackedRows
 from offblock.sources.workspace import shared_folder
+from tests.support import counted_calls, physical_plan
 
 
 @pytest.fixture
@@ -56,3 +58,24 @@ def test_a_large_job_stores_less_and_learns_the_same(spark, trainer, split, fits
     found, expected = packed.fit(forest), replace(plain, is_large=True).fit(forest)
     assert found.getOrDefault("cuts") == expected.getOrDefault("cuts")
     assert [each.tolist() for each in found.trees] == [each.tolist() for each in expected.trees]
+
+
+def test_rows_are_shuffled_once_and_before_they_get_features(trainer, split, enlarge, monkeypatch):
+    enlarge()
+    packed = counted_calls(monkeypatch, packed_rows, "checkpoint")
+    trainer.training_set(split.train)
+    executed, *_ = physical_plan(packed[0][0]).split("\n+- == Initial Plan ==")
+    after, before = executed.split("Exchange hashpartitioning")
+    assert "Join" in after and "SIN(" in after
+    assert "Join" not in before and "SIN(" not in before
+
+
+def test_rows_keep_their_places_if_lookups_are_shuffled(trainer, split, enlarge, request):
+    def places():
+        learning = trainer.training_set(split.train).learning
+        return learning.select("flight_id", F.spark_partition_id()).collect()
+
+    enlarge()
+    expected = places()
+    request.getfixturevalue("as_if_large")
+    assert places() == expected
