@@ -5,104 +5,22 @@ The squared hinge is piecewise quadratic, so Newton's method reaches its minimum
 (Keerthi and DeCoste, 2005). In each pass the tasks add up one small matrix.
 """
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasMaxIter, HasTol
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from offblock.ml.persistence import Savable
-
-
-class SquaredHingeModel(Model, Savable):
-    """Adds the signed ``margin`` of each row's ``features``."""
-
-    terms = Param(Params._dummy(), "terms", "the coefficients, followed by the intercept")
-
-    def __init__(self, terms: Sequence[float] = ()) -> None:
-        super().__init__()
-        self._set(terms=list(terms))
 
-    @property
-    def coefficients(self) -> DenseVector:
-        """One coefficient per feature."""
-        return DenseVector(self.getOrDefault(self.terms)[:-1])
+from offblock.ml.newton import LinearModel, NewtonClassifier
 
-    @property
-    def intercept(self) -> float:
-        """The margin of a row whose features are all 0."""
-        return self.getOrDefault(self.terms)[-1]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        *coefficients, intercept = self.getOrDefault(self.terms)
-        products = (f"_values[{slot}] * {value!r}D" for slot, value in enumerate(coefficients))
-        return (
-            dataset.withColumn("_values", vector_to_array(F.col("features")))
-            .withColumn("margin", F.expr(" + ".join(products)) + intercept)
-            .drop("_values")
-        )
+def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    slack = np.maximum(0.0, 1 - margins)
+    return slack * slack, -2 * slack, 2.0 * (slack > 0)
 
 
-class SquaredHingeSvm(Estimator, HasMaxIter, HasTol):
-    """Minimises the weighted sum of squared hinge losses plus half the squared coefficients.
-
-    The coefficients' part counts ``penalty`` times, and the intercept is not penalised. Reads the
-    vector or array ``features``, a 0/1 ``label`` and ``weight``.
-    """
-
-    def __init__(
-        self, features: int, max_iterations: int, penalty: float = 1.0, tolerance: float = 1e-7
-    ) -> None:
-        super().__init__()
-        self._features, self._penalty = features, penalty
-        self._set(maxIter=max_iterations, tol=tolerance)
-
-    def _fit(self, dataset: DataFrame) -> SquaredHingeModel:
-        sign = 2.0 * F.col("label") - 1.0
-        is_array = isinstance(dataset.schema["features"].dataType, ArrayType)
-        values = F.col("features") if is_array else vector_to_array(F.col("features"))
-        extended = F.concat(values, F.array(F.lit(1.0), sign))
-        rows = dataset.select(extended.alias("extended"), "weight")
-
-        penalty = np.diag([self._penalty] * self._features + [0.0])
-        best, lowest = np.zeros(len(penalty)), np.inf
-        terms = best
-        for _ in range(self.getMaxIter()):
-            moments = _moments_inside_margin(rows, terms)
-            residual = np.append(terms, -1.0)
-            objective = residual @ moments @ residual + terms @ penalty @ terms / 2
-            if objective > lowest:
-                # The step overshot, because it changed which rows have a loss.
-                terms = (terms + best) / 2
-                continue
-            best, lowest = terms, objective
-            gradient = 2 * moments[:-1] @ residual + penalty @ terms
-            step = np.linalg.lstsq(2 * moments[:-1, :-1] + penalty, gradient, rcond=None)[0]
-            if gradient @ step <= self.getTol() * max(objective, 1.0):
-                break
-            terms = terms - step
-        return SquaredHingeModel(best.tolist())
-
+class SquaredHingeModel(LinearModel):
+    """Adds the signed ``margin`` of each row's ``features``."""
 
-def _moments_inside_margin(rows: DataFrame, terms: np.ndarray) -> np.ndarray:
-    """The weighted second moments of (features, 1, sign) over the rows that have a loss."""
-    width = len(terms) + 1
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((width, width))
-        for batch in batches:
-            values = batch["extended"].flatten().to_numpy().reshape(-1, width)
-            inside = values[:, -1] * (values[:, :-1] @ terms) < 1
-            moments += (values[inside].T * batch["weight"].to_numpy()[inside]) @ values[inside]
-        yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
+class SquaredHingeSvm(NewtonClassifier):
+    """Minimises the weighted sum of squared hinge losses plus half the squared coefficients."""
 
-    cells = rows.mapInArrow(add_up, "cell long, moment double")
-    totals = cells.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    return totals["moment"].to_numpy().reshape(width, width)
+    loss = staticmethod(_squared_hinge)
+    model = SquaredHingeModel

@@ -100,7 +100,8 @@ class TrainingSet:
     ``learning`` holds ``size`` rows, none after the ``last_period``, with their ``weight``.
     ``held_out`` holds the rows that nothing was learned from, ready to be scored. If the job
     ``is_large``, its trees read the learning rows through ``binning``, and the SVM as ``arrays``,
-    which spares it building and unpacking a vector per row in every pass.
+    which spares it building and unpacking a vector per row in every pass. If the rows are packed,
+    linear models read them as ``examples``, and no single row passes through the JVM.
     """
 
     features: PipelineModel
@@ -111,6 +112,7 @@ class TrainingSet:
     arrays: DataFrame
     binning: Binning
     is_large: bool
+    examples: Examples | None = None
 
     def stored(self) -> "TrainingSet":
         """The same fit with its vectors computed once, for many classifiers to read.
@@ -126,7 +128,8 @@ class TrainingSet:
             return classifier.grow(self.binning.rows_for(classifier))
         width = self.learning.schema["features"].metadata["ml_attr"]["num_attrs"]
         if self.is_large and isinstance(classifier, LinearSvm):
-            return classifier.estimator(self.size, width).fit(self.arrays)
+            svm = classifier.estimator(self.size, width)
+            return svm.fit_examples(self.examples) if self.examples else svm.fit(self.arrays)
         rows = self.learning.select(
             "*",
             F.col("label").alias("class", metadata=_TWO_CLASSES),
@@ -238,6 +241,7 @@ class Trainer:
                 arrays,
                 Binning(arrays, sizes[fit], examples),
                 large,
+                examples,
             )
 
         return list(for_each(spark, range(len(fits)), assemble).values())

@@ -6,7 +6,7 @@ import pytest
 
 from offblock.ml.classifiers import LinearSvm
 from offblock.ml.squared_hinge import SquaredHingeSvm
-from tests.support import physical_plan
+from tests.support import physical_plan, stop
 
 
 def test_it_builds_no_vectors_and_finds_the_same_coefficients(trainer, split, monkeypatch):
@@ -22,3 +22,11 @@ def test_it_builds_no_vectors_and_finds_the_same_coefficients(trainer, split, mo
     assert ["UDF" in plan for plan in plans] == [True, False]
     assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray())
     assert found.intercept == pytest.approx(expected.intercept)
+
+
+def test_it_reads_packed_rows_and_finds_the_same_coefficients(trainer, split, monkeypatch):
+    expected = trainer.training_set(split.train).fit(LinearSvm())
+    monkeypatch.setattr("offblock.ml.training.MAX_MLLIB_TREE_ROWS", 0)
+    monkeypatch.setattr(SquaredHingeSvm, "fit", stop)
+    found = trainer.training_set(split.train).fit(LinearSvm())
+    assert found.getOrDefault("terms") == pytest.approx(expected.getOrDefault("terms"))
