@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from offblock.ml import binned_trees
 from offblock.ml.binned_trees import BinnedRows
 from offblock.ml.classifiers import Forest
 from offblock.ml.halving import halving_search
@@ -29,3 +30,19 @@ def test_every_sample_grows_one_forest_per_fold(trainer, split, monkeypatch):
     search, _ = halving_search(trainer, [Forest(n, max_depth=1) for n in (2, 3, 4)], split.train)
     assert [len(outcomes) for outcomes in search.outcomes] == [3, 1]
     assert not cached and len(grown) == 3 + 3 + 1
+
+
+def test_a_forest_with_larger_leaves_grows_on_from_shared_levels(trainer, split, monkeypatch):
+    rows = trainer.training_set(split.train).binning.rows_for(Forest())
+    Forest(8, "sqrt", 4).grow(rows)
+    added = counted_calls(monkeypatch, binned_trees, "_extended")
+
+    def grown(forest, on):
+        added.clear()
+        trees = [nodes.tolist() for nodes in forest.grow(on).trees]
+        return trees, len(added)
+
+    for forest in (Forest(8, "sqrt", 4, min_split=10), Forest(9, "sqrt", 5, min_split=5)):
+        found, levels = grown(forest, rows)
+        expected, levels_alone = grown(forest, replace(rows))
+        assert found == expected and 0 < levels < levels_alone
