@@ -79,3 +79,10 @@ def test_rows_keep_their_places_if_lookups_are_shuffled(trainer, split, enlarge,
     expected = places()
     request.getfixturevalue("as_if_large")
     assert places() == expected
+
+
+def test_a_large_fold_keeps_no_copy_of_its_vectors(spark, trainer, split, fits, enlarge):
+    enlarge()
+    _, fold = trainer.training_sets(split.train, fits)
+    stored, size = with_stored_bytes(spark, fold.stored)
+    assert size == 0 and stored.held_out.count() == split.train.where(~fits[1]).count()
