@@ -86,3 +86,10 @@ def test_a_large_fold_keeps_no_copy_of_its_vectors(spark, trainer, split, fits,
     _, fold = trainer.training_sets(split.train, fits)
     stored, size = with_stored_bytes(spark, fold.stored)
     assert size == 0 and stored.held_out.count() == split.train.where(~fits[1]).count()
+
+
+def test_few_rows_are_added_up_by_few_tasks(trainer, split, fits, monkeypatch):
+    monkeypatch.setattr("offblock.ml.training.MAX_ROWS_PER_PARTITION", 400)
+    _, fold = trainer.training_sets(split.train, fits, large=True)
+    assert fold.learning.rdd.getNumPartitions() > 1
+    assert fold.examples.rows.blocks.rdd.getNumPartitions() == 1
