@@ -93,3 +93,10 @@ def test_few_rows_are_added_up_by_few_tasks(trainer, split, fits, monkeypatch):
     _, fold = trainer.training_sets(split.train, fits, large=True)
     assert fold.learning.rdd.getNumPartitions() > 1
     assert fold.examples.rows.blocks.rdd.getNumPartitions() == 1
+
+
+def test_few_held_out_rows_are_scored_by_few_tasks(trainer, split, fits, monkeypatch):
+    monkeypatch.setattr("offblock.ml.training.MAX_ROWS_PER_PARTITION", 400)
+    _, fold = trainer.training_sets(split.train, fits, large=True)
+    assert fold.held_out.rdd.getNumPartitions() == 1
+    assert fold.held_out.count() == split.train.where(~fits[1]).count()
