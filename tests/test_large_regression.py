@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.jobs import refinement
 from offblock.ml import inspection
 from offblock.ml.classifiers import LogisticRegression
 from offblock.sources.model_store import load_model, save_model
 from tests.support import excess_log_loss, stop
 from tests.test_training import design
 
+ONLY_REGRESSION = {"log_reg": LogisticRegression()}
+
 
 @pytest.fixture(autouse=True)
 def every_job_is_large(monkeypatch):
@@ -33,3 +36,10 @@ def test_the_only_label_becomes_the_score(trainer, split, label):
     model = trainer.fit(LogisticRegression(), split.train.where(F.col("label") == label))
     ends = model.transform(split.test).agg(F.min("score"), F.max("score")).first()
     assert tuple(ends) == pytest.approx((label, label), abs=1e-6)
+
+
+def test_it_is_calibrated_on_its_held_out_scores(trainer, split, tmp_path):
+    scores = refinement.calibrate_classifiers(trainer, split, str(tmp_path), ONLY_REGRESSION)
+    probability = scores.toPandas().sort_values("score").probability
+    assert len(probability) == split.test.count()
+    assert probability.is_monotonic_increasing and 0 <= probability.min() < probability.max() <= 1
