@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offblock.jobs import refinement
+from offblock.jobs import appraisal, refinement
 from offblock.ml import inspection
 from offblock.ml.classifiers import LogisticRegression
 from offblock.sources.model_store import load_model, save_model
-from tests.support import excess_log_loss, stop
+from offblock.sources.tables import load_table
+from tests.support import assert_same_rows, excess_log_loss, stop
 from tests.test_training import design
 
 ONLY_REGRESSION = {"log_reg": LogisticRegression()}
@@ -43,3 +44,10 @@ def test_it_is_calibrated_on_its_held_out_scores(trainer, split, tmp_path):
     probability = scores.toPandas().sort_values("score").probability
     assert len(probability) == split.test.count()
     assert probability.is_monotonic_increasing and 0 <= probability.min() < probability.max() <= 1
+
+
+def test_it_gets_a_threshold_for_every_price_list(spark, small_dir, trainer, split, tmp_path):
+    prices = load_table(spark, small_dir, "error_costs")
+    priced = appraisal.choose_by_prices(trainer, split, prices, str(tmp_path), ONLY_REGRESSION)
+    chosen = priced.where("is_chosen AND threshold IS NOT NULL").select("scenario")
+    assert_same_rows(chosen, prices.select("scenario").distinct())
