@@ -1,14 +1,13 @@
 """How busy and how backed up an airport is, as far as is known an hour before a departure."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.calendar import clock_hour, clock_minute
 from offblock.operators.grouping import rows_of
 from offblock.operators.joins import Lookup
-from offblock.operators.ordered import scan_in_order
 from offblock.plans import rules
-from offblock.sources.workspace import checkpoint
+from offblock.sources.workspace import materialize
 
 # A flight is judged at a cutoff so long before it is due, by the lookback that ends there.
 CUTOFF_MINUTES = 60
@@ -18,6 +17,7 @@ NEARBY_MINUTES = 60
 _AMOUNTS = ("due_now", "nearby", "departed", "minutes_late", "overdue")
 # A longer delay puts the departure outside the calendar, and so into no lookback.
 _LONGEST_DELAY = 1e10
+_DAY_MINUTES = 24 * 60
 
 
 def congestion_features(flights: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def congestion_features(flights: DataFrame) -> DataFrame:
 
     Flights are never paired. Each counts for one span of minutes in each indicator, so it adds at
     the span's start and subtracts at its end, and running totals per origin give the values.
+    Spans are shorter than a day, so each day is added up by itself from the flights that reach it.
     """
     time = F.col("crs_dep_time")
     day = F.unix_date(rules.flight_date()).cast("long")
@@ -43,19 +44,13 @@ def congestion_features(flights: DataFrame) -> DataFrame:
         # Decimals leave no trace in a running total once they have been subtracted again.
         bounded.cast("decimal(28, 15)").alias("delay"),
     )
-    changes = timed.select("origin", _changes()).groupBy("origin", "minute")
-    per_minute = changes.agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-    totals = scan_in_order(per_minute, ["origin"], ["minute"], running=_AMOUNTS)
-    when_due = totals.where("due_now > 0").select(
-        "origin", "minute", *(F.col(f"running_{name}").alias(name) for name in _AMOUNTS[1:])
-    )
 
     # A flight that left hours early lies in its own lookback.
     sees_itself = (F.col("whole_delay") + CUTOFF_MINUTES).between(-LOOKBACK_MINUTES, -1)
     departures = F.col("departed") - sees_itself.cast("int")
     minutes_late = F.col("minutes_late") - F.when(sees_itself, F.col("delay")).otherwise(0)
     return (
-        Lookup.of(checkpoint(when_due), "origin", "minute")
+        Lookup.of(materialize(_totals_when_due(timed), "congestion"), "origin", "minute")
         .attach(timed)
         .select(
             "flight_id",
@@ -67,22 +62,49 @@ def congestion_features(flights: DataFrame) -> DataFrame:
     )
 
 
-def _changes() -> Column:
-    """For the flights due from each ``minute`` on, what one flight changes in their indicators."""
-    due, delay = F.col("minute"), F.col("delay")
+def _totals_when_due(timed: DataFrame) -> DataFrame:
+    """The running totals at each ``origin`` and ``minute`` at which a flight is due.
+
+    Flights that are alike move as one row, and become their seven changes only after the shuffle.
+    """
+    alike = timed.groupBy("origin", "minute", "whole_delay").agg(
+        F.count("*").alias("flights"), F.sum("delay").alias("delays")
+    )
+    days = F.array(*(F.floor(change["minute"] / _DAY_MINUTES) for change in _changes()))
+    per_day = alike.withColumn("day", F.explode(F.array_distinct(days)))
+    changes = per_day.repartition("origin", "day").select("origin", "day", rows_of(*_changes()))
+
+    # All changes before a day fall on the minute before it, which bounds the rows of a window.
+    start = F.col("day") * _DAY_MINUTES
+    per_minute = (
+        changes.where(F.col("minute") < start + _DAY_MINUTES)
+        .groupBy("origin", "day", F.greatest("minute", start - 1).alias("minute"))
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    )
+    in_day = Window.partitionBy("origin", "day").orderBy("minute")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in _AMOUNTS[1:]}
+    is_due = (F.col("due_now") > 0) & (F.col("minute") >= start)
+    return per_minute.withColumns(running).where(is_due).select("origin", "minute", *_AMOUNTS[1:])
+
+
+def _changes() -> list[dict]:
+    """For the flights due from each ``minute`` on, what so many alike ``flights`` change."""
+    due, flights, delays = F.col("minute"), F.col("flights"), F.col("delays")
     seen_due = due + CUTOFF_MINUTES + 1
     seen_leaving = seen_due + F.col("whole_delay")
     overdue_for = F.least(F.greatest("whole_delay", F.lit(0)), F.lit(LOOKBACK_MINUTES))
 
-    def at(minute: Column, **amounts: int | Column) -> dict:
-        return {"minute": minute, **dict.fromkeys(_AMOUNTS, 0), **amounts}
-
-    return rows_of(
-        at(due, due_now=1),
-        at(due - NEARBY_MINUTES, nearby=1),
-        at(due + NEARBY_MINUTES + 1, nearby=-1),
-        at(seen_leaving, departed=1, minutes_late=delay),
-        at(seen_leaving + LOOKBACK_MINUTES, departed=-1, minutes_late=-delay),
-        at(seen_due, overdue=1),
-        at(seen_due + overdue_for, overdue=-1),
-    )
+    def at(minute: Column, **amounts: Column) -> dict:
+        # A sum skips a null much faster than it adds a decimal zero.
+        return {"minute": minute, **dict.fromkeys(_AMOUNTS, 0), "minutes_late": None, **amounts}
+
+    return [
+        at(due, due_now=flights),
+        at(due - NEARBY_MINUTES, nearby=flights),
+        at(due + NEARBY_MINUTES + 1, nearby=-flights),
+        at(seen_leaving, departed=flights, minutes_late=delays),
+        at(seen_leaving + LOOKBACK_MINUTES, departed=-flights, minutes_late=-delays),
+        at(seen_due, overdue=flights),
+        at(seen_due + overdue_for, overdue=-flights),
+    ]

@@ -120,6 +120,7 @@ def previous_legs(
         ["tail_num"],
         ["date", "crs_dep_time", "flight_id"],
         previous=["flight_id", "date", "dest", "arr_delay"],
+        wide=True,
     )
     return paired.where(F.col("previous_dest") == F.col("origin")).select(
         "flight_id",

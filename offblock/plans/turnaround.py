@@ -7,7 +7,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.concurrency import together
 from offblock.ml.inspection import feature_names
 from offblock.ml.stages import FunctionStage
 from offblock.ml.training import Trainer
@@ -38,13 +37,11 @@ def with_turnaround_inputs(flights: DataFrame) -> DataFrame:
     day, and null otherwise. None of the five looks at the flight's own outcome.
     """
     require_columns(flights, (FLIGHTS[name] for name in _SOURCES))
-    legs, congestion = together(
-        flights.sparkSession,
-        lambda: previous_legs(flights, own_measures=()),
-        lambda: congestion_features(flights),
-    )
+    # Each step keeps only its narrow result, so the shuffles of no two are on disk together.
+    legs = previous_legs(flights, own_measures=()).where(F.col("days_between") == 0)
     delay = F.col("previous_arr_delay").alias("inbound_delay")
-    inbound = legs.where(F.col("days_between") == 0).select("flight_id", delay)
+    inbound = materialize(legs.select("flight_id", delay), "inbound")
+    congestion = materialize(congestion_features(flights), "indicators")
     return flights.join(inbound, "flight_id", "left").join(congestion, "flight_id", "left")
 
 
