@@ -5,6 +5,9 @@ hundred trees, and again for each fit. Here a row is stored once, as the bin of
 pass, tasks draw the bootstrap counts anew and count the labels per open node, feature and bin. The
 counts are shuffled by tree and node, and only the best splits reach the driver.
 
+On very many rows, most need not be counted. The counts of large nodes are kept for all features
+until the next pass. That counts only the smaller child of each; the other has what is left.
+
 The rules for cutting, splitting and pruning are those of MLlib's trees; the random draws are not.
 Counts are whole numbers, so the trees do not depend on how the work is divided among tasks.
 """
@@ -13,9 +16,9 @@ import math
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
-from functools import partial
-from itertools import batched, starmap
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +32,12 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offblock.ml.bundles import Bundles, Tally
 from offblock.ml.packed_rows import Examples, Matrices
 from offblock.ml.persistence import Savable, StageWriter
 from offblock.operators.grouping import stack
 from offblock.shipping import ship_with_tasks
-from offblock.sources.workspace import checkpoint, single_use
+from offblock.sources.workspace import checkpoint, single_use, temporary_table
 
 ROWS_PER_TASK = 1_000_000
 # A task holds so many counts at once, however many nodes a level has.
@@ -51,6 +55,15 @@ _MAX_BITWISE_TESTS = 1024
 _MAX_JOINT_CELLS = 2**16
 # Rows times trees times depth for which another task pays off.
 _WORK_PER_TASK = 15_000_000
+# Rows times trees times candidates from which it pays to keep counts from one pass to the next.
+_WORK_FOR_KEEPING = 1_200_000_000
+# A third of the rows are in smaller children, so up to so many bundles cost less than a candidate.
+_BUNDLES_PER_CANDIDATE = 3
+# Counts are kept for so many of a tree's first nodes, and for all with so many rows per stripe.
+_KEPT_TOP_NODES = 255
+_KEPT_ROWS_PER_STRIPE = 2500
+# Stands for the first node of a piece in the record that has counts of all features.
+_WHOLE = -1
 _ROWS_FOR_CUTS = 10_000
 _NODES_PER_RECORD = 100_000
 _BIN_BITS = 16
@@ -119,7 +132,7 @@ class BinnedTreesModel(Model, Savable):
             for batch in batches:
                 for bins in _blocks(_bins(_matrix(batch, len(cuts)), cuts)):
                     block, rows = tests.applied(bins), np.arange(bins.shape[1])
-                    yield pa.array(sum(_at(own, route(block, rows)) for route, own in voters))
+                    yield pa.array(sum(route(block, rows, own) for route, own in voters))
 
         votes = F.col("_votes")
         share = votes / len(trees)
@@ -226,28 +239,57 @@ class BinnedRows:
 
         The last trees are given up whenever the next level could exceed ``max_nodes``.
         """
-        tiles = self._tiles(growth)
+        tiles, stripes = self._tiles(growth)
+        keeping = self._keeping(growth, stripes)
         trees = [*tops, *(np.zeros(1, _NODE) for _ in range(growth.trees - len(tops)))]
         growing = {}
-        for number, nodes in enumerate(trees):
+
+        def open_level(number: int) -> None:
+            nodes = trees[number]
             opened = _open_nodes(nodes, growth.max_depth) if len(nodes) > 1 else np.zeros(1, int)
             if len(opened):
-                growing[number] = nodes, opened
-        while growing:
-            coming = 2 * sum(len(opened) for _, opened in growing.values())
-            if len(trees) > 1 and sum(map(len, trees)) + coming > max_nodes:
-                trees.pop()
-                growing.pop(len(trees), None)
-                continue
-            for number, splits in self._best_splits(tiles, growth, growing).items():
-                trees[number] = _extended(*growing.pop(number), splits)
-                has_grown = splits["left"].any()
-                if has_grown and len(opened := _open_nodes(trees[number], growth.max_depth)):
-                    growing[number] = trees[number], opened
+                own = keeping if number >= len(tops) else _Keeping()
+                growing[number] = _Level.of(nodes, opened, own, growth.max_depth)
+
+        for number in range(len(trees)):
+            open_level(number)
+        with ExitStack() as scratch:
+            kept = None
+            while growing:
+                coming = 2 * sum(len(level.opened) for level in growing.values())
+                if len(trees) > 1 and sum(map(len, trees)) + coming > max_nodes:
+                    trees.pop()
+                    growing.pop(len(trees), None)
+                    continue
+                # What the pass before has kept is removed as soon as this one has read it.
+                with scratch.pop_all():
+                    best, kept = self._best_splits(tiles, growth, growing, kept, scratch)
+                for number, splits in best.items():
+                    trees[number] = _extended(trees[number], growing.pop(number).opened, splits)
+                    if splits["left"].any():
+                        open_level(number)
         return trees
 
-    def _tiles(self, growth: Growth) -> DataFrame:
-        """The blocks, laid out for each task to count a stripe of them for a share of the trees.
+    @property
+    def _bundles(self) -> Bundles:
+        return Bundles.of([1 + len(own) for own in self.cuts])
+
+    def _keeping(self, growth: Growth, stripes: int) -> "_Keeping":
+        """The nodes whose counts are worth keeping. Those of one level about fit into a piece."""
+        bundles = self._bundles
+        room = COUNTS_PER_PIECE // (len(bundles.sizes) * 2 * max(bundles.sizes))
+        top = min(_KEPT_TOP_NODES, room // 2)
+        pays = (
+            self.size * growth.trees * growth.candidates >= _WORK_FOR_KEEPING
+            and len(bundles.members) <= _BUNDLES_PER_CANDIDATE * growth.candidates
+            and growth.max_depth > 1
+        )
+        if not (top and pays):
+            return _Keeping()
+        return _Keeping(top, max(_KEPT_ROWS_PER_STRIPE * stripes, self.size / (room - top)))
+
+    def _tiles(self, growth: Growth) -> tuple[DataFrame, int]:
+        """The blocks, laid out for each task to count one of so many stripes for some trees.
 
         Every stripe sends its own counts, so the cores are filled by dividing the trees first.
         """
@@ -257,73 +299,149 @@ class BinnedRows:
         tasks = min(math.lcm(fewest, cores), 4 * cores, worthwhile)
         stripes = max(fewest, math.ceil(tasks / growth.trees))
         striped, shares = self.blocks.coalesce(stripes), math.ceil(tasks / stripes)
-        return stack(
+        tiles = stack(
             [striped.selectExpr("*", f"{n} AS share", f"{shares} AS shares") for n in range(shares)]
         )
+        return tiles, stripes
 
     def _best_splits(
-        self, tiles: DataFrame, growth: Growth, growing: dict[int, tuple[np.ndarray, np.ndarray]]
-    ) -> dict[int, np.ndarray]:
-        """For each tree, given as its nodes and the open ones among them, a split per open node."""
+        self,
+        tiles: DataFrame,
+        growth: Growth,
+        growing: dict[int, "_Level"],
+        kept: DataFrame | None,
+        scratch: ExitStack,
+    ) -> tuple[dict[int, np.ndarray], DataFrame | None]:
+        """For each tree a split per open node, and the counts to be ``kept`` for the next pass.
+
+        Those stay on the shared storage until ``scratch`` is closed.
+        """
+        ship_with_tasks(_router, Bundles)
         width, weights, bin_type = len(self.cuts), self.weights, _bin_type(self.cuts)
-        most_bins = 1 + max(map(len, self.cuts))
+        bundles, most_bins = self._bundles, 1 + max(map(len, self.cuts))
         piece = max(1, COUNTS_PER_PIECE // (growth.candidates * 2 * most_bins))
         shared = tiles.sparkSession.sparkContext.broadcast(
-            {
-                tree: (nodes[list(_FORK.names)].astype(_FORK), opened)
-                for tree, (nodes, opened) in growing.items()
-            }
+            {tree: tuple(level) for tree, level in growing.items()}
         )
 
-        def count_tree(tree: int, tests: _Tests, blocks: list[tuple]) -> Iterator[dict]:
-            nodes, opened = shared.value[tree]
-            drawn = _candidates(growth, tree, opened, width)
-            placed = starmap(_placer(growth, tree, nodes, opened, tests), blocks)
-            placed = list(placed) if len(opened) > piece else placed
-            for first in range(0, len(opened), piece):
-                features = drawn[:, first : first + piece]
-                counts = _label_counts(placed, features, first, most_bins)
-                yield {"tree": tree, "first": first, **_packed_counts(counts)}
-
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             per_share = defaultdict(list)
             for row in (row for batch in batches for row in batch.to_pylist()):
                 bins = _decompressed(row["bins"], (width + 1, row["size"]), bin_type)
                 per_share[row["share"], row["shares"]].append((row["block"], bins))
             for (share, shares), blocks in per_share.items():
-                trees = [tree for tree in shared.value if tree % shares == share]
-                tests = _Tests.of([shared.value[tree][0] for tree in trees])
-                for place, (number, bins) in enumerate(blocks):
-                    blocks[place] = number, tests.applied(bins)
-                for tree in trees:
-                    for counted in count_tree(tree, tests, blocks):
-                        yield pa.RecordBatch.from_pylist([counted])
+                own = (tree for tree in shared.value if tree % shares == share)
+                levels = {tree: _Level(*shared.value[tree]) for tree in own}
+                for tree, first, counts in _stripe_counts(blocks, growth, levels, bundles, piece):
+                    counted = {"tree": tree, "first": first, **_packed_counts(counts)}
+                    yield pa.RecordBatch.from_pylist([counted])
 
         def choose(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree, first = (part.as_py() for part in key)
-            drawn = _candidates(growth, tree, shared.value[tree][1], width)
-            features = drawn[:, first : first + piece]
-            total = np.zeros((*features.shape, 2, most_bins), np.int64)
+            level = _Level(*shared.value[tree])
+            drawn = _candidates(growth, tree, level.opened, width)
+            if first == _WHOLE:
+                features, shape = drawn[:, level.is_whole], (width, len(level.smaller))
+            else:
+                features = drawn[:, ~level.is_whole][:, first : first + piece]
+                shape = features.shape
+            total, above, onwards = np.zeros((*shape, 2, most_bins), np.int64), None, b""
             for row in (row for batch in batches for row in batch.to_pylist()):
-                _add_counts(total.reshape(-1), row["counts"], row["excess"])
+                if row.get("kept"):
+                    shape = width, len(level.was_split), 2, most_bins
+                    above = _decompressed(row["kept"], shape, np.int64)
+                else:
+                    _add_counts(total.reshape(-1), row["counts"], row["excess"])
+            if first == _WHOLE:
+                if level.was_split.any():
+                    total = np.concatenate([total, above[:, level.was_split] - total], axis=1)
+                onwards = _compressed([total[:, level.sources[level.is_kept]]])
+                total = total[features, level.sources]
             splits = _choose_splits(total, features, weights, growth).tobytes()
-            yield pa.record_batch({"tree": [tree], "first": [first], "splits": [splits]})
-
-        pieces = sum(math.ceil(len(opened) / piece) for _, opened in growing.values())
-        half_pieces = math.ceil(2 * sum(len(opened) for _, opened in growing.values()) / piece)
+            chosen = {"tree": tree, "first": first, "splits": splits, "kept": onwards}
+            yield pa.RecordBatch.from_pylist([chosen])
+
+        counted = tiles.mapInArrow(count, "tree long, first long, counts binary, excess binary")
+        if heirs := [str(tree) for tree, level in growing.items() if level.was_split.any()]:
+            inherited = kept.where(f"first = {_WHOLE} AND tree IN ({', '.join(heirs)})")
+            counted = stack([counted, inherited.drop("splits")])
+        levels = growing.values()
+        pieces = sum(math.ceil(len(level.opened) / piece) for level in levels)
+        load = sum(len(own.opened) + len(own.smaller) * width / growth.candidates for own in levels)
+        chosen = (
+            counted.repartition(min(pieces, math.ceil(2 * load / piece)), "tree", "first")
+            .groupBy("tree", "first")
+            .applyInArrow(choose, "tree long, first long, splits binary, kept binary")
+        )
         try:
-            chosen = single_use(
-                tiles.mapInArrow(count, "tree long, first long, counts binary, excess binary")
-                .repartition(min(pieces, half_pieces), "tree", "first")
-                .groupBy("tree", "first")
-                .applyInArrow(choose, "tree long, first long, splits binary")
-            ).collect()
+            kept = None
+            if any(level.is_kept.any() for level in levels):
+                chosen = kept = scratch.enter_context(temporary_table(chosen, "counts"))
+            found = single_use(chosen.drop("kept")).collect()
         finally:
             shared.destroy()
         per_tree = defaultdict(list)
-        for tree, _, splits in sorted(chosen):
+        for tree, _, splits in sorted(found):
             per_tree[tree].append(np.frombuffer(splits, _NODE).reshape(-1, 3))
-        return {tree: np.concatenate(parts) for tree, parts in per_tree.items()}
+        return {tree: growing[tree].in_order(parts) for tree, parts in per_tree.items()}, kept
+
+
+class _Keeping(NamedTuple):
+    """Counts are kept for a tree's ``top`` nodes and for all of ``least_rows``; by default none."""
+
+    top: int = 0
+    least_rows: float = math.inf
+
+    def covers(self, nodes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Whether that holds for each of the numbered nodes. If so, it holds for its parent."""
+        return (numbers < self.top) | (_rows_in(nodes[numbers]) >= self.least_rows)
+
+
+class _Level(NamedTuple):
+    """How one pass gets the counts of the ``opened`` nodes of a tree with those ``forks``.
+
+    Of each kept node that ``was_split`` and has an open child, the ``smaller`` child is counted in
+    all features; at first, the root is. The larger children follow by subtraction. Each open node
+    that ``is_whole`` has its place among those two lists in ``sources``, and perhaps ``is_kept``
+    in its turn. The other open nodes are counted in their own candidates.
+    """
+
+    forks: np.ndarray
+    opened: np.ndarray
+    was_split: np.ndarray
+    smaller: np.ndarray
+    is_whole: np.ndarray
+    sources: np.ndarray
+    is_kept: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, opened: np.ndarray, keeping: _Keeping, depth: int) -> "_Level":
+        ends = [0, 0, *_level_ends(nodes)]
+        above = ends[-3] + _mixed(nodes[ends[-3] : ends[-2]])
+        left = nodes["left"][above[keeping.covers(nodes, above)]]
+        was_split = (left > 0) & (np.isin(left, opened) | np.isin(left + 1, opened))
+        left = left[was_split]
+        leans_left = _rows_in(nodes[left]) > _rows_in(nodes[left + 1])
+        smaller, larger = left + leans_left, left + ~leans_left
+        if len(nodes) == 1:
+            smaller = opened[keeping.covers(nodes, opened)]
+        places = _slots(len(nodes), np.concatenate([smaller, larger]))[opened]
+        is_whole, has_next = places >= 0, len(ends) - 2 < depth
+        is_kept = keeping.covers(nodes, opened[is_whole]) & has_next
+        forks = nodes[list(_FORK.names)].astype(_FORK)
+        return cls(forks, opened, was_split, smaller, is_whole, places[is_whole], is_kept)
+
+    def needed(self, drawn: np.ndarray, width: int) -> np.ndarray:
+        """Per feature and smaller child, whether it or its sibling has a use for the counts."""
+        needed, pair = np.zeros((width, len(self.smaller)), bool), self.sources % len(self.smaller)
+        needed[drawn[:, self.is_whole], pair] = needed[:, pair[self.is_kept]] = True
+        return needed
+
+    def in_order(self, parts: Sequence[np.ndarray]) -> np.ndarray:
+        """A split per open node, from parts that have those of the whole nodes first."""
+        splits = np.empty((len(self.opened), 3), _NODE)
+        splits[np.argsort(~self.is_whole, stable=True)] = np.concatenate(parts)
+        return splits
 
 
 def _matrix(arrays: pa.Array, width: int) -> np.ndarray:
@@ -414,9 +532,12 @@ class _Tests(NamedTuple):
         padded[:, :size] = bins
         words = math.ceil(size / _WORD_BITS)
         going_right = np.empty((len(self.keys), words), np.uint64)
-        for own, key in zip(going_right, self.keys.tolist(), strict=True):
-            feature, cut = divmod(key, 2**_BIN_BITS)
-            own[:] = np.packbits(padded[feature, : words * _WORD_BITS] > cut).view(np.uint64)
+        features, cuts = np.divmod(self.keys, 2**_BIN_BITS)
+        cuts = np.minimum(cuts, np.iinfo(bins.dtype).max).astype(bins.dtype)[:, None]
+        for feature in np.unique(features):
+            own = features == feature
+            is_above = padded[feature, : words * _WORD_BITS] > cuts[own]
+            going_right[own] = np.packbits(is_above).view(np.uint64).reshape(len(is_above), words)
         return _Block(size, padded, going_right)
 
 
@@ -448,9 +569,11 @@ def _paths_taken(going_right: np.ndarray, asked: np.ndarray) -> np.ndarray:
         np.bitwise_or.reduce(right, out=turns[level])
         if level + 1 < levels:
             left ^= right
-    byte_per_row = np.unpackbits(turns.view(np.uint8), axis=1).view(np.uint64)
-    byte_per_row <<= np.arange(levels, dtype=np.uint64)[:, None]
-    return np.bitwise_or.reduce(byte_per_row).view(np.uint8)
+    *upper, paths = np.unpackbits(turns.view(np.uint8), axis=1)
+    for turn in reversed(upper):
+        paths += paths
+        paths += turn
+    return paths
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -465,31 +588,53 @@ def _bins_at(block: _Block, start: np.ndarray, node: np.ndarray, rows: np.ndarra
     return _at(block.bins, places)
 
 
-def _router(nodes: np.ndarray, tests: _Tests) -> Callable[[_Block, np.ndarray], np.ndarray]:
+class _Router(NamedTuple):
+    """A tree as the tests ``asked`` in its top, the ``ends`` of their paths, and further steps."""
+
+    asked: np.ndarray
+    ends: np.ndarray
+    steps: int
+    start: np.ndarray
+    jump: np.ndarray
+
+    def __call__(
+        self, block: _Block, rows: np.ndarray, values: np.ndarray | None = None
+    ) -> np.ndarray:
+        values = np.arange(len(self.jump)) if values is None else values
+        return self.leaves(block, rows, self.paths(block), values)
+
+    def paths(self, block: _Block) -> np.ndarray:
+        """The path of every row through the top."""
+        if len(self.asked) and block.size:
+            return _paths_taken(block.going_right, self.asked)[: block.size]
+        return np.zeros(block.size, np.uint8)
+
+    def leaves(
+        self, block: _Block, rows: np.ndarray, paths: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        """Of the nodes' ``values``, those of the leaves that the numbered rows reach from there."""
+        if not self.steps:
+            return _at(_at(values, self.ends), _at(paths, rows))
+        node = _at(self.ends, _at(paths, rows))
+        for _ in range(self.steps):
+            bins = _bins_at(block, self.start, node, rows)
+            node = _at(self.jump, node)
+            node += bins
+            node >>= _BIN_BITS
+        return _at(values, node)
+
+
+def _router(nodes: np.ndarray, tests: _Tests) -> _Router:
     """Finds the leaf of the numbered rows of a block that the tests were applied to."""
     levels = len(_level_ends(nodes)) - 1
     bitwise = min(levels, tests.levels)
     keys, ends = _paths(nodes, bitwise)
-    asked = tests.keys.searchsorted(keys)
     start = nodes["feature"].astype(np.int64) * _PADDED_ROWS
     left = nodes["left"].astype(np.int64)
     # Adding a bin above the cut carries over into the number of the right child. Leaves stay put.
     onwards = ((left + 1) << _BIN_BITS) - 1 - nodes["cut"]
     jump = np.where(left > 0, onwards, np.arange(len(nodes)) << _BIN_BITS)
-
-    def route(block: _Block, rows: np.ndarray) -> np.ndarray:
-        if bitwise and len(rows):
-            node = _at(ends, _at(_paths_taken(block.going_right, asked), rows))
-        else:
-            node = np.zeros(len(rows), np.int64)
-        for _ in range(levels - bitwise):
-            bins = _bins_at(block, start, node, rows)
-            node = _at(jump, node)
-            node += bins
-            node >>= _BIN_BITS
-        return node
-
-    return route
+    return _Router(tests.keys.searchsorted(keys), ends, levels - bitwise, start, jump)
 
 
 def _generator(growth: Growth, *purpose: int) -> np.random.Generator:
@@ -517,26 +662,76 @@ def _draws(generator: np.random.Generator, size: int) -> np.ndarray:
     return words.astype("<u8", copy=False).view("<u2")[:size]
 
 
-def _placer(
-    growth: Growth, tree: int, nodes: np.ndarray, opened: np.ndarray, tests: _Tests
-) -> Callable:
-    """Gives a block and, per row of the tree's sample, its number, count and open node."""
-    route = _router(nodes, tests)
-    quantiles, slots = _poisson_quantiles(), np.full(len(nodes), -1)
-    slots[opened] = np.arange(len(opened))
-    left_out, generator = int(quantiles.searchsorted(1)), partial(_generator, growth, 1, tree)
+def _slots(nodes: int, numbers: np.ndarray) -> np.ndarray:
+    """For each of so many nodes, its place among the numbered ones, or -1."""
+    slots = np.full(nodes, -1)
+    slots[numbers] = np.arange(len(numbers))
+    return slots
 
-    def place(number: int, block: _Block) -> tuple:
-        size = block.size
-        if growth.bootstrap:
-            draws = _draws(generator(number), size)
-            rows = np.flatnonzero(draws >= left_out)
-            times = _at(quantiles, _at(draws, rows)).astype(np.int32)
-        else:
-            rows, times = np.arange(size), np.ones(size, np.int32)
-        return block, rows, times, _at(slots, route(block, rows))
 
-    return place
+def _placed(
+    growth: Growth, tree: int, level: _Level, tests: _Tests, blocks: list, tally: Tally | None
+) -> Iterator[tuple]:
+    """Blocks and, per sampled row at an open node that is not whole, its number, count and node.
+
+    On the way, the rows at the level's smaller children are added to the tally.
+    """
+    route, others = _router(level.forks, tests), level.opened[~level.is_whole]
+    slots = _slots(len(level.forks), np.concatenate([level.smaller, others]))
+    quantiles, tallied = _poisson_quantiles(), len(level.smaller)
+    left_out = int(quantiles.searchsorted(1))
+    is_wanted = (slots >= 0) | (level.forks["left"] > 0)
+    wanted_paths = is_wanted[route.ends].tobytes().ljust(_FULL_BYTE + 1, b"\0")
+
+    def with_times(draws: np.ndarray | None, rows: np.ndarray) -> tuple:
+        if draws is None:
+            return rows, np.ones(len(rows), np.int32)
+        return rows, _at(quantiles, _at(draws, rows)).astype(np.int32)
+
+    for place, (number, block) in enumerate(blocks):
+        paths, draws = route.paths(block), None
+        is_followed = np.frombuffer(bytearray(paths.data).translate(wanted_paths), bool)
+        if growth.bootstrap:
+            draws = _draws(_generator(growth, 1, tree, number), block.size)
+            is_followed &= draws >= left_out
+        [rows] = is_followed.nonzero()
+        slot = route.leaves(block, rows, paths, slots)
+        if not (route.steps or len(others)):
+            tally.add(place, *with_times(draws, rows), slot)
+            continue
+        if tallied:
+            # Read without its sign, the slot of a node that is not counted lies beyond the last.
+            [own] = (slot.view(np.uint64) < tallied).nonzero()
+            tally.add(place, *with_times(draws, _at(rows, own)), _at(slot, own))
+        [own] = (slot >= tallied).nonzero()
+        if len(own):
+            yield block, *with_times(draws, _at(rows, own)), _at(slot, own) - tallied
+
+
+def _stripe_counts(
+    blocks: list[tuple], growth: Growth, levels: dict[int, _Level], bundles: Bundles, piece: int
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The tree, first node and counts of each piece. Uses up the numbered ``blocks`` of bins."""
+    width, most_bins, tally = len(bundles.sizes), max(bundles.sizes), None
+    if any(len(level.smaller) for level in levels.values()):
+        tally = Tally(bundles, [bins for _, bins in blocks])
+    tests = _Tests.of([level.forks for level in levels.values()])
+    for place, (number, bins) in enumerate(blocks):
+        blocks[place] = number, tests.applied(bins)
+    for tree, level in levels.items():
+        drawn = _candidates(growth, tree, level.opened, width)
+        features = drawn[:, ~level.is_whole]
+        firsts = range(0, features.shape[1], piece)
+        placed = _placed(growth, tree, level, tests, blocks, tally)
+        placed = placed if len(firsts) == 1 else list(placed)
+        for first in firsts:
+            some = features[:, first : first + piece]
+            yield tree, first, _label_counts(placed, some, first, most_bins)
+        if len(level.smaller):
+            counts = tally.drain(len(level.smaller))
+            # Zeros take no room in the shuffle.
+            counts[~level.needed(drawn, width)] = 0
+            yield tree, _WHOLE, counts
 
 
 def _label_counts(
@@ -550,6 +745,7 @@ def _label_counts(
     jointly = 2 if nodes * 2 * most_bins**2 <= _MAX_JOINT_CELLS else 1
     starts = list(batched(np.ascontiguousarray(features, np.int64) * _PADDED_ROWS, jointly))
     counts = np.zeros((len(starts), nodes * 2 * most_bins**jointly), np.int32)
+    noted = []
     for block, rows, times, slot in placed:
         slot = slot - first if first else slot
         # Read without their sign, the slots before the first lie beyond the last.
@@ -560,11 +756,17 @@ def _label_counts(
         cells = slot + slot
         cells += _at(block.bins[-1], rows)
         cells *= most_bins**jointly
-        for own, (start, *partner) in zip(counts, starts, strict=True):
+        found = []
+        for start, *partner in starts:
             bins = _bins_at(block, start, slot, rows)
             if partner:
                 bins = bins + _bins_at(block, partner[0], slot, rows) * np.uint16(most_bins)
-            np.add.at(own, cells + bins, times)
+            found.append(bins)
+        noted.append((cells.astype(np.uint32), times, found))
+    # One candidate's counts stay in a processor's cache; those of all would not.
+    for candidate, own in enumerate(counts):
+        for cells, times, found in noted:
+            np.add.at(own, (cells + found[candidate]).astype(np.intp), times)
     if jointly == 1:
         return counts
     joint = counts.reshape(len(starts), nodes * 2, most_bins, most_bins)
@@ -618,7 +820,16 @@ def _open_nodes(nodes: np.ndarray, max_depth: int) -> np.ndarray:
     """The nodes of the last level that hold both labels, if the tree may have another level."""
     ends = _level_ends(nodes)
     last = nodes[ends[-2] :] if len(ends) <= max_depth else nodes[:0]
-    return ends[-2] + np.flatnonzero((last["negatives"] > 0) & (last["positives"] > 0))
+    return ends[-2] + _mixed(last)
+
+
+def _mixed(nodes: np.ndarray) -> np.ndarray:
+    """The places of the nodes that hold both labels."""
+    return np.flatnonzero((nodes["negatives"] > 0) & (nodes["positives"] > 0))
+
+
+def _rows_in(nodes: np.ndarray) -> np.ndarray:
+    return nodes["negatives"] + nodes["positives"]
 
 
 def _known_tops(growth: Growth, grown: dict[Growth, list[np.ndarray]]) -> list[np.ndarray]:
