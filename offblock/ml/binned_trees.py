@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from offblock.ml.bundles import Bundles, Tally
 from offblock.ml.packed_rows import Examples, Matrices
 from offblock.ml.persistence import Savable, StageWriter
+from offblock.ml.scaling import SCALED_VALUES
 from offblock.operators.grouping import stack
 from offblock.shipping import ship_with_tasks
 from offblock.sources.workspace import checkpoint, single_use, temporary_table
@@ -140,8 +141,10 @@ class BinnedTreesModel(Model, Savable):
             "rawPrediction": array_to_vector(F.array(len(trees) - votes, votes)),
             "probability": array_to_vector(F.array(1 - share, share)),
         }
-        voted = dataset.withColumn("_votes", vote(vector_to_array(F.col("features"))))
-        return voted.withColumns(outputs).drop("_votes")
+        is_plain = SCALED_VALUES in dataset.columns
+        values = F.col(SCALED_VALUES) if is_plain else vector_to_array(F.col("features"))
+        voted = dataset.withColumn("_votes", vote(values))
+        return voted.withColumns(outputs).drop("_votes", SCALED_VALUES)
 
     def write(self) -> StageWriter:
         return _TreesWriter(self)

@@ -12,18 +12,27 @@ from pyspark.sql import functions as F
 from offblock.functions.numeric import NOISE_LEVEL
 from offblock.ml.persistence import Savable
 
+# The values of ``features`` as a plain array. The stage that reads this column also drops it.
+SCALED_VALUES = "_scaled_values"
+
 
 class RangeScalerModel(Model, HasInputCols, Savable):
     """Adds the vector ``features``. Values outside the learned range are not clipped."""
 
     lows = Param(Params._dummy(), "lows", "the training minimum of each column")
     spans = Param(Params._dummy(), "spans", "what each column is divided by")
+    addsValues = Param(Params._dummy(), "addsValues", "whether the plain array is added too")
 
     def __init__(
         self, columns: Sequence[str] = (), lows: Sequence[float] = (), spans: Sequence[float] = ()
     ) -> None:
         super().__init__()
         self._set(inputCols=list(columns), lows=list(lows), spans=list(spans))
+        self._setDefault(addsValues=False)
+
+    def with_values(self) -> "RangeScalerModel":
+        """The same scaler, which also adds ``SCALED_VALUES``. No unread vector is ever built."""
+        return self.copy({self.addsValues: True})
 
     def scaled_values(self) -> Column:
         """The scaled input columns as one array."""
@@ -36,8 +45,10 @@ class RangeScalerModel(Model, HasInputCols, Savable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.getInputCols())]
         described = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
-        vector = array_to_vector(self.scaled_values())
-        return dataset.select("*", vector.alias("features", metadata=described))
+        values = self.scaled_values()
+        vector = array_to_vector(values).alias("features", metadata=described)
+        plain = [values.alias(SCALED_VALUES)] if self.getOrDefault(self.addsValues) else []
+        return dataset.select("*", vector, *plain)
 
 
 class RangeScaler(Estimator, HasInputCols, Savable):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.concurrency import for_each, together
-from offblock.ml.binned_trees import BinnedRows
+from offblock.ml.binned_trees import BinnedRows, BinnedTreesModel
 from offblock.ml.classifiers import Classifier, LinearSvm, LogisticRegression, TreeClassifier
 from offblock.ml.decisions import Decision
 from offblock.ml.encoders import MeanEncoder, MeansPerFit
@@ -152,7 +152,12 @@ class TrainingSet:
 
     def model(self, classifier: Classifier) -> PipelineModel:
         """A fitted model that reads raw rows and adds ``score`` and ``prediction``."""
-        return PipelineModel([*self.features.stages, *self.scorer(classifier).stages])
+        *stages, scaler = self.features.stages
+        fitted, decision = self.scorer(classifier).stages
+        if isinstance(fitted, BinnedTreesModel):
+            # These trees read arrays, so a vector would only be built to be taken apart.
+            scaler = scaler.with_values()
+        return PipelineModel([*stages, scaler, fitted, decision])
 
 
 @dataclass(frozen=True)
