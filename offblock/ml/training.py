@@ -54,6 +54,21 @@ def class_sizes(rows: DataFrame, fits: Sequence[Column]) -> list[dict[int, int]]
     ]
 
 
+def _census(
+    rows: DataFrame, fits: Sequence[Column], period: Column
+) -> tuple[int, list[dict[int, int]], list]:
+    """From one pass: the number of all rows, and each fit's class sizes and latest period."""
+    label = F.when(F.col("label").isin(0, 1), F.col("label")).alias("label")
+    counts = F.array(*(F.count_if(learns) for learns in fits)).alias("sizes")
+    periods = F.array(*(F.max(F.when(learns, period)) for learns in fits)).alias("periods")
+    groups = rows.groupBy(label).agg(F.count("*").alias("rows"), counts, periods).collect()
+    labelled, sizes, latest = [own for own in groups if own.label is not None], [], []
+    for fit in range(len(fits)):
+        sizes.append({own.label: own.sizes[fit] for own in labelled if own.sizes[fit]})
+        latest.append(max({own.periods[fit] for own in groups} - {None}, default=None))
+    return sum(own.rows for own in groups), sizes, latest
+
+
 def balanced_weights(sizes: Mapping[int, int]) -> dict[int, float]:
     """Row weights under which all classes weigh the same and the weights sum to the row count."""
     return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
@@ -205,13 +220,11 @@ class Trainer:
         With ``large``, they are fitted like those of a large job however few their rows are.
         """
         spark, derive = rows.sparkSession, PipelineModel(list(self.row_stages)).transform
-        periods = [F.max(F.when(learns, F.expr(self.period))) for learns in fits]
-        derived, means, sizes, (all_rows, *latest) = together(
+        derived, means, (all_rows, sizes, latest) = together(
             spark,
             lambda: derive(rows),
             lambda: self.encoder.fit_each(rows, fits),
-            lambda: class_sizes(rows, fits),
-            lambda: rows.agg(F.count("*"), *periods).first(),
+            lambda: _census(rows, fits, F.expr(self.period)),
         )
         if not all(sizes):
             raise InputError("There are no rows to learn from")
